@@ -1,0 +1,211 @@
+"""Checks on what was delivered: lost, repeated, late and conflicting records."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from centavo.distributed.lookup import lookup
+from centavo.distributed.materialize import materialize
+from centavo.distributed.running import accumulate
+from centavo.functions.dates import month_key
+from centavo.operators.breakdowns import sum_where
+from centavo.operators.distribution import weighted_total
+from centavo.operators.parsing import is_valid, parse_csv
+from centavo.schemas import HISTORY
+
+# Ids of up to 18 digits fit 60 bits: a 64-id word, then three levels of 2^18 blocks each.
+_WORD_BITS = 6
+_LEVEL_BITS = 18
+_LEVELS = 3
+
+
+def delivery_audit(csv_files: DataFrame, csv_lines: DataFrame) -> DataFrame:
+    """Per file, the records accepted and rejected, and whether line 1 was really a transaction."""
+    record, has_amount = F.col("line_no") != 1, F.col("valor").isNotNull()
+    counts = (
+        parse_csv(csv_lines)
+        .groupBy("file_id")
+        .agg(
+            F.count_if(record).alias("n_records"),
+            F.count_if(record & is_valid()).alias("n_valid"),
+            F.count_if(record & ~has_amount).alias("n_bad_amount"),
+            F.count_if(record & has_amount & F.col("data").isNull()).alias("n_bad_date"),
+            sum_where(record & is_valid(), "valor").alias("soma_valor"),
+            F.bool_or(~record & is_valid()).alias("header_missing"),
+        )
+    )
+    listed = csv_files.select("file_id", "file_name")
+    return listed.join(counts, "file_id", "full").fillna(0).fillna(False)
+
+
+def redelivered_files(csv_files: DataFrame, csv_lines: DataFrame) -> DataFrame:
+    """Listed files whose lines after the header repeat, in order, those of an earlier file.
+
+    A cheap checksum that ignores order finds the suspects without shuffling a line. Only their
+    lines are then numbered and hashed with SHA-256. Both digests are sums over lines, so a huge
+    file is digested by many tasks.
+    """
+    body = csv_lines.where(F.col("line_no") != 1)
+    checksums = body.groupBy("file_id").agg(
+        F.count("*").alias("n_records"), _wide_sum(F.xxhash64("linha")).alias("checksum")
+    )
+    checksums = materialize(checksums)
+    shared = checksums.groupBy("n_records", "checksum").count().where(F.col("count") > 1)
+    suspects = lookup(checksums, shared, ["n_records", "checksum"], "semi").select("file_id")
+
+    suspect_lines = lookup(body, suspects, ["file_id"], "semi").select(
+        "file_id", "line_no", "line_id", F.sha2("linha", 256).alias("line_hash")
+    )
+    numbered = accumulate(
+        materialize(suspect_lines), ["file_id"], ["line_no", "line_id"], {"position": F.lit(1)}
+    ).select("file_id", F.sha2(F.concat_ws(":", "position", "line_hash"), 256).alias("hash"))
+    pieces = (F.conv(F.col("hash").substr(start, 16), 16, 10) for start in (1, 17, 33, 49))
+    digests = numbered.groupBy("file_id").agg(
+        F.count("*").alias("n_records"), F.concat_ws(":", *map(_wide_sum, pieces)).alias("digest")
+    )
+
+    files = materialize(digests.join(csv_files, "file_id"))
+    originals = files.groupBy("digest").agg(
+        F.min(F.struct("landed_at", "file_id"))["file_id"].alias("original_file_id")
+    )
+    return (
+        lookup(files, originals, ["digest"])
+        .where(F.col("file_id") != F.col("original_file_id"))
+        .select("file_id", "file_name", "landed_at", "original_file_id", "n_records")
+    )
+
+
+def _wide_sum(bits: Column) -> Column:
+    return F.sum(bits.cast("decimal(28,0)"))
+
+
+def duplicate_ids(transactions: DataFrame) -> DataFrame:
+    """Non-empty ids counted more than once, with their versions and the amount counted again."""
+    copies = F.col("copies")
+    return (
+        transactions.where(F.col("id") != "")
+        .groupBy(*HISTORY.names)
+        .agg(F.count("*").alias("copies"))
+        .groupBy("id")
+        .agg(
+            F.sum(copies).alias("n_rows"),
+            F.count("*").alias("n_versions"),
+            F.min("valor").alias("min_valor"),
+            F.max("valor").alias("max_valor"),
+            F.min("data").alias("first_data"),
+            F.max("data").alias("last_data"),
+            weighted_total(copies - 1).alias("repeated_valor"),
+        )
+        .where(F.col("n_rows") > 1)
+    )
+
+
+def id_gaps(rows: DataFrame) -> DataFrame:
+    """Runs of numbers that are missing between the ids made of 1 to 18 digits.
+
+    Ids are packed into 64-bit words before the shuffle, and gaps inside a word are read off its
+    bits. Gaps between words are found in ever larger blocks, each of at most 2^18 smaller ones.
+    """
+    number, bits, block = F.col("id").cast("long"), F.col("bits"), F.col("block")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (number % 64).cast("int"))
+    offsets = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda offset: F.getbit(bits, offset) == 1)
+    words = (
+        rows.where(F.col("id").rlike(r"\A[0-9]{1,18}\z"))
+        .groupBy(F.shiftright(number, _WORD_BITS).alias("block"))
+        .agg(F.bit_or(bit).alias("bits"))
+        .select(block, F.transform(offsets, lambda offset: block * 64 + offset).alias("present"))
+    )
+    present = F.col("present")
+    neighbours = words.select(
+        F.inline(F.arrays_zip(present.alias("low"), F.slice(present, 2, 63).alias("high")))
+    ).toDF("low", "high")
+
+    blocks = words.select(block, F.array_min(present).alias("first"), F.array_max(present).alias("last"))
+    for _ in range(_LEVELS):
+        previous = F.lag("last").over(Window.partitionBy("block").orderBy("first"))
+        blocks = blocks.withColumn("block", F.shiftright(block, _LEVEL_BITS))
+        neighbours = neighbours.union(blocks.select(previous, "first"))
+        blocks = blocks.groupBy(block).agg(F.min("first").alias("first"), F.max("last").alias("last"))
+
+    low, high = F.col("low"), F.col("high")
+    return neighbours.where(high - low > 1).select(
+        (low + 1).alias("first_missing"),
+        (high - 1).alias("last_missing"),
+        (high - low - 1).alias("n_missing"),
+    )
+
+
+def reconcile(from_files: DataFrame, from_feed: DataFrame) -> DataFrame:
+    """Per non-empty id, whether files and feed hold the same amounts and dates, repeats aside."""
+    content = ["id", "valor", "data"]
+    n_csv, n_feed = F.col("n_csv"), F.col("n_feed")
+    both = from_files.select(*content, F.lit(True).alias("in_file")).union(
+        from_feed.select(*content, F.lit(False))
+    )
+    status = (
+        F.when(n_feed == 0, "csv_only")
+        .when(n_csv == 0, "feed_only")
+        .when(F.col("agree"), "match")
+        .otherwise("differ")
+    )
+    return (
+        both.groupBy(*content)
+        .agg(F.count_if("in_file").alias("n_csv"), F.count_if(~F.col("in_file")).alias("n_feed"))
+        .groupBy("id")
+        .agg(
+            F.bool_and((n_csv > 0) & (n_feed > 0)).alias("agree"),
+            F.sum(n_csv).alias("n_csv"),
+            F.sum(n_feed).alias("n_feed"),
+        )
+        .where(F.col("id") != "")
+        .select("id", n_csv, n_feed, status.alias("status"))
+    )
+
+
+def connection_replays(lines: DataFrame) -> DataFrame:
+    """Per connection, how many lines were new, replayed from another, or repeated on itself.
+
+    Each distinct line credits the connection that carried it first. What a connection carried
+    beyond its credits is replay, so nothing has to be joined back to the lines.
+    """
+    credits = (
+        lines.groupBy("value", "conn_id")
+        .agg(F.min(F.struct("received_at", "msg_id")).alias("first"), F.count("*").alias("copies"))
+        .groupBy("value")
+        .agg(F.min(F.struct("first", "conn_id", "copies")).alias("owner"))
+        .groupBy("owner.conn_id")
+        .agg(F.count("*").alias("n_new"), F.sum("owner.copies").alias("n_own"))
+    )
+    traffic = lines.groupBy("conn_id").agg(
+        F.min("received_at").alias("first_at"),
+        F.max("received_at").alias("last_at"),
+        F.count("*").alias("n_lines"),
+    )
+    return (
+        traffic.join(credits, "conn_id", "left")
+        .fillna(0, ["n_new", "n_own"])
+        .select(
+            *traffic.columns,
+            "n_new",
+            (F.col("n_lines") - F.col("n_own")).alias("n_replayed"),
+            (F.col("n_own") - F.col("n_new")).alias("n_repeated"),
+        )
+    )
+
+
+def late_arrivals(transactions: DataFrame) -> DataFrame:
+    """Per month, how many days after their date its lines arrived, and the total that came late."""
+    delay, month, arrival = F.col("delay"), F.trunc("data", "month"), F.col("received_at").cast("date")
+    return (
+        transactions.withColumn("delay", F.datediff(arrival, "data"))
+        .groupBy(month.alias("mes_ano"))
+        .agg(
+            F.count_if(delay < 0).alias("n_early"),
+            F.count_if(delay == 0).alias("n_same_day"),
+            F.count_if(delay.between(1, 7)).alias("n_within_week"),
+            F.count_if(delay > 7).alias("n_later"),
+            F.max(delay).alias("max_delay_days"),
+            F.sum("valor").alias("total_mes"),
+            sum_where(arrival > F.last_day("data"), "valor").alias("total_after_month"),
+        )
+        .withColumn("mes_ano", month_key(F.col("mes_ano")))
+    )

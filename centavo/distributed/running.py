@@ -2,7 +2,7 @@
 
 A window function sorts a whole group in one task. Here a sample of the rows cuts the sort order
 into ranges, each range is accumulated on its own, and what came before it is added from a table
-of one row per cut. The rows are shuffled once, and the result does not depend on the sample.
+of one row per range. The rows are shuffled once, and the result does not depend on the sample.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -12,12 +12,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from centavo.distributed.lookup import row_salt, shuffle_partitions
-from centavo.distributed.materialize import checkpoint
+from centavo.distributed.materialize import materialize
 
 # Inputs up to this many rows are not worth cutting.
 UNCUT_ROWS = 20_000
 
-_CUTS_PER_TASK = 8
+_CUTS_PER_TASK = 16
 _MOST_CUTS = 2**15 - 1
 
 
@@ -48,34 +48,34 @@ def accumulate(
     each other. With `inclusive=False` only earlier rows count, and the order must have no ties.
     `rows` is read several times, so materialize it if it is costly to compute.
     """
+
+    def within(*keys: Column | str) -> dict[str, Column]:
+        so_far = _so_far(Window.partitionBy(*keys).orderBy(*order_by), inclusive)
+        return {name: combiner.aggregate(value).over(so_far) for name, value in measures.items()}
+
     n_rows = rows.count()
     if n_rows <= UNCUT_ROWS:
-        so_far = _so_far(Window.partitionBy(*group_by).orderBy(*order_by), inclusive)
-        return rows.withColumns(
-            {name: combiner.aggregate(value).over(so_far) for name, value in measures.items()}
-        )
+        return rows.withColumns(within(*group_by))
 
     tasks = shuffle_partitions(rows.sparkSession)
-    key = F.struct(F.struct(F.lit(0), *group_by).alias("group"), F.struct(*order_by).alias("order"))
-    placed = _place(rows.withColumn("_key", key), n_rows, _CUTS_PER_TASK * tasks)
-
+    placed = _with_range(rows, F.struct(*group_by, *order_by), n_rows, _CUTS_PER_TASK * tasks)
     # Rows equal to a cut take their result from the carried table alone. They may therefore be
     # scattered, which is what splits a huge run of ties.
-    on_cut = F.col("_on_cut")
-    scattered = placed.withColumn("_salt", F.when(on_cut, row_salt(rows, tasks)))
-    so_far = _so_far(Window.partitionBy(*group_by, "_after", "_salt").orderBy(*order_by), inclusive)
-    in_range = scattered.withColumns(
-        {name: combiner.aggregate(value).over(so_far) for name, value in measures.items()}
-    )
+    scattered = placed.withColumn("_salt", F.when(_on_cut(), row_salt(rows, tasks)))
+    in_range = scattered.withColumns(within(*group_by, "_range", "_salt"))
 
-    through = F.col("_through")
-    at_cut = through if inclusive else F.col("_before")
-    results = (
-        F.when(on_cut, at_cut[name]).otherwise(combiner.merge(through[name], F.col(name))).alias(name)
+    before = F.col("_before")
+    at_cut = F.col("_through") if inclusive else before
+    results = {
+        name: F.when(_on_cut(), at_cut[name]).otherwise(combiner.merge(before[name], F.col(name)))
         for name in measures
+    }
+    carried = F.broadcast(_carried(placed, group_by, measures, combiner))
+    return (
+        in_range.withColumn("_group", _group(group_by))
+        .join(carried, ["_range", "_group"], "left")
+        .select(*rows.columns, *(value.alias(name) for name, value in results.items()))
     )
-    carried = F.broadcast(_carried(placed, measures, combiner))
-    return in_range.join(carried, "_after", "left").select(*rows.columns, *results)
 
 
 def number_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
@@ -89,52 +89,54 @@ def _so_far(window: WindowSpec, inclusive: bool) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _place(keyed: DataFrame, n_rows: int, wanted: int) -> DataFrame:
-    """Locate each `_key` among about `wanted` sampled cuts, which are numbered from 1.
+def _group(group_by: Sequence[str]) -> Column:
+    """The group as one join key, in which null equals null."""
+    return F.struct(F.lit(0), *group_by)
 
-    `_after` is the last cut at or below the key and `_until` the first at or above it. Either is
-    null if that cut belongs to another group. `_on_cut` tells whether the key is itself a cut.
-    """
-    most = min(2 * wanted - 1, _MOST_CUTS)
-    sample = keyed.select("_key").sample(min(1.0, most / (2 * n_rows)), seed=0)
-    cuts = checkpoint(sample.limit(most).agg(F.sort_array(F.collect_set("_key")))).scalar()
 
+def _on_cut() -> Column:
+    return F.col("_range") % 2 == 1
+
+
+def _with_range(rows: DataFrame, key: Column, n_rows: int, wanted_cuts: int) -> DataFrame:
+    """Add `_range`, which rises with `key`: odd on one of the sampled cuts, even between two."""
+    most = min(2 * wanted_cuts - 1, _MOST_CUTS)
+    rows = rows.withColumns({"_key": key, "_passed": F.lit(0)})
+    sample = rows.select("_key").sample(min(1.0, most / (2 * n_rows)), seed=0).limit(most)
+    cuts = materialize(sample.agg(F.sort_array(F.collect_set("_key")).alias("cuts"))).scalar()
+
+    # A binary search for the number of cuts at or below the key, one projection per step.
     key, passed = F.col("_key"), F.col("_passed")
-    steps = F.lit([2**bit for bit in reversed(range(most.bit_length()))])
-    binary_search = F.aggregate(
-        steps, F.lit(0), lambda n, step: F.when(F.get(cuts, n + step - 1) <= key, n + step).otherwise(n)
-    )
-    # The generator keeps Spark from repeating the search in every filter on its result.
-    keyed = keyed.withColumn("_passed", F.explode(F.array(binary_search)))
-
-    below, above = F.col("_below"), F.col("_above")
-    on_cut = below.eqNullSafe(key)
-    return keyed.withColumns(
-        {"_below": F.get(cuts, passed - 1), "_above": F.get(cuts, passed)}
-    ).withColumns(
-        {
-            "_on_cut": on_cut,
-            "_after": F.when(below["group"] == key["group"], passed),
-            "_until": F.when(on_cut, passed).when(above["group"] == key["group"], passed + 1),
-        }
-    )
+    for bit in reversed(range(most.bit_length())):
+        reached = F.get(cuts, passed + 2**bit - 1) <= key
+        rows = rows.withColumn("_passed", passed + F.when(reached, 2**bit).otherwise(0))
+    is_cut = F.get(cuts, passed - 1).eqNullSafe(key)
+    return rows.withColumn("_range", 2 * passed - is_cut.cast("int"))
 
 
-def _carried(placed: DataFrame, measures: Mapping[str, Column], combiner: Combiner) -> DataFrame:
-    """The measures before and through each cut: one row per cut, so at most `_MOST_CUTS`."""
-    subtotals = (
-        placed.where(F.col("_until").isNotNull())
-        .groupBy(F.col("_key.group").alias("_group"), "_until", "_on_cut")
-        .agg(*(combiner.aggregate(value).alias(name) for name, value in measures.items()))
-    )
-    in_order = Window.partitionBy("_group").orderBy("_until", "_on_cut")
+def _carried(
+    placed: DataFrame, group_by: Sequence[str], measures: Mapping[str, Column], combiner: Combiner
+) -> DataFrame:
+    """A group's measures `_before` and `_through` each range that it reaches from an earlier one.
+
+    Only one group can straddle a cut, so there are at most two rows for each of `_MOST_CUTS`.
+    """
+    in_order = Window.partitionBy("_group").orderBy("_range")
 
     def totals(inclusive: bool) -> Column:
         so_far = _so_far(in_order, inclusive)
         return F.struct(*(combiner.aggregate(name).over(so_far).alias(name) for name in measures))
 
     return (
-        subtotals.withColumns({"_before": totals(False), "_through": totals(True)})
-        .where("_on_cut")
-        .select(F.col("_until").alias("_after"), "_before", "_through")
+        placed.groupBy(*group_by, "_range")
+        .agg(*(combiner.aggregate(value).alias(name) for name, value in measures.items()))
+        .withColumn("_group", _group(group_by))
+        .select(
+            "_group",
+            "_range",
+            totals(False).alias("_before"),
+            totals(True).alias("_through"),
+            F.row_number().over(in_order).alias("_place"),
+        )
+        .where(_on_cut() | (F.col("_place") > 1))
     )

@@ -16,31 +16,30 @@ def connected_components(links: DataFrame) -> DataFrame:
     finished component leaves the graph. No component is ever gathered in one place.
     """
     one, other = F.col("one"), F.col("other")
-    links = materialize(links.select("one", "other").where(one != other))
-    merges = [Lookup(materialize(_first_neighbours(links)), ["node"])]
-    while merges[-1].n_rows:
-        redrawn = _follow(_follow(links, merges[-1], "one"), merges[-1], "other")
+    links = materialize(links.select(one, other).where(one != other))
+    merges: list[Lookup] = []
+    while not merges or not links.isEmpty():
+        merge = Lookup.of(materialize(_first_neighbours(links)), ["node"])
+        merges.append(merge)
         links = materialize(
-            redrawn.where(one != other)
+            _follow(_follow(links, merge, "one"), merge, "other")
+            .where(one != other)
             .select(F.least(one, other).alias("one"), F.greatest(one, other).alias("other"))
             .distinct()
         )
-        if links.isEmpty():
-            break
-        merges.append(Lookup(materialize(_first_neighbours(links)), ["node"]))
 
     members = merges[0].table.toDF("member", "component")
     for merge in merges[1:]:
         members = _follow(members, merge, "component")
-        if not merge.fits_broadcast:
-            members = materialize(members)
-    return members.select(F.col("member").alias("node"), "component")
+    return members.withColumnRenamed("member", "node")
 
 
 def _first_neighbours(links: DataFrame) -> DataFrame:
-    ends = [F.struct(F.xxhash64(end).alias("hash"), F.col(end).alias("node")) for end in links.columns]
+    """For each `node`, the `target` with the smallest hash among itself and its neighbours."""
+    ends = [F.col("one"), F.col("other")]
+    first = F.least(*(F.struct(F.xxhash64(end).alias("hash"), end.alias("node")) for end in ends))
     return (
-        links.select(F.explode(F.array("one", "other")).alias("node"), F.least(*ends).alias("first"))
+        links.select(F.explode(F.array(*ends)).alias("node"), first.alias("first"))
         .groupBy("node")
         .agg(F.min("first")["node"].alias("target"))
     )
@@ -49,4 +48,5 @@ def _first_neighbours(links: DataFrame) -> DataFrame:
 def _follow(rows: DataFrame, merge: Lookup, column: str) -> DataFrame:
     """Replace the nodes in `column` by those they merged into."""
     joined = merge.join(rows.withColumnRenamed(column, "node"), "left")
-    return joined.withColumn(column, F.coalesce("target", "node")).select(*rows.columns)
+    followed = joined.withColumn(column, F.coalesce("target", "node")).select(*rows.columns)
+    return followed if merge.fits_broadcast else materialize(followed)

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,29 +23,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def row_salt(rows: DataFrame, ways: Column | int) -> Column:
-    """A number below `ways` that scatters even identical rows.
+def salt(ways: Column | int) -> Column:
+    """A number below `ways` that keeps even identical rows as scattered as they were read.
 
     Unlike a random number, it comes out the same when a lost task is run again.
     """
-    return F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.lit(ways)).cast("int")
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)
-
-
-def _row_bytes(schema: T.StructType) -> Column:
-    texts = (
-        F.coalesce(F.octet_length(F.col(column.name).cast("string")), F.lit(0))
-        for column in schema
-        if not isinstance(column.dataType, _FIXED_WIDTH)
-    )
-    return sum(texts, F.lit(_FIELD_BYTES * len(schema)).cast("long"))
+    return F.spark_partition_id() % ways
 
 
+@dataclass(frozen=True)
 class Lookup:
     """A stored or materialized table that is measured once and joined any number of times.
 
@@ -52,11 +39,19 @@ class Lookup:
     Otherwise both sides are shuffled, and keys that would crowd one task are spread over all.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
-        self.table = table
-        self.keys = list(keys)
-        self.n_rows, size = self.table.agg(F.count("*"), F.sum(_row_bytes(table.schema))).first()
-        self.fits_broadcast = (size or 0) <= _broadcast_limit(table.sparkSession)
+    table: DataFrame
+    keys: list[str]
+    fits_broadcast: bool
+
+    @classmethod
+    def of(cls, table: DataFrame, keys: Sequence[str]) -> "Lookup":
+        """Measure a table that is cheap to read again."""
+        size = table.agg(F.sum(_row_bytes(table.schema))).first()[0] or 0
+        return cls(table, list(keys), size <= _broadcast_limit(table.sparkSession))
+
+    def updated(self, table: DataFrame) -> "Lookup":
+        """The next state of an iteration: the same keys with new fixed-width values."""
+        return replace(self, table=table if self.fits_broadcast else materialize(table))
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """`rows` joined to the table: `inner`, `left`, `semi` or `anti`. Null keys never match."""
@@ -68,7 +63,7 @@ class Lookup:
         support = max(1 / (4 * tasks), _LEAST_SUPPORT)
         crowded = rows.select(key.alias("key")).freqItems(["key"], support).first()[0]
         ways = F.when(key.isin(crowded), tasks).otherwise(1)
-        scattered = rows.withColumn(_SALT, row_salt(rows, ways))
+        scattered = rows.withColumn(_SALT, salt(ways))
         copied = self.table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
         # The hint keeps Spark from broadcasting after all on the strength of a compressed size.
         return scattered.join(copied.hint("merge"), [*self.keys, _SALT], how).drop(_SALT)
@@ -76,4 +71,29 @@ class Lookup:
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Materialize a computed table and join `rows` to it; see `Lookup`."""
-    return Lookup(materialize(table), keys).join(rows, how)
+    return Lookup.of(materialize(table), keys).join(rows, how)
+
+
+def drop_unique(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every row whose `keys` occur more than once, and by rare chance a few others.
+
+    Only 8-byte hashes are counted, so a search for repeats shuffles whole rows just for suspects.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*keys))
+    repeated = hashed.groupBy("_hash").count().where(F.col("count") > 1).drop("count")
+    return lookup(hashed, repeated, ["_hash"], "semi").drop("_hash")
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)
+
+
+def _row_bytes(schema: T.StructType) -> Column:
+    texts = (
+        F.coalesce(F.octet_length(F.col(column.name).cast("string")), F.lit(0))
+        for column in schema
+        if not isinstance(column.dataType, _FIXED_WIDTH)
+    )
+    return sum(texts, F.lit(_FIELD_BYTES * len(schema)).cast("long"))

@@ -17,20 +17,25 @@ def ceiling_share(count: Column, numerator: Column | int, denominator: Column |
     return F.call_function("div", count * numerator + denominator - 1, F.lit(denominator))
 
 
-def exact_percentiles(rows: DataFrame, keys: Sequence[str], percents: Sequence[int]) -> DataFrame:
+def exact_percentiles(
+    rows: DataFrame, keys: Sequence[str], percents: Sequence[int], weight: str | None = None
+) -> DataFrame:
     """Per group of non-null keys, `n_rows` and a column such as `p50` for each percent.
 
-    Percentile p is the `valor` at position `ceiling(p * n_rows / 100)` in ascending order. A first
-    pass counts amounts in narrow bands to learn which band holds each position. A second pass
-    counts the distinct amounts of those bands only, so little more than the answer is shuffled.
+    Percentile p is the `valor` at position `ceiling(p * n_rows / 100)` in ascending order, where a
+    row counts `weight` times. A first pass counts amounts in narrow bands to learn which band holds
+    each position. A second counts the distinct amounts of those bands only, so little more than
+    the answer is shuffled.
     """
-    banded = rows.dropna(subset=list(keys)).select(
-        *keys, "valor", amount_band(F.col("valor"), _BANDS_PER_E).alias("band")
-    )
+    copies = F.sum(weight) if weight else F.count("*")
+    band = amount_band(F.col("valor"), _BANDS_PER_E)
+    banded = rows.dropna(subset=list(keys)).withColumn("band", band)
+
     group = Window.partitionBy(*keys)
+    position = ceiling_share(F.col("n_rows"), F.col("percent"), 100)
     wanted = (
         banded.groupBy(*keys, "band")
-        .agg(F.count("*").alias("in_band"))
+        .agg(copies.alias("in_band"))
         .withColumns(
             {
                 "n_rows": F.sum("in_band").over(group),
@@ -38,7 +43,7 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], percents: Sequence[i
             }
         )
         .withColumn("percent", F.explode(F.lit(list(percents))))
-        .withColumn("place", ceiling_share(F.col("n_rows"), F.col("percent"), 100) - F.col("below"))
+        .withColumn("place", position - F.col("below"))
         .where(F.col("place").between(1, F.col("in_band")))
         .select(*keys, "band", "n_rows", "percent", "place")
     )
@@ -47,8 +52,8 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], percents: Sequence[i
     reached = (
         lookup(banded, wanted, [*keys, "band"])
         .groupBy(*keys, "n_rows", "percent", "place", "valor")
-        .agg(F.count("*").alias("copies"))
-        .withColumn("through", F.sum("copies").over(ascending))
+        .agg(copies.alias("at_amount"))
+        .withColumn("through", F.sum("at_amount").over(ascending))
         .where(F.col("through") >= F.col("place"))
     )
     return reached.groupBy(*keys, "n_rows").agg(

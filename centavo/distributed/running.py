@@ -1,8 +1,9 @@
 """Running sums and extremes over groups of any size.
 
-A window function sorts a whole group in one task. Here a sample of the rows cuts the sort order
-into ranges, each range is accumulated on its own, and what came before it is added from a table
-of one row per range. The rows are shuffled once, and the result does not depend on the sample.
+A window function sorts a whole group in one task. Here a sample finds the groups that exceed one
+task's fair share and cuts their sort order into ranges. Each range is accumulated on its own, and
+what came before it is added from a table of one row per range. The rows are shuffled once, and
+the result does not depend on the sample.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -11,14 +12,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from centavo.distributed.lookup import row_salt, shuffle_partitions
-from centavo.distributed.materialize import materialize
+from centavo.distributed.lookup import salt, shuffle_partitions
 
 # Inputs up to this many rows are not worth cutting.
-UNCUT_ROWS = 20_000
+UNCUT_ROWS = 50_000
 
-_CUTS_PER_TASK = 16
-_MOST_CUTS = 2**15 - 1
+_SAMPLES_PER_TASK = 16
+_MOST_SAMPLES = 2**14
 
 
 @dataclass(frozen=True)
@@ -53,16 +53,16 @@ def accumulate(
         so_far = _so_far(Window.partitionBy(*keys).orderBy(*order_by), inclusive)
         return {name: combiner.aggregate(value).over(so_far) for name, value in measures.items()}
 
-    n_rows = rows.count()
-    if n_rows <= UNCUT_ROWS:
+    keyed = rows.withColumn("_key", F.struct(*group_by, *order_by))
+    cuts = _sample_cuts(keyed, group_by)
+    if cuts is None:
         return rows.withColumns(within(*group_by))
 
-    tasks = shuffle_partitions(rows.sparkSession)
-    placed = _with_range(rows, F.struct(*group_by, *order_by), n_rows, _CUTS_PER_TASK * tasks)
+    placed = _with_range(keyed, *cuts)
     # Rows equal to a cut take their result from the carried table alone. They may therefore be
     # scattered, which is what splits a huge run of ties.
-    scattered = placed.withColumn("_salt", F.when(_on_cut(), row_salt(rows, tasks)))
-    in_range = scattered.withColumns(within(*group_by, "_range", "_salt"))
+    scatter = F.when(_on_cut(), salt(shuffle_partitions(rows.sparkSession)))
+    in_range = placed.withColumn("_salt", scatter).withColumns(within("_range", "_salt", *group_by))
 
     before = F.col("_before")
     at_cut = F.col("_through") if inclusive else before
@@ -98,16 +98,33 @@ def _on_cut() -> Column:
     return F.col("_range") % 2 == 1
 
 
-def _with_range(rows: DataFrame, key: Column, n_rows: int, wanted_cuts: int) -> DataFrame:
-    """Add `_range`, which rises with `key`: odd on one of the sampled cuts, even between two."""
-    most = min(2 * wanted_cuts - 1, _MOST_CUTS)
-    rows = rows.withColumns({"_key": key, "_passed": F.lit(0)})
-    sample = rows.select("_key").sample(min(1.0, most / (2 * n_rows)), seed=0).limit(most)
-    cuts = materialize(sample.agg(F.sort_array(F.collect_set("_key")).alias("cuts"))).scalar()
+def _sample_cuts(keyed: DataFrame, group_by: Sequence[str]) -> tuple[Column, int] | None:
+    """A sorted array of `_key`s from the crowded groups, and its length; None if there is none."""
+    spark, n_rows = keyed.sparkSession, keyed.count()
+    if n_rows <= UNCUT_ROWS:
+        return None
+    tasks = shuffle_partitions(spark)
+    wanted = min(_SAMPLES_PER_TASK * tasks, _MOST_SAMPLES, n_rows)
+    cuts = (
+        keyed.select(*group_by, "_key")
+        .sample(wanted / n_rows, seed=0)
+        .limit(2 * wanted)
+        .groupBy(*group_by)
+        .agg(F.count("*").alias("_sampled"), F.collect_set("_key").alias("_keys"))
+        .where(F.col("_sampled") > wanted / tasks)
+        .agg(F.sort_array(F.flatten(F.collect_list("_keys"))).alias("cuts"))
+        .toArrow()
+    )
+    n_cuts = len(cuts["cuts"][0])
+    return (spark.createDataFrame(cuts).scalar(), n_cuts) if n_cuts else None
+
 
-    # A binary search for the number of cuts at or below the key, one projection per step.
+def _with_range(keyed: DataFrame, cuts: Column, n_cuts: int) -> DataFrame:
+    """Add `_range`, which rises with `_key`: odd on one of the cuts, even between two."""
     key, passed = F.col("_key"), F.col("_passed")
-    for bit in reversed(range(most.bit_length())):
+    # A binary search for the number of cuts at or below the key, one projection per step.
+    rows = keyed.withColumn("_passed", F.lit(0))
+    for bit in reversed(range(n_cuts.bit_length())):
         reached = F.get(cuts, passed + 2**bit - 1) <= key
         rows = rows.withColumn("_passed", passed + F.when(reached, 2**bit).otherwise(0))
     is_cut = F.get(cuts, passed - 1).eqNullSafe(key)
@@ -119,7 +136,8 @@ def _carried(
 ) -> DataFrame:
     """A group's measures `_before` and `_through` each range that it reaches from an earlier one.
 
-    Only one group can straddle a cut, so there are at most two rows for each of `_MOST_CUTS`.
+    Only one group can straddle a cut, so there are at most two rows per cut, and the size of the
+    sample bounds the cuts.
     """
     in_order = Window.partitionBy("_group").orderBy("_range")
 

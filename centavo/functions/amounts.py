@@ -34,6 +34,11 @@ def has_misplaced_dot(text: Column) -> Column:
     return text.rlike(_MISPLACED_DOT)
 
 
+def cents(amount: Column) -> Column:
+    """The amount as a whole number of cents."""
+    return (amount * 100).cast("long")
+
+
 def ratio(numerator: Column, denominator: Column) -> Column:
     """The unrounded quotient as a double; null when the denominator is zero."""
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))

@@ -3,11 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from centavo.functions.records import BLANKS
 from centavo.schemas import MOMENT
 
 _DAY_FIRST_DATE = r"\A[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}\z"
-_LEADING_HOUR = rf"\A{BLANKS}[+-]?[0-9]++{BLANKS}(?::|\z)"
 _CLOCK_TIME = r"\A(?:[01]?[0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9])?\z"
 
 
@@ -35,7 +33,9 @@ def month_number(month: Column) -> Column:
 
 def hour_of(time: Column) -> Column:
     """The integer before the first colon, or null. Its range is unchecked: `25:00` gives 25."""
-    return F.when(time.rlike(_LEADING_HOUR), F.substring_index(time, ":", 1).try_cast("int"))
+    hour = F.substring_index(time, ":", 1)
+    # The cast ignores surrounding blanks, as it should, but would take DEL for one too.
+    return F.when(~hour.contains("\x7f"), hour.try_cast("int"))
 
 
 def minute_of_day(time: Column) -> Column:

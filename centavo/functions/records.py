@@ -18,6 +18,12 @@ def is_blank(line: Column) -> Column:
     return line.rlike(rf"\A{BLANKS}\z")
 
 
+def single_line(text: Column) -> Column:
+    """The text, to be written as one line. A line break in it fails the job: it would split."""
+    broken = text.contains("\n") | text.contains("\r")
+    return F.when(broken, F.raise_error("a stored line holds a line break")).otherwise(text)
+
+
 def split_feed_line(line: Column) -> Column:
     """The fields of a feed line. Every `;` separates, and quotes are ordinary characters."""
     return F.split(line, FEED_SEPARATOR)
@@ -43,6 +49,11 @@ def unquote(field: Column) -> Column:
     A field that opens with a quote runs to its closing quote or to the end of the line. Inside it
     a doubled quote is one quote, and any text after the closing quote is appended as it stands.
     """
+    to_next_quote = F.substring_index(F.substr(field, F.lit(2)), '"', 1)
     inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
     after = F.regexp_extract(field, _QUOTED_FIELD, 2)
-    return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
+    return (
+        F.when(~field.startswith('"'), field)
+        .when(F.octet_length(to_next_quote) + 2 >= F.octet_length(field), to_next_quote)
+        .otherwise(F.concat(inside, after))
+    )

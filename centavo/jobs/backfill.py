@@ -1,22 +1,25 @@
 """Rebuilding the master and the reports from scratch."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import SparkSession
 
 from centavo.distributed.materialize import materialize
 from centavo.jobs.loads import MASTER
 from centavo.operators.master import subtotals
+from centavo.operators.parsing import csv_transactions
 from centavo.operators.reports import all_reports
+from centavo.sources.deliveries import read_deliveries
 from centavo.sources.publications import REPORT_TABLES
 from centavo.sources.store import Snapshot, Store
 
 
-def backfill(transactions: DataFrame, folder: str) -> Snapshot:
-    """Replace the `MASTER` table and the four reports in one commit.
+def backfill(spark: SparkSession, input_dir: str, output_dir: str) -> Snapshot:
+    """Replace the `MASTER` table and the four reports with those of the CSV files in a folder.
 
-    The transactions are read once. If there is none, the folder is left as it is.
+    The files are read once and all five outputs change in one commit. If the files hold no valid
+    record, `output_dir` is left as it is.
     """
-    store = Store(transactions.sparkSession, folder)
-    master = materialize(subtotals(transactions))
+    store = Store(spark, output_dir)
+    master = materialize(subtotals(csv_transactions(read_deliveries(spark, input_dir))))
     if master.isEmpty():
         return store.snapshot
     return store.commit({MASTER: master, **dict(zip(REPORT_TABLES, all_reports(master)))})

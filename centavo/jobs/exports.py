@@ -1,29 +1,31 @@
 """Writing feed lines for the processor, and setting aside those it would drop."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from centavo.operators import parsing
 from centavo.schemas import LONG, MOMENT, TEXT, struct
+from centavo.sources.deliveries import read_deliveries
 from centavo.sources.store import Snapshot, Store, Table
 
 QUARANTINE = Table("quarantine", struct(msg_id=LONG, received_at=MOMENT, value=TEXT, reason=TEXT))
 
 
-def write_line_feed(delivered: DataFrame, folder: str) -> None:
-    """Write the lines of `read_deliveries` as feed lines, in text files below a new folder.
+def convert_deliveries(
+    spark: SparkSession, input_dir: str, output_dir: str, key: str | None = None
+) -> DataFrame:
+    """Write the CSV files below `input_dir` as text files of feed lines, and return those lines.
 
-    Nothing is shuffled. The shares of a large file go to subfolders named after their offset in
-    it, so reading the output in order of path gives every file's records in their own order.
+    `output_dir` must be new. Nothing is shuffled: the shares of a large file go to subfolders
+    named after their offset in it, so reading the output in order of path gives every file's
+    records in their own order. See `read_deliveries` for `key`, which is returned but not written.
     """
-    placed = delivered.withColumns(
-        {
-            "offset": F.lpad(F.col("block_start").cast("string"), 16, "0"),
-            "read_order": F.monotonically_increasing_id(),
-        }
-    )
+    records = read_deliveries(spark, input_dir, key)
+    offset = F.lpad(F.col("block_start").cast("string"), 16, "0").alias("offset")
+    placed = records.select("linha", offset, F.monotonically_increasing_id().alias("read_order"))
     ordered = parsing.csv_as_feed(placed).sortWithinPartitions("offset", "read_order")
-    ordered.select("offset", "value").write.partitionBy("offset").text(folder)
+    ordered.select("offset", "value").write.partitionBy("offset").text(output_dir)
+    return parsing.csv_as_feed(records).select(key or "delivery", "value")
 
 
 def export_history(history: DataFrame, folder: str) -> DataFrame:

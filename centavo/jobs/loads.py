@@ -17,7 +17,7 @@ from centavo.sources.store import Snapshot, Store, Table
 
 LOADED_FILES = Table("loaded_files", struct(delivery=TEXT), appended=True)
 MASTER = Table("master", schemas.MASTER)
-# `line_id` is known only for lines that come from the archive.
+# `line_id` is known only for records that come from the archive.
 TRANSACTIONS = Table(
     "transactions",
     struct(delivery=TEXT, line_id=LONG, **schemas.TRANSACTION_COLUMNS),
@@ -26,22 +26,17 @@ TRANSACTIONS = Table(
 )
 
 
-def _new_files(lines: DataFrame, stored: Snapshot) -> Lookup:
-    names = lines.select("delivery").distinct().join(stored.read(LOADED_FILES), "delivery", "anti")
-    return Lookup(materialize(names), ["delivery"])
-
-
-def ingest_deliveries(lines: DataFrame, folder: str) -> Snapshot:
+def ingest_deliveries(records: DataFrame, folder: str) -> Snapshot:
     """Append the valid records of new files to the `TRANSACTIONS` table, divided by month."""
-    store = Store(lines.sparkSession, folder)
-    new = _new_files(lines, store.snapshot)
-    if not new.n_rows:
+    store = Store(records.sparkSession, folder)
+    new_files = _new_files(records, store.snapshot)
+    if new_files.isEmpty():
         return store.snapshot
-    if "line_id" not in lines.columns:
-        lines = lines.withColumn("line_id", F.lit(None))
+    if "line_id" not in records.columns:
+        records = records.withColumn("line_id", F.lit(None))
     # Rebalancing gathers a small month into one file and spreads a large one over many tasks.
-    rows = TRANSACTIONS.conform(csv_transactions(new.join(lines, "semi"))).hint("rebalance", "mes_ano")
-    return store.commit({TRANSACTIONS: rows, LOADED_FILES: new.table})
+    rows = TRANSACTIONS.conform(_transactions_of(records, new_files)).hint("rebalance", "mes_ano")
+    return store.commit({TRANSACTIONS: rows, LOADED_FILES: new_files})
 
 
 def seed_master(transactions: DataFrame, folder: str) -> Snapshot:
@@ -53,12 +48,21 @@ def seed_master(transactions: DataFrame, folder: str) -> Snapshot:
     return store.commit({MASTER: subtotals(transactions), LOADED_FILES: LOADED_FILES.empty(spark)})
 
 
-def merge_deliveries(lines: DataFrame, folder: str) -> Snapshot:
+def merge_deliveries(records: DataFrame, folder: str) -> Snapshot:
     """Add the subtotals of new files to the `MASTER` table. No past transaction is read."""
-    store = Store(lines.sparkSession, folder)
-    new = _new_files(lines, store.snapshot)
-    if not new.n_rows:
+    store = Store(records.sparkSession, folder)
+    new_files = _new_files(records, store.snapshot)
+    if new_files.isEmpty():
         return store.snapshot
-    added = subtotals(csv_transactions(new.join(lines, "semi")))
+    added = subtotals(_transactions_of(records, new_files))
     merged = merge_masters(store.snapshot.read(MASTER), added)
-    return store.commit({MASTER: merged, LOADED_FILES: new.table})
+    return store.commit({MASTER: merged, LOADED_FILES: new_files})
+
+
+def _new_files(records: DataFrame, stored: Snapshot) -> DataFrame:
+    offered = records.select("delivery").distinct()
+    return materialize(offered.join(stored.read(LOADED_FILES), "delivery", "anti"))
+
+
+def _transactions_of(records: DataFrame, files: DataFrame) -> DataFrame:
+    return csv_transactions(Lookup.of(files, ["delivery"]).join(records, "semi"))

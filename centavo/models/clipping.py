@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from centavo.distributed.lookup import shuffle_partitions
+from centavo.distributed.lookup import Lookup
 from centavo.distributed.materialize import materialize
-from centavo.functions.amounts import ratio
-from centavo.operators.distribution import amount_counts, weighted_total
+from centavo.distributed.quantiles import exact_percentiles
+from centavo.functions.aggregates import weighted_total
+from centavo.functions.amounts import cents, ratio
+from centavo.operators.distribution import amount_counts
 
 # Keeps an amount that lies exactly on the limit from being lost to floating-point error.
 _SLACK = 1 + 1e-12
@@ -18,64 +20,55 @@ def clipped_averages(transactions: DataFrame, deviations: float = 3, passes: int
     A pass removes for good the amounts more than `deviations` sample standard deviations from the
     mean of those still kept. The column `rounds` counts the passes that removed something.
 
-    The passes run over distinct amounts, which are sharded once within each institution. After
-    that only the limits travel, to the shards, and only sums come back.
+    What is kept is always an interval, so a pass only moves two limits per institution. It reads
+    the distinct amounts with their counts, and shuffles nothing but sums.
     """
-    named = transactions.dropna(subset="instituicao")
-    tasks = shuffle_partitions(transactions.sparkSession)
-    amounts = materialize(
-        amount_counts(named, "instituicao").withColumn("shard", F.pmod(F.hash("valor"), F.lit(tasks)))
-    )
-    sharded = amounts.repartition(tasks, "instituicao", "shard")
-
-    # Moments are taken around the median, so that squaring loses no precision to an outlier.
-    start = named.groupBy("instituicao").agg(
-        F.count("*").alias("n_rows"),
-        F.percentile_approx(F.col("valor").cast("double"), 0.5, 100).cast("decimal(19,2)").alias("origin"),
-    )
-    state = start.join(
-        amounts.groupBy("instituicao").agg(
-            F.collect_set("shard").alias("shards"),
-            F.min("valor").alias("lowest"),
-            F.max("valor").alias("highest"),
-        ),
+    counted = amount_counts(transactions.dropna(subset="instituicao"), "instituicao")
+    amounts = materialize(counted.withColumn("cents", cents(F.col("valor"))))
+    # Limits and moments are taken around the median, so that squaring loses no precision.
+    start = exact_percentiles(amounts, ["instituicao"], [50], weight="copies").select(
         "instituicao",
-    ).withColumns(
-        {"n_kept": F.col("n_rows"), "rounds": F.lit(0), "mean": F.lit(0.0), "reach": F.lit(float("inf"))}
+        cents(F.col("p50")).alias("origin"),
+        F.lit(float("-inf")).alias("low"),
+        F.lit(float("inf")).alias("high"),
+        F.col("n_rows").alias("n_kept"),
+        F.lit(0).alias("rounds"),
     )
-    # The first pass has no limit yet and only measures.
-    for _ in range(passes + 1):
-        state = _clip(sharded, state, deviations)
-    mean = ratio(F.col("total"), F.col("n_kept"))
-    return state.select("instituicao", "n_rows", "n_kept", mean.alias("ticket_medio"), "rounds")
+    limits = Lookup.of(materialize(start), ["instituicao"])
+    for _ in range(passes):
+        tightened = _tighten(_measure(amounts, limits), deviations)
+        limits = limits.updated(tightened.select(*start.columns))
 
+    mean = ratio(F.col("total"), F.col("n_kept")).alias("ticket_medio")
+    return _measure(amounts, limits).select("instituicao", "n_rows", "n_kept", mean, "rounds")
 
-def _clip(amounts: DataFrame, state: DataFrame, deviations: float) -> DataFrame:
-    """Apply each institution's limits, and derive the next limits from what remains."""
-    amount, copies, n_kept = F.col("valor"), F.col("copies"), F.col("n_kept")
-    offset = (amount - F.col("origin")).cast("double")
-    kept = (
-        state.withColumn("shard", F.explode("shards"))
-        .drop("shards")
-        .hint("shuffle_hash")
-        .join(amounts, ["instituicao", "shard"])
-        .where(amount.between(F.col("lowest"), F.col("highest")))
-        .where(F.abs(offset - F.col("mean")) <= F.col("reach"))
-    )
-    moments = kept.groupBy("instituicao", "n_rows", "origin", "rounds", n_kept.alias("n_before")).agg(
-        F.collect_set("shard").alias("shards"),
-        F.min(amount).alias("lowest"),
-        F.max(amount).alias("highest"),
-        F.sum(copies).alias("n_kept"),
-        weighted_total(copies).alias("total"),
-        (F.sum(offset * copies) / F.sum(copies)).alias("mean"),
-        F.sum(offset * offset * copies).alias("squares"),
+
+def _measure(amounts: DataFrame, limits: Lookup) -> DataFrame:
+    """Each institution's limits, with the count and moments of the amounts between them."""
+    offset, kept = F.col("offset"), F.col("kept")
+    inside = offset.between(F.col("low"), F.col("high"))
+    return (
+        limits.join(amounts)
+        .withColumn("offset", (F.col("cents") - F.col("origin")).cast("double"))
+        .withColumn("kept", F.when(inside, F.col("copies")))
+        .groupBy("instituicao")
+        .agg(
+            *(F.max(limit).alias(limit) for limit in ("origin", "low", "high")),
+            F.sum("copies").alias("n_rows"),
+            F.sum(kept).alias("n_kept"),
+            (F.max("rounds") + (F.sum(kept) < F.max("n_kept")).cast("int")).alias("rounds"),
+            weighted_total(kept).alias("total"),
+            (F.sum(offset * kept) / F.sum(kept)).alias("mean"),
+            F.sum(offset * offset * kept).alias("squares"),
+        )
     )
-    variance = (F.col("squares") - n_kept * F.col("mean") ** 2) / (n_kept - 1)
-    reach = F.when(F.col("lowest") < F.col("highest"), F.sqrt(variance) * deviations * _SLACK)
-    return moments.withColumns(
-        {
-            "reach": reach.otherwise(float("inf")),
-            "rounds": F.col("rounds") + (n_kept < F.col("n_before")).cast("int"),
-        }
+
+
+def _tighten(measured: DataFrame, deviations: float) -> DataFrame:
+    """Draw the limits in to `deviations` from the mean. A single amount leaves them alone."""
+    n_kept, mean = F.col("n_kept"), F.col("mean")
+    scatter = F.greatest(F.col("squares") - n_kept * mean * mean, F.lit(0.0))
+    reach = F.sqrt(F.try_divide(scatter, n_kept - 1)) * deviations * _SLACK
+    return measured.withColumns(
+        {"low": F.greatest("low", mean - reach), "high": F.least("high", mean + reach)}
     )

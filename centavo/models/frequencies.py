@@ -19,9 +19,12 @@ def _cell(division: str, columns: Sequence[str]) -> Column:
 
 def tally(rows: DataFrame, divisions: Divisions, measure: Column) -> DataFrame:
     """The aggregate `measure` for every cell of every division, in one pass over the rows."""
-    cells = F.array(*(_cell(name, columns) for name, columns in divisions.items()))
+    cells = (
+        F.struct(F.lit(name).alias("division"), _cell(name, columns).alias("cell"))
+        for name, columns in divisions.items()
+    )
     return (
-        rows.select("*", F.posexplode(cells).alias("division", "cell"))
+        rows.select("*", F.inline(F.array(*cells)))
         .groupBy("division", "cell")
         .agg(measure.alias("tally"))
     )
@@ -31,14 +34,15 @@ class Frequencies:
     """Stored tallies, ready to be looked up for new rows."""
 
     def __init__(self, tallies: DataFrame, divisions: Divisions):
+        def measured(rows: DataFrame) -> Lookup:
+            return Lookup.of(rows.drop("division"), ["cell"])
+
         self._divisions = divisions
-        whole = Lookup(tallies.drop("division"), ["cell"])
+        whole = measured(tallies)
         # If the whole table is too large to broadcast, most divisions still are not.
         self._lookups = [
-            whole
-            if whole.fits_broadcast
-            else Lookup(tallies.where(F.col("division") == position).drop("division"), ["cell"])
-            for position in range(len(divisions))
+            whole if whole.fits_broadcast else measured(tallies.where(F.col("division") == name))
+            for name in divisions
         ]
 
     def attach(self, rows: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from centavo.distributed.materialize import materialize
-from centavo.operators.distribution import amount_counts, weighted_total
+from centavo.functions.aggregates import weighted_total
+from centavo.operators.distribution import amount_counts
 
 
 def amount_tiers(

@@ -10,11 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from centavo.distributed.materialize import materialize
+from centavo.functions.aggregates import sum_where
 from centavo.functions.amounts import amount_band, ratio
 from centavo.models.frequencies import Frequencies, tally
 
 # A rarer type is taken for a misspelling and never predicted, which also bounds the classes.
 LEAST_SHARE = 0.002
+# A rarer amount is known by its band alone, which bounds the amounts that are remembered.
+_FAMILIAR_SHARE = 1e-4
 
 # The number of rows at which a cell weighs as much as the coarser estimate.
 _SMOOTHING = 20
@@ -26,6 +29,10 @@ def _labelled() -> Column:
     return F.coalesce(F.col("tipo") != "", F.lit(False))
 
 
+def _total(counts: str) -> Column:
+    return F.aggregate(counts, F.lit(0).cast("long"), lambda total, count: total + count)
+
+
 def _with_features(transactions: DataFrame) -> DataFrame:
     size = F.abs("valor")
     return transactions.withColumns(
@@ -38,14 +45,19 @@ class TypeModel:
 
     def __init__(self, transactions: DataFrame):
         labelled = transactions.where(_labelled())
-        commonest = labelled.groupBy("tipo").count().orderBy(F.desc("count"), "tipo")
-        counts = dict(commonest.take(int(1 / LEAST_SHARE)))
-        least = int(sum(counts.values()) * LEAST_SHARE)
-        self.class_sizes = {label: count for label, count in counts.items() if count >= least}
-        if self.class_sizes:
-            per_class = F.array(*(F.count_if(F.col("tipo") == label) for label in self.class_sizes))
-            tallies = tally(_with_features(labelled), _AMOUNT | _ORIGIN, per_class)
-            self._frequencies = Frequencies(materialize(tallies), _AMOUNT | _ORIGIN)
+        amounts = _with_features(labelled.groupBy("tipo", "valor").count())
+        origins = materialize(labelled.groupBy("tipo", "instituicao", "hora_simples").count())
+        self.class_sizes = _class_sizes(origins)
+        if not self.class_sizes:
+            return
+        counts = F.array(*(sum_where(F.col("tipo") == name, "count") for name in self.class_sizes))
+        familiar = _total("tally") >= sum(self.class_sizes.values()) * _FAMILIAR_SHARE
+        tallies = (
+            tally(amounts, _AMOUNT, counts)
+            .where((F.col("division") != "by_amount") | familiar)
+            .union(tally(origins, _ORIGIN, counts))
+        )
+        self._frequencies = Frequencies(materialize(tallies), _AMOUNT | _ORIGIN)
 
     def predict(self, transactions: DataFrame) -> DataFrame:
         """Add `tipo_previsto`, which is null only if there was nothing to learn from."""
@@ -65,13 +77,21 @@ class TypeModel:
         return scored.select(*transactions.columns, predicted.alias("tipo_previsto"))
 
 
+def _class_sizes(counted: DataFrame) -> dict[str, int]:
+    """The number of rows of each type that is common enough to be predicted, commonest first."""
+    sizes = counted.groupBy("tipo").agg(F.sum("count").alias("size"))
+    commonest = dict(sizes.orderBy(F.desc("size"), "tipo").take(int(1 / LEAST_SHARE)))
+    least = int(sum(commonest.values()) * LEAST_SHARE)
+    return {name: size for name, size in commonest.items() if size >= least}
+
+
 def _refine(rows: DataFrame, shares: str, counts: str) -> DataFrame:
     """Move the class `shares` towards a cell's class `counts`, if the cell was seen."""
-    weight = F.aggregate(counts, F.lit(_SMOOTHING).cast("long"), lambda total, count: total + count)
     blended = F.zip_with(
         counts, shares, lambda count, share: (count + share * _SMOOTHING) / F.col("weight")
     )
-    return rows.withColumn("weight", weight).withColumn(shares, F.coalesce(blended, shares))
+    weighed = rows.withColumn("weight", _total(counts) + _SMOOTHING)
+    return weighed.withColumn(shares, F.coalesce(blended, shares))
 
 
 def fill_missing_types(transactions: DataFrame, test_months: int = 3) -> DataFrame:

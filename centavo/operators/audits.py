@@ -3,13 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from centavo.distributed.lookup import lookup
+from centavo.distributed.lookup import drop_unique, lookup
 from centavo.distributed.materialize import materialize
 from centavo.distributed.running import accumulate
+from centavo.functions.aggregates import sum_where, weighted_total
 from centavo.functions.dates import month_key
-from centavo.operators.breakdowns import sum_where
-from centavo.operators.distribution import weighted_total
-from centavo.operators.parsing import is_valid, parse_csv
+from centavo.operators.parsing import csv_records, is_valid, parse_csv
 from centavo.schemas import HISTORY
 
 # Ids of up to 18 digits fit 60 bits: a 64-id word, then three levels of 2^18 blocks each.
@@ -22,7 +21,7 @@ def delivery_audit(csv_files: DataFrame, csv_lines: DataFrame) -> DataFrame:
     """Per file, the records accepted and rejected, and whether line 1 was really a transaction."""
     record, has_amount = F.col("line_no") != 1, F.col("valor").isNotNull()
     counts = (
-        parse_csv(csv_lines)
+        parse_csv(csv_records(csv_lines))
         .groupBy("file_id")
         .agg(
             F.count_if(record).alias("n_records"),
@@ -82,7 +81,7 @@ def duplicate_ids(transactions: DataFrame) -> DataFrame:
     """Non-empty ids counted more than once, with their versions and the amount counted again."""
     copies = F.col("copies")
     return (
-        transactions.where(F.col("id") != "")
+        drop_unique(transactions.where(F.col("id") != ""), ["id"])
         .groupBy(*HISTORY.names)
         .agg(F.count("*").alias("copies"))
         .groupBy("id")

@@ -3,17 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from centavo.functions.aggregates import sum_where
 from centavo.functions.amounts import ratio
 from centavo.operators.master import MASTER_KEYS, merged_measures, subtotals
 
 _BREAKDOWNS = dict(zip(MASTER_KEYS, ("mes", "inst", "tipo", "hora")))
 
 
-def sum_where(condition: Column, measure: str) -> Column:
-    """The sum of a column over the rows that meet a condition; 0 over none."""
-    return F.sum(F.when(condition, F.col(measure)).otherwise(0))
-
-
 def cube(master: DataFrame) -> DataFrame:
     """Subtotals for all 16 subsets of the keys. `nivel` has a 1 for each key that is kept."""
     level = F.concat(*((1 - F.grouping(key)).cast("string") for key in MASTER_KEYS))

@@ -1,14 +1,13 @@
 """Transactions that replace, reverse or resubmit earlier ones."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from centavo.distributed.components import connected_components
-from centavo.distributed.lookup import Lookup, lookup
+from centavo.distributed.lookup import Lookup, drop_unique, lookup
 from centavo.distributed.materialize import materialize
-from centavo.distributed.running import MIN, accumulate
+from centavo.functions.aggregates import sum_where
 from centavo.functions.dates import month_key
-from centavo.operators.breakdowns import sum_where
 from centavo.operators.parsing import is_valid
 from centavo.schemas import HISTORY
 
@@ -31,25 +30,20 @@ def upsert(stored: DataFrame, received: DataFrame) -> DataFrame:
 
     Stored rows carry an `outcome` and, if they came from the feed, their arrival. A line replaces
     only rows that are older than it, so applying a feed again, or an older feed, changes nothing.
+    Only ids and arrivals are compared; whole rows are shuffled only if many ids are replaced.
     """
-    latest = materialize(latest_versions(received, *_CONTENT))
-    arrivals = Lookup(latest.select("id", F.struct(*_ARRIVAL).alias("offered")), ["id"])
-    offered = F.col("offered")
-    superseded = offered > F.struct(*_ARRIVAL)
-
-    staying = arrivals.join(stored, "left").where(offered.isNull() | ~superseded)
-    known = (
-        arrivals.join(stored.select("id", *_ARRIVAL))
-        .groupBy("id")
-        .agg(F.bool_and(superseded).alias("replaces"))
-    )
-    replaces = F.col("replaces")
-    entering = (
-        latest.join(known, "id", "left")
-        .where(replaces.isNull() | replaces)
-        .withColumn("outcome", F.when(replaces, "updated").otherwise("inserted"))
+    # A row from the feed is alone under its id, so its arrival can be taken column by column.
+    arrival = F.struct(*(F.max(name).alias(name) for name in _ARRIVAL))
+    is_new = F.isnull("held")
+    entering = materialize(
+        latest_versions(received, *_CONTENT)
+        .join(stored.groupBy("id").agg(arrival.alias("held")), "id", "left")
+        .where(is_new | (F.struct(*_ARRIVAL) > F.col("held")))
+        .withColumn("outcome", F.when(is_new, "inserted").otherwise("updated"))
+        .select(*stored.columns)
     )
-    return staying.select(*stored.columns).union(entering.select(*stored.columns))
+    replaced = Lookup.of(entering.where(F.col("outcome") == "updated").select("id"), ["id"])
+    return entering.unionByName(replaced.join(stored, "anti"))
 
 
 def restated_months(history: DataFrame, received: DataFrame) -> DataFrame:
@@ -59,7 +53,7 @@ def restated_months(history: DataFrame, received: DataFrame) -> DataFrame:
     """
     latest = materialize(latest_versions(received, "valor", "data").drop(*_ARRIVAL))
     past = history.select("id", "valor", "data")
-    replaced = materialize(Lookup(latest.select("id"), ["id"]).join(past, "semi"))
+    replaced = materialize(Lookup.of(latest.select("id"), ["id"]).join(past, "semi"))
     corrections = latest.join(replaced.select("id").distinct(), "id")
 
     def tagged(rows: DataFrame, role: str) -> DataFrame:
@@ -94,24 +88,30 @@ def match_reversals(transactions: DataFrame, within_days: int = 30) -> DataFrame
 
     The original has the same institution and type, the opposite amount, and a date no later than
     the reversal's and at most `within_days` before it. Ties go to the smallest id, nulls last.
-    This as-of join is a running minimum over both sides, so no pair of rows is ever formed.
+
+    Both sides are reduced to one row per day before they meet, so no pair of transactions is ever
+    formed and the calendar bounds each window, however common an amount is.
     """
     rows = transactions.select("id", "valor", "data", "instituicao", "tipo")
-    amount, best = F.col("valor"), F.col("best")
-    comparable = F.col("instituicao").isNotNull() & F.col("tipo").isNotNull()
-    standing = F.struct(-F.unix_date("data"), F.col("id").isNull(), "id", "data")
-    searched = accumulate(
-        rows.where(comparable & (amount != 0)).withColumn("size", F.abs(amount)),
-        group_by=["size", "instituicao", "tipo"],
-        order_by=["data"],
-        measures={"best": F.when(amount > 0, standing)},
-        combiner=MIN,
+    amount, keys = F.col("valor"), ["size", "instituicao", "tipo"]
+    sized = rows.withColumn("size", F.abs(amount))
+    reversals = materialize(sized.where(amount < 0))
+
+    recent = Window.partitionBy(*keys).orderBy(F.unix_date("data")).rangeBetween(-within_days, 0)
+    days_best = F.struct(
+        F.col("data").alias("original_data"),
+        F.min(F.when(amount > 0, F.col("id"))).alias("original_id"),
     )
-    original = F.when(F.datediff("data", best["data"]) <= within_days, best)
-    matched = searched.where(amount < 0).select(
-        *rows.columns, original["id"].alias("original_id"), original["data"].alias("original_data")
+    matches = (
+        lookup(sized, reversals.select(*keys).distinct(), keys, "semi")
+        .groupBy(*keys, "data")
+        .agg(F.when(F.max(amount) > 0, days_best).alias("best"), F.min(amount).alias("lowest"))
+        .withColumn("original", F.max("best").over(recent))
+        .where(F.col("lowest") < 0)
+        .select(*keys, "data", "original.*")
     )
-    return matched.unionByName(rows.where(~comparable & (amount < 0)), allowMissingColumns=True)
+    matched = lookup(reversals, matches, [*keys, "data"], "left")
+    return matched.select(*rows.columns, "original_id", "original_data")
 
 
 def resubmission_clusters(history: DataFrame) -> DataFrame:
@@ -121,13 +121,14 @@ def resubmission_clusters(history: DataFrame) -> DataFrame:
     the smallest id with the same content, so links grow with the rows and not with their square.
     """
     complete = history.select(*HISTORY.names).dropna().where(~F.col("id").isin("", "0"))
+    suspects = materialize(drop_unique(complete, _CONTENT).distinct())
     shared = (
-        complete.groupBy(*_CONTENT)
-        .agg(F.min("id").alias("one"), F.max("id").alias("last"))
-        .where(F.col("one") != F.col("last"))
-        .drop("last")
+        suspects.groupBy(*_CONTENT)
+        .agg(F.min("id").alias("one"), F.count("*").alias("n_ids"))
+        .where(F.col("n_ids") > 1)
+        .drop("n_ids")
     )
-    links = lookup(complete, shared, _CONTENT).select("one", F.col("id").alias("other"))
+    links = lookup(suspects, shared, _CONTENT).select("one", F.col("id").alias("other"))
     members = materialize(connected_components(links))
     clusters = members.groupBy("component").agg(
         F.min("node").alias("cluster_id"), F.count("*").alias("n_ids")

@@ -7,8 +7,8 @@ from centavo.distributed.lookup import lookup
 from centavo.distributed.materialize import materialize
 from centavo.distributed.quantiles import ceiling_share, exact_percentiles
 from centavo.distributed.running import accumulate
+from centavo.functions.aggregates import weighted_total
 from centavo.functions.amounts import ratio
-from centavo.schemas import TOTAL
 
 
 def amount_counts(transactions: DataFrame, *keys: str) -> DataFrame:
@@ -16,11 +16,6 @@ def amount_counts(transactions: DataFrame, *keys: str) -> DataFrame:
     return transactions.groupBy(*keys, "valor").agg(F.count("*").alias("copies"))
 
 
-def weighted_total(copies: Column) -> Column:
-    """The exact sum of `valor` when each row stands for several."""
-    return F.sum((F.col("valor") * copies.cast("decimal(19,0)")).cast(TOTAL))
-
-
 def largest_transactions(transactions: DataFrame, places: int = 10) -> DataFrame:
     """The largest transactions of each institution; ties go by date, id, time and type.
 

@@ -51,10 +51,10 @@ def parse_feed(lines: DataFrame) -> DataFrame:
     return _typed(feed_records(lines), F.col("valor_str"))
 
 
-def parse_csv(lines: DataFrame) -> DataFrame:
-    """Like `parse_feed` for CSV lines, whose amounts are normalised first, as `valor_limpo`."""
-    fields = csv_records(lines).withColumn("valor_limpo", normalize_brazilian(F.col("valor_str")))
-    return _typed(fields, F.col("valor_limpo"))
+def parse_csv(delivered: DataFrame) -> DataFrame:
+    """Like `parse_feed` for `csv_records`, whose amounts are normalised first, as `valor_limpo`."""
+    normalised = delivered.withColumn("valor_limpo", normalize_brazilian(F.col("valor_str")))
+    return _typed(normalised, F.col("valor_limpo"))
 
 
 def is_valid() -> Column:
@@ -72,9 +72,9 @@ def feed_transactions(lines: DataFrame) -> DataFrame:
     return parse_feed(lines).where(is_valid())
 
 
-def csv_transactions(lines: DataFrame) -> DataFrame:
-    """The valid transactions among CSV lines."""
-    return parse_csv(lines).where(is_valid())
+def csv_transactions(delivered: DataFrame) -> DataFrame:
+    """The valid transactions among CSV records."""
+    return parse_csv(delivered).where(is_valid())
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
@@ -87,16 +87,11 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return parse_feed(lines).where(~is_valid()).select(*lines.columns, reason.alias("reason"))
 
 
-def checked_amounts(lines: DataFrame) -> DataFrame:
-    """Each CSV line's amount as written, normalised and read, and whether it was likely misread."""
+def checked_amounts(delivered: DataFrame) -> DataFrame:
+    """Each CSV record's amount as written, normalised and read, and if it was likely misread."""
     written = F.col("valor_str")
-    return parse_csv(lines).select(
-        *lines.columns,
-        written.alias("valor_bruto"),
-        "valor_limpo",
-        "valor",
-        (F.col("valor").isNotNull() & has_misplaced_dot(written)).alias("suspect"),
-    )
+    suspect = F.col("valor").isNotNull() & has_misplaced_dot(written)
+    return parse_csv(delivered).withColumns({"valor_bruto": written, "suspect": suspect})
 
 
 def csv_as_feed(lines: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from centavo.functions.amounts import cents
 from centavo.functions.dates import month_key
 
 # 2^13 registers: a standard error of about 1.2%.
@@ -65,7 +66,7 @@ def frequent_amounts(transactions: DataFrame, share: float = 0.002) -> DataFrame
     most_reported, tracked = int(2 / share), int(20 / share)
     commonest = F.call_function("approx_top_k", F.col("cents"), F.lit(most_reported), F.lit(tracked))
     return (
-        transactions.select((F.col("valor") * 100).cast("long").alias("cents"))
+        transactions.select(cents(F.col("valor")).alias("cents"))
         .agg(commonest.alias("commonest"), F.count("*").alias("n_total"))
         .select(F.inline("commonest"), "n_total")
         .toDF("valor_centavos", "n_estimated", "n_total")

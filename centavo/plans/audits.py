@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from centavo.operators import audits
 from centavo.operators.parsing import csv_transactions
-from centavo.plans.common import archived_lines, as_doubles, past_transactions, received_transactions
+from centavo.plans.common import archived_records, as_doubles, past_transactions, received_transactions
 from centavo.plans.common_sql import DELIVERED, PAST, RECEIVED
 from centavo.sources import tables
 
@@ -77,7 +77,7 @@ FROM numbers QUALIFY n_missing > 0"""
 
 def reconcile_files_with_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered files against the line feed, id by id."""
-    delivered = csv_transactions(archived_lines(spark, data_dir))
+    delivered = csv_transactions(archived_records(spark, data_dir))
     return audits.reconcile(delivered, received_transactions(spark, data_dir))
 
 

@@ -9,10 +9,10 @@ from pyspark.sql.types import DecimalType
 
 from centavo.operators import parsing
 from centavo.sources import tables
-from centavo.sources.deliveries import archived_deliveries, read_deliveries
+from centavo.sources.deliveries import archived_deliveries, write_deliveries
 from centavo.sources.feed import stream_received_lines
 from centavo.sources.folders import scratch_folder
-from centavo.sources.replay import Replay, restore_deliveries
+from centavo.sources.replay import Replay
 from centavo.sources.store import Snapshot, open_snapshot
 
 
@@ -26,16 +26,16 @@ def received_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsing.feed_transactions(tables.feed_lines(spark, data_dir))
 
 
-def archived_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def archived_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered records, straight from the archive."""
     return archived_deliveries(tables.csv_lines(spark, data_dir))
 
 
-def restored_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered records, read from CSV files that are first restored from the archive."""
-    folder = f"{scratch_folder(spark, 'deliveries')}/csv"
-    restore_deliveries(tables.csv_lines(spark, data_dir), folder)
-    return read_deliveries(spark, folder)
+def csv_folder(records: DataFrame, key: str | None = None) -> str:
+    """A scratch folder in which archived records stand as CSV files again."""
+    folder = f"{scratch_folder(records.sparkSession, 'deliveries')}/csv"
+    write_deliveries(records, folder, key)
+    return folder
 
 
 def replay_feed(

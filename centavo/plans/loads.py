@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from centavo import schemas
 from centavo.jobs import history, loads
 from centavo.jobs.backfill import backfill
-from centavo.operators.parsing import csv_transactions
 from centavo.operators.reports import stack
-from centavo.plans.common import archived_lines, as_doubles, past_transactions, restored_lines
+from centavo.plans.common import archived_records, as_doubles, csv_folder, past_transactions
 from centavo.plans.common_sql import DELIVERED, LATEST, PAST, RECEIVED, master_of, stacked_reports_of
 from centavo.sources import tables
 from centavo.sources.folders import scratch_folder
@@ -17,8 +16,9 @@ from centavo.sources.publications import read_reports
 
 def backfill_csv_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the master and the four reports from every delivered CSV file in one run."""
-    transactions = csv_transactions(restored_lines(spark, data_dir))
-    return as_doubles(stack(read_reports(backfill(transactions, scratch_folder(spark, "reports")))))
+    input_dir = csv_folder(archived_records(spark, data_dir))
+    published = backfill(spark, input_dir, scratch_folder(spark, "reports"))
+    return as_doubles(stack(read_reports(published)))
 
 
 BACKFILL_CSV_TO_REPORTS_SQL = f"WITH {DELIVERED} {stacked_reports_of('delivered')}"
@@ -26,7 +26,7 @@ BACKFILL_CSV_TO_REPORTS_SQL = f"WITH {DELIVERED} {stacked_reports_of('delivered'
 
 def ingest_csv_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered files into a typed, validated table that is divided by month."""
-    stored = loads.ingest_deliveries(archived_lines(spark, data_dir), scratch_folder(spark, "job"))
+    stored = loads.ingest_deliveries(archived_records(spark, data_dir), scratch_folder(spark, "job"))
     file_id = F.col("delivery").cast("long").alias("file_id")
     table = stored.read(loads.TRANSACTIONS)
     return as_doubles(table.select("line_id", file_id, *schemas.TRANSACTION_COLUMNS))
@@ -44,7 +44,7 @@ def master_merge_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The first load brings half of the files. The second offers them all and merges the rest.
     """
-    folder, lines = scratch_folder(spark, "job"), archived_lines(spark, data_dir)
+    folder, lines = scratch_folder(spark, "job"), archived_records(spark, data_dir)
     loads.seed_master(past_transactions(spark, data_dir), folder)
     halfway = lines.agg(F.percentile_approx("file_id", 0.5, 100)).first()[0]
     loads.merge_deliveries(lines.where(F.col("file_id") <= halfway), folder)

@@ -1,32 +1,29 @@
 """The processor, run on a replay of the stored inputs and stopped after every slice."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from centavo.jobs.loads import MASTER
 from centavo.operators.reports import stack
-from centavo.plans.common import as_doubles
+from centavo.plans.common import archived_records, as_doubles
 from centavo.plans.common_sql import DELIVERED, RECEIVED, master_of, stacked_reports_of
 from centavo.sources import tables
 from centavo.sources.folders import scratch_folder
 from centavo.sources.publications import read_reports
 from centavo.sources.replay import Replay
-from centavo.sources.store import open_snapshot
-from centavo.streaming import processor, progress
+from centavo.sources.store import Snapshot, open_snapshot
+from centavo.streaming.processor import process_csv_folder, process_text_folder
+from centavo.streaming.progress import PROGRESS, progress_totals
 
 
-def process_recorded_feed(spark: SparkSession, data_dir: str, reports_dir: str | None = None) -> str:
-    """Play the recorded feed to the processor as text files, and return its state folder."""
+def process_recorded_feed(
+    spark: SparkSession, data_dir: str, reports_dir: str | None = None
+) -> Snapshot:
+    """Play the recorded feed to the processor as text files, and return its state."""
     lines = tables.feed_lines(spark, data_dir)
     replay = Replay(lines, "received_at")
-    inbox, state_dir = replay.text(lines, "received_at", "value"), scratch_folder(spark, "state")
-
-    def run():
-        query = processor.process_text_folder(spark, inbox, state_dir, reports_dir, every=None)
-        return progress.record_progress(spark, query, state_dir)
-
-    replay.run(run)
-    return state_dir
+    inbox, state_dir = replay.text(lines, "received_at"), scratch_folder(spark, "state")
+    replay.run(lambda: process_text_folder(spark, inbox, state_dir, reports_dir, every=None))
+    return open_snapshot(spark, state_dir)
 
 
 def _published(spark: SparkSession, reports_dir: str) -> DataFrame:
@@ -45,15 +42,12 @@ STREAM_LINES_TO_REPORTS_SQL = f"WITH {RECEIVED} {stacked_reports_of('received')}
 
 def stream_csv_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four reports that the processor has published once every CSV file has landed."""
-    lines = tables.csv_lines(spark, data_dir)
-    replay = Replay(lines.select("file_id").distinct(), "file_id")
-    inbox = replay.deliveries(lines)
+    records = archived_records(spark, data_dir)
+    replay = Replay(records, "file_id")
+    inbox = replay.csv(records, "file_id")
     state_dir, reports_dir = scratch_folder(spark, "state"), scratch_folder(spark, "reports")
-    # Months of deliveries land at once here, so a batch takes up to half of them and not a few.
-    per_batch = lines.agg(F.approx_count_distinct("file_id")).first()[0] // 2 + 1
-    replay.run(
-        lambda: processor.process_csv_folder(spark, inbox, state_dir, reports_dir, None, per_batch)
-    )
+    pace = {"every": None, "files_per_batch": spark.sparkContext.defaultParallelism}
+    replay.run(lambda: process_csv_folder(spark, inbox, state_dir, reports_dir, **pace))
     return _published(spark, reports_dir)
 
 
@@ -62,7 +56,7 @@ STREAM_CSV_TO_REPORTS_SQL = f"WITH {DELIVERED} {stacked_reports_of('delivered')}
 
 def stream_master_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running master of the line feed, after stops and restarts on the way."""
-    return as_doubles(open_snapshot(spark, process_recorded_feed(spark, data_dir)).read(MASTER))
+    return as_doubles(process_recorded_feed(spark, data_dir).read(MASTER))
 
 
 STREAM_MASTER_RESTART_SQL = f"WITH {RECEIVED} {master_of('received')}"
@@ -70,5 +64,4 @@ STREAM_MASTER_RESTART_SQL = f"WITH {RECEIVED} {master_of('received')}"
 
 def stream_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that the processor read and accepted, the groups it holds, and its batches."""
-    state_dir = process_recorded_feed(spark, data_dir)
-    return progress.progress_totals(progress.read_progress(spark, state_dir))
+    return progress_totals(process_recorded_feed(spark, data_dir).read(PROGRESS))

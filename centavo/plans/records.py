@@ -4,18 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from centavo.jobs import exports
 from centavo.operators import parsing
-from centavo.plans.common import archived_lines, as_doubles, restored_lines
+from centavo.plans.common import archived_records, as_doubles, csv_folder
 from centavo.plans.common_sql import DELIVERED, RECEIVED
 from centavo.schemas import RECORD
 from centavo.sources import tables
+from centavo.sources.deliveries import read_deliveries
 from centavo.sources.folders import scratch_folder
-from centavo.sources.replay import restored_file_id, with_line_ids
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the delivered CSV files as six text columns, by position and unvalidated."""
-    records = parsing.csv_records(restored_lines(spark, data_dir))
-    return records.select(restored_file_id(), *RECORD.names).withColumnRenamed("valor_str", "valor")
+    folder = csv_folder(archived_records(spark, data_dir), key="file_id")
+    records = read_deliveries(spark, folder, key="file_id")
+    return records.select("file_id", *RECORD.names).withColumnRenamed("valor_str", "valor")
 
 
 CSV_SCAN_SQL = rf"""
@@ -26,10 +27,10 @@ FROM record_fields WHERE line_no <> 1 AND regexp_matches(linha, '[^\x00-\x20]')"
 
 def csv_to_line_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the delivered CSV files to text files of feed lines, and return each line written."""
-    lines = restored_lines(spark, data_dir)
-    exports.write_line_feed(lines, f"{scratch_folder(spark, 'feed')}/lines")
-    identified = with_line_ids(lines, tables.csv_lines(spark, data_dir))
-    return parsing.csv_as_feed(identified).select("line_id", "value")
+    in_order = archived_records(spark, data_dir).orderBy("file_id", "line_no", "line_id")
+    input_dir = csv_folder(in_order, key="line_id")
+    output_dir = f"{scratch_folder(spark, 'feed')}/lines"
+    return exports.convert_deliveries(spark, input_dir, output_dir, key="line_id")
 
 
 CSV_TO_LINE_FEED_SQL = f"""
@@ -40,7 +41,7 @@ FROM record_fields WHERE line_no <> 1 AND len(f) > 1"""
 
 def normalize_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered amount as written and as read, flagged if its format was probably misread."""
-    amounts = parsing.checked_amounts(archived_lines(spark, data_dir))
+    amounts = parsing.checked_amounts(archived_records(spark, data_dir))
     return as_doubles(amounts.select("line_id", "valor_bruto", "valor_limpo", "valor", "suspect"))
 
 

@@ -9,7 +9,7 @@ from centavo.plans.common_sql import DELIVERED, IS_CLOCK_TIME, PAST, RECEIVED, m
 from centavo.sources import feed, tables
 from centavo.sources.folders import scratch_folder
 from centavo.sources.replay import Replay
-from centavo.sources.store import open_snapshot
+from centavo.sources.store import Table, open_snapshot
 from centavo.streaming import alerts, closing, confirmation, ingest, monthly, windows
 
 
@@ -140,18 +140,23 @@ SELECT msg_id, id, instituicao, tipo, valor::DOUBLE AS valor, p99::DOUBLE AS thr
 FROM received JOIN limits USING (instituicao, tipo) WHERE received.valor > p99"""
 
 
-def stream_confirm_by_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed lines whose transaction a file delivers within three days, with that file."""
-    received = tables.feed_lines(spark, data_dir)
-    landings = Lookup(tables.csv_files(spark, data_dir).select("file_id", "landed_at"), ["file_id"])
+def _after_confirmation(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """Play the feed and the files side by side to the confirmation job, and read one table."""
+    received, files = tables.feed_lines(spark, data_dir), tables.csv_files(spark, data_dir)
+    landings = Lookup.of(files.select("file_id", "landed_at"), ["file_id"])
     landed = landings.join(tables.csv_lines(spark, data_dir)).select(*schemas.LANDED_LINES.names)
 
     replay = Replay(received, "received_at")
     feed_stream = feed.stream_received_lines(spark, replay.parquet(received, "received_at"))
     file_stream = feed.stream_landed_lines(spark, replay.parquet(landed, "landed_at"))
     folder = scratch_folder(spark, "job")
-    replay.run(lambda: confirmation.start_confirmation(feed_stream, file_stream, folder, every=None))
-    return open_snapshot(spark, folder).read(confirmation.CONFIRMED_LINES)
+    replay.run(lambda: confirmation.start_confirmation(feed_stream, file_stream, folder, None))
+    return open_snapshot(spark, folder).read(table)
+
+
+def stream_confirm_by_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed lines whose transaction a file delivers within three days, with that file."""
+    return _after_confirmation(spark, data_dir, confirmation.CONFIRMED_LINES)
 
 
 STREAM_CONFIRM_BY_FILES_SQL = f"""
@@ -161,3 +166,18 @@ FROM feed_fields JOIN record_fields USING (id) JOIN csv_files USING (file_id)
 WHERE line_no <> 1 AND regexp_full_match(id, '[0-9]*[1-9][0-9]*')
   AND landed_at BETWEEN received_at AND received_at + INTERVAL 72 HOURS
 QUALIFY row_number() OVER (PARTITION BY msg_id ORDER BY landed_at, file_id) = 1"""
+
+
+def stream_overdue_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed lines whose three days have run out without any file delivering them."""
+    return _after_confirmation(spark, data_dir, confirmation.OVERDUE_LINES)
+
+
+STREAM_OVERDUE_LINES_SQL = f"""
+WITH {RECEIVED}
+SELECT msg_id, id, received_at
+FROM feed_fields ANTI JOIN ({STREAM_CONFIRM_BY_FILES_SQL}) USING (msg_id)
+WHERE regexp_full_match(id, '[0-9]*[1-9][0-9]*')
+  AND received_at + INTERVAL 72 HOURS < (
+      SELECT max(landed_at) FROM csv_files JOIN csv_lines USING (file_id) WHERE line_no <> 1
+  )"""

@@ -1,53 +1,76 @@
-"""Delivered CSV files, from a folder or from the archive, as lines without their headers.
+"""Delivered CSV files, read from a folder or from the archive, and written back out.
 
-Every reader gives `delivery`, which names the file, and `linha`, the text of one record.
-`operators.parsing.csv_records` turns the text into the six declared columns.
+Every reader skips the headers and gives the six text columns declared in `schemas.RECORD`, taken
+by position, beside `delivery`, which names the file, and `linha`, the record as it was written.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from centavo import schemas
+from centavo.functions.records import is_blank, single_line
+from centavo.operators.parsing import csv_records
 
 FILES_PER_BATCH = 10
 
-# Spark's CSV source splits large files among tasks and drops blank lines and each file's header,
-# which is its first line that is not blank. It hands over whole lines, because no line holds the
-# characters given to it here as separator and quote.
-_WHOLE_LINES = {
-    "header": True,
-    "encoding": "UTF-8",
-    "sep": "\n",
-    "quote": "\r",
-    "escape": "\r",
-    "recursiveFileLookup": True,
+# Spark's CSV source splits large files among tasks and drops blank lines and each file's header.
+# It hands over whole lines, because no line holds the characters given to it here as separator and
+# quote. Its own way of splitting them misreads damaged quoting; see `records.split_csv_line`.
+_WHOLE_LINES = {"header": True, "encoding": "UTF-8", "sep": "\n", "quote": "\r", "escape": "\r"}
+_READ = {**_WHOLE_LINES, "recursiveFileLookup": True}
+_WRITE = {
+    **_WHOLE_LINES,
+    "comment": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
 }
 _LINE = schemas.struct(linha=schemas.TEXT)
 
 
-def _with_origin(lines: DataFrame) -> DataFrame:
-    return lines.select(
-        F.col("_metadata.file_path").alias("delivery"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        "linha",
-    )
+def read_deliveries(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
+    """The records of all files below `folder`. `block_start` places a task's share of a file.
 
-
-def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of all files below `folder`. `block_start` places a task's share of a file."""
-    return _with_origin(spark.read.schema(_LINE).options(**_WHOLE_LINES).csv(folder))
+    `key` names a whole number that precedes each record, as `write_deliveries` can put it.
+    """
+    return _records(spark.read.schema(_LINE).options(**_READ).csv(folder), key)
 
 
 def stream_deliveries(
     spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The same as `read_deliveries`, as a stream that picks up files as they land."""
-    reader = spark.readStream.schema(_LINE).options(**_WHOLE_LINES)
-    return _with_origin(reader.option("maxFilesPerTrigger", files_per_batch).csv(folder))
+    reader = spark.readStream.schema(_LINE).options(**_READ, maxFilesPerTrigger=files_per_batch)
+    return _records(reader.csv(folder), key=None)
 
 
 def archived_deliveries(csv_lines: DataFrame) -> DataFrame:
-    """The archive's lines after line 1, blank ones included; `delivery` is the file's id."""
-    return csv_lines.where(F.col("line_no") != 1).withColumn(
-        "delivery", F.col("file_id").cast("string")
+    """The archive's records after line 1, blank ones included; `delivery` is the file's id."""
+    body = csv_lines.where(F.col("line_no") != 1)
+    return csv_records(body.withColumn("delivery", F.col("file_id").cast("string")))
+
+
+def write_deliveries(
+    records: DataFrame, folder: str, key: str | None = None, partition_by: tuple[str, ...] = ()
+) -> None:
+    """Write records exactly as they were delivered, as CSV files with a header, in a new folder.
+
+    Each task writes one file, so small deliveries share a file and a huge one is spread over many.
+    To tell where a record came from, name a `key` column to write before it.
+    """
+    keys = [key] if key else []
+    line = F.concat_ws(",", *keys, single_line(F.col("linha")))
+    header = ",".join([*keys, *schemas.HISTORY.names])
+    lines = records.where(~is_blank(F.col("linha"))).select(line.alias(header), *partition_by)
+    lines.write.options(**_WRITE).partitionBy(*partition_by).csv(folder)
+
+
+def _records(lines: DataFrame, key: str | None) -> DataFrame:
+    placed = lines.select(
+        F.col("_metadata.file_path").alias("delivery"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        "linha",
     )
+    if key:
+        parts = F.split("linha", ",", 2)
+        placed = placed.withColumns({key: parts[0].cast("long"), "linha": parts[1]})
+    return csv_records(placed)

@@ -2,72 +2,18 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from centavo import schemas
-from centavo.functions.records import is_blank
+from centavo.functions.records import single_line
 from centavo.sources import folders
+from centavo.sources.deliveries import write_deliveries
 
 SLICES = 3
 
-# A longer file is restored as several, each with a header, so that no task writes it alone.
-LINES_PER_PART = 100_000
-
-_FILE_AND_PART = r"file_id=(-?[0-9]+)/part=(-?[0-9]+)/[^/]*\z"
-
-
-def _single_line(text: Column) -> Column:
-    broken = text.contains("\n") | text.contains("\r")
-    return F.when(broken, F.raise_error("a stored line holds a line break")).otherwise(text)
-
-
-def _layout(csv_lines: DataFrame) -> DataFrame:
-    """Each archived line that is not blank, with its `part` and its `record_no` there.
-
-    Record 0 is the header. A part without a header line of its own gets a standard one.
-    """
-    line_no = F.col("line_no")
-    is_record = line_no != 1
-    order = Window.partitionBy("file_id", "part").orderBy(is_record, line_no, "line_id")
-    opens_part = F.row_number().over(order) == 1
-    record_no = F.count_if(is_record).over(order)
-    places = F.array_compact(F.array(F.when(opens_part, 0), F.when(is_record, record_no)))
-    borrowed = is_record & (F.col("record_no") == 0)
-    return (
-        csv_lines.where(~is_blank(F.col("linha")))
-        .withColumn("part", F.floor(line_no / LINES_PER_PART))
-        .withColumn("places", places)
-        .withColumn("record_no", F.explode("places"))
-        .withColumn("linha", F.when(borrowed, ",".join(schemas.HISTORY.names)).otherwise(F.col("linha")))
-    )
-
-
-def restore_deliveries(csv_lines: DataFrame, folder: str, *subfolders: str) -> None:
-    """Write the archive as CSV files below a new folder, grouped by the `subfolders` columns."""
-    path = [*subfolders, "file_id", "part"]
-    ordered = _layout(csv_lines).sortWithinPartitions(*path, "record_no")
-    ordered.select(*path, _single_line(F.col("linha"))).write.partitionBy(*path).text(folder)
-
-
-def restored_file_id() -> Column:
-    """The archive's `file_id` of a line that was read from a restored file."""
-    return F.regexp_extract("delivery", _FILE_AND_PART, 1).cast("long").alias("file_id")
-
-
-def with_line_ids(restored: DataFrame, csv_lines: DataFrame) -> DataFrame:
-    """The `linha` of lines that come straight from restored files, with its archived `line_id`."""
-    in_file = Window.partitionBy("file_id", "part").orderBy("block_start", "read_order")
-    numbered = restored.select(
-        restored_file_id(),
-        F.regexp_extract("delivery", _FILE_AND_PART, 2).cast("long").alias("part"),
-        "block_start",
-        F.monotonically_increasing_id().alias("read_order"),
-        "linha",
-    ).withColumn("record_no", F.row_number().over(in_file))
-    place = ["file_id", "part", "record_no"]
-    return numbered.join(_layout(csv_lines).select(*place, "line_id"), place).select("line_id", "linha")
+# Small row groups let many tasks share a slice that only a few have written.
+_ROW_GROUP_BYTES = 2 * 1024**2
 
 
 class Replay:
@@ -77,28 +23,29 @@ class Replay:
         """Choose the cuts so that `rows` falls into slices of similar size."""
         self._spark = rows.sparkSession
         self._root = folders.scratch_folder(self._spark, "replay")
-        self._names: list[str] = []
+        self._sources: list[tuple[str, str]] = []
         shares = [cut / slices for cut in range(1, slices)]
         cuts = rows.agg(F.percentile_approx(order_by, shares, 100).cast("array<string>")).first()[0]
         self._cuts = [F.lit(cut).cast(rows.schema[order_by].dataType) for cut in cuts or []]
 
-    def text(self, rows: DataFrame, order_by: str, line: str) -> str:
-        """Stage one column as text files, and return their inbox."""
-        waiting, inbox = self._new_folders()
-        lines = self._sliced(rows, order_by).select("slice", _single_line(F.col(line)))
-        lines.write.partitionBy("slice").text(waiting)
+    def text(self, lines: DataFrame, order_by: str) -> str:
+        """Stage the `value` of feed lines as text files, and return their inbox."""
+        waiting, inbox = self._new_source()
+        sliced = self._sliced(lines, order_by).select("slice", single_line(F.col("value")))
+        sliced.write.partitionBy("slice").text(waiting)
         return inbox
 
     def parquet(self, rows: DataFrame, order_by: str) -> str:
         """Stage whole rows as Parquet files, and return their inbox."""
-        waiting, inbox = self._new_folders()
-        self._sliced(rows, order_by).write.partitionBy("slice").parquet(waiting)
+        waiting, inbox = self._new_source()
+        writer = self._sliced(rows, order_by).write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer.partitionBy("slice").parquet(waiting)
         return inbox
 
-    def deliveries(self, csv_lines: DataFrame) -> str:
-        """Stage the archive as CSV files in order of `file_id`, and return their inbox."""
-        waiting, inbox = self._new_folders()
-        restore_deliveries(self._sliced(csv_lines, "file_id"), waiting, "slice")
+    def csv(self, records: DataFrame, order_by: str) -> str:
+        """Stage delivered records as CSV files, and return their inbox."""
+        waiting, inbox = self._new_source()
+        write_deliveries(self._sliced(records, order_by), waiting, partition_by=("slice",))
         return inbox
 
     def run(self, start: Callable[[], StreamingQuery]) -> None:
@@ -108,19 +55,19 @@ class Replay:
         its checkpoint every time.
         """
         for number in range(len(self._cuts) + 1):
-            for name in self._names:
-                staged = f"{self._root}/waiting/{name}/slice={number}"
+            for waiting, inbox in self._sources:
+                staged = f"{waiting}/slice={number}"
                 if folders.exists(self._spark, staged):
-                    folders.move(self._spark, staged, f"{self._root}/inbox/{name}/slice-{number}")
+                    folders.move(self._spark, staged, f"{inbox}/slice-{number}")
             start().awaitTermination()
 
     def _sliced(self, rows: DataFrame, order_by: str) -> DataFrame:
         passed = ((F.col(order_by) > cut).cast("int") for cut in self._cuts)
         return rows.withColumn("slice", sum(passed, F.lit(0)))
 
-    def _new_folders(self) -> tuple[str, str]:
-        name = f"source-{len(self._names)}"
-        self._names.append(name)
-        inbox = f"{self._root}/inbox/{name}"
+    def _new_source(self) -> tuple[str, str]:
+        source = f"{self._root}/source-{len(self._sources)}"
+        waiting, inbox = f"{source}/waiting", f"{source}/inbox"
         folders.make_folder(self._spark, inbox)
-        return f"{self._root}/waiting/{name}", inbox
+        self._sources.append((waiting, inbox))
+        return waiting, inbox

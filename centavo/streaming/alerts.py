@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from centavo.distributed.lookup import Lookup
-from centavo.distributed.materialize import checkpoint, materialize
+from centavo.distributed.materialize import materialize
 from centavo.distributed.quantiles import exact_percentiles
 from centavo.distributed.running import MAX, accumulate
 from centavo.operators.parsing import feed_transactions
@@ -41,8 +41,8 @@ def start_new_maximum_alerts(
         amount = F.col("valor")
         maxima = batch.before.read(MAXIMA)
         named = feed_transactions(batch.rows).dropna(subset="instituicao")
-        challengers = checkpoint(
-            Lookup(maxima, ["instituicao"])
+        challengers = batch.reuse(
+            Lookup.of(maxima, ["instituicao"])
             .join(named.select("msg_id", "received_at", "id", "instituicao", amount), "left")
             .where(F.isnull("maximum") | (amount > F.col("maximum")))
         )
@@ -69,7 +69,7 @@ def history_thresholds(transactions: DataFrame, percent: int = 99) -> Lookup:
     keys = ["instituicao", "tipo"]
     percentiles = exact_percentiles(transactions, keys, [percent])
     thresholds = percentiles.select(*keys, F.col(f"p{percent}").alias("threshold"))
-    return Lookup(materialize(thresholds), keys)
+    return Lookup.of(materialize(thresholds), keys)
 
 
 def start_above_history_alerts(

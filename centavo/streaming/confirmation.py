@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from centavo.distributed.materialize import checkpoint
 from centavo.distributed.running import MIN, accumulate
 from centavo.functions.dates import plus_minutes
 from centavo.operators.parsing import csv_records, feed_records
@@ -12,8 +11,12 @@ from centavo.schemas import LONG, MOMENT, TEXT, struct
 from centavo.sources.store import Table
 from centavo.streaming.runner import DEFAULT_INTERVAL, Batch, start_committing
 
-WAITING_LINES = Table("waiting_lines", struct(msg_id=LONG, id=TEXT, received_at=MOMENT))
-RECENT_LANDINGS = Table("recent_landings", struct(id=TEXT, file_id=LONG, landed_at=MOMENT))
+_LINE = struct(msg_id=LONG, id=TEXT, received_at=MOMENT)
+_LANDING = struct(id=TEXT, file_id=LONG, landed_at=MOMENT)
+
+WAITING_LINES = Table("waiting_lines", _LINE)
+RECENT_LANDINGS = Table("recent_landings", _LANDING)
+OVERDUE_LINES = Table("overdue_lines", _LINE, appended=True)
 CONFIRMED_LINES = Table(
     "confirmed_lines",
     struct(msg_id=LONG, id=TEXT, received_at=MOMENT, file_id=LONG, landed_at=MOMENT),
@@ -21,8 +24,8 @@ CONFIRMED_LINES = Table(
 )
 
 
-def _has_real_id() -> Column:
-    return F.col("id").rlike(r"\A0*+[1-9][0-9]*+\z")
+def _real_id() -> Column:
+    return F.when(F.col("id").rlike(r"\A0*+[1-9][0-9]*+\z"), F.col("id"))
 
 
 def start_confirmation(
@@ -35,39 +38,52 @@ def start_confirmation(
     """Append to `CONFIRMED_LINES` each feed line whose id lands in a file `within_hours` after it.
 
     The earliest such file confirms, the smallest `file_id` on a tie. Only ids made of digits, not
-    all zeros, are matched. Each stream must come in its own order, the files by `landed_at` and
-    then `file_id`, but either may run ahead: rows are kept until the other's clock has passed them.
+    all zeros, are matched. A line goes to `OVERDUE_LINES` once a file lands after its deadline
+    without any having confirmed it.
 
-    A stream-stream join would pair every copy of an id with every other. Here both sides are put
-    in one order, latest first, and each line takes the running minimum of the landings.
+    Each stream must come in its own order, the files by `landed_at` and then `file_id`, but either
+    may run ahead: rows are kept until the other's clock has passed them.
     """
-    received = feed_records(feed_lines).select(*WAITING_LINES.schema.names)
-    landed = csv_records(landed_lines.where(F.col("line_no") != 1)).select(*RECENT_LANDINGS.schema.names)
+    received = feed_records(feed_lines).select(*_LINE.names)
+    landed = csv_records(landed_lines.where(F.col("line_no") != 1)).select(*_LANDING.names)
 
     def confirm(batch: Batch) -> dict[Table, DataFrame]:
-        _, feed_clock = batch.clock("received_at")
-        _, file_clock = batch.clock("landed_at")
-        events = checkpoint(
-            batch.rows.where(_has_real_id())
+        events = (
+            batch.reuse(batch.rows)
+            .dropna(subset="id")
             .unionByName(batch.before.read(WAITING_LINES), allowMissingColumns=True)
             .unionByName(batch.before.read(RECENT_LANDINGS), allowMissingColumns=True)
         )
-        is_landing, landed_at = F.isnull("msg_id"), F.col("landed_at")
-        age = F.lit("2000-01-01").cast(MOMENT) - F.coalesce("received_at", landed_at)
-        landing = F.when(is_landing, F.struct(landed_at, "file_id"))
-        lines = checkpoint(
-            accumulate(events, ["id"], [age], {"next": landing}, MIN)
-            .where(~is_landing)
-            .select(*WAITING_LINES.schema.names, "next.*")
-        )
+        _, feed_clock = batch.clock("received_at")
+        _, file_clock = batch.clock("landed_at")
+        lines = batch.reuse(_with_next_landing(events))
+
+        landed_at = F.col("landed_at")
         deadline = plus_minutes(F.col("received_at"), within_hours * 60)
         may_still_land = file_clock.isNull() | (file_clock <= deadline)
         may_still_confirm = feed_clock.isNull() | (feed_clock <= landed_at)
         return {
             CONFIRMED_LINES: lines.where(landed_at <= deadline),
+            OVERDUE_LINES: lines.where(F.coalesce(landed_at, file_clock) > deadline),
             WAITING_LINES: lines.where(landed_at.isNull() & may_still_land),
-            RECENT_LANDINGS: events.where(is_landing & may_still_confirm),
+            RECENT_LANDINGS: events.where(landed_at.isNotNull() & may_still_confirm),
         }
 
     both = received.unionByName(landed, allowMissingColumns=True)
-    return start_committing(both, folder, confirm, every)
+    return start_committing(both.withColumn("id", _real_id()), folder, confirm, every)
+
+
+def _with_next_landing(events: DataFrame) -> DataFrame:
+    """The feed lines among `events`, each with the first landing of its id from its arrival on.
+
+    A stream-stream join would pair every copy of an id with every other. Here both sides are put
+    in one order, latest first, and each line takes the running minimum of the landings.
+    """
+    is_landing = F.col("landed_at").isNotNull()
+    age = F.lit("2000-01-01").cast(MOMENT) - F.coalesce("received_at", "landed_at")
+    landing = F.when(is_landing, F.struct("landed_at", "file_id"))
+    return (
+        accumulate(events, ["id"], [age], {"next": landing}, MIN)
+        .where(~is_landing)
+        .select(*_LINE.names, "next.*")
+    )

@@ -12,36 +12,41 @@ from centavo.operators.parsing import is_valid, parse_csv, parse_feed
 from centavo.operators.reports import all_reports
 from centavo.sources import deliveries, feed, folders
 from centavo.sources.publications import publish
-from centavo.sources.store import Snapshot, Store
-from centavo.streaming.runner import DEFAULT_INTERVAL, start_replacing
+from centavo.sources.store import Snapshot, Store, Table
+from centavo.streaming.progress import PROGRESS, with_batch
+from centavo.streaming.runner import DEFAULT_INTERVAL, Batch, start_committing
 
 log = logging.getLogger(__name__)
 
-INTAKE = "intake"
-
 
 def start_processor(
     parsed: DataFrame, state_dir: str, reports_dir: str | None, every: str | None = DEFAULT_INTERVAL
 ) -> StreamingQuery:
-    """Keep the `MASTER` table of parsed lines in `state_dir`, and publish to `reports_dir` if given.
+    """Keep `MASTER` and `PROGRESS` of parsed lines in `state_dir`, and publish to `reports_dir`.
 
-    Invalid lines are counted and dropped. There is no watermark, so a line updates its month
-    however late it is. Nothing is published while the master is empty.
+    There is no watermark, so a line updates its month however late it is. Nothing is published
+    while the master is empty, or if `reports_dir` is None.
     """
-    counted = parsed.observe(
-        INTAKE, F.count("*").alias("input_rows"), F.count_if(is_valid()).alias("valid_rows")
-    )
+    # Invalid lines are blanked into one group, so that they too are counted exactly once.
+    content = ("valor", "data", "instituicao", "tipo", "hora_simples")
+    lines = parsed.select("id", *(F.when(is_valid(), F.col(name)).alias(name) for name in content))
     publications = Store(parsed.sparkSession, reports_dir) if reports_dir else None
 
+    def keep_state(batch: Batch) -> dict[Table, DataFrame]:
+        groups = batch.reuse(batch.rows)
+        return {
+            MASTER: groups.dropna(subset="mes_ano"),
+            PROGRESS: with_batch(batch.before.read(PROGRESS), groups, batch.number),
+        }
+
     def publish_reports(state: Snapshot) -> None:
         master = state.read(MASTER)
-        groups = master.count()
-        if groups:
+        if n_groups := master.count():
             publish(publications, all_reports(master))
-            log.info("published batch %d from %d master groups", state.number, groups)
+            log.info("published batch %d from %d master groups", state.number, n_groups)
 
-    master = subtotals(counted.where(is_valid()))
-    return start_replacing(master, state_dir, MASTER, every, publish_reports if publications else None)
+    then = publish_reports if publications else None
+    return start_committing(subtotals(lines), state_dir, keep_state, every, "complete", then)
 
 
 def process_text_folder(
@@ -66,8 +71,8 @@ def process_csv_folder(
     files_per_batch: int = deliveries.FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Run the processor on the CSV files that are delivered below `input_dir`."""
-    lines = deliveries.stream_deliveries(spark, input_dir, files_per_batch)
-    return start_processor(parse_csv(lines), state_dir, reports_dir, every)
+    records = deliveries.stream_deliveries(spark, input_dir, files_per_batch)
+    return start_processor(parse_csv(records), state_dir, reports_dir, every)
 
 
 def process_socket(
@@ -77,6 +82,6 @@ def process_socket(
     port: int = feed.DEFAULT_PORT,
     every: str = DEFAULT_INTERVAL,
 ) -> StreamingQuery:
-    """Run the processor on a TCP sender. A socket cannot be resumed, so each run starts from zero."""
-    lines = feed.stream_socket_lines(spark, host, port)
-    return start_processor(parse_feed(lines), folders.scratch_folder(spark, "socket"), reports_dir, every)
+    """Run the processor on a TCP sender. A socket cannot be resumed, so each run starts anew."""
+    parsed = parse_feed(feed.stream_socket_lines(spark, host, port))
+    return start_processor(parsed, folders.scratch_folder(spark, "socket"), reports_dir, every)

@@ -1,54 +1,27 @@
 """A lasting record of the processor's batches: lines read, lines accepted and groups held."""
 
-import json
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from centavo.schemas import LONG, struct
-from centavo.sources import folders
-from centavo.streaming.processor import INTAKE
-
-PROGRESS = struct(batch_id=LONG, input_rows=LONG, valid_rows=LONG, master_groups=LONG)
-
-# Spark remembers the last hundred batches, far more than can finish in this time.
-_POLL_SECONDS = 10
-
-
-def record_progress(spark: SparkSession, processor: StreamingQuery, state_dir: str) -> StreamingQuery:
-    """Wait until the processor ends, and meanwhile write a JSON line for each batch it finishes."""
-    recorded = -1
-
-    def write_new_batches() -> None:
-        nonlocal recorded
-        batches = [
-            {
-                "batch_id": batch.batchId,
-                **batch.observedMetrics[INTAKE].asDict(),
-                "master_groups": batch.stateOperators[0].numRowsTotal,
-            }
-            for batch in processor.recentProgress
-            if batch.batchId > recorded and "addBatch" in batch.durationMs
-        ]
-        if batches:
-            recorded = batches[-1]["batch_id"]
-            name = folders.unique_name(f"through-{recorded:010d}")
-            text = "".join(f"{json.dumps(batch)}\n" for batch in batches)
-            folders.write_text(spark, f"{state_dir}/progress/{name}.json", text)
-
-    try:
-        while not processor.awaitTermination(_POLL_SECONDS):
-            write_new_batches()
-    finally:
-        write_new_batches()
-    return processor
-
-
-def read_progress(spark: SparkSession, state_dir: str) -> DataFrame:
-    """One row per recorded batch, over all runs of the processor."""
-    folder = f"{state_dir}/progress"
-    return spark.read.schema(PROGRESS).json([folder] if folders.exists(spark, folder) else [])
+from centavo.sources.store import Table
+
+PROGRESS = Table(
+    "progress", struct(batch_id=LONG, input_rows=LONG, valid_rows=LONG, master_groups=LONG)
+)
+
+
+def with_batch(progress: DataFrame, groups: DataFrame, batch_id: int) -> DataFrame:
+    """`progress` with one more row, for the lines that `groups` counts beyond those recorded.
+
+    `groups` is the running master, with the rejected lines as one further group without a month.
+    """
+    lines, accepted = F.col("qtd_transacoes"), F.col("mes_ano").isNotNull().cast("long")
+    so_far = groups.select(lines, lines * accepted, accepted)
+    recorded = progress.select(-F.col("input_rows"), -F.col("valid_rows"), F.lit(0))
+    figures = PROGRESS.schema.names[1:]
+    added = so_far.union(recorded).toDF(*figures).agg(F.lit(batch_id), *map(F.sum, figures))
+    return progress.union(added).fillna(0).coalesce(1)
 
 
 def progress_totals(progress: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ what has arrived and then stop.
 """
 
 from collections.abc import Callable, Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -24,18 +25,26 @@ DEFAULT_INTERVAL = "5 seconds"
 class Batch:
     """The new `rows` of a stream, and the job's tables as they stood `before` them."""
 
+    number: int
     rows: DataFrame
     before: Snapshot
+    cleanup: ExitStack
     clocks: dict[str, str | None] = field(default_factory=dict)
 
+    def reuse(self, rows: DataFrame) -> DataFrame:
+        """Cache `rows` until the batch is committed."""
+        self.cleanup.callback(rows.unpersist)
+        return rows.persist()
+
     def clock(self, column: str) -> tuple[Column, Column]:
         """The latest moment seen in `column` before and after this batch; null if there is none.
 
         Unlike a watermark it is exact to the microsecond and never causes a row to be dropped.
         """
         was = F.lit(self.before.notes().get(column)).cast(MOMENT)
-        self.clocks[column] = self.rows.agg(F.greatest(F.max(column), was).cast("string")).first()[0]
-        return was, F.lit(self.clocks[column]).cast(MOMENT)
+        (now,) = self.rows.agg(F.greatest(F.max(column), was).cast("string")).first()
+        self.clocks[column] = now
+        return was, F.lit(now).cast(MOMENT)
 
 
 Step = Callable[[Batch], Mapping[Table, DataFrame]]
@@ -61,11 +70,12 @@ def start_committing(
     """
     store = Store(stream.sparkSession, folder)
 
-    def apply(rows: DataFrame, batch_id: int) -> None:
-        if batch_id == store.snapshot.number + 1:
-            batch = Batch(rows, store.snapshot)
-            store.commit(step(batch), batch.clocks)
-        elif batch_id == store.snapshot.number:
+    def apply(rows: DataFrame, number: int) -> None:
+        if number == store.snapshot.number + 1:
+            with ExitStack() as cleanup:
+                batch = Batch(number, rows, store.snapshot, cleanup)
+                store.commit(step(batch), batch.clocks)
+        elif number == store.snapshot.number:
             # Spark saves the state of a batch only when its rows are read.
             rows.write.format("noop").mode("append").save()
         else:
@@ -78,11 +88,7 @@ def start_committing(
 
 
 def start_replacing(
-    aggregate: DataFrame,
-    folder: str,
-    table: Table,
-    every: str | None,
-    then: Callable[[Snapshot], None] | None = None,
+    aggregate: DataFrame, folder: str, table: Table, every: str | None
 ) -> StreamingQuery:
     """Replace `table` with the whole of a running aggregate after each batch."""
-    return start_committing(aggregate, folder, lambda batch: {table: batch.rows}, every, "complete", then)
+    return start_committing(aggregate, folder, lambda batch: {table: batch.rows}, every, "complete")

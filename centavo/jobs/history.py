@@ -11,7 +11,9 @@ from centavo.sources.store import Snapshot, Store, Table
 
 # `outcome` tells how a row got there. Arrival is null for rows that did not come from the feed.
 HISTORY = Table("history", struct(**HISTORY_COLUMNS, outcome=TEXT, received_at=MOMENT, msg_id=LONG))
-ID_SKETCHES = Table("id_sketches", struct(mes_ano=TEXT, instituicao=TEXT, n_rows=LONG, sketch=BYTES))
+ID_SKETCHES = Table(
+    "id_sketches", struct(mes_ano=TEXT, instituicao=TEXT, n_rows=LONG, sketch=BYTES)
+)
 
 
 def seed_history(history: DataFrame, folder: str) -> Snapshot:
@@ -26,7 +28,8 @@ def seed_history(history: DataFrame, folder: str) -> Snapshot:
 def apply_feed(feed_lines: DataFrame, folder: str) -> Snapshot:
     """Merge the feed's new and corrected transactions into the `HISTORY` table."""
     store = Store(feed_lines.sparkSession, folder)
-    return store.commit({HISTORY: upsert(store.snapshot.read(HISTORY), feed_transactions(feed_lines))})
+    merged = upsert(store.snapshot.read(HISTORY), feed_transactions(feed_lines))
+    return store.commit({HISTORY: merged})
 
 
 def store_id_sketches(transactions: DataFrame, folder: str) -> Snapshot:

@@ -45,14 +45,15 @@ class AnomalyModel:
     """Each institution's usual types, hours and amounts, learnt from past transactions."""
 
     def __init__(self, transactions: DataFrame):
-        cells = _with_band(transactions).groupBy("instituicao", "tipo", "hora_simples", "band").count()
+        finest = ["instituicao", "tipo", "hora_simples", "band"]
+        cells = _with_band(transactions).groupBy(*finest).count()
         tallies = tally(cells, _DIVISIONS, F.sum("count"))
         self._frequencies = Frequencies(materialize(tallies), _DIVISIONS)
 
     def score(self, transactions: DataFrame) -> DataFrame:
         """Add `type_bits`, `hour_bits`, `amount_bits`, their sum `score`, and the `main_reason`."""
         bits = {aspect: F.col(f"{aspect}_bits") for aspect in _AMONG}
-        reasons = (F.struct(bits[aspect].alias("bits"), F.lit(aspect).alias("aspect")) for aspect in bits)
+        reasons = (F.struct(bits[name].alias("bits"), F.lit(name).alias("aspect")) for name in bits)
         return (
             self._frequencies.attach(_with_band(transactions))
             .withColumns({f"{aspect}_bits": _surprise(aspect) for aspect in bits})

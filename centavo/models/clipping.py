@@ -1,14 +1,14 @@
 """An average ticket that a few huge amounts cannot distort."""
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from centavo.distributed.lookup import Lookup
 from centavo.distributed.materialize import materialize
 from centavo.distributed.quantiles import exact_percentiles
-from centavo.functions.aggregates import weighted_total
-from centavo.functions.amounts import cents, ratio
-from centavo.operators.distribution import amount_counts
+from centavo.functions.amounts import cents
 
 # Keeps an amount that lies exactly on the limit from being lost to floating-point error.
 _SLACK = 1 + 1e-12
@@ -21,54 +21,71 @@ def clipped_averages(transactions: DataFrame, deviations: float = 3, passes: int
     mean of those still kept. The column `rounds` counts the passes that removed something.
 
     What is kept is always an interval, so a pass only moves two limits per institution. It reads
-    the distinct amounts with their counts, and shuffles nothing but sums.
+    the distinct amounts with their counts and shuffles nothing but sums. Amounts are held as an
+    `offset` in cents from their institution's median, so that squaring loses no precision.
     """
-    counted = amount_counts(transactions.dropna(subset="instituicao"), "instituicao")
-    amounts = materialize(counted.withColumn("cents", cents(F.col("valor"))))
-    # Limits and moments are taken around the median, so that squaring loses no precision.
-    start = exact_percentiles(amounts, ["instituicao"], [50], weight="copies").select(
-        "instituicao",
-        cents(F.col("p50")).alias("origin"),
+    institutions = materialize(
+        exact_percentiles(transactions, ["instituicao"], [50]).select(
+            F.monotonically_increasing_id().alias("key"),
+            "instituicao",
+            "n_rows",
+            cents(F.col("p50")).alias("median"),
+        )
+    )
+    by_name = Lookup.of(institutions, ["instituicao"])
+    amounts = materialize(
+        by_name.join(transactions)
+        .groupBy("key", "median", "valor")
+        .agg(F.count("*").alias("copies"))
+        .select("key", (cents(F.col("valor")) - F.col("median")).alias("offset"), "copies")
+    )
+    unclipped = institutions.select(
+        "key",
         F.lit(float("-inf")).alias("low"),
         F.lit(float("inf")).alias("high"),
         F.col("n_rows").alias("n_kept"),
         F.lit(0).alias("rounds"),
     )
-    limits = Lookup.of(materialize(start), ["instituicao"])
-    for _ in range(passes):
-        tightened = _tighten(_measure(amounts, limits), deviations)
-        limits = limits.updated(tightened.select(*start.columns))
-
-    mean = ratio(F.col("total"), F.col("n_kept")).alias("ticket_medio")
-    return _measure(amounts, limits).select("instituicao", "n_rows", "n_kept", mean, "rounds")
 
+    moments, tightened = _moments(), _tightened(deviations)
+    # The limits keep their number and width, so they are measured for broadcasting only once.
+    limits = Lookup.of(unclipped, ["key"])
+    for _ in range(passes):
+        table = limits.join(amounts).groupBy("key").agg(*moments).select("key", *tightened)
+        limits = replace(limits, table=table if limits.fits_broadcast else materialize(table))
 
-def _measure(amounts: DataFrame, limits: Lookup) -> DataFrame:
-    """Each institution's limits, with the count and moments of the amounts between them."""
-    offset, kept = F.col("offset"), F.col("kept")
-    inside = offset.between(F.col("low"), F.col("high"))
+    total = F.col("median").cast("double") * F.col("n_kept") + F.col("sum")
     return (
-        limits.join(amounts)
-        .withColumn("offset", (F.col("cents") - F.col("origin")).cast("double"))
-        .withColumn("kept", F.when(inside, F.col("copies")))
-        .groupBy("instituicao")
-        .agg(
-            *(F.max(limit).alias(limit) for limit in ("origin", "low", "high")),
-            F.sum("copies").alias("n_rows"),
-            F.sum(kept).alias("n_kept"),
-            (F.max("rounds") + (F.sum(kept) < F.max("n_kept")).cast("int")).alias("rounds"),
-            weighted_total(kept).alias("total"),
-            (F.sum(offset * kept) / F.sum(kept)).alias("mean"),
-            F.sum(offset * offset * kept).alias("squares"),
-        )
+        institutions.join(limits.join(amounts).groupBy("key").agg(*moments), "key")
+        .withColumn("ticket_medio", total / F.col("n_kept") / 100)
+        .select("instituicao", "n_rows", "n_kept", "ticket_medio", "rounds")
     )
 
 
-def _tighten(measured: DataFrame, deviations: float) -> DataFrame:
-    """Draw the limits in to `deviations` from the mean. A single amount leaves them alone."""
-    n_kept, mean = F.col("n_kept"), F.col("mean")
-    scatter = F.greatest(F.col("squares") - n_kept * mean * mean, F.lit(0.0))
+def _moments() -> list[Column]:
+    """An institution's limits, with the count, sum and squares of the offsets between them."""
+    offset = F.col("offset").cast("double")
+    kept = F.when(offset.between(F.col("low"), F.col("high")), F.col("copies"))
+    removed_some = F.sum(kept) < F.max("n_kept")
+    return [
+        F.max("low").alias("low"),
+        F.max("high").alias("high"),
+        F.sum(kept).alias("n_kept"),
+        (F.max("rounds") + removed_some.cast("int")).alias("rounds"),
+        F.sum(offset * kept).alias("sum"),
+        F.sum(offset * offset * kept).alias("squares"),
+    ]
+
+
+def _tightened(deviations: float) -> list[Column]:
+    """The limits drawn in to `deviations` from the mean. A single amount leaves them alone."""
+    n_kept = F.col("n_kept")
+    mean = F.col("sum") / n_kept
+    scatter = F.greatest(F.col("squares") - F.col("sum") * mean, F.lit(0.0))
     reach = F.sqrt(F.try_divide(scatter, n_kept - 1)) * deviations * _SLACK
-    return measured.withColumns(
-        {"low": F.greatest("low", mean - reach), "high": F.least("high", mean + reach)}
-    )
+    return [
+        F.greatest("low", mean - reach).alias("low"),
+        F.least("high", mean + reach).alias("high"),
+        n_kept,
+        F.col("rounds"),
+    ]

@@ -28,7 +28,9 @@ def forecast_volume(transactions: DataFrame, horizon_days: int = 14) -> DataFram
     return _extrapolate(transactions, *_day_range(transactions), horizon_days)
 
 
-def _extrapolate(transactions: DataFrame, first_day: int, n_days: int, horizon_days: int) -> DataFrame:
+def _extrapolate(
+    transactions: DataFrame, first_day: int, n_days: int, horizon_days: int
+) -> DataFrame:
     if n_days < _SHORTEST_HISTORY:
         transactions, n_days = transactions.limit(0), _SHORTEST_HISTORY
     occurrences = [len(range(weekday, n_days, _WEEK)) for weekday in range(_WEEK)]
@@ -46,7 +48,7 @@ def _extrapolate(transactions: DataFrame, first_day: int, n_days: int, horizon_d
         .withColumn("day", F.unix_date("data") - first_day)
         .groupBy("instituicao")
         .agg(
-            F.array(*(F.count_if(day % _WEEK == weekday) for weekday in range(_WEEK))).alias("rows"),
+            F.array(*(F.count_if(day % _WEEK == rest) for rest in range(_WEEK))).alias("rows"),
             (F.sum(weeks_from_middle(day)) / spread).alias("weekly_slope"),
         )
     )
@@ -74,11 +76,12 @@ def backtest(transactions: DataFrame, horizon_days: int = 14) -> DataFrame:
     naive = (
         counts.where(day < held_from)
         .withColumn("day", F.explode(repeats))
-        .select("instituicao", F.date_from_unix_date("day").alias("data"), F.col("count").alias("naive"))
+        .select("instituicao", F.date_from_unix_date("day"), "count")
+        .toDF(*keys, "naive")
     )
-    actual = F.col("count")
+    actual, known = F.col("count"), transactions.where(day < held_from)
     return (
-        _extrapolate(transactions.where(day < held_from), first_day, n_days - horizon_days, horizon_days)
+        _extrapolate(known, first_day, n_days - horizon_days, horizon_days)
         .join(counts, keys, "left")
         .join(naive, keys, "left")
         .fillna(0, ["count", "naive"])

@@ -81,7 +81,8 @@ def _seeded(profiles: DataFrame, centres: Centres, clusters: int) -> Centres:
     """
     while len(centres) < clusters:
         gap = F.coalesce(F.array_min(_squared_distances(centres)), F.lit(1.0))
-        farthest = profiles.where(gap > 0).orderBy(F.desc(gap * F.col("n_rows")), "instituicao").first()
+        weighted = gap * F.col("n_rows")
+        farthest = profiles.where(gap > 0).orderBy(F.desc(weighted), "instituicao").first()
         if farthest is None:
             break
         centres = [*centres, farthest["profile"]]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from centavo.distributed.materialize import materialize
 from centavo.functions.aggregates import sum_where
 from centavo.functions.amounts import amount_band, ratio
-from centavo.models.frequencies import Frequencies, tally
+from centavo.models.frequencies import Divisions, Frequencies, tally
 
 # A rarer type is taken for a misspelling and never predicted, which also bounds the classes.
 LEAST_SHARE = 0.002
@@ -29,10 +29,6 @@ def _labelled() -> Column:
     return F.coalesce(F.col("tipo") != "", F.lit(False))
 
 
-def _total(counts: str) -> Column:
-    return F.aggregate(counts, F.lit(0).cast("long"), lambda total, count: total + count)
-
-
 def _with_features(transactions: DataFrame) -> DataFrame:
     size = F.abs("valor")
     return transactions.withColumns(
@@ -50,8 +46,9 @@ class TypeModel:
         self.class_sizes = _class_sizes(origins)
         if not self.class_sizes:
             return
-        counts = F.array(*(sum_where(F.col("tipo") == name, "count") for name in self.class_sizes))
-        familiar = _total("tally") >= sum(self.class_sizes.values()) * _FAMILIAR_SHARE
+        per_class = (sum_where(F.col("tipo") == name, "count") for name in self.class_sizes)
+        counts = F.struct(F.sum("count").alias("n_rows"), F.array(*per_class).alias("per_class"))
+        familiar = F.col("tally.n_rows") >= sum(self.class_sizes.values()) * _FAMILIAR_SHARE
         tallies = (
             tally(amounts, _AMOUNT, counts)
             .where((F.col("division") != "by_amount") | familiar)
@@ -64,14 +61,9 @@ class TypeModel:
         if not self.class_sizes:
             return transactions.withColumn("tipo_previsto", F.lit(None).cast("string"))
         n_rows = sum(self.class_sizes.values())
-        prior = F.lit([count / n_rows for count in self.class_sizes.values()])
+        priors = F.lit([count / n_rows for count in self.class_sizes.values()])
         rows = self._frequencies.attach(_with_features(transactions))
-        for evidence, divisions in {"given_amount": _AMOUNT, "given_origin": _ORIGIN}.items():
-            rows = rows.withColumn(evidence, prior)
-            for division in divisions:
-                rows = _refine(rows, evidence, division)
-        lift = F.zip_with("given_origin", prior, lambda share, overall: share / overall)
-        scored = rows.withColumn("scores", F.zip_with("given_amount", lift, lambda a, b: a * b))
+        scored = rows.withColumn("scores", F.transform(priors, _score))
         best = F.array_position("scores", F.array_max("scores")).cast("int")
         predicted = F.element_at(F.lit(list(self.class_sizes)), best)
         return scored.select(*transactions.columns, predicted.alias("tipo_previsto"))
@@ -85,13 +77,18 @@ def _class_sizes(counted: DataFrame) -> dict[str, int]:
     return {name: size for name, size in commonest.items() if size >= least}
 
 
-def _refine(rows: DataFrame, shares: str, counts: str) -> DataFrame:
-    """Move the class `shares` towards a cell's class `counts`, if the cell was seen."""
-    blended = F.zip_with(
-        counts, shares, lambda count, share: (count + share * _SMOOTHING) / F.col("weight")
-    )
-    weighed = rows.withColumn("weight", _total(counts) + _SMOOTHING)
-    return weighed.withColumn(shares, F.coalesce(blended, shares))
+def _score(prior: Column, position: Column) -> Column:
+    """How likely the class at `position` is for a row, up to a factor common to all classes."""
+
+    def share(divisions: Divisions) -> Column:
+        estimate = prior
+        for division in divisions:
+            in_class = F.zeroifnull(F.col(division)["per_class"][position])
+            in_cell = F.zeroifnull(F.col(division)["n_rows"])
+            estimate = (in_class + estimate * _SMOOTHING) / (in_cell + _SMOOTHING)
+        return estimate
+
+    return share(_AMOUNT) * share(_ORIGIN) / prior
 
 
 def fill_missing_types(transactions: DataFrame, test_months: int = 3) -> DataFrame:

@@ -118,12 +118,13 @@ def id_gaps(rows: DataFrame) -> DataFrame:
         F.inline(F.arrays_zip(present.alias("low"), F.slice(present, 2, 63).alias("high")))
     ).toDF("low", "high")
 
-    blocks = words.select(block, F.array_min(present).alias("first"), F.array_max(present).alias("last"))
+    extent = ("block", "first", "last")
+    blocks = words.select(block, F.array_min(present), F.array_max(present)).toDF(*extent)
     for _ in range(_LEVELS):
         previous = F.lag("last").over(Window.partitionBy("block").orderBy("first"))
         blocks = blocks.withColumn("block", F.shiftright(block, _LEVEL_BITS))
         neighbours = neighbours.union(blocks.select(previous, "first"))
-        blocks = blocks.groupBy(block).agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        blocks = blocks.groupBy(block).agg(F.min("first"), F.max("last")).toDF(*extent)
 
     low, high = F.col("low"), F.col("high")
     return neighbours.where(high - low > 1).select(
@@ -193,7 +194,8 @@ def connection_replays(lines: DataFrame) -> DataFrame:
 
 def late_arrivals(transactions: DataFrame) -> DataFrame:
     """Per month, how many days after their date its lines arrived, and the total that came late."""
-    delay, month, arrival = F.col("delay"), F.trunc("data", "month"), F.col("received_at").cast("date")
+    delay, month = F.col("delay"), F.trunc("data", "month")
+    arrival = F.col("received_at").cast("date")
     return (
         transactions.withColumn("delay", F.datediff(arrival, "data"))
         .groupBy(month.alias("mes_ano"))

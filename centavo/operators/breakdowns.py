@@ -1,6 +1,6 @@
 """Further cuts of the subtotals: drill-downs, shares and tie-outs."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from centavo.functions.aggregates import sum_where
@@ -35,7 +35,8 @@ def tie_out(master: DataFrame) -> DataFrame:
 
 def type_mix(transactions: DataFrame) -> DataFrame:
     """Each type's count and total per month, and their shares among the rows that have a type."""
-    count, total, month = F.col("qtd_transacoes"), F.col("soma_valor"), Window.partitionBy("mes_ano")
+    count, total = F.col("qtd_transacoes"), F.col("soma_valor")
+    month = Window.partitionBy("mes_ano")
     return subtotals(transactions.dropna(subset="tipo"), ["mes_ano", "tipo"]).select(
         "mes_ano",
         "tipo",

@@ -63,7 +63,8 @@ def decile_shares(transactions: DataFrame) -> DataFrame:
             F.max("valor").alias("max_valor"),
             weighted_total(inside).alias("soma_valor"),
         )
-        .withColumns({"decile": decile.cast("int"), "share": ratio(F.col("soma_valor"), F.lit(total))})
+        .withColumn("decile", decile.cast("int"))
+        .withColumn("share", ratio(F.col("soma_valor"), F.lit(total)))
     )
 
 

@@ -43,7 +43,8 @@ def subtotals(transactions: DataFrame, keys: Sequence[str] = MASTER_KEYS) -> Dat
         return transactions.groupBy(*keys).agg(*measures())
     # Months are grouped as dates and written out once per group, not once per row.
     by_date = transactions.withColumn("mes_ano", F.trunc("data", "month"))
-    return by_date.groupBy(*keys).agg(*measures()).withColumn("mes_ano", month_key(F.col("mes_ano")))
+    groups = by_date.groupBy(*keys).agg(*measures())
+    return groups.withColumn("mes_ano", month_key(F.col("mes_ano")))
 
 
 def roll_up(master: DataFrame, keys: Sequence[str]) -> DataFrame:

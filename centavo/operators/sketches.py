@@ -1,6 +1,6 @@
 """Estimates from fixed-size, mergeable summaries: one pass, and almost nothing to shuffle."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from centavo.functions.amounts import cents
@@ -12,10 +12,10 @@ _HLL_BITS = 13
 _KLL_SIZE = 4096
 
 
-def _monthly(transactions: DataFrame, key: str, **summaries) -> DataFrame:
+def _monthly(transactions: DataFrame, key: str, sketch: Column) -> DataFrame:
     return (
         transactions.groupBy(F.trunc("data", "month").alias("mes_ano"), key)
-        .agg(F.count("*").alias("n_rows"), *(value.alias(name) for name, value in summaries.items()))
+        .agg(F.count("*").alias("n_rows"), sketch.alias("sketch"))
         .withColumn("mes_ano", month_key(F.col("mes_ano")))
     )
 
@@ -39,12 +39,12 @@ def distinct_id_estimates(sketches: DataFrame) -> DataFrame:
         .unionByName(per_month.withColumn("nivel", F.lit("mes")), allowMissingColumns=True)
         .unionByName(overall.withColumn("nivel", F.lit("geral")), allowMissingColumns=True)
     )
-    estimate = F.least(F.hll_sketch_estimate("sketch"), "n_rows")
-    return levels.select("nivel", "mes_ano", "instituicao", "n_rows", estimate.alias("distinct_ids"))
+    estimate = F.least(F.hll_sketch_estimate("sketch"), "n_rows").alias("distinct_ids")
+    return levels.select("nivel", "mes_ano", "instituicao", "n_rows", estimate)
 
 
 def amount_quantiles(transactions: DataFrame) -> DataFrame:
-    """Estimated p50, p90 and p99 per type and month, and per type with a null month for all time."""
+    """Estimated p50, p90 and p99 per type and month, and over all time under a null month."""
     sketch = F.kll_sketch_agg_double(F.col("valor").cast("double"), _KLL_SIZE)
     per_month = _monthly(transactions.dropna(subset="tipo"), "tipo", sketch=sketch)
     levels = per_month.groupingSets([["tipo", "mes_ano"], ["tipo"]], "tipo", "mes_ano").agg(
@@ -64,7 +64,7 @@ def frequent_amounts(transactions: DataFrame, share: float = 0.002) -> DataFrame
     three quarters of it keeps both promises.
     """
     most_reported, tracked = int(2 / share), int(20 / share)
-    commonest = F.call_function("approx_top_k", F.col("cents"), F.lit(most_reported), F.lit(tracked))
+    commonest = F.expr(f"approx_top_k(cents, {most_reported}, {tracked})")
     return (
         transactions.select(cents(F.col("valor")).alias("cents"))
         .agg(commonest.alias("commonest"), F.count("*").alias("n_total"))

@@ -120,7 +120,8 @@ def busiest_spans(transactions: DataFrame, span_minutes: int = 60) -> DataFrame:
     extended = per_minute.withColumn("borrowed", F.explode(copies)).withColumns(
         {"data": F.date_sub("data", borrowed), "minute": minute + borrowed * _MINUTES_PER_DAY}
     )
-    span = Window.partitionBy("instituicao", "data").orderBy(minute).rangeBetween(0, span_minutes - 1)
+    through_day = Window.partitionBy("instituicao", "data").orderBy(minute)
+    span = through_day.rangeBetween(0, span_minutes - 1)
     spans = extended.withColumns(
         {"n_rows": F.sum("n_rows").over(span), "soma_valor": F.sum("soma_valor").over(span)}
     ).where(borrowed == 0)

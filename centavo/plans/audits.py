@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from centavo.operators import audits
 from centavo.operators.parsing import csv_transactions
-from centavo.plans.common import archived_records, as_doubles, past_transactions, received_transactions
+from centavo.plans.common import (
+    archived_records,
+    as_doubles,
+    past_transactions,
+    received_transactions,
+)
 from centavo.plans.common_sql import DELIVERED, PAST, RECEIVED
 from centavo.sources import tables
 
@@ -45,14 +50,15 @@ FROM csv_files JOIN bodies USING (file_id) QUALIFY file_id <> original_file_id""
 
 
 def duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ids that the reports count more than once, telling plain repeats from conflicting versions."""
+    """Ids that the reports count more than once, as plain repeats or conflicting versions."""
     return as_doubles(audits.duplicate_ids(past_transactions(spark, data_dir)))
 
 
 DUPLICATE_IDS_SQL = f"""
 WITH {PAST},
 versions AS (
-    SELECT id, count(*) AS n_versions, sum(valor) AS once FROM (SELECT DISTINCT * FROM past) GROUP BY id
+    SELECT id, count(*) AS n_versions, sum(valor) AS once
+    FROM (SELECT DISTINCT * FROM past) GROUP BY id
 )
 SELECT id, count(*) AS n_rows, n_versions, min(valor)::DOUBLE AS min_valor,
        max(valor)::DOUBLE AS max_valor, min(data) AS first_data, max(data) AS last_data,
@@ -83,8 +89,14 @@ def reconcile_files_with_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RECONCILE_FILES_WITH_FEED_SQL = f"""
 WITH {DELIVERED}, {RECEIVED},
-c AS (SELECT id, count(*) AS n, list_sort(list(DISTINCT (valor, data))) AS s FROM delivered GROUP BY id),
-r AS (SELECT id, count(*) AS n, list_sort(list(DISTINCT (valor, data))) AS s FROM received GROUP BY id)
+c AS (
+    SELECT id, count(*) AS n, list_sort(list(DISTINCT (valor, data))) AS s
+    FROM delivered GROUP BY id
+),
+r AS (
+    SELECT id, count(*) AS n, list_sort(list(DISTINCT (valor, data))) AS s
+    FROM received GROUP BY id
+)
 SELECT id, coalesce(c.n, 0) AS n_csv, coalesce(r.n, 0) AS n_feed,
        CASE WHEN r.n IS NULL THEN 'csv_only' WHEN c.n IS NULL THEN 'feed_only'
             WHEN c.s = r.s THEN 'match' ELSE 'differ' END AS status
@@ -102,7 +114,8 @@ WITH copies AS (
     FROM feed_lines WINDOW arrival AS (PARTITION BY value ORDER BY received_at, msg_id)
 )
 SELECT conn_id, min(received_at) AS first_at, max(received_at) AS last_at, count(*) AS n_lines,
-       count(*) FILTER (copy_no = 1) AS n_new, count(*) FILTER (first_conn <> conn_id) AS n_replayed,
+       count(*) FILTER (copy_no = 1) AS n_new,
+       count(*) FILTER (first_conn <> conn_id) AS n_replayed,
        count(*) FILTER (copy_no > 1 AND first_conn = conn_id) AS n_repeated
 FROM copies GROUP BY conn_id"""
 

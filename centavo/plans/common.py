@@ -41,7 +41,7 @@ def csv_folder(records: DataFrame, key: str | None = None) -> str:
 def replay_feed(
     spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery], **arguments
 ) -> Snapshot:
-    """Play the recorded feed to a streaming job in order of arrival, and return the job's tables."""
+    """Play the recorded feed to a streaming job in order of arrival, and return its tables."""
     lines = tables.feed_lines(spark, data_dir)
     replay = Replay(lines, "received_at")
     stream = stream_received_lines(spark, replay.parquet(lines, "received_at"))

@@ -60,7 +60,7 @@ record_fields AS (
     FROM (SELECT *, {_CSV_FIELDS} AS f FROM csv_lines)
 ),
 records AS (SELECT *, {_TYPED} FROM record_fields),
-delivered AS (SELECT * FROM records WHERE line_no <> 1 AND valor IS NOT NULL AND data IS NOT NULL)"""
+delivered AS (FROM records WHERE line_no <> 1 AND valor IS NOT NULL AND data IS NOT NULL)"""
 
 MEASURES = """sum(valor)::DOUBLE AS soma_valor, count(id) AS qtd_transacoes,
     max(valor)::DOUBLE AS max_valor, min(valor)::DOUBLE AS min_valor"""

@@ -13,7 +13,8 @@ from centavo.sources.store import Store
 
 def _label_sql(amount: str) -> str:
     cents = f"abs({amount}::DECIMAL(30, 2) * 100)::HUGEINT"
-    return f"format('R$ {{}}{{:,}}.{{:02}}', if({amount} < 0, '-', ''), {cents} // 100, {cents} % 100)"
+    sign = f"if({amount} < 0, '-', '')"
+    return f"format('R$ {{}}{{:,}}.{{:02}}', {sign}, {cents} // 100, {cents} % 100)"
 
 
 def dashboard_kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,14 @@ from centavo.jobs import history, loads
 from centavo.jobs.backfill import backfill
 from centavo.operators.reports import stack
 from centavo.plans.common import archived_records, as_doubles, csv_folder, past_transactions
-from centavo.plans.common_sql import DELIVERED, LATEST, PAST, RECEIVED, master_of, stacked_reports_of
+from centavo.plans.common_sql import (
+    DELIVERED,
+    LATEST,
+    PAST,
+    RECEIVED,
+    master_of,
+    stacked_reports_of,
+)
 from centavo.sources import tables
 from centavo.sources.folders import scratch_folder
 from centavo.sources.publications import read_reports
@@ -26,7 +33,8 @@ BACKFILL_CSV_TO_REPORTS_SQL = f"WITH {DELIVERED} {stacked_reports_of('delivered'
 
 def ingest_csv_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered files into a typed, validated table that is divided by month."""
-    stored = loads.ingest_deliveries(archived_records(spark, data_dir), scratch_folder(spark, "job"))
+    records = archived_records(spark, data_dir)
+    stored = loads.ingest_deliveries(records, scratch_folder(spark, "job"))
     file_id = F.col("delivery").cast("long").alias("file_id")
     table = stored.read(loads.TRANSACTIONS)
     return as_doubles(table.select("line_id", file_id, *schemas.TRANSACTION_COLUMNS))

@@ -70,7 +70,8 @@ FROM transacoes"""
 def parse_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feed line, valid or not, with its fields and what could be read from them."""
     parsed = parsing.parse_feed(tables.feed_lines(spark, data_dir))
-    return as_doubles(parsed.select("msg_id", *RECORD.names, "valor", "data", "mes_ano", "hora_simples"))
+    derived = ["valor", "data", "mes_ano", "hora_simples"]
+    return as_doubles(parsed.select("msg_id", *RECORD.names, *derived))
 
 
 PARSE_RECORDS_SQL = f"""

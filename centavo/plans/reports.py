@@ -42,12 +42,14 @@ def institution_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 INSTITUTION_RANKING_SQL = f"""
 WITH {PAST}
 SELECT instituicao, sum(valor)::DOUBLE AS soma_valor
-FROM past WHERE instituicao IS NOT NULL GROUP BY instituicao ORDER BY sum(valor) DESC, instituicao"""
+FROM past WHERE instituicao IS NOT NULL GROUP BY instituicao
+ORDER BY sum(valor) DESC, instituicao"""
 
 
 def hourly_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and total per hour of day, hours ascending."""
-    return as_doubles(reports.hourly(subtotals(past_transactions(spark, data_dir), ["hora_simples"])))
+    totals = subtotals(past_transactions(spark, data_dir), ["hora_simples"])
+    return as_doubles(reports.hourly(totals))
 
 
 HOURLY_DISTRIBUTION_SQL = f"""
@@ -86,7 +88,10 @@ KPIS_BY_INSTITUTION_MONTH_SQL = f"""
 WITH {PAST}
 SELECT *
 FROM (SELECT DISTINCT instituicao, mes_ano FROM past WHERE instituicao IS NOT NULL) cell,
-     LATERAL ({kpis_of("(FROM past WHERE instituicao = cell.instituicao AND mes_ano = cell.mes_ano)")})"""
+     LATERAL (
+         WITH own AS (FROM past WHERE instituicao = cell.instituicao AND mes_ano = cell.mes_ano)
+         {kpis_of("own")}
+     )"""
 
 
 def kpi_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +140,7 @@ def weekday_hour_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 WEEKDAY_HOUR_HEATMAP_SQL = f"""
 WITH {PAST},
-grid AS (SELECT (n // 24 + 1)::INTEGER AS dia_semana, (n % 24)::INTEGER AS hora FROM range(168) t(n))
+grid AS (SELECT (n // 24 + 1)::INT AS dia_semana, (n % 24)::INT AS hora FROM range(168) t(n))
 SELECT dia_semana, hora AS hora_simples, count(id) AS qtd_transacoes,
        coalesce(sum(valor), 0)::DOUBLE AS soma_valor,
        soma_valor / nullif(qtd_transacoes, 0) AS ticket_medio

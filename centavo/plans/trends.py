@@ -20,7 +20,7 @@ days AS (
 
 
 def monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each institution's monthly total against the previous month and year, and the year to date."""
+    """Each institution's monthly total against the month and year before, and its year to date."""
     return as_doubles(trends.monthly_growth(past_transactions(spark, data_dir)))
 
 
@@ -29,8 +29,9 @@ WITH {PAST}, {_MONTHS}
 SELECT m.instituicao, m.mes_ano, m.total::DOUBLE AS total_mes,
        (m.total - p.total)::DOUBLE / nullif(abs(p.total), 0)::DOUBLE AS growth_month,
        (m.total - y.total)::DOUBLE / nullif(abs(y.total), 0)::DOUBLE AS growth_year,
-       sum(m.total) OVER (PARTITION BY m.instituicao, year(m.first_day) ORDER BY m.first_day)::DOUBLE
-           AS year_to_date
+       sum(m.total) OVER (
+           PARTITION BY m.instituicao, year(m.first_day) ORDER BY m.first_day
+       )::DOUBLE AS year_to_date
 FROM months m
 LEFT JOIN months p ON p.instituicao = m.instituicao AND p.first_day + INTERVAL 1 MONTH = m.first_day
 LEFT JOIN months y ON y.instituicao = m.instituicao AND y.first_day + INTERVAL 1 YEAR = m.first_day
@@ -50,7 +51,8 @@ ranked AS (
     FROM months
 )
 SELECT m.mes_ano, m.instituicao, m.total::DOUBLE AS soma_valor, m.posicao,
-       m.total::DOUBLE / nullif(m.market, 0)::DOUBLE AS share, p.posicao - m.posicao AS places_gained
+       m.total::DOUBLE / nullif(m.market, 0)::DOUBLE AS share,
+       p.posicao - m.posicao AS places_gained
 FROM ranked m
 LEFT JOIN ranked p ON p.instituicao = m.instituicao AND p.first_day + INTERVAL 1 MONTH = m.first_day
 """

@@ -30,7 +30,8 @@ _LINE = schemas.struct(linha=schemas.TEXT)
 def read_deliveries(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
     """The records of all files below `folder`. `block_start` places a task's share of a file.
 
-    `key` names a whole number that precedes each record, as `write_deliveries` can put it.
+    A file's header is its first line that is not blank, whatever that holds. `key` names a whole
+    number that precedes each record, as `write_deliveries` can put it.
     """
     return _records(spark.read.schema(_LINE).options(**_READ).csv(folder), key)
 

@@ -10,7 +10,9 @@ DEFAULT_HOST = "localhost"
 DEFAULT_PORT = 9999
 
 
-def _watch(spark: SparkSession, schema: StructType, files_per_batch: int | None) -> DataStreamReader:
+def _watch(
+    spark: SparkSession, schema: StructType, files_per_batch: int | None
+) -> DataStreamReader:
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 

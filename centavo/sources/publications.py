@@ -40,7 +40,9 @@ def _is_published(snapshot: Snapshot, report: Table) -> bool:
 
 def read_report(snapshot: Snapshot, report: Table) -> DataFrame:
     """One report of the newest complete publication; no rows if it is missing."""
-    return snapshot.read(report) if _is_published(snapshot, report) else report.empty(snapshot.spark)
+    if not _is_published(snapshot, report):
+        return report.empty(snapshot.spark)
+    return snapshot.read(report)
 
 
 def read_reports(snapshot: Snapshot) -> Reports:

@@ -17,7 +17,12 @@ MAXIMA = Table("maxima", struct(instituicao=TEXT, maximum=AMOUNT))
 NEW_MAXIMA = Table(
     "new_maxima",
     struct(
-        msg_id=LONG, received_at=MOMENT, id=TEXT, instituicao=TEXT, valor=AMOUNT, previous_max=AMOUNT
+        msg_id=LONG,
+        received_at=MOMENT,
+        id=TEXT,
+        instituicao=TEXT,
+        valor=AMOUNT,
+        previous_max=AMOUNT,
     ),
     appended=True,
 )

@@ -47,7 +47,7 @@ def start_daily_close(
             batch.before.read(OPEN_DAYS)
             .union(accepted)
             .groupBy("data", "instituicao")
-            .agg(F.sum("qtd_transacoes").alias("qtd_transacoes"), F.sum("soma_valor").alias("soma_valor"))
+            .agg(*(F.sum(name).alias(name) for name in ("qtd_transacoes", "soma_valor")))
         )
         return {
             OPEN_DAYS: days.where(closes_at > now),
@@ -88,8 +88,9 @@ def start_sessions(
 def _join_stretches(stretches: DataFrame, gap_minutes: int) -> DataFrame:
     in_order = Window.partitionBy("instituicao").orderBy("first_at")
     heard_until = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    after_silence = F.col("first_at") > plus_minutes(heard_until, gap_minutes)
     return (
-        stretches.withColumn("after_silence", F.col("first_at") > plus_minutes(heard_until, gap_minutes))
+        stretches.withColumn("after_silence", after_silence)
         .withColumn("session", F.count_if("after_silence").over(in_order))
         .groupBy("instituicao", "session")
         .agg(

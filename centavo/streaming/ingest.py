@@ -10,7 +10,9 @@ from centavo.streaming.runner import DEFAULT_INTERVAL, resumable
 RECEIVED = struct(msg_id=LONG, received_at=MOMENT, **TRANSACTION_COLUMNS)
 
 
-def start_ingest(lines: DataFrame, folder: str, every: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
+def start_ingest(
+    lines: DataFrame, folder: str, every: str | None = DEFAULT_INTERVAL
+) -> StreamingQuery:
     """Append each valid line once to a Parquet table divided by month.
 
     Spark's file sink lists the files of finished batches, and readers ignore all others.

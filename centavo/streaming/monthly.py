@@ -40,7 +40,8 @@ def start_distinct_monthly(
     def add_to_report(batch: Batch) -> dict[Table, DataFrame]:
         so_far = batch.before.read(DISTINCT_MONTHLY).select("mes_ano", "total_mes", "qtd_mes")
         both = so_far.union(batch.rows.select("mes_ano", "valor", F.lit(1)))
-        return {DISTINCT_MONTHLY: reports.monthly(both.toDF("mes_ano", "soma_valor", "qtd_transacoes"))}
+        months = reports.monthly(both.toDF("mes_ano", "soma_valor", "qtd_transacoes"))
+        return {DISTINCT_MONTHLY: months}
 
     return start_committing(new_lines, folder, add_to_report, every, "update")
 

@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from centavo.schemas import MOMENT
+from centavo.sources import folders
 from centavo.sources.store import Snapshot, Store, Table
 
 DEFAULT_INTERVAL = "5 seconds"
 
+_CHECKPOINT = "_checkpoint"
+
 
 @dataclass
 class Batch:
@@ -53,7 +56,7 @@ Step = Callable[[Batch], Mapping[Table, DataFrame]]
 def resumable(writer: DataStreamWriter, folder: str, every: str | None) -> DataStreamWriter:
     """The writer with its trigger set and its checkpoint in the job's folder."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{folder}/_checkpoint").trigger(**trigger)
+    return writer.option("checkpointLocation", f"{folder}/{_CHECKPOINT}").trigger(**trigger)
 
 
 def start_committing(
@@ -68,7 +71,10 @@ def start_committing(
 
     `then` runs again for a repeated batch, so it must be harmless to repeat.
     """
-    store = Store(stream.sparkSession, folder)
+    spark = stream.sparkSession
+    store = Store(spark, folder)
+    if store.snapshot.versions and not folders.exists(spark, f"{folder}/{_CHECKPOINT}"):
+        raise RuntimeError(f"the tables in {folder} have lost their checkpoint")
 
     def apply(rows: DataFrame, number: int) -> None:
         if number == store.snapshot.number + 1:

@@ -1,4 +1,4 @@
-"""Comparing a query's result with DuckDB's answer to the same question."""
+"""Comparing a query's result with an independent answer to the same question."""
 
 import math
 from collections.abc import Iterable, Sequence
@@ -6,33 +6,33 @@ from collections.abc import Iterable, Sequence
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLE_NAMES = ("transacoes", "csv_files", "csv_lines", "feed_lines")
+from tests.builders import TABLES
 
 
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB query over the tables in `data_dir`."""
     with duckdb.connect() as connection:
-        for name in TABLE_NAMES:
+        for name in TABLES:
             connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         result = connection.sql(sql)
         return result.columns, result.fetchall()
 
 
 def rows_of(result: DataFrame) -> list[tuple]:
-    """All rows of a result as tuples."""
+    """All rows of a result as tuples, in its order."""
     return list(zip(*(column.to_pylist() for column in result.toArrow().columns)))
 
 
 def _sort_key(row: Sequence) -> tuple:
     """Exact columns first, so that rounding in a double cannot change the order."""
-    exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [value for value in row if isinstance(value, float)]
+    values = sorted(row, key=lambda value: isinstance(value, float))
+    return [value is None for value in row], [value for value in values if value is not None]
 
 
 def _same(actual: object, expected: object) -> bool:
     if isinstance(actual, float) and isinstance(expected, float):
         return math.isclose(actual, expected, rel_tol=1e-12, abs_tol=1e-12)
-    return type(actual) is type(expected) and actual == expected
+    return actual == expected
 
 
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
@@ -40,11 +40,14 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} is not {wanted}"
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """The result has the columns and the rows that the SQL gives."""
+    """The result has the columns, the kinds of value and the rows that the SQL gives."""
     columns, expected = run_sql(sql, data_dir)
-    assert result.columns == columns
-    assert_same_rows(rows_of(result), expected)
+    actual = rows_of(result)
+    assert result.columns == columns, f"{result.columns} are not {columns}"
+    assert_same_rows(actual, expected)
+    kinds = [{tuple(map(type, row)) for row in rows} for rows in (actual, expected)]
+    assert kinds[0] == kinds[1], f"{kinds[0]} are not {kinds[1]}"

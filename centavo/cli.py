@@ -3,7 +3,6 @@
 import argparse
 import inspect
 import logging
-import pkgutil
 from collections.abc import Callable, Sequence
 from importlib import import_module
 
@@ -12,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from centavo import plans
 from centavo.jobs import backfill, exports, history, loads
+from centavo.models.anomalies import AnomalyModel
 from centavo.operators import dashboard
 from centavo.plans.common import past_transactions
 from centavo.sources import feed, publications, tables
@@ -81,6 +81,15 @@ def watch_thresholds(
     return alerts.start_above_history_alerts(lines, thresholds, output_dir, every)
 
 
+def watch_anomalies(
+    spark: SparkSession, data_dir: str, input_dir: str, output_dir: str, every: str | None
+) -> StreamingQuery:
+    """Raise an alert for each received line whose type, hour or amount is highly unusual."""
+    model = AnomalyModel(past_transactions(spark, data_dir))
+    lines = feed.stream_received_lines(spark, input_dir)
+    return alerts.start_anomaly_alerts(lines, model, model.threshold(), output_dir, every)
+
+
 def confirm(
     spark: SparkSession, input_dir: str, landed_dir: str, output_dir: str, every: str | None
 ) -> StreamingQuery:
@@ -121,13 +130,13 @@ def run_query(spark: SparkSession, query: str, data_dir: str, save: str | None,
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The functions of a session and a data folder that `centavo.plans` defines, by name."""
-    found = pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
+    """The functions of a session and a data folder in the query modules, by name."""
+    modules = [import_module(f"{plans.__name__}.{name}") for name in plans.QUERY_MODULES]
     return {
         name: function
-        for module in found
-        for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction)
-        if function.__module__ == module.name
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
         and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
     }
 
@@ -177,7 +186,8 @@ def build_parser() -> argparse.ArgumentParser:
     _add_trigger(socket, can_finish=False)
 
     _add_trigger(command("watch", watch, "input_dir", "output_dir", job=list(WATCHERS)))
-    _add_trigger(command("alert", watch_thresholds, "data_dir", "input_dir", "output_dir"))
+    _add_trigger(command("alert-large", watch_thresholds, "data_dir", "input_dir", "output_dir"))
+    _add_trigger(command("alert-unusual", watch_anomalies, "data_dir", "input_dir", "output_dir"))
     _add_trigger(command("confirm", confirm, "input_dir", "landed_dir", "output_dir"))
 
     query = command("query", run_query, "data_dir", query=sorted(named_queries()))

@@ -15,18 +15,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     Nodes are ordered by hash, so that even a chain of ascending ids shrinks geometrically, and a
     finished component leaves the graph. No component is ever gathered in one place.
     """
-    one, other = F.col("one"), F.col("other")
-    links = materialize(links.select(one, other).where(one != other))
-    merges: list[Lookup] = []
-    while not merges or not links.isEmpty():
-        merge = Lookup.of(materialize(_first_neighbours(links)), ["node"])
-        merges.append(merge)
-        links = materialize(
-            _follow(_follow(links, merge, "one"), merge, "other")
-            .where(one != other)
-            .select(F.least(one, other).alias("one"), F.greatest(one, other).alias("other"))
-            .distinct()
-        )
+    links = materialize(links.select("one", "other").where(F.col("one") != F.col("other")))
+    merges = [Lookup.of(materialize(_first_neighbours(links)), ["node"])]
+    while not (links := materialize(_redrawn(links, merges[-1]))).isEmpty():
+        merges.append(merges[-1].followed_by(_first_neighbours(links)))
 
     members = merges[0].table.toDF("member", "component")
     for merge in merges[1:]:
@@ -45,6 +37,17 @@ def _first_neighbours(links: DataFrame) -> DataFrame:
     )
 
 
+def _redrawn(links: DataFrame, merge: Lookup) -> DataFrame:
+    """The distinct links that remain between merged nodes."""
+    one, other = F.col("one"), F.col("other")
+    return (
+        _follow(_follow(links, merge, "one"), merge, "other")
+        .where(one != other)
+        .select(F.least(one, other).alias("one"), F.greatest(one, other).alias("other"))
+        .distinct()
+    )
+
+
 def _follow(rows: DataFrame, merge: Lookup, column: str) -> DataFrame:
     """Replace the nodes in `column` by those they merged into."""
     joined = merge.join(rows.withColumnRenamed(column, "node"), "left")

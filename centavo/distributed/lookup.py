@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,13 +41,23 @@ class Lookup:
 
     table: DataFrame
     keys: list[str]
-    fits_broadcast: bool
+    n_bytes: int
 
     @classmethod
     def of(cls, table: DataFrame, keys: Sequence[str]) -> "Lookup":
         """Measure a table that is cheap to read again."""
-        size = table.agg(F.sum(_row_bytes(table.schema))).first()[0] or 0
-        return cls(table, list(keys), size <= _broadcast_limit(table.sparkSession))
+        return cls(table, list(keys), table.agg(F.sum(_row_bytes(table.schema))).first()[0] or 0)
+
+    @property
+    def fits_broadcast(self) -> bool:
+        """Whether the whole table is small enough for every executor to hold."""
+        return self.n_bytes <= _broadcast_limit(self.table.sparkSession)
+
+    def followed_by(self, table: DataFrame) -> "Lookup":
+        """An iteration's next table, known to be no larger: if this one fits, so does that."""
+        if self.fits_broadcast:
+            return replace(self, table=table)
+        return Lookup.of(materialize(table), self.keys)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """`rows` joined to the table: `inner`, `left`, `semi` or `anti`. Null keys never match."""
@@ -61,8 +71,10 @@ class Lookup:
         ways = F.when(key.isin(crowded), tasks).otherwise(1)
         scattered = rows.withColumn(_SALT, salt(ways))
         copied = self.table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
-        # The hint keeps Spark from broadcasting after all on the strength of a compressed size.
-        return scattered.join(copied.hint("merge"), [*self.keys, _SALT], how).drop(_SALT)
+        # Without a hint Spark might broadcast after all, on the strength of a compressed size.
+        share_fits = self.n_bytes / tasks <= _broadcast_limit(rows.sparkSession)
+        hinted = copied.hint("shuffle_hash" if share_fits else "merge")
+        return scattered.join(hinted, [*self.keys, _SALT], how).drop(_SALT)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -28,39 +28,51 @@ _DIVISIONS = {
 _AMONG = {"type": "rows", "hour": "rows", "amount": "type"}
 
 
-def _with_band(transactions: DataFrame) -> DataFrame:
-    return transactions.withColumn("band", amount_band(F.col("valor"), _BANDS_PER_E))
-
-
-def _surprise(aspect: str) -> Column:
-    def count(scope: str, division: str) -> Column:
-        return F.zeroifnull(f"{scope}_{division}")
-
-    among = _AMONG[aspect]
-    usual = (count("all", aspect) + 1) / (count("all", among) + _UNSEEN_VALUES)
-    return -F.log2((count("own", aspect) + usual * _SMOOTHING) / (count("own", among) + _SMOOTHING))
-
-
 class AnomalyModel:
     """Each institution's usual types, hours and amounts, learnt from past transactions."""
 
     def __init__(self, transactions: DataFrame):
         finest = ["instituicao", "tipo", "hora_simples", "band"]
-        cells = _with_band(transactions).groupBy(*finest).count()
-        tallies = tally(cells, _DIVISIONS, F.sum("count"))
+        self._cells = materialize(_with_band(transactions).groupBy(*finest).count())
+        tallies = tally(self._cells, _DIVISIONS, F.sum("count"))
         self._frequencies = Frequencies(materialize(tallies), _DIVISIONS)
 
     def score(self, transactions: DataFrame) -> DataFrame:
         """Add `type_bits`, `hour_bits`, `amount_bits`, their sum `score`, and the `main_reason`."""
+        return self._score_banded(_with_band(transactions)).drop("band")
+
+    def threshold(self, rarity: float = 0.001) -> float:
+        """The score that at most a share `rarity` of the past exceeded; infinite without a past.
+
+        Scores are rounded up to a tenth of a bit, which leaves only a few hundred to be counted.
+        """
+        tenths = F.percentile(F.ceil(F.col("score") * 10), 1 - rarity, F.col("count"))
+        (score,) = self._score_banded(self._cells).agg(F.ceil(tenths) / 10).first()
+        return float("inf") if score is None else score
+
+    def _score_banded(self, rows: DataFrame) -> DataFrame:
         bits = {aspect: F.col(f"{aspect}_bits") for aspect in _AMONG}
         reasons = (F.struct(bits[name].alias("bits"), F.lit(name).alias("aspect")) for name in bits)
         return (
-            self._frequencies.attach(_with_band(transactions))
+            self._frequencies.attach(rows)
             .withColumns({f"{aspect}_bits": _surprise(aspect) for aspect in bits})
             .select(
-                *transactions.columns,
+                *rows.columns,
                 *bits.values(),
                 sum(bits.values()).alias("score"),
                 F.greatest(*reasons)["aspect"].alias("main_reason"),
             )
         )
+
+
+def _with_band(transactions: DataFrame) -> DataFrame:
+    return transactions.withColumn("band", amount_band(F.col("valor"), _BANDS_PER_E))
+
+
+def _surprise(aspect: str) -> Column:
+    def count(scope: str, division: str) -> Column:
+        return F.zeroifnull(f"{scope}_{division}")
+
+    among = _AMONG[aspect]
+    usual = (count("all", aspect) + 1) / (count("all", among) + _UNSEEN_VALUES)
+    return -F.log2((count("own", aspect) + usual * _SMOOTHING) / (count("own", among) + _SMOOTHING))

@@ -1,7 +1,5 @@
 """An average ticket that a few huge amounts cannot distort."""
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,11 +46,10 @@ def clipped_averages(transactions: DataFrame, deviations: float = 3, passes: int
     )
 
     moments, tightened = _moments(), _tightened(deviations)
-    # The limits keep their number and width, so they are measured for broadcasting only once.
     limits = Lookup.of(unclipped, ["key"])
     for _ in range(passes):
-        table = limits.join(amounts).groupBy("key").agg(*moments).select("key", *tightened)
-        limits = replace(limits, table=table if limits.fits_broadcast else materialize(table))
+        measured = limits.join(amounts).groupBy("key").agg(*moments)
+        limits = limits.followed_by(measured.select("key", *tightened))
 
     total = F.col("median").cast("double") * F.col("n_kept") + F.col("sum")
     return (

@@ -100,7 +100,8 @@ def fill_missing_types(transactions: DataFrame, test_months: int = 3) -> DataFra
     latest = months.orderBy(F.desc("month")).select(F.unix_date("month")).take(test_months)
     in_test = F.col("data") >= F.date_from_unix_date(F.lit(latest[-1][0] if latest else 0))
     model = TypeModel(transactions.where(~in_test))
-    return model.predict(transactions.where(in_test | ~_labelled()))
+    # The latest months lie in a few files, so their rows are spread out before they are scored.
+    return model.predict(transactions.where(in_test | ~_labelled()).hint("rebalance"))
 
 
 def accuracy(predictions: DataFrame) -> DataFrame:

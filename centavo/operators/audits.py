@@ -7,8 +7,9 @@ from centavo.distributed.lookup import drop_unique, lookup
 from centavo.distributed.materialize import materialize
 from centavo.distributed.running import accumulate
 from centavo.functions.aggregates import sum_where, weighted_total
+from centavo.functions.amounts import parse_amount
 from centavo.functions.dates import month_key
-from centavo.operators.parsing import csv_records, is_valid, parse_csv
+from centavo.operators.parsing import checked_amounts, csv_records, is_valid, parse_csv
 from centavo.schemas import HISTORY
 
 # Ids of up to 18 digits fit 60 bits: a 64-id word, then three levels of 2^18 blocks each.
@@ -36,6 +37,29 @@ def delivery_audit(csv_files: DataFrame, csv_lines: DataFrame) -> DataFrame:
     return listed.join(counts, "file_id", "full").fillna(0).fillna(False)
 
 
+def misread_totals(delivered: DataFrame) -> DataFrame:
+    """Per month, how much of the files' total is owed to amounts written with a decimal point.
+
+    Conversion drops every dot, so `1200.50` is reported a hundred times too large. Here each
+    suspect amount is read again with its dot as the point and its commas as grouping.
+    """
+    as_written = parse_amount(F.replace("valor_bruto", F.lit(","), F.lit("")))
+    reported = F.sum("valor")
+    reread = F.sum(F.coalesce(F.when(F.col("suspect"), as_written), "valor"))
+    return (
+        checked_amounts(delivered)
+        .where(is_valid())
+        .groupBy("mes_ano")
+        .agg(
+            F.count("*").alias("n_records"),
+            F.count_if("suspect").alias("n_suspect"),
+            reported.alias("total_reported"),
+            reread.alias("total_reread"),
+            (reported - reread).alias("overstated"),
+        )
+    )
+
+
 def redelivered_files(csv_files: DataFrame, csv_lines: DataFrame) -> DataFrame:
     """Listed files whose lines after the header repeat, in order, those of an earlier file.
 

@@ -11,6 +11,8 @@ from centavo.functions.dates import month_key
 from centavo.operators.parsing import is_valid
 from centavo.schemas import HISTORY
 
+# What senders write when a transaction has no id.
+_PLACEHOLDER_IDS = ["", "0"]
 _ARRIVAL = ("received_at", "msg_id")
 _CONTENT = tuple(name for name in HISTORY.names if name != "id")
 
@@ -83,6 +85,32 @@ def restated_months(history: DataFrame, received: DataFrame) -> DataFrame:
     )
 
 
+def combined_months(landed: DataFrame, received: DataFrame) -> DataFrame:
+    """Monthly totals over files and feed together, each id counted once in its best version.
+
+    The feed's latest version wins, since corrections come that way; otherwise the last to land.
+    Transactions with a placeholder id cannot be matched, so each of them counts.
+    """
+    offered = received.select("id", F.lit(True), *_ARRIVAL, "valor", "data").union(
+        landed.select("id", F.lit(False), "landed_at", "line_id", "valor", "data")
+    )
+    version = ["from_feed", "moment", "number", "valor", "data"]
+    offered, unidentified = offered.toDF("id", *version), F.col("id").isin(_PLACEHOLDER_IDS)
+    own_line = [F.when(unidentified, F.col(name)) for name in ("from_feed", "number")]
+    return (
+        offered.groupBy("id", *own_line)
+        .agg(F.max(F.struct(*version)).alias("best"))
+        .select("id", "best.*")
+        .groupBy(month_key(F.col("data")).alias("mes_ano"))
+        .agg(
+            F.sum("valor").alias("total_mes"),
+            F.count("*").alias("qtd_mes"),
+            F.count_if(~F.col("from_feed") & ~unidentified).alias("n_files_only"),
+            F.count_if(unidentified).alias("n_unidentified"),
+        )
+    )
+
+
 def match_reversals(transactions: DataFrame, within_days: int = 30) -> DataFrame:
     """Each negative amount with the latest transaction that it could reverse, or nulls.
 
@@ -120,7 +148,7 @@ def resubmission_clusters(history: DataFrame) -> DataFrame:
     Rows with a null, an empty id or the placeholder id `0` are ignored. Each id is linked only to
     the smallest id with the same content, so links grow with the rows and not with their square.
     """
-    complete = history.select(*HISTORY.names).dropna().where(~F.col("id").isin("", "0"))
+    complete = history.select(*HISTORY.names).dropna().where(~F.col("id").isin(_PLACEHOLDER_IDS))
     suspects = materialize(drop_unique(complete, _CONTENT).distinct())
     shared = (
         suspects.groupBy(*_CONTENT)

@@ -12,9 +12,14 @@ _AMOUNT_POSITION = RECORD.names.index("valor_str")
 
 
 def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns behind a generator, so that later filters reuse them instead of parsing again."""
+    """Set columns through a one-row generator.
+
+    Spark would copy the parsing of a plain column into every later filter on it. It cannot push
+    a filter through the generator that produces the filter's column.
+    """
+    others = (name for name in rows.columns if name not in columns)
     fields = (column.alias(name) for name, column in columns.items())
-    return rows.select("*", F.inline(F.array(F.struct(*fields))))
+    return rows.select(*others, F.inline(F.array(F.struct(*fields))))
 
 
 def feed_records(lines: DataFrame) -> DataFrame:
@@ -42,8 +47,9 @@ def with_calendar_keys(rows: DataFrame) -> DataFrame:
 
 
 def _typed(rows: DataFrame, amount: Column) -> DataFrame:
-    typed = _computed_once(rows, valor=parse_amount(amount), data=parse_date(F.col("data_str")))
-    return with_calendar_keys(typed)
+    texts = {name: F.col(name) for name in ("id", "hora_completa", "instituicao", "tipo")}
+    values = {"valor": parse_amount(amount), "data": parse_date(F.col("data_str"))}
+    return with_calendar_keys(_computed_once(rows, **texts, **values))
 
 
 def parse_feed(lines: DataFrame) -> DataFrame:

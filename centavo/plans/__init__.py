@@ -4,3 +4,17 @@ Every query is a function of `(spark, data_dir)` that returns a DataFrame. Where
 the result, a constant beside the function does so in DuckDB's dialect, and the tests compare
 the two.
 """
+
+QUERY_MODULES = (
+    "records",
+    "reports",
+    "dashboard",
+    "loads",
+    "processor",
+    "streams",
+    "trends",
+    "amounts",
+    "audits",
+    "matching",
+    "models",
+)

@@ -10,7 +10,7 @@ from centavo.plans.common import (
     past_transactions,
     received_transactions,
 )
-from centavo.plans.common_sql import DELIVERED, PAST, RECEIVED
+from centavo.plans.common_sql import DELIVERED, HAS_MISPLACED_DOT, PAST, RECEIVED
 from centavo.sources import tables
 
 
@@ -32,6 +32,25 @@ SELECT file_id, file_name, count(*) FILTER (line_no <> 1) AS n_records,
 FROM csv_files FULL JOIN checked USING (file_id) GROUP BY file_id, file_name"""
 
 
+def misread_amounts_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far amounts delivered with a decimal point inflate each month's total."""
+    return as_doubles(audits.misread_totals(archived_records(spark, data_dir)))
+
+
+MISREAD_AMOUNTS_BY_MONTH_SQL = f"""
+WITH {DELIVERED},
+checked AS (
+    SELECT mes_ano, valor, {HAS_MISPLACED_DOT} AS suspect,
+           try_cast(replace(valor_str, ',', '') AS DECIMAL(18, 2)) AS as_written,
+           coalesce(if(suspect, as_written, NULL), valor) AS reread
+    FROM delivered
+)
+SELECT mes_ano, count(*) AS n_records, count(*) FILTER (suspect) AS n_suspect,
+       sum(valor)::DOUBLE AS total_reported, sum(reread)::DOUBLE AS total_reread,
+       (sum(valor) - sum(reread))::DOUBLE AS overstated
+FROM checked GROUP BY mes_ano"""
+
+
 def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files that repeat an earlier delivery, whose transactions the reports would count twice."""
     files, lines = tables.csv_files(spark, data_dir), tables.csv_lines(spark, data_dir)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DecimalType
 
+from centavo.distributed.lookup import Lookup
 from centavo.operators import parsing
 from centavo.sources import tables
 from centavo.sources.deliveries import archived_deliveries, write_deliveries
@@ -31,6 +32,12 @@ def archived_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return archived_deliveries(tables.csv_lines(spark, data_dir))
 
 
+def landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived lines of the listed files, headers included, with the moment they landed."""
+    landings = tables.csv_files(spark, data_dir).select("file_id", "landed_at")
+    return Lookup.of(landings, ["file_id"]).join(tables.csv_lines(spark, data_dir))
+
+
 def csv_folder(records: DataFrame, key: str | None = None) -> str:
     """A scratch folder in which archived records stand as CSV files again."""
     folder = f"{scratch_folder(records.sparkSession, 'deliveries')}/csv"

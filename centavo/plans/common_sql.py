@@ -23,6 +23,9 @@ _TYPED = f"""{_AMOUNT} AS valor, {_DATE} AS data,
 
 IS_CLOCK_TIME = "regexp_full_match(hora_completa, '([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?')"
 
+HAS_MISPLACED_DOT = r"""(
+    valor_str LIKE '%,%.%' OR regexp_matches(valor_str, '\.([0-9]{0,2}([^0-9]|$)|[0-9]{4})'))"""
+
 PAST = f"""
 past AS (
     SELECT *, strftime(data, '%Y-%m') AS mes_ano, {_HOUR} AS hora_simples

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from centavo.operators import corrections, spellings
-from centavo.plans.common import as_doubles, past_transactions, received_transactions
-from centavo.plans.common_sql import LATEST, PAST, RECEIVED
+from centavo.operators.parsing import csv_transactions
+from centavo.plans.common import as_doubles, landed_lines, past_transactions, received_transactions
+from centavo.plans.common_sql import DELIVERED, LATEST, PAST, RECEIVED
 from centavo.sources import tables
+from centavo.sources.deliveries import archived_deliveries
 
 
 def restate_monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +32,31 @@ SELECT mes_ano, coalesce(b.total, 0)::DOUBLE AS total_before,
 FROM b FULL JOIN a USING (mes_ano) WHERE total_change <> 0 OR qtd_before <> qtd_after"""
 
 
+def combined_monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly report of files and feed together, which overlap and are each incomplete."""
+    landed = csv_transactions(archived_deliveries(landed_lines(spark, data_dir)))
+    return as_doubles(corrections.combined_months(landed, received_transactions(spark, data_dir)))
+
+
+COMBINED_MONTHLY_REPORT_SQL = f"""
+WITH {DELIVERED}, {RECEIVED}, {LATEST},
+landed AS (FROM delivered JOIN csv_files USING (file_id)),
+counted AS (
+    SELECT mes_ano, valor, 'feed' AS origin FROM latest WHERE id <> '0'
+    UNION ALL
+    SELECT mes_ano, valor, 'files' FROM landed ANTI JOIN latest USING (id) WHERE id NOT IN ('', '0')
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY landed_at DESC, line_id DESC) = 1
+    UNION ALL
+    SELECT mes_ano, valor, 'none' FROM received WHERE id IN ('', '0')
+    UNION ALL
+    SELECT mes_ano, valor, 'none' FROM landed WHERE id IN ('', '0')
+)
+SELECT mes_ano, sum(valor)::DOUBLE AS total_mes, count(*) AS qtd_mes,
+       count(*) FILTER (origin = 'files') AS n_files_only,
+       count(*) FILTER (origin = 'none') AS n_unidentified
+FROM counted GROUP BY mes_ano"""
+
+
 def reversal_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each negative amount with the latest transaction that it could reverse, if there is one."""
     return as_doubles(corrections.match_reversals(past_transactions(spark, data_dir)))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from centavo.models import anomalies, clipping, forecast, profiles, tiers, type_prediction
+from centavo.models import anomalies, clipping, drift, forecast, profiles, tiers, type_prediction
 from centavo.plans.common import as_doubles, past_transactions, received_transactions
 from centavo.schemas import HISTORY
 
@@ -51,3 +51,8 @@ def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "msg_id", "received_at", "id", "instituicao", "tipo", "hora_simples", "valor"
     )
     return as_doubles(model.score(arrivals))
+
+
+def institution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each institution's types, hours and amounts on the feed differ from its history."""
+    return drift.drift(past_transactions(spark, data_dir), received_transactions(spark, data_dir))

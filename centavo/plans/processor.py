@@ -3,15 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from centavo.jobs.loads import MASTER
+from centavo.operators.parsing import parse_csv, parse_feed
 from centavo.operators.reports import stack
 from centavo.plans.common import archived_records, as_doubles
 from centavo.plans.common_sql import DELIVERED, RECEIVED, master_of, stacked_reports_of
 from centavo.sources import tables
+from centavo.sources.deliveries import stream_deliveries
+from centavo.sources.feed import stream_text_lines
 from centavo.sources.folders import scratch_folder
 from centavo.sources.publications import read_reports
 from centavo.sources.replay import Replay
 from centavo.sources.store import Snapshot, open_snapshot
-from centavo.streaming.processor import process_csv_folder, process_text_folder
+from centavo.streaming.processor import start_processor
 from centavo.streaming.progress import PROGRESS, progress_totals
 
 
@@ -21,8 +24,9 @@ def process_recorded_feed(
     """Play the recorded feed to the processor as text files, and return its state."""
     lines = tables.feed_lines(spark, data_dir)
     replay = Replay(lines, "received_at")
-    inbox, state_dir = replay.text(lines, "received_at"), scratch_folder(spark, "state")
-    replay.run(lambda: process_text_folder(spark, inbox, state_dir, reports_dir, every=None))
+    parsed = parse_feed(stream_text_lines(spark, replay.text(lines, "received_at")))
+    state_dir = scratch_folder(spark, "state")
+    replay.run(lambda: start_processor(parsed, state_dir, reports_dir, every=None))
     return open_snapshot(spark, state_dir)
 
 
@@ -44,10 +48,10 @@ def stream_csv_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four reports that the processor has published once every CSV file has landed."""
     records = archived_records(spark, data_dir)
     replay = Replay(records, "file_id")
-    inbox = replay.csv(records, "file_id")
+    one_per_core = spark.sparkContext.defaultParallelism
+    parsed = parse_csv(stream_deliveries(spark, replay.csv(records, "file_id"), one_per_core))
     state_dir, reports_dir = scratch_folder(spark, "state"), scratch_folder(spark, "reports")
-    pace = {"every": None, "files_per_batch": spark.sparkContext.defaultParallelism}
-    replay.run(lambda: process_csv_folder(spark, inbox, state_dir, reports_dir, **pace))
+    replay.run(lambda: start_processor(parsed, state_dir, reports_dir, every=None))
     return _published(spark, reports_dir)
 
 

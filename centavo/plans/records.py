@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from centavo.jobs import exports
 from centavo.operators import parsing
 from centavo.plans.common import archived_records, as_doubles, csv_folder
-from centavo.plans.common_sql import DELIVERED, RECEIVED
+from centavo.plans.common_sql import DELIVERED, HAS_MISPLACED_DOT, RECEIVED
 from centavo.schemas import RECORD
 from centavo.sources import tables
 from centavo.sources.deliveries import read_deliveries
@@ -45,13 +45,10 @@ def normalize_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(amounts.select("line_id", "valor_bruto", "valor_limpo", "valor", "suspect"))
 
 
-NORMALIZE_AMOUNTS_SQL = rf"""
+NORMALIZE_AMOUNTS_SQL = f"""
 WITH {DELIVERED}
 SELECT line_id, valor_str AS valor_bruto, valor_limpo, valor::DOUBLE AS valor,
-       valor IS NOT NULL AND (
-           valor_str LIKE '%,%.%'
-           OR regexp_matches(valor_str, '\.([0-9]{{0,2}}([^0-9]|$)|[0-9]{{4}})')
-       ) AS suspect
+       valor IS NOT NULL AND {HAS_MISPLACED_DOT} AS suspect
 FROM records WHERE line_no <> 1"""
 
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from centavo import schemas
-from centavo.distributed.lookup import Lookup
-from centavo.plans.common import as_doubles, past_transactions, replay_feed
+from centavo.models.anomalies import AnomalyModel
+from centavo.plans.common import as_doubles, landed_lines, past_transactions, replay_feed
 from centavo.plans.common_sql import DELIVERED, IS_CLOCK_TIME, PAST, RECEIVED, monthly_of
 from centavo.sources import feed, tables
 from centavo.sources.folders import scratch_folder
@@ -84,6 +84,18 @@ WHERE received_at < data + INTERVAL 48 HOURS
 GROUP BY data, instituicao"""
 
 
+def stream_late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transactions that the daily close set aside because their date had already closed."""
+    stored = replay_feed(spark, data_dir, closing.start_daily_close)
+    return as_doubles(stored.read(closing.LATE_LINES))
+
+
+STREAM_LATE_LINES_SQL = f"""
+WITH {RECEIVED}
+SELECT msg_id, received_at, id, valor::DOUBLE AS valor, data, hora_completa, instituicao, tipo
+FROM received WHERE received_at >= data + INTERVAL 48 HOURS"""
+
+
 def stream_institution_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each institution's stretches of activity on the feed, those still open included."""
     stored = replay_feed(spark, data_dir, closing.start_sessions)
@@ -140,11 +152,18 @@ SELECT msg_id, id, instituicao, tipo, valor::DOUBLE AS valor, p99::DOUBLE AS thr
 FROM received JOIN limits USING (instituicao, tipo) WHERE received.valor > p99"""
 
 
+def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An alert for every line that is more unusual than all but a thousandth of the history."""
+    model = AnomalyModel(past_transactions(spark, data_dir))
+    job = alerts.start_anomaly_alerts
+    stored = replay_feed(spark, data_dir, job, model=model, threshold=model.threshold())
+    return as_doubles(stored.read(alerts.ANOMALIES))
+
+
 def _after_confirmation(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Play the feed and the files side by side to the confirmation job, and read one table."""
-    received, files = tables.feed_lines(spark, data_dir), tables.csv_files(spark, data_dir)
-    landings = Lookup.of(files.select("file_id", "landed_at"), ["file_id"])
-    landed = landings.join(tables.csv_lines(spark, data_dir)).select(*schemas.LANDED_LINES.names)
+    received = tables.feed_lines(spark, data_dir)
+    landed = landed_lines(spark, data_dir).select(*schemas.LANDED_LINES.names)
 
     replay = Replay(received, "received_at")
     feed_stream = feed.stream_received_lines(spark, replay.parquet(received, "received_at"))

@@ -8,8 +8,9 @@ from centavo.distributed.lookup import Lookup
 from centavo.distributed.materialize import materialize
 from centavo.distributed.quantiles import exact_percentiles
 from centavo.distributed.running import MAX, accumulate
+from centavo.models.anomalies import AnomalyModel
 from centavo.operators.parsing import feed_transactions
-from centavo.schemas import AMOUNT, LONG, MOMENT, TEXT, struct
+from centavo.schemas import AMOUNT, DOUBLE, HISTORY_COLUMNS, LONG, MOMENT, TEXT, struct
 from centavo.sources.store import Table
 from centavo.streaming.runner import DEFAULT_INTERVAL, Batch, start_committing
 
@@ -31,6 +32,11 @@ ABOVE_HISTORY = Table(
     struct(msg_id=LONG, id=TEXT, instituicao=TEXT, tipo=TEXT, valor=AMOUNT, threshold=AMOUNT),
     appended=True,
 )
+ANOMALIES = Table(
+    "anomalies",
+    struct(msg_id=LONG, received_at=MOMENT, **HISTORY_COLUMNS, score=DOUBLE, main_reason=TEXT),
+    appended=True,
+)
 
 
 def start_new_maximum_alerts(
@@ -90,3 +96,21 @@ def start_above_history_alerts(
         return {ABOVE_HISTORY: thresholds.join(rows).where(F.col("valor") > F.col("threshold"))}
 
     return start_committing(lines, folder, raise_alerts, every)
+
+
+def start_anomaly_alerts(
+    lines: DataFrame,
+    model: AnomalyModel,
+    threshold: float,
+    folder: str,
+    every: str | None = DEFAULT_INTERVAL,
+) -> StreamingQuery:
+    """Append to `ANOMALIES` each line that `model` scores above `threshold`."""
+
+    def raise_alerts(batch: Batch) -> dict[Table, DataFrame]:
+        rows = feed_transactions(batch.rows).select(
+            "msg_id", "received_at", *HISTORY_COLUMNS, "hora_simples"
+        )
+        return {ANOMALIES: model.score(rows).where(F.col("score") > threshold)}
+
+    return start_committing(lines, folder, raise_alerts, every)

@@ -56,7 +56,8 @@ def test_files_reach_the_dashboard_by_every_route(inputs, tmp_path, capsys):
         ("merge-master {data} {csv}", MASTER, 6),
         ("upsert {data}", HISTORY, 2),
         ("watch --once feed-health {received}", windows.FEED_HEALTH, 4),
-        ("alert --once {data} {received}", alerts.ABOVE_HISTORY, 1),
+        ("alert-large --once {data} {received}", alerts.ABOVE_HISTORY, 1),
+        ("alert-unusual --once {data} {received}", alerts.ANOMALIES, 1),
         ("confirm --once {received} {landed}", confirmation.CONFIRMED_LINES, 1),
     ],
 )

@@ -6,13 +6,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from centavo.jobs.loads import MASTER
+from centavo.plans.common_sql import RECEIVED, master_of
+from centavo.plans.processor import stream_progress
 from centavo.sources import feed
 from centavo.sources.publications import KPIS, read_report
 from centavo.sources.store import open_snapshot
 from centavo.streaming import processor
 from centavo.streaming.progress import PROGRESS
 from tests.builders import CLEAN_RECORDS, HEADER, write_lines
-from tests.comparison import rows_of
+from tests.comparison import rows_of, run_sql
 
 LINE = "1;10.00;01/03/2025;08:00;A;PIX"
 
@@ -74,6 +76,14 @@ def test_a_batch_that_crashes_counts_once(spark, tmp_path, dirs, monkeypatch, fa
     assert open_snapshot(spark, dirs[1]).read(MASTER).first().qtd_transacoes == 2
 
 
+def test_progress_accounts_for_every_line_and_group(spark, awkward_dir):
+    relations = "feed", "received", f"({master_of('received')})"
+    counts = ", ".join(f"(SELECT count(*) FROM {relation})" for relation in relations)
+    _, [expected] = run_sql(f"WITH {RECEIVED} SELECT {counts}", awkward_dir)
+    [(*totals, n_batches)] = rows_of(stream_progress(spark, awkward_dir))
+    assert tuple(totals) == expected and n_batches > 2
+
+
 def test_the_socket_source_is_a_stream_of_lines(spark):
     lines = feed.stream_socket_lines(spark)
     assert lines.isStreaming and lines.dtypes == [("value", "string")]

@@ -201,12 +201,21 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _session() -> SparkSession:
+    """The session as submitted. On one machine it is quiet and shuffles one partition per core."""
+    spark = SparkSession.builder.appName("centavo").config("spark.ui.enabled", False).getOrCreate()
+    context, partitions = spark.sparkContext, "spark.sql.shuffle.partitions"
+    if context.master.startswith("local"):
+        context.setLogLevel(spark.conf.get("spark.log.level", None) or "ERROR")
+        spark.conf.set(partitions, spark.conf.get(partitions, None) or context.defaultParallelism)
+    return spark
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, and wait for it if it starts a stream."""
     arguments = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("centavo").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName("centavo").config("spark.ui.enabled", False).getOrCreate()
-    result = arguments.pop("run")(spark, **arguments)
+    result = arguments.pop("run")(_session(), **arguments)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from centavo.operators import audits
+from centavo.operators import feed_audits, file_audits, id_audits
 from centavo.operators.parsing import csv_transactions
 from centavo.plans.common import (
     archived_records,
@@ -17,7 +17,7 @@ from centavo.sources import tables
 def csv_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every delivered file, the records read, accepted and rejected, and the amount loaded."""
     files, lines = tables.csv_files(spark, data_dir), tables.csv_lines(spark, data_dir)
-    return as_doubles(audits.delivery_audit(files, lines))
+    return as_doubles(file_audits.delivery_audit(files, lines))
 
 
 CSV_DELIVERY_AUDIT_SQL = f"""
@@ -34,7 +34,7 @@ FROM csv_files FULL JOIN checked USING (file_id) GROUP BY file_id, file_name"""
 
 def misread_amounts_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far amounts delivered with a decimal point inflate each month's total."""
-    return as_doubles(audits.misread_totals(archived_records(spark, data_dir)))
+    return as_doubles(file_audits.misread_totals(archived_records(spark, data_dir)))
 
 
 MISREAD_AMOUNTS_BY_MONTH_SQL = f"""
@@ -54,7 +54,7 @@ FROM checked GROUP BY mes_ano"""
 def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files that repeat an earlier delivery, whose transactions the reports would count twice."""
     files, lines = tables.csv_files(spark, data_dir), tables.csv_lines(spark, data_dir)
-    return audits.redelivered_files(files, lines)
+    return file_audits.redelivered_files(files, lines)
 
 
 REDELIVERED_FILES_SQL = """
@@ -70,7 +70,7 @@ FROM csv_files JOIN bodies USING (file_id) QUALIFY file_id <> original_file_id""
 
 def duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids that the reports count more than once, as plain repeats or conflicting versions."""
-    return as_doubles(audits.duplicate_ids(past_transactions(spark, data_dir)))
+    return as_doubles(id_audits.duplicate_ids(past_transactions(spark, data_dir)))
 
 
 DUPLICATE_IDS_SQL = f"""
@@ -88,7 +88,7 @@ FROM past JOIN versions USING (id) WHERE id <> '' GROUP BY id, n_versions, once
 
 def id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of missing transaction numbers: the trace of records lost on the way."""
-    return audits.id_gaps(tables.history(spark, data_dir))
+    return id_audits.id_gaps(tables.history(spark, data_dir))
 
 
 ID_GAPS_SQL = """
@@ -103,7 +103,7 @@ FROM numbers QUALIFY n_missing > 0"""
 def reconcile_files_with_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered files against the line feed, id by id."""
     delivered = csv_transactions(archived_records(spark, data_dir))
-    return audits.reconcile(delivered, received_transactions(spark, data_dir))
+    return id_audits.reconcile(delivered, received_transactions(spark, data_dir))
 
 
 RECONCILE_FILES_WITH_FEED_SQL = f"""
@@ -124,7 +124,7 @@ FROM c FULL JOIN r USING (id) WHERE id <> ''"""
 
 def connection_replay_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per connection, how much of the feed had been sent before."""
-    return audits.connection_replays(tables.feed_lines(spark, data_dir))
+    return feed_audits.connection_replays(tables.feed_lines(spark, data_dir))
 
 
 CONNECTION_REPLAY_AUDIT_SQL = """
@@ -141,7 +141,7 @@ FROM copies GROUP BY conn_id"""
 
 def late_arrivals_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each month's transactions arrived, and how much came after the month had ended."""
-    return as_doubles(audits.late_arrivals(received_transactions(spark, data_dir)))
+    return as_doubles(feed_audits.late_arrivals(received_transactions(spark, data_dir)))
 
 
 LATE_ARRIVALS_BY_MONTH_SQL = f"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from centavo import schemas
 from centavo.functions.records import is_blank, single_line
 from centavo.operators.parsing import csv_records
+from centavo.sources.folders import watcher
 
 FILES_PER_BATCH = 10
 
@@ -40,7 +41,7 @@ def stream_deliveries(
     spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The same as `read_deliveries`, as a stream that picks up files as they land."""
-    reader = spark.readStream.schema(_LINE).options(**_READ, maxFilesPerTrigger=files_per_batch)
+    reader = watcher(spark, _LINE, files_per_batch).options(**_READ)
     return _records(reader.csv(folder), key=None)
 
 

@@ -1,22 +1,14 @@
 """Sources of the line feed. Each gives a stream whose `value` is one `;`-separated record."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
 
 from centavo import schemas
+from centavo.sources.folders import watcher
 
 DEFAULT_HOST = "localhost"
 DEFAULT_PORT = 9999
 
 
-def _watch(
-    spark: SparkSession, schema: StructType, files_per_batch: int | None
-) -> DataStreamReader:
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
-
-
 def stream_socket_lines(
     spark: SparkSession, host: str = DEFAULT_HOST, port: int = DEFAULT_PORT
 ) -> DataFrame:
@@ -28,18 +20,18 @@ def stream_text_lines(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Lines of the UTF-8 text files that appear below `folder`."""
-    return _watch(spark, schemas.struct(value=schemas.TEXT), files_per_batch).text(folder)
+    return watcher(spark, schemas.struct(value=schemas.TEXT), files_per_batch).text(folder)
 
 
 def stream_received_lines(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Lines with their number, connection and arrival time, from Parquet files below `folder`."""
-    return _watch(spark, schemas.FEED_LINES, files_per_batch).parquet(folder)
+    return watcher(spark, schemas.FEED_LINES, files_per_batch).parquet(folder)
 
 
 def stream_landed_lines(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Lines of delivered files with their landing time, from Parquet files below `folder`."""
-    return _watch(spark, schemas.LANDED_LINES, files_per_batch).parquet(folder)
+    return watcher(spark, schemas.LANDED_LINES, files_per_batch).parquet(folder)

@@ -1,9 +1,22 @@
-"""Small file operations on any file system that Spark can read: local, HDFS or object stores."""
+"""Folders and small files on any file system that Spark can read: local, HDFS or object stores."""
 
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
+
+# Left to itself, a stream ignores a new file that is dated over a week before the newest one.
+_ANY_AGE = "36500d"
+
+
+def watcher(
+    spark: SparkSession, schema: StructType, files_per_batch: int | None
+) -> DataStreamReader:
+    """A reader for every file that appears anywhere below a folder, however old it is."""
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def _locate(spark: SparkSession, path: str):

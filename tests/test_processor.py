@@ -1,6 +1,7 @@
 """The processor across stops, crashes and triggers. Its input lines are made up for the tests."""
 
 import logging
+import os
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -59,6 +60,14 @@ def test_a_backlog_is_taken_a_few_files_at_a_time(spark, tmp_path, dirs):
     assert sorted(rows_of(batches)) == [(0, 4), (1, 2)]
 
 
+def test_a_file_counts_however_old_it_is_when_it_lands(spark, tmp_path, dirs):
+    for name, modified in {"recent.txt": 1_700_000_000, "restored.txt": 1_000_000_000}.items():
+        write_lines(tmp_path / "input" / name, LINE)
+        os.utime(tmp_path / "input" / name, (modified, modified))
+        processor.process_text_folder(spark, *dirs, every=None).awaitTermination()
+    assert headline(spark, dirs[2]) == [(2, 20, 8)]
+
+
 @pytest.mark.parametrize("failing", ["with_batch", "publish"], ids=["uncommitted", "unpublished"])
 def test_a_batch_that_crashes_counts_once(spark, tmp_path, dirs, monkeypatch, failing):
     def crash(*_):

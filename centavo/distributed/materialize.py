@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from centavo.sources.folders import scratch_folder
+from centavo.sources.scratch import scratch_folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:

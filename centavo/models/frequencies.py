@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from centavo.distributed.lookup import Lookup
+from centavo.distributed.lookup import Lookup, lookup
 from centavo.distributed.materialize import materialize
 
 # Each way of dividing the rows into cells, by name, with the columns that define a cell.
@@ -46,10 +46,20 @@ class Frequencies:
         ]
 
     def attach(self, rows: DataFrame) -> DataFrame:
-        """Add a column per division with the tally of the row's cell; null for an unseen cell."""
+        """Add a column per division with the tally of the row's cell; null for an unseen cell.
+
+        Tallies too large to broadcast are looked up for the distinct inputs only, so the rows
+        themselves are shuffled at most once.
+        """
+        if all(table.fits_broadcast for table in self._lookups):
+            return self._join_each(rows)
+        inputs = sorted({column for columns in self._divisions.values() for column in columns})
+        keyed = rows.withColumn("inputs", _cell("inputs", inputs))
+        distinct = materialize(keyed.select("inputs", *inputs).distinct())
+        return lookup(keyed, self._join_each(distinct).drop(*inputs), ["inputs"]).drop("inputs")
+
+    def _join_each(self, rows: DataFrame) -> DataFrame:
         for (name, columns), table in zip(self._divisions.items(), self._lookups):
             found = table.join(rows.withColumn("cell", _cell(name, columns)), "left")
             rows = found.withColumnRenamed("tally", name).drop("cell")
-            if not table.fits_broadcast:
-                rows = materialize(rows)
         return rows

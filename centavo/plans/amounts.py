@@ -6,7 +6,7 @@ from centavo.jobs.history import ID_SKETCHES, store_id_sketches
 from centavo.operators import distribution, sketches
 from centavo.plans.common import as_doubles, past_transactions
 from centavo.plans.common_sql import PAST
-from centavo.sources.folders import scratch_folder
+from centavo.sources.scratch import scratch_folder
 
 
 def largest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

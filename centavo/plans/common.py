@@ -12,8 +12,8 @@ from centavo.operators import parsing
 from centavo.sources import tables
 from centavo.sources.deliveries import archived_deliveries, write_deliveries
 from centavo.sources.feed import stream_received_lines
-from centavo.sources.folders import scratch_folder
 from centavo.sources.replay import Replay
+from centavo.sources.scratch import scratch_folder
 from centavo.sources.store import Snapshot, open_snapshot
 
 

@@ -6,8 +6,8 @@ from centavo.operators import dashboard, reports
 from centavo.operators.master import subtotals
 from centavo.plans.common import as_doubles, past_transactions
 from centavo.plans.common_sql import PAST, kpis_of
-from centavo.sources.folders import scratch_folder
 from centavo.sources.publications import INSTITUTIONS, KPIS, read_by_header, read_report
+from centavo.sources.scratch import scratch_folder
 from centavo.sources.store import Store
 
 

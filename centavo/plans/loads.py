@@ -17,8 +17,8 @@ from centavo.plans.common_sql import (
     stacked_reports_of,
 )
 from centavo.sources import tables
-from centavo.sources.folders import scratch_folder
 from centavo.sources.publications import read_reports
+from centavo.sources.scratch import scratch_folder
 
 
 def backfill_csv_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:

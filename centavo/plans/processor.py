@@ -10,9 +10,9 @@ from centavo.plans.common_sql import DELIVERED, RECEIVED, master_of, stacked_rep
 from centavo.sources import tables
 from centavo.sources.deliveries import stream_deliveries
 from centavo.sources.feed import stream_text_lines
-from centavo.sources.folders import scratch_folder
 from centavo.sources.publications import read_reports
 from centavo.sources.replay import Replay
+from centavo.sources.scratch import scratch_folder
 from centavo.sources.store import Snapshot, open_snapshot
 from centavo.streaming.processor import start_processor
 from centavo.streaming.progress import PROGRESS, progress_totals

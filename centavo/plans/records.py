@@ -9,7 +9,7 @@ from centavo.plans.common_sql import DELIVERED, HAS_MISPLACED_DOT, RECEIVED
 from centavo.schemas import RECORD
 from centavo.sources import tables
 from centavo.sources.deliveries import read_deliveries
-from centavo.sources.folders import scratch_folder
+from centavo.sources.scratch import scratch_folder
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ from centavo.models.anomalies import AnomalyModel
 from centavo.plans.common import as_doubles, landed_lines, past_transactions, replay_feed
 from centavo.plans.common_sql import DELIVERED, IS_CLOCK_TIME, PAST, RECEIVED, monthly_of
 from centavo.sources import feed, tables
-from centavo.sources.folders import scratch_folder
 from centavo.sources.replay import Replay
+from centavo.sources.scratch import scratch_folder
 from centavo.sources.store import Table, open_snapshot
 from centavo.streaming import alerts, closing, confirmation, ingest, monthly, windows
 

@@ -1,6 +1,5 @@
 """Folders and small files on any file system that Spark can read: local, HDFS or object stores."""
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -77,30 +76,12 @@ def remove(spark: SparkSession, path: str) -> None:
     system.delete(location, True)
 
 
+def remove_on_exit(spark: SparkSession, path: str) -> None:
+    """Like `remove`, but only when the application ends."""
+    system, location = _locate(spark, path)
+    system.deleteOnExit(location)
+
+
 def unique_name(prefix: str) -> str:
     """A file name that no other run can have used."""
     return f"{prefix}-{uuid.uuid4().hex[:16]}"
-
-
-def checkpoint_folder(spark: SparkSession) -> str:
-    """The shared folder that the session names in `spark.checkpoint.dir`.
-
-    Only a local session may leave the setting out; it then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
-        return folder
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="centavo-"))
-    return context.getCheckpointDir()
-
-
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder that every executor can reach and that lasts as long as the session."""
-    name = unique_name(f"centavo-{purpose}")
-    folder = f"{checkpoint_folder(spark).rstrip('/')}/{name}"
-    system, location = _locate(spark, folder)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return folder

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from centavo.functions.records import single_line
 from centavo.sources import folders
 from centavo.sources.deliveries import write_deliveries
+from centavo.sources.scratch import scratch_folder
 
 SLICES = 3
 
@@ -22,7 +23,7 @@ class Replay:
     def __init__(self, rows: DataFrame, order_by: str, slices: int = SLICES):
         """Choose the cuts so that `rows` falls into slices of similar size."""
         self._spark = rows.sparkSession
-        self._root = folders.scratch_folder(self._spark, "replay")
+        self._root = scratch_folder(self._spark, "replay")
         self._sources: list[tuple[str, str]] = []
         shares = [cut / slices for cut in range(1, slices)]
         cuts = rows.agg(F.percentile_approx(order_by, shares, 100).cast("array<string>")).first()[0]

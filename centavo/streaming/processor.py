@@ -10,8 +10,9 @@ from centavo.jobs.loads import MASTER
 from centavo.operators.master import subtotals
 from centavo.operators.parsing import is_valid, parse_csv, parse_feed
 from centavo.operators.reports import all_reports
-from centavo.sources import deliveries, feed, folders
+from centavo.sources import deliveries, feed
 from centavo.sources.publications import publish
+from centavo.sources.scratch import scratch_folder
 from centavo.sources.store import Snapshot, Store, Table
 from centavo.streaming.progress import PROGRESS, with_batch
 from centavo.streaming.runner import DEFAULT_INTERVAL, Batch, start_committing
@@ -84,4 +85,4 @@ def process_socket(
 ) -> StreamingQuery:
     """Run the processor on a TCP sender. A socket cannot be resumed, so each run starts anew."""
     parsed = parse_feed(feed.stream_socket_lines(spark, host, port))
-    return start_processor(parsed, folders.scratch_folder(spark, "socket"), reports_dir, every)
+    return start_processor(parsed, scratch_folder(spark, "socket"), reports_dir, every)

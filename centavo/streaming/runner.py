@@ -17,6 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from centavo.schemas import MOMENT
 from centavo.sources import folders
+from centavo.sources.scratch import scratch_scope
 from centavo.sources.store import Snapshot, Store, Table
 
 DEFAULT_INTERVAL = "5 seconds"
@@ -78,7 +79,7 @@ def start_committing(
 
     def apply(rows: DataFrame, number: int) -> None:
         if number == store.snapshot.number + 1:
-            with ExitStack() as cleanup:
+            with scratch_scope() as cleanup:
                 batch = Batch(number, rows, store.snapshot, cleanup)
                 store.commit(step(batch), batch.clocks)
         elif number == store.snapshot.number:

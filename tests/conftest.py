@@ -10,9 +10,9 @@ from tests import awkward, builders
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session in a zone with daylight saving, on which no result may depend."""
+    """A session that retries a failed task, in a time zone on which no result may depend."""
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")

@@ -5,11 +5,12 @@ from collections import defaultdict
 from decimal import Decimal
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from centavo.distributed.components import connected_components
-from centavo.distributed.lookup import Lookup, drop_unique
+from centavo.distributed.lookup import Lookup, drop_unique, lookup
 from centavo.distributed.materialize import materialize
 from centavo.distributed.quantiles import exact_percentiles
 from centavo.distributed.running import MAX, MIN, SUM, accumulate, number_rows
@@ -77,6 +78,21 @@ def test_a_salted_lookup_equals_a_join_without_crowding_a_task(spark, skewed, ho
     assert_balanced(result)
 
 
+@pytest.mark.usefixtures("no_broadcast", "always_cut")
+def test_tasks_that_die_half_way_change_nothing(skewed):
+    def die_once(batches):
+        yield from batches
+        task = TaskContext.get()
+        if task.partitionId() == 3 and task.attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    def job(rows):
+        running = accumulate(rows, ["grp"], ["place"], {"so_far": F.col("amount")})
+        return rows_of(materialize(lookup(running, rows.groupBy("grp").count(), ["grp"], "left")))
+
+    assert_same_rows(job(skewed.mapInArrow(die_once, skewed.schema)), job(skewed))
+
+
 def test_a_table_is_measured_by_its_content_and_not_its_files(spark):
     compressible = materialize(spark.range(200).withColumn("text", F.repeat(F.lit("x"), 100_000)))
     assert not Lookup.of(compressible, ["id"]).fits_broadcast

@@ -11,6 +11,7 @@ from centavo.operators.master import subtotals
 from centavo.operators.reports import all_reports
 from centavo.schemas import LONG, struct
 from centavo.sources import folders, publications
+from centavo.sources.scratch import checkpoint_folder, scratch_folder, scratch_scope
 from centavo.sources.store import Store, Table, open_snapshot
 from tests.awkward import LARGEST, STORED_NAMES
 from tests.builders import Transaction, transactions
@@ -72,10 +73,18 @@ def test_a_missing_publication_reads_as_no_rows(spark, tmp_path):
 
 
 def test_scratch_folders_lie_in_the_shared_checkpoint_folder(spark):
-    assert folders.scratch_folder(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir"))
+    assert scratch_folder(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir"))
+
+
+def test_a_scope_removes_only_the_scratch_folders_made_in_it(spark):
+    before = scratch_folder(spark, "test")
+    with scratch_scope():
+        inside = scratch_folder(spark, "test")
+    after = scratch_folder(spark, "test")
+    assert [folders.exists(spark, path) for path in (before, inside, after)] == [True, False, True]
 
 
 def test_a_cluster_must_name_a_shared_folder():
     context = Mock(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        folders.checkpoint_folder(Mock(conf={}, sparkContext=context))
+        checkpoint_folder(Mock(conf={}, sparkContext=context))

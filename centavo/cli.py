@@ -13,9 +13,9 @@ from centavo import plans
 from centavo.jobs import backfill, exports, history, loads
 from centavo.models.anomalies import AnomalyModel
 from centavo.operators import dashboard
-from centavo.plans.common import past_transactions
+from centavo.plans.common import archived_records, past_transactions
 from centavo.sources import feed, publications, tables
-from centavo.sources.deliveries import FILES_PER_BATCH, read_deliveries
+from centavo.sources.deliveries import FILES_PER_BATCH, read_deliveries, write_deliveries
 from centavo.sources.store import open_snapshot
 from centavo.streaming import alerts, closing, confirmation, ingest, monthly, processor, windows
 from centavo.streaming.progress import PROGRESS, progress_totals
@@ -33,6 +33,8 @@ WATCHERS = {
     "new-maxima": alerts.start_new_maximum_alerts,
 }
 
+AddCommand = Callable[..., argparse.ArgumentParser]
+
 _FOLDERS = {
     "input_dir": "the folder to read or watch",
     "output_dir": "the folder for the job's output",
@@ -60,11 +62,21 @@ def upsert(spark: SparkSession, data_dir: str, output_dir: str) -> None:
     history.apply_feed(tables.feed_lines(spark, data_dir), output_dir)
 
 
+def quarantine(spark: SparkSession, data_dir: str, output_dir: str) -> None:
+    """Store the recorded lines that fail validation, each with its reason."""
+    exports.quarantine(tables.feed_lines(spark, data_dir), output_dir)
+
+
 def export_history(spark: SparkSession, data_dir: str, output_dir: str) -> None:
     """Write the history as text files of feed lines, which the processor can replay."""
     exports.export_history(tables.history(spark, data_dir), output_dir)
 
 
+def export_archive(spark: SparkSession, data_dir: str, output_dir: str, key: str | None) -> None:
+    """Write the archived deliveries as CSV files again, many small ones to a file."""
+    write_deliveries(archived_records(spark, data_dir), output_dir, key)
+
+
 def watch(
     spark: SparkSession, job: str, input_dir: str, output_dir: str, every: str | None
 ) -> StreamingQuery:
@@ -141,16 +153,6 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def _add_trigger(parser: argparse.ArgumentParser, can_finish: bool = True) -> None:
-    parser.add_argument(
-        "--every", default=DEFAULT_INTERVAL, help="the time between batches (%(default)s)"
-    )
-    if can_finish:
-        parser.add_argument(
-            "--once", dest="every", action="store_const", help="work off what has arrived and stop"
-        )
-
-
 def build_parser() -> argparse.ArgumentParser:
     """The command line. Each command's arguments are named after its function's parameters."""
     parser = argparse.ArgumentParser(prog="centavo", description=__doc__)
@@ -166,44 +168,65 @@ def build_parser() -> argparse.ArgumentParser:
             added.add_argument(folder, help=_FOLDERS[folder])
         return added
 
-    command("convert", exports.convert_deliveries, "input_dir", "output_dir")
+    _add_batch_commands(command)
+    _add_stream_commands(command)
+    _add_reading_commands(command)
+    return parser
+
+
+def _add_batch_commands(command: AddCommand) -> None:
     command("backfill", backfill.backfill, "input_dir", "output_dir")
+    command("convert", exports.convert_deliveries, "input_dir", "output_dir")
     command("ingest", ingest_csv, "input_dir", "output_dir")
     command("merge-master", merge_master, "data_dir", "input_dir", "output_dir")
     command("upsert", upsert, "data_dir", "output_dir")
+    command("quarantine", quarantine, "data_dir", "output_dir")
     command("export-history", export_history, "data_dir", "output_dir")
+    archive = command("export-archive", export_archive, "data_dir", "output_dir")
+    archive.add_argument("--key", choices=["file_id", "line_id"], help="put before each record")
+
 
-    for name, function, most in (
-        ("process-lines", processor.process_text_folder, None),
-        ("process-csv", processor.process_csv_folder, FILES_PER_BATCH),
-    ):
-        process = command(name, function, "input_dir", "state_dir", "reports_dir")
-        process.add_argument("--files-per-batch", type=int, default=most, help="a batch's limit")
-        _add_trigger(process)
+def _add_stream_commands(command: AddCommand) -> None:
+    folders = "input_dir", "state_dir", "reports_dir"
+    csv = command("process-csv", processor.process_csv_folder, *folders)
+    csv.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="(%(default)s)")
+    lines = command("process-lines", processor.process_text_folder, *folders)
+    lines.add_argument("--files-per-batch", type=int, help="(no limit)")
     socket = command("process-socket", processor.process_socket, "reports_dir")
     socket.add_argument("--host", default=feed.DEFAULT_HOST, help="the sender (%(default)s)")
     socket.add_argument("--port", default=feed.DEFAULT_PORT, type=int, help="(%(default)s)")
-    _add_trigger(socket, can_finish=False)
 
-    _add_trigger(command("watch", watch, "input_dir", "output_dir", job=list(WATCHERS)))
-    _add_trigger(command("alert-large", watch_thresholds, "data_dir", "input_dir", "output_dir"))
-    _add_trigger(command("alert-unusual", watch_anomalies, "data_dir", "input_dir", "output_dir"))
-    _add_trigger(command("confirm", confirm, "input_dir", "landed_dir", "output_dir"))
+    watchers = [
+        csv,
+        lines,
+        command("watch", watch, "input_dir", "output_dir", job=list(WATCHERS)),
+        command("alert-large", watch_thresholds, "data_dir", "input_dir", "output_dir"),
+        command("alert-unusual", watch_anomalies, "data_dir", "input_dir", "output_dir"),
+        command("confirm", confirm, "input_dir", "landed_dir", "output_dir"),
+    ]
+    for stream in [socket, *watchers]:
+        stream.add_argument(
+            "--every", default=DEFAULT_INTERVAL, help="the time between batches (%(default)s)"
+        )
+    for stream in watchers:
+        stream.add_argument(
+            "--once", dest="every", action="store_const", help="work off what has arrived and stop"
+        )
 
+
+def _add_reading_commands(command: AddCommand) -> None:
     query = command("query", run_query, "data_dir", query=sorted(named_queries()))
     query.add_argument("--save", help="a new folder for the whole result, as Parquet")
-    for printer in (
-        query,
-        command("dashboard", show_dashboard, "reports_dir"),
-        command("progress", show_progress, "state_dir"),
-    ):
+    cards = command("dashboard", show_dashboard, "reports_dir")
+    progress = command("progress", show_progress, "state_dir")
+    for printer in (query, cards, progress):
         printer.add_argument("--rows", type=int, default=50, help="rows to print (%(default)s)")
-    return parser
 
 
 def _session() -> SparkSession:
     """The session as submitted. On one machine it is quiet and shuffles one partition per core."""
-    spark = SparkSession.builder.appName("centavo").config("spark.ui.enabled", False).getOrCreate()
+    settings = {"spark.ui.enabled": False, "spark.python.sql.dataFrameDebugging.enabled": False}
+    spark = SparkSession.builder.appName("centavo").config(map=settings).getOrCreate()
     context, partitions = spark.sparkContext, "spark.sql.shuffle.partitions"
     if context.master.startswith("local"):
         context.setLogLevel(spark.conf.get("spark.log.level", None) or "ERROR")

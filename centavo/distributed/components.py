@@ -12,13 +12,13 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     A component is named after an arbitrary one of its nodes. In every pass each node merges into
     the first of itself and its neighbours, and the links are redrawn between the merged nodes.
-    Nodes are ordered by hash, so that even a chain of ascending ids shrinks geometrically, and a
-    finished component leaves the graph. No component is ever gathered in one place.
+    Each pass orders the nodes by a different hash, which about halves even a long chain. A finished
+    component leaves the graph, and none is ever gathered in one place.
     """
     links = materialize(links.select("one", "other").where(F.col("one") != F.col("other")))
-    merges = [Lookup.of(materialize(_first_neighbours(links)), ["node"])]
+    merges = [Lookup.of(materialize(_first_neighbours(links, seed=0)), ["node"])]
     while not (links := materialize(_redrawn(links, merges[-1]))).isEmpty():
-        merges.append(merges[-1].followed_by(_first_neighbours(links)))
+        merges.append(merges[-1].followed_by(_first_neighbours(links, seed=len(merges))))
 
     members = merges[0].table.toDF("member", "component")
     for merge in merges[1:]:
@@ -26,10 +26,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     return members.withColumnRenamed("member", "node")
 
 
-def _first_neighbours(links: DataFrame) -> DataFrame:
+def _first_neighbours(links: DataFrame, seed: int) -> DataFrame:
     """For each `node`, the `target` with the smallest hash among itself and its neighbours."""
     ends = [F.col("one"), F.col("other")]
-    first = F.least(*(F.struct(F.xxhash64(end).alias("hash"), end.alias("node")) for end in ends))
+    first = F.least(*(F.struct(F.xxhash64(F.lit(seed), end), end.alias("node")) for end in ends))
     return (
         links.select(F.explode(F.array(*ends)).alias("node"), first.alias("first"))
         .groupBy("node")

@@ -55,9 +55,8 @@ class Lookup:
 
     def followed_by(self, table: DataFrame) -> "Lookup":
         """An iteration's next table, known to be no larger: if this one fits, so does that."""
-        if self.fits_broadcast:
-            return replace(self, table=table)
-        return Lookup.of(materialize(table), self.keys)
+        stored = materialize(table)
+        return replace(self, table=stored) if self.fits_broadcast else Lookup.of(stored, self.keys)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """`rows` joined to the table: `inner`, `left`, `semi` or `anti`. Null keys never match."""

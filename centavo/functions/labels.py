@@ -9,7 +9,7 @@ from centavo.schemas import TOTAL
 def nearest_cent(value: Column) -> Column:
     """A double rounded to cents by its exact binary value, exact ties to even.
 
-    `bround` would round the double's shortest decimal form instead, and take 2.675 for a tie.
+    `bround` would go by the double's shortest decimal form instead, and take 2.675 for a tie.
     """
     fraction = value % 1
     whole = F.coalesce((value - fraction).try_cast("long").cast(TOTAL), value.cast(TOTAL))

@@ -1,6 +1,7 @@
 """Ticket-size tiers that the data sets itself."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ def amount_tiers(
 ) -> DataFrame:
     """Range, count and total of each tier found by k-means on log10 of the positive amounts.
 
-    Tiers are numbered from 1 in the order of their `start` centres. Ties go to the lower tier, and
+    Tiers are numbered from 1, upwards from the lowest `start` centre. Ties go to the lower one, and
     a centre without rows stays put. The transactions are read once; the iterations run over
     distinct amounts and return one number per tier.
     """
@@ -25,7 +26,7 @@ def amount_tiers(
     )
     centre = F.sum(F.col("x") * copies) / F.sum(copies)
 
-    centres = [float(x) for x in start]
+    centres = sorted(start)
     sizes = None
     for _ in range(iterations - 1):
         tiers = amounts.groupBy(_nearest(centres)).agg(centre, F.sum(copies)).collect()
@@ -46,5 +47,6 @@ def amount_tiers(
 
 
 def _nearest(centres: Sequence[float]) -> Column:
-    distances = F.array(*(F.abs(F.col("x") - centre) for centre in centres))
-    return F.array_position(distances, F.array_min(distances)).cast("int")
+    """The tier of `x`. Centres never overtake each other, so it follows from the borders passed."""
+    borders = F.lit([(low + high) / 2 for low, high in pairwise(centres)])
+    return F.size(F.filter(borders, lambda border: border < F.col("x"))) + 1

@@ -91,15 +91,17 @@ def combined_months(landed: DataFrame, received: DataFrame) -> DataFrame:
     The feed's latest version wins, since corrections come that way; otherwise the last to land.
     Transactions with a placeholder id cannot be matched, so each of them counts.
     """
-    offered = received.select("id", F.lit(True), *_ARRIVAL, "valor", "data").union(
-        landed.select("id", F.lit(False), "landed_at", "line_id", "valor", "data")
-    )
-    version = ["from_feed", "moment", "number", "valor", "data"]
-    offered, unidentified = offered.toDF("id", *version), F.col("id").isin(_PLACEHOLDER_IDS)
-    own_line = [F.when(unidentified, F.col(name)) for name in ("from_feed", "number")]
+
+    def versions(rows: DataFrame, from_feed: bool, moment: str, line: str) -> DataFrame:
+        ranked = rows.select("id", F.lit(from_feed), moment, line, "valor", "data")
+        return ranked.toDF("id", "from_feed", "moment", "line", "valor", "data")
+
+    unidentified = F.col("id").isin(_PLACEHOLDER_IDS)
     return (
-        offered.groupBy("id", *own_line)
-        .agg(F.max(F.struct(*version)).alias("best"))
+        versions(received, True, "received_at", "msg_id")
+        .union(versions(landed, False, "landed_at", "line_id"))
+        .groupBy("id", F.when(unidentified, F.struct("from_feed", "line")))
+        .agg(F.max(F.struct("from_feed", "moment", "line", "valor", "data")).alias("best"))
         .select("id", "best.*")
         .groupBy(month_key(F.col("data")).alias("mes_ano"))
         .agg(

@@ -8,7 +8,13 @@ from centavo.operators import reports
 from centavo.operators.parsing import feed_transactions
 from centavo.schemas import DOUBLE, LONG, MONTHLY_REPORT, TEXT, struct
 from centavo.sources.store import Table
-from centavo.streaming.runner import DEFAULT_INTERVAL, Batch, start_committing, start_replacing
+from centavo.streaming.runner import (
+    DEFAULT_INTERVAL,
+    Batch,
+    start_committing,
+    start_replacing,
+    state_on_disk,
+)
 
 DISTINCT_MONTHLY = Table("distinct_monthly", MONTHLY_REPORT)
 MONTHLY_QUANTILES = Table(
@@ -24,10 +30,9 @@ def start_distinct_monthly(
 ) -> StreamingQuery:
     """Keep the `DISTINCT_MONTHLY` report, in which lines with exactly the same text count once.
 
-    A replay may come any time later, so the state holds every distinct line for good; use the
-    RocksDB state store for a large feed. The state is an aggregate and not `dropDuplicates`, which
-    would shuffle all copies of a line to one task. A line is new if the first batch that saw it
-    is also the last.
+    A replay may come any time later, so the state holds every distinct line for good, on disk. It
+    is an aggregate and not `dropDuplicates`, which would shuffle all copies of a line to one task.
+    A line is new if the first batch that saw it is also the last.
     """
     new_lines = (
         feed_transactions(lines)
@@ -43,7 +48,8 @@ def start_distinct_monthly(
         months = reports.monthly(both.toDF("mes_ano", "soma_valor", "qtd_transacoes"))
         return {DISTINCT_MONTHLY: months}
 
-    return start_committing(new_lines, folder, add_to_report, every, "update")
+    with state_on_disk(lines.sparkSession):
+        return start_committing(new_lines, folder, add_to_report, every, "update")
 
 
 def start_monthly_quantiles(

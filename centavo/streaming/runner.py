@@ -7,11 +7,11 @@ Every job takes `every`: an interval such as "5 seconds" to run until stopped, o
 what has arrived and then stop.
 """
 
-from collections.abc import Callable, Mapping
-from contextlib import ExitStack
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -23,6 +23,12 @@ from centavo.sources.store import Snapshot, Store, Table
 DEFAULT_INTERVAL = "5 seconds"
 
 _CHECKPOINT = "_checkpoint"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass
@@ -60,6 +66,17 @@ def resumable(writer: DataStreamWriter, folder: str, every: str | None) -> DataS
     return writer.option("checkpointLocation", f"{folder}/{_CHECKPOINT}").trigger(**trigger)
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started in this block keep their state in RocksDB, unless the session has chosen."""
+    with ExitStack() as restore:
+        for name, value in _STATE_ON_DISK.items():
+            if spark.conf.get(name, None) is None:
+                spark.conf.set(name, value)
+                restore.callback(spark.conf.unset, name)
+        yield
+
+
 def start_committing(
     stream: DataFrame,
     folder: str,

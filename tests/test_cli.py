@@ -5,6 +5,7 @@ import inspect
 import pytest
 
 from centavo import cli, schemas
+from centavo.jobs.exports import QUARANTINE
 from centavo.jobs.history import HISTORY
 from centavo.jobs.loads import MASTER, TRANSACTIONS
 from centavo.sources.store import open_snapshot
@@ -22,7 +23,7 @@ def run(*words: object) -> None:
 @pytest.fixture
 def inputs(tmp_path):
     """One small folder of each kind of input."""
-    received = [(1, 1, at(), "2;99;01/03/2025;09:00;A;PIX")]
+    received = [(1, 1, at(), "2;99;01/03/2025;09:00;A;PIX"), (2, 1, at(), "junk")]
     builders.write_lines(tmp_path / "csv" / "a.csv", HEADER, *CLEAN_RECORDS)
     builders.write_tables(tmp_path / "data", transacoes=[Transaction()], feed_lines=received)
     builders.write_parquet(tmp_path / "received" / "a.parquet", schemas.FEED_LINES, received)
@@ -55,6 +56,7 @@ def test_files_reach_the_dashboard_by_every_route(inputs, tmp_path, capsys):
         ("ingest {csv}", TRANSACTIONS, 6),
         ("merge-master {data} {csv}", MASTER, 6),
         ("upsert {data}", HISTORY, 2),
+        ("quarantine {data}", QUARANTINE, 1),
         ("watch --once feed-health {received}", windows.FEED_HEALTH, 4),
         ("alert-large --once {data} {received}", alerts.ABOVE_HISTORY, 1),
         ("alert-unusual --once {data} {received}", alerts.ANOMALIES, 1),
@@ -73,6 +75,17 @@ def test_history_can_be_exported_and_queried(spark, inputs, tmp_path):
     assert spark.read.parquet(str(tmp_path / "saved")).collect() == [("2025-03", 10, 1, 10)]
 
 
+def test_the_archive_is_exported_as_it_was_delivered(tmp_path):
+    # Damaged records, made up for the test.
+    records = ['#1, "a" ,\\', '"open', 'é,"a""b"c']
+    archive = [(no, 7, no, text) for no, text in enumerate(["own,header", *records], 1)]
+    data_dir = builders.write_tables(tmp_path / "data", csv_lines=archive)
+    run("export-archive", data_dir, tmp_path / "csv", "--key", "file_id")
+    header = "file_id,id,valor,data,hora_completa,instituicao,tipo"
+    expected = [header, *(f"7,{record}" for record in records)]
+    assert builders.written_lines(tmp_path / "csv") == expected
+
+
 def test_the_socket_command_defaults_to_a_local_sender_and_five_seconds():
     arguments = vars(cli.build_parser().parse_args(["process-socket", "out"]))
     assert arguments.pop("run") is processor.process_socket

@@ -1,6 +1,6 @@
 """Connected components by repeated contraction."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from centavo.distributed.lookup import Lookup
@@ -12,13 +12,13 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     A component is named after an arbitrary one of its nodes. In every pass each node merges into
     the first of itself and its neighbours, and the links are redrawn between the merged nodes.
-    Each pass orders the nodes by a different hash, which about halves even a long chain. A finished
-    component leaves the graph, and none is ever gathered in one place.
+    A finished component leaves the graph, and none is ever gathered in one place.
     """
     links = materialize(links.select("one", "other").where(F.col("one") != F.col("other")))
-    merges = [Lookup.of(materialize(_first_neighbours(links, seed=0)), ["node"])]
-    while not (links := materialize(_redrawn(links, merges[-1]))).isEmpty():
-        merges.append(merges[-1].followed_by(_first_neighbours(links, seed=len(merges))))
+    merges: list[Lookup] = []
+    while not merges or not links.isEmpty():
+        merges.append(Lookup.of(materialize(_first_neighbours(links, len(merges))), ["node"]))
+        links = materialize(_redrawn(links, merges[-1]))
 
     members = merges[0].table.toDF("member", "component")
     for merge in merges[1:]:
@@ -26,17 +26,27 @@ def connected_components(links: DataFrame) -> DataFrame:
     return members.withColumnRenamed("member", "node")
 
 
-def _first_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    """For each `node`, the `target` with the smallest hash among itself and its neighbours."""
-    ends = [F.col("one"), F.col("other")]
-    first = F.least(*(F.struct(F.xxhash64(F.lit(seed), end), end.alias("node")) for end in ends))
+def _first_neighbours(links: DataFrame, passes: int) -> DataFrame:
+    """For each `node`, the `target` that comes first among itself and its neighbours."""
+    first = F.least(_standing("one", passes), _standing("other", passes))
     return (
-        links.select(F.explode(F.array(*ends)).alias("node"), first.alias("first"))
+        links.select(F.explode(F.array("one", "other")).alias("node"), first.alias("first"))
         .groupBy("node")
         .agg(F.min("first")["node"].alias("target"))
     )
 
 
+def _standing(node: str, passes: int) -> Column:
+    """A node's place in the order that holds after so many passes.
+
+    The first order is the natural one, which at once finishes a group linked to its smallest node.
+    Later ones are by hash, so that a chain shrinks geometrically however its ids run. Each holds
+    for the two passes that it takes to absorb a hub of any size.
+    """
+    shuffled = [F.xxhash64(F.lit((passes + 1) // 2), node)] if passes else []
+    return F.struct(*shuffled, F.col(node).alias("node"))
+
+
 def _redrawn(links: DataFrame, merge: Lookup) -> DataFrame:
     """The distinct links that remain between merged nodes."""
     one, other = F.col("one"), F.col("other")

@@ -54,7 +54,7 @@ class Lookup:
         return self.n_bytes <= _broadcast_limit(self.table.sparkSession)
 
     def followed_by(self, table: DataFrame) -> "Lookup":
-        """An iteration's next table, known to be no larger: if this one fits, so does that."""
+        """The same keys with new fixed-width values: if this table fits, so does that."""
         stored = materialize(table)
         return replace(self, table=stored) if self.fits_broadcast else Lookup.of(stored, self.keys)
 

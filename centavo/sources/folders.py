@@ -1,5 +1,6 @@
 """Folders and small files on any file system that Spark can read: local, HDFS or object stores."""
 
+import itertools
 import uuid
 
 from pyspark.sql import SparkSession
@@ -9,6 +10,9 @@ from pyspark.sql.types import StructType
 # Left to itself, a stream ignores a new file that is dated over a week before the newest one.
 _ANY_AGE = "36500d"
 
+_THIS_RUN = uuid.uuid4().hex[:12]
+_serial_numbers = itertools.count()
+
 
 def watcher(
     spark: SparkSession, schema: StructType, files_per_batch: int | None
@@ -18,11 +22,6 @@ def watcher(
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at `path`."""
     system, location = _locate(spark, path)
@@ -70,18 +69,30 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def unique_name(prefix: str) -> str:
+    """A new file name that marks the file as this run's own."""
+    return f"{prefix}-{_THIS_RUN}-{next(_serial_numbers)}"
+
+
 def remove(spark: SparkSession, path: str) -> None:
-    """Remove a file or folder. Only for paths with a `unique_name` that this run created."""
-    system, location = _locate(spark, path)
+    """Remove a file or folder. Any that does not bear a `unique_name` of this run is refused."""
+    system, location = _locate_own(spark, path)
     system.delete(location, True)
 
 
 def remove_on_exit(spark: SparkSession, path: str) -> None:
     """Like `remove`, but only when the application ends."""
-    system, location = _locate(spark, path)
+    system, location = _locate_own(spark, path)
     system.deleteOnExit(location)
 
 
-def unique_name(prefix: str) -> str:
-    """A file name that no other run can have used."""
-    return f"{prefix}-{uuid.uuid4().hex[:16]}"
+def _locate(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for `path`."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _locate_own(spark: SparkSession, path: str):
+    if _THIS_RUN not in path.rpartition("/")[2]:
+        raise ValueError(f"{path} was not made by this run")
+    return _locate(spark, path)

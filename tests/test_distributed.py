@@ -3,13 +3,14 @@
 import random
 from collections import defaultdict
 from decimal import Decimal
+from unittest.mock import Mock
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from centavo.distributed.components import connected_components
+from centavo.distributed import components
 from centavo.distributed.lookup import Lookup, drop_unique, lookup
 from centavo.distributed.materialize import materialize
 from centavo.distributed.quantiles import exact_percentiles
@@ -116,7 +117,7 @@ def test_percentiles_are_amounts_at_exact_positions(spark):
 
 def components_of(spark, links: list[tuple[str, str]]) -> set[frozenset[str]]:
     members = defaultdict(set)
-    found = connected_components(frame(spark, struct(one=TEXT, other=TEXT), links))
+    found = components.connected_components(frame(spark, struct(one=TEXT, other=TEXT), links))
     for node, component in rows_of(found):
         members[component].add(node)
     return set(map(frozenset, members.values()))
@@ -128,6 +129,14 @@ def test_components_follow_long_chains_and_hubs(spark):
     assert components_of(spark, links) == {frozenset(chain), frozenset(["hub", *spokes])}
 
 
+@pytest.mark.parametrize(("hub", "most_passes"), [("a", 1), ("z", 3)])
+def test_the_size_of_a_hub_costs_no_passes(spark, monkeypatch, hub, most_passes):
+    passes = Mock(wraps=components._first_neighbours)
+    monkeypatch.setattr(components, "_first_neighbours", passes)
+    assert len(components_of(spark, [(hub, f"s{n}") for n in range(20_000)])) == 1
+    assert passes.call_count <= most_passes
+
+
 @pytest.mark.usefixtures("no_broadcast")
 def test_components_of_a_graph_too_large_to_broadcast(spark):
     links = [*zip("abcde", "bcdea"), ("x", "y"), ("y", "x")]

@@ -84,6 +84,12 @@ def test_a_scope_removes_only_the_scratch_folders_made_in_it(spark):
     assert [folders.exists(spark, path) for path in (before, inside, after)] == [True, False, True]
 
 
+def test_a_folder_that_this_run_did_not_make_is_never_removed(spark, tmp_path):
+    with pytest.raises(ValueError, match="not made by this run"):
+        folders.remove(spark, str(tmp_path))
+    assert tmp_path.exists()
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = Mock(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

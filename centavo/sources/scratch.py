@@ -39,8 +39,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[ExitStack]:
+def scratch_scope() -> Iterator[None]:
     """A block after which the scratch folders made in it are removed, for jobs that never end."""
     with ExitStack() as cleanup:
         cleanup.callback(_scope.reset, _scope.set(cleanup))
-        yield cleanup
+        yield

@@ -52,7 +52,7 @@ def start_new_maximum_alerts(
         amount = F.col("valor")
         maxima = batch.before.read(MAXIMA)
         named = feed_transactions(batch.rows).dropna(subset="instituicao")
-        challengers = batch.reuse(
+        challengers = materialize(
             Lookup.of(maxima, ["instituicao"])
             .join(named.select("msg_id", "received_at", "id", "instituicao", amount), "left")
             .where(F.isnull("maximum") | (amount > F.col("maximum")))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from centavo.distributed.materialize import materialize
 from centavo.functions.dates import plus_minutes
 from centavo.operators.parsing import feed_transactions
 from centavo.schemas import DATE, HISTORY_COLUMNS, LONG, MOMENT, TEXT, TOTAL, struct
@@ -43,7 +44,7 @@ def start_daily_close(
         on_time = F.greatest("received_at", was) < closes_at
         transactions = feed_transactions(batch.rows)
         accepted = transactions.where(on_time).select("data", "instituicao", F.lit(1), "valor")
-        days = batch.reuse(
+        days = materialize(
             batch.before.read(OPEN_DAYS)
             .union(accepted)
             .groupBy("data", "instituicao")
@@ -78,7 +79,7 @@ def start_sessions(
             .drop("window")
         )
         stretches = batch.before.read(OPEN_SESSIONS).union(slots)
-        sessions = batch.reuse(_join_stretches(stretches, gap_minutes))
+        sessions = materialize(_join_stretches(stretches, gap_minutes))
         ended = plus_minutes(F.col("last_at"), gap_minutes) < now
         return {OPEN_SESSIONS: sessions.where(~ended), ENDED_SESSIONS: sessions.where(ended)}
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from centavo.distributed.materialize import materialize
 from centavo.distributed.running import MIN, accumulate
 from centavo.functions.dates import plus_minutes
 from centavo.operators.parsing import csv_records, feed_records
@@ -48,15 +49,16 @@ def start_confirmation(
     landed = csv_records(landed_lines.where(F.col("line_no") != 1)).select(*_LANDING.names)
 
     def confirm(batch: Batch) -> dict[Table, DataFrame]:
+        # Stored first, or each clock would parse the whole batch again.
+        batch.rows = materialize(batch.rows)
         events = (
-            batch.reuse(batch.rows)
-            .dropna(subset="id")
+            batch.rows.dropna(subset="id")
             .unionByName(batch.before.read(WAITING_LINES), allowMissingColumns=True)
             .unionByName(batch.before.read(RECENT_LANDINGS), allowMissingColumns=True)
         )
         _, feed_clock = batch.clock("received_at")
         _, file_clock = batch.clock("landed_at")
-        lines = batch.reuse(_with_next_landing(events))
+        lines = materialize(_with_next_landing(events))
 
         landed_at = F.col("landed_at")
         deadline = plus_minutes(F.col("received_at"), within_hours * 60)

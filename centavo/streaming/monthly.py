@@ -8,13 +8,8 @@ from centavo.operators import reports
 from centavo.operators.parsing import feed_transactions
 from centavo.schemas import DOUBLE, LONG, MONTHLY_REPORT, TEXT, struct
 from centavo.sources.store import Table
-from centavo.streaming.runner import (
-    DEFAULT_INTERVAL,
-    Batch,
-    start_committing,
-    start_replacing,
-    state_on_disk,
-)
+from centavo.streaming.runner import DEFAULT_INTERVAL, Batch, start_committing, start_replacing
+from centavo.streaming.state import large_state
 
 DISTINCT_MONTHLY = Table("distinct_monthly", MONTHLY_REPORT)
 MONTHLY_QUANTILES = Table(
@@ -48,7 +43,7 @@ def start_distinct_monthly(
         months = reports.monthly(both.toDF("mes_ano", "soma_valor", "qtd_transacoes"))
         return {DISTINCT_MONTHLY: months}
 
-    with state_on_disk(lines.sparkSession):
+    with large_state(lines.sparkSession):
         return start_committing(new_lines, folder, add_to_report, every, "update")
 
 

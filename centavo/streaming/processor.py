@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from centavo.distributed.materialize import materialize
 from centavo.jobs.loads import MASTER
 from centavo.operators.master import subtotals
 from centavo.operators.parsing import is_valid, parse_csv, parse_feed
@@ -16,6 +17,7 @@ from centavo.sources.scratch import scratch_folder
 from centavo.sources.store import Snapshot, Store, Table
 from centavo.streaming.progress import PROGRESS, with_batch
 from centavo.streaming.runner import DEFAULT_INTERVAL, Batch, start_committing
+from centavo.streaming.state import small_state
 
 log = logging.getLogger(__name__)
 
@@ -34,7 +36,7 @@ def start_processor(
     publications = Store(parsed.sparkSession, reports_dir) if reports_dir else None
 
     def keep_state(batch: Batch) -> dict[Table, DataFrame]:
-        groups = batch.reuse(batch.rows)
+        groups = materialize(batch.rows)
         return {
             MASTER: groups.dropna(subset="mes_ano"),
             PROGRESS: with_batch(batch.before.read(PROGRESS), groups, batch.number),
@@ -47,7 +49,8 @@ def start_processor(
             log.info("published batch %d from %d master groups", state.number, n_groups)
 
     then = publish_reports if publications else None
-    return start_committing(subtotals(lines), state_dir, keep_state, every, "complete", then)
+    with small_state(parsed.sparkSession):
+        return start_committing(subtotals(lines), state_dir, keep_state, every, "complete", then)
 
 
 def process_text_folder(

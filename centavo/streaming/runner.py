@@ -7,11 +7,10 @@ Every job takes `every`: an interval such as "5 seconds" to run until stopped, o
 what has arrived and then stop.
 """
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -19,16 +18,11 @@ from centavo.schemas import MOMENT
 from centavo.sources import folders
 from centavo.sources.scratch import scratch_scope
 from centavo.sources.store import Snapshot, Store, Table
+from centavo.streaming.state import small_state
 
 DEFAULT_INTERVAL = "5 seconds"
 
 _CHECKPOINT = "_checkpoint"
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 
 
 @dataclass
@@ -38,14 +32,8 @@ class Batch:
     number: int
     rows: DataFrame
     before: Snapshot
-    cleanup: ExitStack
     clocks: dict[str, str | None] = field(default_factory=dict)
 
-    def reuse(self, rows: DataFrame) -> DataFrame:
-        """Cache `rows` until the batch is committed."""
-        self.cleanup.callback(rows.unpersist)
-        return rows.persist()
-
     def clock(self, column: str) -> tuple[Column, Column]:
         """The latest moment seen in `column` before and after this batch; null if there is none.
 
@@ -66,17 +54,6 @@ def resumable(writer: DataStreamWriter, folder: str, every: str | None) -> DataS
     return writer.option("checkpointLocation", f"{folder}/{_CHECKPOINT}").trigger(**trigger)
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started in this block keep their state in RocksDB, unless the session has chosen."""
-    with ExitStack() as restore:
-        for name, value in _STATE_ON_DISK.items():
-            if spark.conf.get(name, None) is None:
-                spark.conf.set(name, value)
-                restore.callback(spark.conf.unset, name)
-        yield
-
-
 def start_committing(
     stream: DataFrame,
     folder: str,
@@ -87,7 +64,8 @@ def start_committing(
 ) -> StreamingQuery:
     """Commit the tables that `step` derives from each batch, `then` act on what was committed.
 
-    `then` runs again for a repeated batch, so it must be harmless to repeat.
+    `then` runs again for a repeated batch, so it must be harmless to repeat. Whatever `step`
+    materializes is removed after the commit.
     """
     spark = stream.sparkSession
     store = Store(spark, folder)
@@ -96,8 +74,8 @@ def start_committing(
 
     def apply(rows: DataFrame, number: int) -> None:
         if number == store.snapshot.number + 1:
-            with scratch_scope() as cleanup:
-                batch = Batch(number, rows, store.snapshot, cleanup)
+            with scratch_scope():
+                batch = Batch(number, rows, store.snapshot)
                 store.commit(step(batch), batch.clocks)
         elif number == store.snapshot.number:
             # Spark saves the state of a batch only when its rows are read.
@@ -115,4 +93,7 @@ def start_replacing(
     aggregate: DataFrame, folder: str, table: Table, every: str | None
 ) -> StreamingQuery:
     """Replace `table` with the whole of a running aggregate after each batch."""
-    return start_committing(aggregate, folder, lambda batch: {table: batch.rows}, every, "complete")
+    with small_state(aggregate.sparkSession):
+        return start_committing(
+            aggregate, folder, lambda batch: {table: batch.rows}, every, "complete"
+        )

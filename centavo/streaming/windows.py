@@ -10,6 +10,7 @@ from centavo.operators.parsing import feed_transactions, is_valid, parse_feed
 from centavo.schemas import AMOUNT, DOUBLE, LONG, MOMENT, TEXT, TOTAL, struct
 from centavo.sources.store import Table
 from centavo.streaming.runner import DEFAULT_INTERVAL, Batch, start_committing, start_replacing
+from centavo.streaming.state import small_state
 
 HOURLY_WINDOWS = Table(
     "hourly_windows",
@@ -48,7 +49,8 @@ def start_hourly_windows(
         newest = versions.groupBy(*keys).agg(F.max(F.struct(*figures)).alias("newest"))
         return {HOURLY_WINDOWS: newest.select(*keys, "newest.*")}
 
-    return start_committing(subtotals(timed, keys), folder, upsert, every, "update")
+    with small_state(lines.sparkSession):
+        return start_committing(subtotals(timed, keys), folder, upsert, every, "update")
 
 
 def start_feed_health(

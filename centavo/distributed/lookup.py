@@ -1,6 +1,8 @@
 """Joining many rows to a table with few rows per key, whatever its size and the rows' skew."""
 
+import math
 import re
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -14,8 +16,10 @@ _SALT = "_salt"
 _FIELD_BYTES = 16
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampNTZType)
 
-# The smallest share of the rows at which Spark's frequent-item search can find a key.
-_LEAST_SUPPORT = 1e-4
+# A key is crowded if it fills more than one of a task's portions. The sample holds so many rows
+# per portion that chance does not make a key look crowded.
+_PORTIONS_PER_TASK = 4
+_SAMPLES_PER_PORTION = 50
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -31,6 +35,32 @@ def salt(ways: Column | int) -> Column:
     return F.spark_partition_id() % ways
 
 
+def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The hashes of the keys that would crowd a task, each with the tasks that it needs.
+
+    Keys are counted in a sample whose size follows the number of tasks, as does the answer's.
+    """
+    tasks, n_rows = shuffle_partitions(rows.sparkSession), rows.count()
+    if n_rows <= _SAMPLES_PER_PORTION:
+        return {}
+    fraction = min(1.0, tasks * _PORTIONS_PER_TASK * _SAMPLES_PER_PORTION / n_rows)
+    sample = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=0)
+    crowded = sample.groupBy("key").count().where(F.col("count") > _SAMPLES_PER_PORTION)
+    return {
+        key: min(tasks, 2 ** math.ceil(math.log2(count / _SAMPLES_PER_PORTION)))
+        for key, count in crowded.collect()
+    }
+
+
+def spread(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Over how many tasks to scatter a row's key: one, unless the key is crowded in `rows`."""
+    by_ways = defaultdict(list)
+    for key, ways in crowded_keys(rows, keys).items():
+        by_ways[ways].append(key)
+    key = F.xxhash64(*keys)
+    return F.coalesce(*(F.when(key.isin(found), ways) for ways, found in by_ways.items()), F.lit(1))
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A stored or materialized table that is measured once and joined any number of times.
@@ -58,16 +88,16 @@ class Lookup:
         stored = materialize(table)
         return replace(self, table=stored) if self.fits_broadcast else Lookup.of(stored, self.keys)
 
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """`rows` joined to the table: `inner`, `left`, `semi` or `anti`. Null keys never match."""
+    def join(self, rows: DataFrame, how: str = "inner", ways: Column | None = None) -> DataFrame:
+        """`rows` joined to the table: `inner`, `left`, `semi` or `anti`. Null keys never match.
+
+        A caller who knows the `spread` of the keys saves its measurement by passing `ways`.
+        """
         if self.fits_broadcast:
             return rows.join(F.broadcast(self.table), self.keys, how)
 
         tasks = shuffle_partitions(rows.sparkSession)
-        key = F.xxhash64(*self.keys)
-        support = max(1 / (4 * tasks), _LEAST_SUPPORT)
-        crowded = rows.select(key.alias("key")).freqItems(["key"], support).first()[0]
-        ways = F.when(key.isin(crowded), tasks).otherwise(1)
+        ways = spread(rows, self.keys) if ways is None else ways
         scattered = rows.withColumn(_SALT, salt(ways))
         copied = self.table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
         # Without a hint Spark might broadcast after all, on the strength of a compressed size.

@@ -12,5 +12,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = f"{scratch_folder(spark, 'table')}/rows"
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)

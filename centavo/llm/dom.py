@@ -43,6 +43,7 @@ _SIDE_WORDS = _names(
 _DESCRIPTIVE = ("category-", "has-", "no-", "tag-", "with-")
 
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_MARKUP_START = re.compile("<[A-Za-z/!?]")
 _NUMBER = re.compile("[0-9]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -174,8 +175,13 @@ class _Reader(HTMLParser):
         if not self._open[-1].unseen:
             self._pending.append(data)
 
+    def parse_marked_section(self, start: int, report: int = 1) -> int:
+        """Like a browser, take `<![` for a comment. The base class fails on unknown sections."""
+        return self.parse_bogus_comment(start, report)
+
     def close(self) -> None:
-        super().close()
+        if not _MARKUP_START.match(self.rawdata):  # else the page was cut off inside a tag
+            super().close()
         self._end_block()
 
     def _inside_unseen_element(self) -> bool:

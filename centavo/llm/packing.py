@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 
 from centavo.distributed.lookup import shuffle_partitions
 from centavo.llm import arrays, bm25, frames, tasks
-from centavo.llm.words import WordCache, Words
+from centavo.llm.words import ID_LISTS, WordCache, Words
 
 TOKEN = np.dtype("<u4")
 
@@ -112,7 +112,8 @@ def _topic_cuts(rows: DataFrame, n_rows: int, n_parts: int) -> np.ndarray:
     sample = rows.where(F.pmod("tie", F.lit(n_rows)) < _SAMPLES_PER_TASK * n_parts)
     sampled = tasks.with_computed(sample, "topic", "long", _topics, "text", "tie")
     topics = np.sort([row.topic for row in sampled.select("topic").distinct().collect()])
-    return np.array([part[0] for part in np.array_split(topics, n_parts)[1:] if len(part)], np.int64)
+    later_parts = np.array_split(topics, n_parts)[1:]
+    return np.array([part[0] for part in later_parts if len(part)], np.int64)
 
 
 def _topics(texts: pa.Array, ties: pa.Array) -> pa.Array:
@@ -211,7 +212,7 @@ def _tokenizer(definition: str) -> Callable[[pa.Array], pa.ListArray]:
 
     def of_texts(texts: pa.Array) -> pa.ListArray:
         encoded = (tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
-        return pa.array([encoding.ids for encoding in encoded], pa.list_(pa.int32()))
+        return pa.array([encoding.ids for encoding in encoded], ID_LISTS)
 
     def of_words(words: list[str]) -> pa.ListArray:
         parts = []

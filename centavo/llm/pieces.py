@@ -24,11 +24,15 @@ from sentencepiece import SentencePieceProcessor
 from centavo.distributed.lookup import shuffle_partitions
 from centavo.distributed.materialize import materialize
 from centavo.llm import arrays, frames, maxplus, tasks
-from centavo.llm.words import WordCache
+from centavo.llm.words import ID_LISTS, WordCache
 
 _SPACE_MARK = "▁"
 _WORD_END = re.compile("[^ ] ")
 
+# In a protocol buffer, later fields override earlier ones. Appended to a model, these set its
+# normalizer_spec (3) to add_dummy_prefix (3) = false and remove_extra_whitespaces (4) = false.
+_SPACES_AS_GIVEN = bytes([3 << 3 | 2, 4, 3 << 3, 0, 4 << 3, 0])
+
 _STATE = "struct<back: int, length: int>"
 _CHUNK = "struct<before: string, text: string, after: string>"
 _MATRIX = f"array<struct<first: {_STATE}, last: {_STATE}, weight: double>>"
@@ -40,7 +44,7 @@ def encode(docs: DataFrame, model_file: str, chunk_chars: int = 2**15) -> DataFr
 
     A text of more than `chunk_chars` bytes is spread over the cluster in chunks of that many
     characters; a shorter one is a single chunk and stays where it is. A null text has null ids and
-    an empty one has none. Rows may repeat, and no other column is read; one named `ids` is replaced.
+    an empty one has none. Rows may repeat, and no other column is read; `ids` is replaced.
     """
     model, longest_piece = _share_model(docs, model_file)
     if chunk_chars < longest_piece:
@@ -82,14 +86,15 @@ def _encode_by_scan(giants: DataFrame, model: Broadcast, chunk_chars: int) -> Da
         .select("key", *others, F.posexplode("chunks").alias("number", "chunk"))
         .withColumns({name: F.when(F.col("number") == 0, F.col(name)) for name in others})
     )
-    spread = chunks.select(*place, "chunk").repartition(shuffle_partitions(chunks.sparkSession), *place)
+    n_tasks = shuffle_partitions(chunks.sparkSession)
+    spread = chunks.select(*place, "chunk").repartition(n_tasks, *place)
 
     matrices = tasks.with_computed(spread, "matrix", _MATRIX, partial(_matrices, model), "chunk")
     solved = tasks.with_computed(_in_order(matrices, "matrix"), "cuts", _CUTS, _solve, "matrix")
     cuts = frames.settle(solved.select("key", F.posexplode("cuts").alias("number", "cut")))
 
-    placed = spread.join(cuts.hint("shuffle_hash"), place)
-    traced = tasks.with_computed(placed, "ids", "array<int>", partial(_trace, model), "chunk", "cut")
+    placed, trace = spread.join(cuts.hint("shuffle_hash"), place), partial(_trace, model)
+    traced = tasks.with_computed(placed, "ids", "array<int>", trace, "chunk", "cut")
     texts = chunks.where(F.col("number") == 0).select("key", *others)
     joined = _in_order(traced, "ids").join(texts.hint("merge"), "key")
     return joined.select(*others, F.flatten("ids").alias("ids"))
@@ -170,9 +175,8 @@ class _Vocabulary:
 
     def __init__(self, model: bytes):
         self._whole = SentencePieceProcessor(model_proto=model)
-        self._bare = SentencePieceProcessor(model_proto=model, num_threads=1)
-        self._bare.override_normalizer_spec(add_dummy_prefix=False, remove_extra_whitespaces=False)
-        self._cache = WordCache(lambda words: pa.array(self._bare.encode(words), pa.list_(pa.int32())))
+        self._bare = SentencePieceProcessor(model_proto=model + _SPACES_AS_GIVEN, num_threads=1)
+        self._cache = WordCache(lambda words: pa.array(self._bare.encode(words), ID_LISTS))
 
         ids = range(self._whole.get_piece_size())
         self._texts = {i: self._piece_text(i) for i in ids if self._is_ordinary(i)}

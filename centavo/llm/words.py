@@ -10,6 +10,8 @@ import xxhash
 
 from centavo.llm import arrays
 
+ID_LISTS = pa.list_(pa.int32())
+
 _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 _PADDING = np.full(8, ord(" "), np.uint8)
 _LONGEST_SHORT_WORD = 32
@@ -99,4 +101,4 @@ class WordCache:
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        self._ids = pa.array([], ID_LISTS)

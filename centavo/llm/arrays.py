@@ -28,6 +28,23 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return mix(combined)
 
 
+def repeated_windows(
+    hashes: np.ndarray, bounds: np.ndarray, width: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Where windows start that their own part holds earlier, and where it first holds them."""
+    part, places = owners(bounds), np.flatnonzero(room(bounds) >= width)
+    windows = (window_hashes(hashes, width) + part.view(np.uint64))[places]
+    # Sorting the bare values is far cheaper than sorting the places, and leaves few of those.
+    ordered = np.sort(windows)
+    suspect = np.zeros(2**20, bool)
+    suspect[ordered[1:][ordered[1:] == ordered[:-1]] >> 44] = True
+    some = np.flatnonzero(suspect[(windows >> 44).view(np.int64)])
+    _, firsts, codes = np.unique(windows[some], return_index=True, return_inverse=True)
+    later, first = places[some], places[some[firsts[codes]]]
+    repeats = (later != first) & (part[later] == part[first])
+    return later[repeats], first[repeats]
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of consecutive parts begins, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

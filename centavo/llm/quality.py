@@ -153,12 +153,11 @@ def _measure(texts: pa.Array) -> pa.Array:
 def _word_measurements(words: Words) -> dict[str, np.ndarray]:
     coded = words.strings().dictionary_encode()
     codes, row = coded.indices.to_numpy(), arrays.owners(words.bounds)
-    in_text = row << 32 | codes
 
     def total(of_word: Callable[[pa.Array], pa.Array]) -> np.ndarray:
         return arrays.sums(np.asarray(of_word(coded.dictionary))[codes], words.bounds)
 
-    distinct, uses = np.unique(in_text, return_counts=True)
+    distinct, uses = np.unique(row << 32 | codes, return_counts=True)
     top_word_count = np.zeros(len(words.bounds) - 1, np.int64)
     np.maximum.at(top_word_count, distinct >> 32, uses)
     is_symbol = np.logical_or.reduce([words.data == symbol for symbol in _SYMBOLS])
@@ -166,21 +165,18 @@ def _word_measurements(words: Words) -> dict[str, np.ndarray]:
         "n_words": np.diff(words.bounds),
         "word_chars": total(pc.utf8_length),
         "n_symbols": arrays.counts(is_symbol, words.text_bounds),
-        "n_repeat_words": arrays.counts(_in_repeated_window(in_text, words.bounds), words.bounds),
+        "n_repeat_words": arrays.counts(_in_repeated_window(codes, words.bounds), words.bounds),
         "n_letter_words": total(lambda word: pc.match_substring_regex(word, r"\pL")),
         "n_shouted_words": total(pc.utf8_is_upper),
         "top_word_count": top_word_count,
     }
 
 
-def _in_repeated_window(in_text: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Which words lie in a window that their text holds more than once, by 64-bit hashes."""
-    places = np.flatnonzero(arrays.room(bounds) >= _REPEAT_WORDS)
-    windows = arrays.window_hashes(arrays.mix(in_text.view(np.uint64)), _REPEAT_WORDS)[places]
-    ordered = np.sort(windows)
-    twice = pa.array(ordered[1:][ordered[1:] == ordered[:-1]])
-    repeated = places[np.asarray(pc.is_in(pa.array(windows), twice))]
-    return arrays.covered(repeated, repeated + _REPEAT_WORDS, len(in_text))
+def _in_repeated_window(codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Which words lie in a window that their text holds more than once."""
+    hashes = arrays.mix(codes.astype(np.uint64))
+    repeated = np.concatenate(arrays.repeated_windows(hashes, bounds, _REPEAT_WORDS))
+    return arrays.covered(repeated, repeated + _REPEAT_WORDS, len(codes))
 
 
 def _line_measurements(texts: pa.Array) -> dict[str, np.ndarray]:

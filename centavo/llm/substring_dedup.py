@@ -8,6 +8,9 @@ smallest hash. Equal windows choose equal anchors, so no repeat goes without a s
 3. Reseed: a window that differs from the first use can only repeat another that differs from it
    too. These few windows become anchors themselves, which makes the result complete.
 4. Merge: matches that touch are united into maximal repeats, and those are cut from the text.
+
+A window that its own text already holds is cut without a join. It chooses no anchor, or else a
+word said a thousand times would choose a thousand.
 """
 
 from collections.abc import Sequence
@@ -55,7 +58,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 20, anchor_words: int = 8)
     marked = frames.attach(rows, frames.settle(per_document), "left")
     cut = F.col("cut")
     return frames.unshelve(
-        tasks.with_computed(marked, "cut", _CUT, _cut_spans, "text", "spans"),
+        tasks.with_computed(marked, "cut", _CUT, search.cut, "text", "spans"),
         docs,
         text=F.coalesce(cut["text"], "text"),
         n_words=cut["n_words"],
@@ -70,7 +73,7 @@ class _Search:
     anchor_words: int
 
     def spans(self, texts: DataFrame) -> DataFrame:
-        """Ranges of words, possibly overlapping, that cover exactly the repeated windows."""
+        """Ranges of words, possibly overlapping, that cover the windows of earlier texts."""
         chains = materialize(self._chains(self._seeds(texts)))
         paired = _with_excerpts(chains, texts)
         matches = frames.settle(tasks.map_batches(paired, self._extend, _MATCHES))
@@ -81,6 +84,17 @@ class _Search:
         extended = matches.where(F.col("end").isNotNull()).select("key", "start", "end")
         return extended.union(reseeded.select("key", "start", F.col("start") + self.min_words))
 
+    def cut(self, texts: pa.Array, spans: pa.ListArray) -> pa.Array:
+        """Cut the spans out of each text, and the windows in which it repeats itself."""
+        words = Words.of(texts)
+        _, begins, ends = _locate(spans, words)
+        echoes = self._echoes(words.hashes(), words.bounds)
+        begins, ends = np.append(begins, echoes), np.append(ends, echoes + self.min_words)
+        return _remains(words, arrays.covered(begins, ends, len(words)))
+
+    def _echoes(self, hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        return arrays.repeated_windows(hashes, bounds, self.min_words)[0]
+
     def _seeds(self, texts: DataFrame) -> DataFrame:
         # The sample only tells which anchors to scatter; the seeds do not depend on it.
         wanted = _SAMPLED_DOCUMENTS_PER_TASK * shuffle_partitions(texts.sparkSession)
@@ -91,7 +105,8 @@ class _Search:
 
     def _winnow(self, batch: pa.RecordBatch) -> tasks.Columns:
         words = Words.of(batch["text"])
-        phrases = arrays.window_hashes(words.hashes(), self.anchor_words)
+        hashes = words.hashes()
+        phrases = arrays.window_hashes(hashes, self.anchor_words)
         # With the place in the low half, a sliding minimum finds the leftmost smallest phrase.
         least = phrases << 32 | np.arange(len(words), dtype=np.uint64)
         seen, choices = 1, self.min_words - self.anchor_words + 1
@@ -99,7 +114,9 @@ class _Search:
             step = min(seen, choices - seen)
             least[:-step] = np.minimum(least[:-step], least[step:])
             seen += step
-        chosen = least[arrays.room(words.bounds) >= self.min_words]
+        choosing = arrays.room(words.bounds) >= self.min_words
+        choosing[self._echoes(hashes, words.bounds)] = False
+        chosen = least[choosing]
         places = (chosen[arrays.changes(chosen)] & 0xFFFFFFFF).astype(np.int64)
         row = np.searchsorted(words.bounds, places, "right") - 1
         return {
@@ -230,14 +247,12 @@ def _locate(spans: pa.ListArray, words: Words) -> tuple[np.ndarray, np.ndarray,
     return row, first + start, np.minimum(first + end, words.bounds[row + 1])
 
 
-def _cut_spans(texts: pa.Array, spans: pa.ListArray) -> pa.Array:
-    """Merge each text's spans and cut them out. The text is null where nothing was cut."""
-    words = Words.of(texts)
-    removed = arrays.covered(*_locate(spans, words)[1:], len(words))
+def _remains(words: Words, removed: np.ndarray) -> pa.Array:
+    """Each text's maximal repeats and what is left of it, which is null if nothing was cut."""
     begins, ends = arrays.runs(removed, words.bounds)
     repeat_bounds = np.searchsorted(begins, words.bounds)
 
-    remains = [None] * len(texts)
+    remains = [None] * (len(words.bounds) - 1)
     for row in np.flatnonzero(np.diff(repeat_bounds)):
         own = slice(repeat_bounds[row], repeat_bounds[row + 1])
         remains[row] = _without(words, row, begins[own], ends[own])

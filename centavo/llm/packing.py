@@ -29,7 +29,7 @@ TOKEN = np.dtype("<u4")
 LEAST_DOCUMENTS_PER_TASK = 1000
 _SAMPLES_PER_TASK = 100
 _SEQUENCE_BITS = 36
-_WORDS_PER_CALL = 2000
+_WORDS_PER_CALL = 128
 
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long,"
@@ -215,13 +215,16 @@ def _tokenizer(definition: str) -> Callable[[pa.Array], pa.ListArray]:
         return pa.array([encoding.ids for encoding in encoded], ID_LISTS)
 
     def of_words(words: list[str]) -> pa.ListArray:
-        parts = []
-        for first in range(0, len(words), _WORDS_PER_CALL):
+        ids, owners, sizes = [], [], []
+        firsts = range(0, len(words), _WORDS_PER_CALL)
+        for first in firsts:
             some = words[first : first + _WORDS_PER_CALL]
             encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            bounds = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-            parts.append(arrays.lists(pa.array(encoding.ids, pa.int32()), bounds))
-        return pa.concat_arrays(parts)
+            ids += encoding.ids
+            owners += encoding.word_ids
+            sizes.append(len(encoding))
+        bounds = np.searchsorted(np.repeat(firsts, sizes) + owners, np.arange(len(words) + 1))
+        return arrays.lists(pa.array(ids, pa.int32()), bounds)
 
     def by_word(texts: pa.Array) -> pa.ListArray:
         words = Words.of(texts)

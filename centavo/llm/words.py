@@ -63,42 +63,72 @@ class Words:
         return arrays.slices(self.data, np.append(self.edges, len(self.data))).take(2 * places)
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each whole word, taken eight bytes at a time."""
-        eights = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
-        starts, lengths = self.starts, self.ends - self.starts
-        first = eights[starts] & _LOW_BYTES.take(lengths, mode="clip")
-        hashes = arrays.mix(first ^ lengths.view(np.uint64) * arrays.GOLDEN)
-        longer = np.flatnonzero(lengths > 8)
-        for done in range(8, _LONGEST_SHORT_WORD, 8):
-            left = lengths[longer] - done
-            more = eights[starts[longer] + done] & _LOW_BYTES.take(left, mode="clip")
-            hashes[longer] = arrays.mix(hashes[longer] ^ more)
-            longer = longer[left > 8]
-        for place in longer:
-            hashes[place] = xxhash.xxh3_64_intdigest(self.data[starts[place] : self.ends[place]])
-        return hashes
+        """A 64-bit hash of each whole word."""
+        return _hashes(self.data, self.starts, self.ends)
 
 
 class WordCache:
-    """Token ids by word, so that a tokenizer meets each word once. It starts anew when full."""
+    """Token ids by word, so that a tokenizer seldom meets a word twice.
 
-    def __init__(self, encode: Callable[[list[str]], pa.ListArray], most_bytes: int = 2**25):
+    When it outgrows `most_bytes`, it keeps only words that a later batch has asked for again.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], pa.ListArray], most_bytes: int = 48 * 2**20):
         self._encode, self._most_bytes = encode, most_bytes
-        self._forget()
+        # The first entry is the empty word, under the largest hash, so every search ends somewhere.
+        self._words, self._ids = pa.array([""]), pa.array([[]], ID_LISTS)
+        self._reused = np.zeros(1, bool)
+        self._sorted_hashes, self._entries = ~np.zeros(1, np.uint64), np.zeros(1, np.int32)
 
     def ids(self, words: pa.Array, bounds: np.ndarray) -> pa.ListArray:
         """The ids of each text, given the words of all texts and their bounds."""
         if self._words.nbytes + self._ids.nbytes > self._most_bytes:
-            self._forget()
-        # Codes are dealt in order of appearance, so the known words keep theirs.
-        n_known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        if new_words := coded.dictionary[n_known:].to_pylist():
-            self._ids = pa.concat_arrays([self._ids, self._encode(new_words)])
-            self._words = coded.dictionary
-        by_word = self._ids.take(coded.indices[n_known:])
+            self._evict()
+        coded = words.dictionary_encode()
+        by_word = self._of_distinct(coded.dictionary).take(coded.indices)
         return arrays.lists(by_word.values, by_word.offsets.to_numpy()[bounds])
 
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], ID_LISTS)
+    def _of_distinct(self, words: pa.Array) -> pa.ListArray:
+        data, bounds = arrays.utf8(words)
+        hashes = _hashes(np.concatenate([data, _PADDING]), bounds[:-1], bounds[1:])
+        order = np.argsort(hashes)
+        slots = np.searchsorted(self._sorted_hashes, hashes[order])
+        entries = np.empty(len(words), np.int32)
+        entries[order] = self._entries[slots]
+        known = np.asarray(pc.equal(self._words.take(entries), words))
+        self._reused[entries[known]] = True
+
+        new, slots = order[~known[order]], slots[~known[order]]
+        if len(new):
+            entries[new] = len(self._words) + np.arange(len(new))
+            self._ids = pa.concat_arrays([self._ids, self._encode(words.take(new).to_pylist())])
+            self._words = pa.concat_arrays([self._words, words.take(new)])
+            self._reused = np.append(self._reused, np.zeros(len(new), bool))
+            self._sorted_hashes = np.insert(self._sorted_hashes, slots, hashes[new])
+            self._entries = np.insert(self._entries, slots, entries[new])
+        return self._ids.take(entries)
+
+    def _evict(self) -> None:
+        # Frequent words come early, so if over half were reused, the earliest of them stay.
+        kept = self._reused & (self._reused.cumsum() <= len(self._reused) // 2)
+        kept[0] = True
+        self._words, self._ids = self._words.filter(kept), self._ids.filter(kept)
+        self._sorted_hashes = self._sorted_hashes[kept[self._entries]]
+        self._entries = (kept.cumsum(dtype=np.int32) - 1)[self._entries[kept[self._entries]]]
+        self._reused = np.zeros(len(self._words), bool)
+
+
+def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each stretch of padded bytes, taken eight bytes at a time."""
+    eights, lengths = np.ndarray(len(data) - 7, "<u8", data, strides=(1,)), ends - starts
+    first = eights[starts] & _LOW_BYTES.take(lengths, mode="clip")
+    hashes = arrays.mix(first ^ lengths.view(np.uint64) * arrays.GOLDEN)
+    longer = np.flatnonzero(lengths > 8)
+    for done in range(8, _LONGEST_SHORT_WORD, 8):
+        left = lengths[longer] - done
+        more = eights[starts[longer] + done] & _LOW_BYTES.take(left, mode="clip")
+        hashes[longer] = arrays.mix(hashes[longer] ^ more)
+        longer = longer[left > 8]
+    for place in longer:
+        hashes[place] = xxhash.xxh3_64_intdigest(data[starts[place] : ends[place]])
+    return hashes

@@ -26,7 +26,7 @@ def test_hashes_tell_apart_words_that_differ_in_any_byte():
     assert list(hashes[: len(distinct)]) == list(hashes[len(distinct) :])
 
 
-def test_a_cache_asks_for_a_word_once_until_it_is_full():
+def test_a_full_cache_keeps_the_words_that_were_asked_for_again():
     def asked_with(most_bytes: int) -> list[str]:
         asked = []
 
@@ -35,11 +35,11 @@ def test_a_cache_asks_for_a_word_once_until_it_is_full():
             return pa.array([list(word.encode()) for word in new], ID_LISTS)
 
         cache = WordCache(encode, most_bytes)
-        for texts in (["ab c ab", ""], ["c d"]):
+        for texts in (["ab c ab", ""], ["c d"], [""], ["ab c d"]):
             words = Words.of(pa.array(texts))
             expected = [list(text.replace(" ", "").encode()) for text in texts]
             assert cache.ids(words.strings(), words.bounds).to_pylist() == expected
-        return asked
+        return sorted(asked)
 
     assert asked_with(most_bytes=1000) == ["ab", "c", "d"]
-    assert asked_with(most_bytes=10) == ["ab", "c", "c", "d"]
+    assert asked_with(most_bytes=45) == ["ab", "ab", "c", "d", "d"]

@@ -16,7 +16,9 @@ def drift(past: DataFrame, recent: DataFrame, least_rows: int = 30) -> DataFrame
 
     `chi_square` is Pearson's statistic, which by chance alone is near its `degrees` of freedom.
     `shift` is Cramér's V: 0 for the same mix, 1 for nothing in common. Null counts as a value.
-    Institutions with fewer than `least_rows` on either side cannot be judged and get no row.
+
+    Every named institution gets its rows. `thin_evidence` marks one with fewer than `least_rows` on
+    either side. The statistics are null only if it is new or has fallen silent.
     """
     columns = ["instituicao", "tipo", "hora_simples", amount_band(F.col("valor"), 1).alias("band")]
     both = past.select(*columns, F.lit(True).alias("is_past")).union(
@@ -35,7 +37,9 @@ def drift(past: DataFrame, recent: DataFrame, least_rows: int = 30) -> DataFrame
     )
 
     # Multiplied out, the statistic is made of sums over cells, so no cell needs the totals.
-    per_row = F.greatest(F.col("past") / n_past + F.col("recent") / n_recent - 1, F.lit(0.0))
+    comparable = F.least(n_past, n_recent) > 0
+    spread = F.col("past") / n_past + F.col("recent") / n_recent - 1
+    per_row = F.when(comparable, F.greatest(spread, F.lit(0.0)))
     return (
         cells.groupBy("instituicao", "aspect")
         .agg(
@@ -44,7 +48,7 @@ def drift(past: DataFrame, recent: DataFrame, least_rows: int = 30) -> DataFrame
             F.sum(n_past**2 / (n_past + n_recent)).alias("past"),
             F.sum(n_recent**2 / (n_past + n_recent)).alias("recent"),
         )
-        .where(F.least(n_past, n_recent) >= max(least_rows, 1))
         .withColumns({"chi_square": per_row * (n_past + n_recent), "shift": F.sqrt(per_row)})
+        .withColumn("thin_evidence", F.least(n_past, n_recent) < least_rows)
         .drop("past", "recent")
     )

@@ -66,11 +66,14 @@ def backtest(transactions: DataFrame, horizon_days: int = 14) -> DataFrame:
     """How well the forecast would have done on the last `horizon_days` of the history.
 
     Per institution, `mean_error` is the mean absolute error of a forecast made without those days,
-    and `naive_error` that of simply repeating the last week before them.
+    and `naive_error` that of simply repeating the last week before them. For an institution
+    that is new in those days, both expect 0. Without two weeks before them there are no rows.
     """
     first_day, n_days = _day_range(transactions)
     held_from = first_day + n_days - horizon_days
     day, keys = F.unix_date("data"), ["instituicao", "data"]
+    can_forecast = F.lit(n_days - horizon_days >= _SHORTEST_HISTORY)
+    transactions = transactions.dropna(subset="instituicao").where(can_forecast)
     counts = transactions.where(day >= held_from - _WEEK).groupBy(*keys).count()
     repeats = F.sequence(day + _WEEK, day + _WEEK + horizon_days, F.lit(_WEEK))
     naive = (
@@ -82,14 +85,14 @@ def backtest(transactions: DataFrame, horizon_days: int = 14) -> DataFrame:
     actual, known = F.col("count"), transactions.where(day < held_from)
     return (
         _extrapolate(known, first_day, n_days - horizon_days, horizon_days)
-        .join(counts, keys, "left")
+        .join(counts.where(day >= held_from), keys, "full")
         .join(naive, keys, "left")
-        .fillna(0, ["count", "naive"])
+        .fillna(0, ["forecast", "count", "naive"])
         .groupBy("instituicao")
         .agg(
             F.sum(actual).alias("n_actual"),
             F.sum("forecast").alias("n_forecast"),
-            F.avg(F.abs(F.col("forecast") - actual)).alias("mean_error"),
-            F.avg(F.abs(F.col("naive") - actual)).alias("naive_error"),
+            (F.sum(F.abs(F.col("forecast") - actual)) / horizon_days).alias("mean_error"),
+            (F.sum(F.abs(F.col("naive") - actual)) / horizon_days).alias("naive_error"),
         )
     )

@@ -12,22 +12,24 @@ from centavo.distributed.materialize import materialize
 Divisions = Mapping[str, Sequence[str]]
 
 
-def _cell(division: str, columns: Sequence[str]) -> Column:
+def cell_of(division: str, columns: Sequence[str]) -> Column:
     """One number for a cell of any division; null counts as a value."""
     return F.xxhash64(F.lit(division), *columns, *(F.col(column).isNull() for column in columns))
 
 
-def tally(rows: DataFrame, divisions: Divisions, measure: Column) -> DataFrame:
-    """The aggregate `measure` for every cell of every division, in one pass over the rows."""
+def cells_of(divisions: Divisions) -> Column:
+    """A generator of the `division` and `cell` of each cell in which a row lies."""
     cells = (
-        F.struct(F.lit(name).alias("division"), _cell(name, columns).alias("cell"))
+        F.struct(F.lit(name).alias("division"), cell_of(name, columns).alias("cell"))
         for name, columns in divisions.items()
     )
-    return (
-        rows.select("*", F.inline(F.array(*cells)))
-        .groupBy("division", "cell")
-        .agg(measure.alias("tally"))
-    )
+    return F.inline(F.array(*cells))
+
+
+def tally(rows: DataFrame, divisions: Divisions, measure: Column, *by: str) -> DataFrame:
+    """The aggregate `measure` for every cell of every division, in one pass over the rows."""
+    placed = rows.select("*", cells_of(divisions))
+    return placed.groupBy("division", "cell", *by).agg(measure.alias("tally"))
 
 
 class Frequencies:
@@ -54,12 +56,12 @@ class Frequencies:
         if all(table.fits_broadcast for table in self._lookups):
             return self._join_each(rows)
         inputs = sorted({column for columns in self._divisions.values() for column in columns})
-        keyed = rows.withColumn("inputs", _cell("inputs", inputs))
+        keyed = rows.withColumn("inputs", cell_of("inputs", inputs))
         distinct = materialize(keyed.select("inputs", *inputs).distinct())
         return lookup(keyed, self._join_each(distinct).drop(*inputs), ["inputs"]).drop("inputs")
 
     def _join_each(self, rows: DataFrame) -> DataFrame:
         for (name, columns), table in zip(self._divisions.items(), self._lookups):
-            found = table.join(rows.withColumn("cell", _cell(name, columns)), "left")
+            found = table.join(rows.withColumn("cell", cell_of(name, columns)), "left")
             rows = found.withColumnRenamed("tally", name).drop("cell")
         return rows

@@ -4,90 +4,92 @@ The model is naive Bayes over two pieces of evidence: the amount, and where and
 transaction was made. Each is read from coarse to fine, and a finer cell outweighs the coarser
 estimate only as far as it has rows. A familiar fee is therefore recognised to the cent, while an
 unseen amount or institution falls back on its band or its hour.
+
+The model is a table of counts by cell and type, and holds every type and every amount. An input is
+scored for each type that leads one of its cells, so its cost does not grow with the types.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from centavo.distributed.lookup import Lookup, lookup
 from centavo.distributed.materialize import materialize
 from centavo.functions.aggregates import sum_where
 from centavo.functions.amounts import amount_band, ratio
-from centavo.models.frequencies import Divisions, Frequencies, tally
-
-# A rarer type is taken for a misspelling and never predicted, which also bounds the classes.
-LEAST_SHARE = 0.002
-# A rarer amount is known by its band alone, which bounds the amounts that are remembered.
-_FAMILIAR_SHARE = 1e-4
+from centavo.models.frequencies import Divisions, cell_of, cells_of, tally
 
 # The number of rows at which a cell weighs as much as the coarser estimate.
 _SMOOTHING = 20
+_INPUTS = ["size", "hora_simples", "instituicao"]
 _AMOUNT = {"by_band": ["band"], "by_narrow_band": ["narrow_band"], "by_amount": ["size"]}
 _ORIGIN = {"by_hour": ["hora_simples"], "by_institution": ["instituicao"]}
+# The last of these only puts forward a type that stands out in no single respect.
+_DIVISIONS = {"overall": [], **_AMOUNT, **_ORIGIN, "jointly": ["band", *_INPUTS[1:]]}
 
 
 def _labelled() -> Column:
     return F.coalesce(F.col("tipo") != "", F.lit(False))
 
 
-def _with_features(transactions: DataFrame) -> DataFrame:
-    size = F.abs("valor")
-    return transactions.withColumns(
-        {"size": size, "band": amount_band(size, 1), "narrow_band": amount_band(size, 3)}
-    )
+def _with_bands(inputs: DataFrame) -> DataFrame:
+    size = F.col("size")
+    return inputs.withColumns({"band": amount_band(size, 1), "narrow_band": amount_band(size, 3)})
 
 
 class TypeModel:
     """A classifier learnt from the transactions whose type is neither null nor empty."""
 
     def __init__(self, transactions: DataFrame):
-        labelled = transactions.where(_labelled())
-        amounts = _with_features(labelled.groupBy("tipo", "valor").count())
-        origins = materialize(labelled.groupBy("tipo", "instituicao", "hora_simples").count())
-        self.class_sizes = _class_sizes(origins)
-        if not self.class_sizes:
-            return
-        per_class = (sum_where(F.col("tipo") == name, "count") for name in self.class_sizes)
-        counts = F.struct(F.sum("count").alias("n_rows"), F.array(*per_class).alias("per_class"))
-        familiar = F.col("tally.n_rows") >= sum(self.class_sizes.values()) * _FAMILIAR_SHARE
-        tallies = (
-            tally(amounts, _AMOUNT, counts)
-            .where((F.col("division") != "by_amount") | familiar)
-            .union(tally(origins, _ORIGIN, counts))
-        )
-        self._frequencies = Frequencies(materialize(tallies), _AMOUNT | _ORIGIN)
+        labelled = _with_bands(transactions.where(_labelled()).withColumn("size", F.abs("valor")))
+        counts = materialize(tally(labelled, _DIVISIONS, F.count("*"), "tipo").drop("division"))
+        cells = counts.groupBy("cell").agg(F.sum("tally").alias("n_rows"), _best("tally", "leader"))
+        self._counts = Lookup.of(counts, ["cell", "tipo"])
+        self._cells = Lookup.of(materialize(cells), ["cell"])
 
     def predict(self, transactions: DataFrame) -> DataFrame:
         """Add `tipo_previsto`, which is null only if there was nothing to learn from."""
-        if not self.class_sizes:
-            return transactions.withColumn("tipo_previsto", F.lit(None).cast("string"))
-        n_rows = sum(self.class_sizes.values())
-        priors = F.lit([count / n_rows for count in self.class_sizes.values()])
-        rows = self._frequencies.attach(_with_features(transactions))
-        scored = rows.withColumn("scores", F.transform(priors, _score))
-        best = F.array_position("scores", F.array_max("scores")).cast("int")
-        predicted = F.element_at(F.lit(list(self.class_sizes)), best)
-        return scored.select(*transactions.columns, predicted.alias("tipo_previsto"))
+        rows = transactions.withColumn("size", F.abs("valor"))
+        rows = rows.withColumn("input", cell_of("input", _INPUTS))
+        inputs = materialize(rows.select("input", *_INPUTS).distinct())
+        evidence = materialize(
+            self._cells.join(_with_bands(inputs).select("input", cells_of(_DIVISIONS)))
+            .groupBy("input")
+            .agg(
+                F.collect_set("leader").alias("leaders"),
+                F.collect_list(F.struct("division", "cell", "n_rows")).alias("cells"),
+            )
+        )
+        contenders = evidence.withColumn("tipo", F.explode("leaders"))
+        predictions = (
+            self._counts.join(contenders.select("input", "tipo", F.inline("cells")), "left")
+            .groupBy("input", "tipo")
+            .agg(_score().alias("score"))
+            .groupBy("input")
+            .agg(_best("score", "tipo_previsto"))
+        )
+        predicted = lookup(rows, predictions, ["input"], "left")
+        return predicted.select(*transactions.columns, "tipo_previsto")
+
 
+def _best(measure: str, name: str) -> Column:
+    """An aggregate: the type with the greatest measure, the smallest on a tie."""
+    return F.min(F.struct(-F.col(measure), "tipo"))["tipo"].alias(name)
 
-def _class_sizes(counted: DataFrame) -> dict[str, int]:
-    """The number of rows of each type that is common enough to be predicted, commonest first."""
-    sizes = counted.groupBy("tipo").agg(F.sum("count").alias("size"))
-    commonest = dict(sizes.orderBy(F.desc("size"), "tipo").take(int(1 / LEAST_SHARE)))
-    least = int(sum(commonest.values()) * LEAST_SHARE)
-    return {name: size for name, size in commonest.items() if size >= least}
 
+def _score() -> Column:
+    """An aggregate over an input's cells: how likely a type is, up to a factor common to all."""
 
-def _score(prior: Column, position: Column) -> Column:
-    """How likely the class at `position` is for a row, up to a factor common to all classes."""
+    def of(division: str, measure: str) -> Column:
+        return F.zeroifnull(sum_where(F.col("division") == division, measure))
 
     def share(divisions: Divisions) -> Column:
         estimate = prior
-        for division in divisions:
-            in_class = F.zeroifnull(F.col(division)["per_class"][position])
-            in_cell = F.zeroifnull(F.col(division)["n_rows"])
-            estimate = (in_class + estimate * _SMOOTHING) / (in_cell + _SMOOTHING)
+        for name in divisions:
+            in_type, in_cell = of(name, "tally"), of(name, "n_rows")
+            estimate = (in_type + estimate * _SMOOTHING) / (in_cell + _SMOOTHING)
         return estimate
 
+    prior = of("overall", "tally") / of("overall", "n_rows")
     return share(_AMOUNT) * share(_ORIGIN) / prior
 
 
@@ -100,8 +102,7 @@ def fill_missing_types(transactions: DataFrame, test_months: int = 3) -> DataFra
     latest = months.orderBy(F.desc("month")).select(F.unix_date("month")).take(test_months)
     in_test = F.col("data") >= F.date_from_unix_date(F.lit(latest[-1][0] if latest else 0))
     model = TypeModel(transactions.where(~in_test))
-    # The latest months lie in a few files, so their rows are spread out before they are scored.
-    return model.predict(transactions.where(in_test | ~_labelled()).hint("rebalance"))
+    return model.predict(transactions.where(in_test | ~_labelled()))
 
 
 def accuracy(predictions: DataFrame) -> DataFrame:

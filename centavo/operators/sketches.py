@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from centavo.distributed.lookup import salt
 from centavo.functions.amounts import cents
 from centavo.functions.dates import month_key
 
@@ -10,6 +11,8 @@ from centavo.functions.dates import month_key
 _HLL_BITS = 13
 # A rank error below 0.07% with 99% confidence.
 _KLL_SIZE = 4096
+# About the square root of the scan tasks of a very large table, which evens out the two merges.
+_MERGE_GROUPS = 1000
 
 
 def _monthly(transactions: DataFrame, key: str, sketch: Column) -> DataFrame:
@@ -61,13 +64,19 @@ def frequent_amounts(transactions: DataFrame, share: float = 0.002) -> DataFrame
     """Amounts, in cents, that recur: all that reach `share` of the rows and none below half of it.
 
     The frequent-items sketch is sized to miscount by less than a quarter of `share`, so a cut at
-    three quarters of it keeps both promises.
+    three quarters of it keeps both promises. The scan tasks' sketches are merged in groups first,
+    so that no task receives them all.
     """
     most_reported, tracked = int(2 / share), int(20 / share)
-    commonest = F.expr(f"approx_top_k(cents, {most_reported}, {tracked})")
+    sketch = F.expr(f"approx_top_k_accumulate(cents, {tracked})")
+    merged = f"approx_top_k_combine(sketch, {tracked})"
+    commonest = F.expr(f"approx_top_k_estimate({merged}, {most_reported})")
     return (
-        transactions.select(cents(F.col("valor")).alias("cents"))
-        .agg(commonest.alias("commonest"), F.count("*").alias("n_total"))
+        transactions.select(cents(F.col("valor")).alias("cents"), salt(_MERGE_GROUPS).alias("part"))
+        .groupBy("part")
+        .agg(sketch.alias("sketch"), F.count("*").alias("n_rows"))
+        .groupBy(F.lit("all"))
+        .agg(commonest.alias("commonest"), F.sum("n_rows").alias("n_total"))
         .select(F.inline("commonest"), "n_total")
         .toDF("valor_centavos", "n_estimated", "n_total")
         .where(F.col("n_estimated") >= F.col("n_total") * share * 0.75)

@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 from decimal import Decimal
+from functools import partial
 from unittest.mock import Mock
 
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from centavo.distributed import components
-from centavo.distributed.lookup import Lookup, drop_unique, lookup
+from centavo.distributed.lookup import Lookup, crowded_keys, drop_unique, lookup
 from centavo.distributed.materialize import materialize
 from centavo.distributed.quantiles import exact_percentiles
 from centavo.distributed.running import MAX, MIN, SUM, accumulate, number_rows
@@ -100,6 +101,16 @@ def test_a_table_is_measured_by_its_content_and_not_its_files(spark):
     assert Lookup.of(compressible.select("id"), ["id"]).fits_broadcast
 
 
+def test_only_keys_that_are_really_crowded_are_salted(spark, request):
+    setting = "spark.sql.shuffle.partitions"
+    request.addfinalizer(partial(spark.conf.set, setting, spark.conf.get(setting)))
+    spark.conf.set(setting, 4000)
+    uniform = spark.range(400_000)
+    assert crowded_keys(uniform, ["id"]) == {}
+    skewed = uniform.selectExpr("if(id < 100000, 0, if(id < 100400, 1, id)) AS id")
+    assert sorted(crowded_keys(skewed, ["id"]).values()) == [8, 2048]
+
+
 def test_dropping_unique_keys_keeps_every_repeat(spark):
     rows = frame(spark, struct(key=TEXT), zip(["a", "a", "b", None, None]))
     assert_same_rows(rows_of(drop_unique(rows, ["key"])), zip(["a", "a", None, None]))

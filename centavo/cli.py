@@ -16,7 +16,7 @@ from centavo.operators import dashboard
 from centavo.plans.common import archived_records, past_transactions
 from centavo.sources import feed, publications, tables
 from centavo.sources.deliveries import FILES_PER_BATCH, read_deliveries, write_deliveries
-from centavo.sources.store import open_snapshot
+from centavo.sources.store import VERSIONS_KEPT, obsolete_paths, open_snapshot
 from centavo.streaming import alerts, closing, confirmation, ingest, monthly, processor, windows
 from centavo.streaming.progress import PROGRESS, progress_totals
 from centavo.streaming.runner import DEFAULT_INTERVAL
@@ -132,6 +132,12 @@ def show_progress(spark: SparkSession, state_dir: str, rows: int) -> None:
     progress.orderBy("batch_id", ascending=False).show(rows)
 
 
+def show_obsolete(spark: SparkSession, output_dir: str, keep: int) -> None:
+    """Print the paths in a job's output folder that its newest commits no longer need."""
+    for path in obsolete_paths(spark, output_dir, keep):
+        print(path)
+
+
 def run_query(spark: SparkSession, query: str, data_dir: str, save: str | None, rows: int) -> None:
     """Run a named query over the stored tables, and print its first rows or save them all."""
     result = named_queries()[query](spark, data_dir)
@@ -221,6 +227,8 @@ def _add_reading_commands(command: AddCommand) -> None:
     progress = command("progress", show_progress, "state_dir")
     for printer in (query, cards, progress):
         printer.add_argument("--rows", type=int, default=50, help="rows to print (%(default)s)")
+    obsolete = command("obsolete", show_obsolete, "output_dir")
+    obsolete.add_argument("--keep", type=int, default=VERSIONS_KEPT, help="commits (%(default)s)")
 
 
 def _session() -> SparkSession:

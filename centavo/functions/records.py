@@ -8,6 +8,10 @@ BLANKS = r"[\x00-\x20]*+"
 
 FEED_SEPARATOR = ";"
 
+_BYTE_ORDER_MARK = "\ufeff"
+# Begins with a Unicode noncharacter, which no sender has a use for.
+_PACKED = "\ufdd0packed:"
+
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _CSV_FIELD = rf',((?:"{_INSIDE_QUOTES})?+[^,]*+)'
 _QUOTED_FIELD = rf'(?s)\A"({_INSIDE_QUOTES})"?(.*)'
@@ -18,10 +22,21 @@ def is_blank(line: Column) -> Column:
     return line.rlike(rf"\A{BLANKS}\z")
 
 
-def single_line(text: Column) -> Column:
-    """The text, to be written as one line. A line break in it fails the job: it would split."""
-    broken = text.contains("\n") | text.contains("\r")
-    return F.when(broken, F.raise_error("a stored line holds a line break")).otherwise(text)
+def pack_line(text: Column) -> Column:
+    """The text in a form that survives as one line of a file; `unpack_line` gives it back.
+
+    Nearly every text is that already. One that holds a line break, or that starts with a byte-order
+    mark or with the mark of a packed line, is percent-encoded behind that mark.
+    """
+    fragile = text.contains("\n") | text.contains("\r")
+    fragile |= text.startswith(_BYTE_ORDER_MARK) | text.startswith(_PACKED)
+    return F.when(fragile, F.concat(F.lit(_PACKED), F.url_encode(text))).otherwise(text)
+
+
+def unpack_line(line: Column) -> Column:
+    """The text that `pack_line` was given. Any other line stays as it is."""
+    encoded = F.substr(line, F.lit(len(_PACKED) + 1))
+    return F.coalesce(F.when(line.startswith(_PACKED), F.try_url_decode(encoded)), line)
 
 
 def split_feed_line(line: Column) -> Column:

@@ -8,7 +8,7 @@ from centavo.operators.master import subtotals
 from centavo.operators.parsing import csv_transactions
 from centavo.operators.reports import all_reports
 from centavo.sources.deliveries import read_deliveries
-from centavo.sources.publications import REPORT_TABLES
+from centavo.sources.publications import publish
 from centavo.sources.store import Snapshot, Store
 
 
@@ -22,4 +22,4 @@ def backfill(spark: SparkSession, input_dir: str, output_dir: str) -> Snapshot:
     master = materialize(subtotals(csv_transactions(read_deliveries(spark, input_dir))))
     if master.isEmpty():
         return store.snapshot
-    return store.commit({MASTER: master, **dict(zip(REPORT_TABLES, all_reports(master)))})
+    return publish(store, all_reports(master), beside={MASTER: master})

@@ -3,29 +3,74 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from centavo.functions.records import pack_line, unpack_line
+from centavo.jobs.loads import LOADED_FILES, new_files, records_of
 from centavo.operators import parsing
 from centavo.schemas import LONG, MOMENT, TEXT, struct
+from centavo.sources import folders
 from centavo.sources.deliveries import read_deliveries
 from centavo.sources.store import Snapshot, Store, Table
 
 QUARANTINE = Table("quarantine", struct(msg_id=LONG, received_at=MOMENT, value=TEXT, reason=TEXT))
 
 
-def convert_deliveries(
-    spark: SparkSession, input_dir: str, output_dir: str, key: str | None = None
-) -> DataFrame:
-    """Write the CSV files below `input_dir` as text files of feed lines, and return those lines.
+def convert_deliveries(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+    """Write the CSV files not yet converted as text files of feed lines, for the processor.
 
-    `output_dir` must be new. Nothing is shuffled: the shares of a large file go to subfolders
-    named after their offset in it, so reading the output in order of path gives every file's
-    records in their own order. See `read_deliveries` for `key`, which is returned but not written.
+    Each run adds one subfolder to `output_dir`, which appears whole, so the processor may be
+    watching. A run that dies just before that is completed by the next.
     """
-    records = read_deliveries(spark, input_dir, key)
-    offset = F.lpad(F.col("block_start").cast("string"), 16, "0").alias("offset")
-    placed = records.select("linha", offset, F.monotonically_increasing_id().alias("read_order"))
-    ordered = parsing.csv_as_feed(placed).sortWithinPartitions("offset", "read_order")
-    ordered.select("offset", "value").write.partitionBy("offset").text(output_dir)
-    return parsing.csv_as_feed(records).select(key or "delivery", "value")
+    ledger = Store(spark, f"{output_dir}/_conversions")
+    _release(ledger.snapshot, output_dir)
+    records = read_deliveries(spark, input_dir)
+    files = new_files(records, ledger.snapshot)
+    if not files.isEmpty():
+        staged = folders.unique_name("staged")
+        lines = _as_feed(records_of(_in_read_order(records), files))
+        ordered = lines.sortWithinPartitions("offset", "read_order").select("offset", "value")
+        ordered.write.partitionBy("offset").text(f"{ledger.snapshot.root}/{staged}")
+        _release(ledger.commit({LOADED_FILES: files}, {"staged": staged}), output_dir)
+
+
+def convert_keyed(spark: SparkSession, input_dir: str, output_dir: str, key: str) -> DataFrame:
+    """Convert records that carry a `key`, and return each line written beside its key.
+
+    One pass writes the feed to `copy=feed` below the new folder `output_dir`, and the same lines
+    after their keys to `copy=keyed`. See `read_deliveries` for `key`.
+    """
+    copies = F.create_map(F.lit("feed"), "value", F.lit("keyed"), F.concat_ws(",", key, "value"))
+    lines = _as_feed(_in_read_order(read_deliveries(spark, input_dir, key)))
+    both = lines.select("offset", "read_order", F.explode(copies).alias("copy", "line"))
+    ordered = both.sortWithinPartitions("copy", "offset", "read_order").drop("read_order")
+    ordered.write.partitionBy("copy", "offset").text(output_dir)
+
+    written = spark.read.schema(struct(value=TEXT, copy=TEXT, offset=TEXT)).text(output_dir)
+    if not written.inputFiles():
+        return lines.select(key, "value")
+    parts = F.split("value", ",", 2)
+    keyed = written.where(F.col("copy") == "keyed")
+    return keyed.select(parts[0].cast(LONG).alias(key), unpack_line(parts[1]).alias("value"))
+
+
+def _in_read_order(records: DataFrame) -> DataFrame:
+    """The records with the `offset` of their task's share of a file and their `read_order`.
+
+    Shares go to subfolders named after their offset, so reading the output in order of path gives
+    every file's records in their own order, without a shuffle.
+    """
+    offset = F.lpad(F.col("block_start").cast(TEXT), 16, "0")
+    return records.withColumns({"offset": offset, "read_order": F.monotonically_increasing_id()})
+
+
+def _as_feed(records: DataFrame) -> DataFrame:
+    return parsing.csv_as_feed(records).withColumn("value", pack_line(F.col("value")))
+
+
+def _release(ledger: Snapshot, output_dir: str) -> None:
+    """Move the lines of the ledger's newest commit into view, unless that has been done."""
+    staged = f"{ledger.root}/{ledger.notes.get('staged')}"
+    if ledger.version and folders.exists(ledger.spark, staged):
+        folders.move(ledger.spark, staged, f"{output_dir}/run-{ledger.number:010d}")
 
 
 def export_history(history: DataFrame, folder: str) -> DataFrame:

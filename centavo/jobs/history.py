@@ -1,35 +1,61 @@
-"""The stored history: kept up to date with the feed, and summarised for distinct counts."""
+"""The stored history: kept up to date with the feed, and summarised for distinct counts.
 
-from pyspark.sql import DataFrame
+The history is a `BASE` table and the `CHANGES` to it since. Applying a feed only appends changes,
+and `read_history` resolves the two.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from centavo.operators.corrections import upsert
+from centavo.operators.corrections import entering_versions, with_changes
 from centavo.operators.parsing import feed_transactions
 from centavo.operators.sketches import id_sketches
 from centavo.schemas import BYTES, HISTORY_COLUMNS, LONG, MOMENT, TEXT, struct
-from centavo.sources.store import Snapshot, Store, Table
+from centavo.sources.store import Patch, Snapshot, Store, Table, open_snapshot
 
 # `outcome` tells how a row got there. Arrival is null for rows that did not come from the feed.
-HISTORY = Table("history", struct(**HISTORY_COLUMNS, outcome=TEXT, received_at=MOMENT, msg_id=LONG))
+_VERSIONED = struct(**HISTORY_COLUMNS, outcome=TEXT, received_at=MOMENT, msg_id=LONG)
+BASE = Table("history", _VERSIONED)
+CHANGES = Table("history_changes", _VERSIONED, appended=True)
 ID_SKETCHES = Table(
     "id_sketches", struct(mes_ano=TEXT, instituicao=TEXT, n_rows=LONG, sketch=BYTES)
 )
 
 
 def seed_history(history: DataFrame, folder: str) -> Snapshot:
-    """Store past rows, valid or not, as the `HISTORY` table, unless the folder holds one."""
+    """Store past rows, valid or not, as the `BASE` table, unless the folder holds one."""
     store = Store(history.sparkSession, folder)
-    if store.snapshot.versions:
+    if store.snapshot.version:
         return store.snapshot
     origin = {"outcome": F.lit("kept"), "received_at": F.lit(None), "msg_id": F.lit(None)}
-    return store.commit({HISTORY: history.withColumns(origin)})
+    return store.commit({BASE: history.withColumns(origin)})
+
+
+def apply_feed(feed_lines: DataFrame, folder: str, compact_above: float = 0.25) -> Snapshot:
+    """Merge the feed's new and corrected transactions into the history, leaving its base alone.
+
+    Only if earlier changes have grown beyond `compact_above` times the base are they first folded
+    into it, so the cost of that is spread over many merges.
+    """
+    spark = feed_lines.sparkSession
+    stored = open_snapshot(spark, folder)
+    n_changes = stored.read(CHANGES).count()
+    if n_changes and n_changes > compact_above * stored.read(BASE).count():
+        stored = compact_history(spark, folder)
+    versions = stored.read(BASE).union(stored.read(CHANGES))
+    entering = entering_versions(versions, feed_transactions(feed_lines))
+    return Store(spark, folder).commit({CHANGES: entering})
+
+
+def compact_history(spark: SparkSession, folder: str) -> Snapshot:
+    """Fold the changes into a new base, after which the history is read without a join."""
+    store = Store(spark, folder)
+    return store.commit({BASE: read_history(store.snapshot), CHANGES: Patch(retired=None)})
 
 
-def apply_feed(feed_lines: DataFrame, folder: str) -> Snapshot:
-    """Merge the feed's new and corrected transactions into the `HISTORY` table."""
-    store = Store(feed_lines.sparkSession, folder)
-    merged = upsert(store.snapshot.read(HISTORY), feed_transactions(feed_lines))
-    return store.commit({HISTORY: merged})
+def read_history(stored: Snapshot) -> DataFrame:
+    """The whole history, in which the latest version of an id has replaced all its other rows."""
+    return with_changes(stored.read(BASE), stored.read(CHANGES))
 
 
 def store_id_sketches(transactions: DataFrame, folder: str) -> Snapshot:

@@ -1,7 +1,8 @@
 """Loading delivered files, each exactly once.
 
-A load commits its result together with the names of its files. Files named in an earlier commit
-are passed over, so a load can be repeated, or overlap another, without counting anything twice.
+A load commits its result together with the name and a checksum of each of its files. Files that an
+earlier commit names with the same checksum are passed over, so a load can be repeated, or overlap
+another, without counting anything twice. Other records under an old name are a new delivery.
 """
 
 from pyspark.sql import DataFrame
@@ -13,10 +14,10 @@ from centavo.distributed.materialize import materialize
 from centavo.operators.master import merge_masters, subtotals
 from centavo.operators.parsing import csv_transactions
 from centavo.schemas import LONG, TEXT, struct
-from centavo.sources.store import Snapshot, Store, Table
+from centavo.sources.store import Patch, Snapshot, Store, Table
 
-LOADED_FILES = Table("loaded_files", struct(delivery=TEXT), appended=True)
-MASTER = Table("master", schemas.MASTER)
+LOADED_FILES = Table("loaded_files", struct(delivery=TEXT, checksum=TEXT), appended=True)
+MASTER = Table("master", schemas.MASTER, section="mes_ano")
 # `line_id` is known only for records that come from the archive.
 TRANSACTIONS = Table(
     "transactions",
@@ -29,40 +30,43 @@ TRANSACTIONS = Table(
 def ingest_deliveries(records: DataFrame, folder: str) -> Snapshot:
     """Append the valid records of new files to the `TRANSACTIONS` table, divided by month."""
     store = Store(records.sparkSession, folder)
-    new_files = _new_files(records, store.snapshot)
-    if new_files.isEmpty():
+    files = new_files(records, store.snapshot)
+    if files.isEmpty():
         return store.snapshot
     if "line_id" not in records.columns:
         records = records.withColumn("line_id", F.lit(None))
+    rows = TRANSACTIONS.conform(csv_transactions(records_of(records, files)))
     # Rebalancing gathers a small month into one file and spreads a large one over many tasks.
-    rows = TRANSACTIONS.conform(_transactions_of(records, new_files)).hint("rebalance", "mes_ano")
-    return store.commit({TRANSACTIONS: rows, LOADED_FILES: new_files})
+    return store.commit({TRANSACTIONS: rows.hint("rebalance", "mes_ano"), LOADED_FILES: files})
 
 
 def seed_master(transactions: DataFrame, folder: str) -> Snapshot:
     """Start a `MASTER` table from past transactions, unless the folder already holds one."""
-    spark = transactions.sparkSession
-    store = Store(spark, folder)
-    if store.snapshot.versions:
+    store = Store(transactions.sparkSession, folder)
+    if store.snapshot.version:
         return store.snapshot
-    return store.commit({MASTER: subtotals(transactions), LOADED_FILES: LOADED_FILES.empty(spark)})
+    return store.commit({MASTER: subtotals(transactions)})
 
 
 def merge_deliveries(records: DataFrame, folder: str) -> Snapshot:
     """Add the subtotals of new files to the `MASTER` table. No past transaction is read."""
     store = Store(records.sparkSession, folder)
-    new_files = _new_files(records, store.snapshot)
-    if new_files.isEmpty():
+    files = new_files(records, store.snapshot)
+    if files.isEmpty():
         return store.snapshot
-    added = subtotals(_transactions_of(records, new_files))
-    merged = merge_masters(store.snapshot.read(MASTER), added)
-    return store.commit({MASTER: merged, LOADED_FILES: new_files})
+    added = materialize(subtotals(csv_transactions(records_of(records, files))))
+    months = [month for (month,) in added.select("mes_ano").distinct().collect()]
+    merged = merge_masters(store.snapshot.read(MASTER, months), added)
+    return store.commit({MASTER: Patch(merged, months, retired=months), LOADED_FILES: files})
 
 
-def _new_files(records: DataFrame, stored: Snapshot) -> DataFrame:
-    offered = records.select("delivery").distinct()
-    return materialize(offered.join(stored.read(LOADED_FILES), "delivery", "anti"))
+def new_files(records: DataFrame, stored: Snapshot) -> DataFrame:
+    """The rows for `LOADED_FILES` of those deliveries among `records` that it does not list yet."""
+    checksum = F.sum(F.xxhash64("linha").cast("decimal(28,0)")).cast(TEXT)
+    offered = records.groupBy("delivery").agg(checksum.alias("checksum"))
+    return materialize(offered.join(stored.read(LOADED_FILES), LOADED_FILES.schema.names, "anti"))
 
 
-def _transactions_of(records: DataFrame, files: DataFrame) -> DataFrame:
-    return csv_transactions(Lookup.of(files, ["delivery"]).join(records, "semi"))
+def records_of(records: DataFrame, files: DataFrame) -> DataFrame:
+    """The records that belong to the given deliveries."""
+    return Lookup.of(files.select("delivery"), ["delivery"]).join(records, "semi")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from centavo.distributed.components import connected_components
-from centavo.distributed.lookup import Lookup, drop_unique, lookup
+from centavo.distributed.lookup import Lookup, lookup
 from centavo.distributed.materialize import materialize
 from centavo.functions.aggregates import sum_where
 from centavo.functions.dates import month_key
@@ -27,25 +27,31 @@ def latest_versions(received: DataFrame, *columns: str) -> DataFrame:
     )
 
 
-def upsert(stored: DataFrame, received: DataFrame) -> DataFrame:
-    """The stored table after the latest version of each received id replaces all rows of that id.
+def entering_versions(stored: DataFrame, received: DataFrame) -> DataFrame:
+    """The latest received version of each id, if it is newer than all stored rows of that id.
 
-    Stored rows carry an `outcome` and, if they came from the feed, their arrival. A line replaces
-    only rows that are older than it, so applying a feed again, or an older feed, changes nothing.
-    Only ids and arrivals are compared; whole rows are shuffled only if many ids are replaced.
+    Stored rows carry their arrival if they came from the feed, so applying a feed again, or an
+    older feed, lets nothing enter. Only the ids and arrivals of stored rows are read.
     """
-    # A row from the feed is alone under its id, so its arrival can be taken column by column.
-    arrival = F.struct(*(F.max(name).alias(name) for name in _ARRIVAL))
+    latest = materialize(latest_versions(received, *_CONTENT))
+    concerned = Lookup.of(latest.select("id"), ["id"]).join(stored.select("id", *_ARRIVAL), "semi")
+    held = concerned.groupBy("id").agg(F.max(F.struct(*_ARRIVAL)).alias("held"))
     is_new = F.isnull("held")
-    entering = materialize(
-        latest_versions(received, *_CONTENT)
-        .join(stored.groupBy("id").agg(arrival.alias("held")), "id", "left")
+    return (
+        latest.join(held, "id", "left")
         .where(is_new | (F.struct(*_ARRIVAL) > F.col("held")))
         .withColumn("outcome", F.when(is_new, "inserted").otherwise("updated"))
-        .select(*stored.columns)
     )
-    replaced = Lookup.of(entering.where(F.col("outcome") == "updated").select("id"), ["id"])
-    return entering.unionByName(replaced.join(stored, "anti"))
+
+
+def with_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
+    """The table after the latest of each id's `entering_versions` replaces its other rows.
+
+    The base is shuffled only if too many ids were updated to broadcast them.
+    """
+    updated = changes.where(F.col("outcome") == "updated").select("id")
+    latest = latest_versions(changes, *_CONTENT, "outcome")
+    return Lookup.of(updated, ["id"]).join(base, "anti").unionByName(latest)
 
 
 def restated_months(history: DataFrame, received: DataFrame) -> DataFrame:
@@ -151,14 +157,13 @@ def resubmission_clusters(history: DataFrame) -> DataFrame:
     the smallest id with the same content, so links grow with the rows and not with their square.
     """
     complete = history.select(*HISTORY.names).dropna().where(~F.col("id").isin(_PLACEHOLDER_IDS))
-    suspects = materialize(drop_unique(complete, _CONTENT).distinct())
     shared = (
-        suspects.groupBy(*_CONTENT)
-        .agg(F.min("id").alias("one"), F.count("*").alias("n_ids"))
-        .where(F.col("n_ids") > 1)
-        .drop("n_ids")
+        complete.groupBy(*_CONTENT)
+        .agg(F.min("id").alias("one"), F.max("id").alias("last"))
+        .where(F.col("one") != F.col("last"))
+        .drop("last")
     )
-    links = lookup(suspects, shared, _CONTENT).select("one", F.col("id").alias("other"))
+    links = lookup(complete, shared, _CONTENT).select("one", F.col("id").alias("other")).distinct()
     members = materialize(connected_components(links))
     clusters = members.groupBy("component").agg(
         F.min("node").alias("cluster_id"), F.count("*").alias("n_ids")

@@ -68,7 +68,7 @@ def upsert_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "job")
     history.seed_history(tables.history(spark, data_dir), folder)
     stored = history.apply_feed(tables.feed_lines(spark, data_dir), folder)
-    return as_doubles(stored.read(history.HISTORY).select(*schemas.HISTORY.names, "outcome"))
+    return as_doubles(history.read_history(stored).select(*schemas.HISTORY.names, "outcome"))
 
 
 UPSERT_TRANSACTIONS_SQL = f"""

@@ -1,6 +1,7 @@
 """Reading, checking and converting single records."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from centavo.jobs import exports
 from centavo.operators import parsing
@@ -11,6 +12,9 @@ from centavo.sources import tables
 from centavo.sources.deliveries import read_deliveries
 from centavo.sources.scratch import scratch_folder
 
+# A longer file is staged in several stretches, so that no task gets all of it.
+_LINES_KEPT_TOGETHER = 1_000_000
+
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the delivered CSV files as six text columns, by position and unvalidated."""
@@ -27,10 +31,12 @@ FROM record_fields WHERE line_no <> 1 AND regexp_matches(linha, '[^\x00-\x20]')"
 
 def csv_to_line_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the delivered CSV files to text files of feed lines, and return each line written."""
-    in_order = archived_records(spark, data_dir).orderBy("file_id", "line_no", "line_id")
+    stretch = F.floor(F.col("line_no") / _LINES_KEPT_TOGETHER)
+    gathered = archived_records(spark, data_dir).repartition("file_id", stretch)
+    in_order = gathered.sortWithinPartitions("file_id", "line_no", "line_id")
     input_dir = csv_folder(in_order, key="line_id")
     output_dir = f"{scratch_folder(spark, 'feed')}/lines"
-    return exports.convert_deliveries(spark, input_dir, output_dir, key="line_id")
+    return exports.convert_keyed(spark, input_dir, output_dir, key="line_id")
 
 
 CSV_TO_LINE_FEED_SQL = f"""

@@ -9,7 +9,7 @@ from centavo.plans.common_sql import DELIVERED, IS_CLOCK_TIME, PAST, RECEIVED, m
 from centavo.sources import feed, tables
 from centavo.sources.replay import Replay
 from centavo.sources.scratch import scratch_folder
-from centavo.sources.store import Table, open_snapshot
+from centavo.sources.store import Snapshot, open_snapshot
 from centavo.streaming import alerts, closing, confirmation, ingest, monthly, windows
 
 
@@ -160,8 +160,8 @@ def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(stored.read(alerts.ANOMALIES))
 
 
-def _after_confirmation(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Play the feed and the files side by side to the confirmation job, and read one table."""
+def _after_confirmation(spark: SparkSession, data_dir: str) -> Snapshot:
+    """Play the feed and the files side by side to the confirmation job, and return its tables."""
     received = tables.feed_lines(spark, data_dir)
     landed = landed_lines(spark, data_dir).select(*schemas.LANDED_LINES.names)
 
@@ -170,12 +170,12 @@ def _after_confirmation(spark: SparkSession, data_dir: str, table: Table) -> Dat
     file_stream = feed.stream_landed_lines(spark, replay.parquet(landed, "landed_at"))
     folder = scratch_folder(spark, "job")
     replay.run(lambda: confirmation.start_confirmation(feed_stream, file_stream, folder, None))
-    return open_snapshot(spark, folder).read(table)
+    return open_snapshot(spark, folder)
 
 
 def stream_confirm_by_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed lines whose transaction a file delivers within three days, with that file."""
-    return _after_confirmation(spark, data_dir, confirmation.CONFIRMED_LINES)
+    return confirmation.confirmed_lines(_after_confirmation(spark, data_dir))
 
 
 STREAM_CONFIRM_BY_FILES_SQL = f"""
@@ -188,8 +188,11 @@ QUALIFY row_number() OVER (PARTITION BY msg_id ORDER BY landed_at, file_id) = 1"
 
 
 def stream_overdue_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed lines whose three days have run out without any file delivering them."""
-    return _after_confirmation(spark, data_dir, confirmation.OVERDUE_LINES)
+    """The feed lines whose three days have run out without any file delivering them.
+
+    Time is told by the files, or by the feed less one day's grace if that is later.
+    """
+    return confirmation.overdue_lines(_after_confirmation(spark, data_dir))
 
 
 STREAM_OVERDUE_LINES_SQL = f"""
@@ -197,6 +200,7 @@ WITH {RECEIVED}
 SELECT msg_id, id, received_at
 FROM feed_fields ANTI JOIN ({STREAM_CONFIRM_BY_FILES_SQL}) USING (msg_id)
 WHERE regexp_full_match(id, '[0-9]*[1-9][0-9]*')
-  AND received_at + INTERVAL 72 HOURS < (
-      SELECT max(landed_at) FROM csv_files JOIN csv_lines USING (file_id) WHERE line_no <> 1
+  AND received_at + INTERVAL 72 HOURS < greatest(
+      (SELECT max(landed_at) FROM csv_files JOIN csv_lines USING (file_id) WHERE line_no <> 1),
+      (SELECT max(received_at) - INTERVAL 24 HOURS FROM feed_lines)
   )"""

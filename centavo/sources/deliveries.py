@@ -1,48 +1,59 @@
 """Delivered CSV files, read from a folder or from the archive, and written back out.
 
-Every reader skips the headers and gives the six text columns declared in `schemas.RECORD`, taken
-by position, beside `delivery`, which names the file, and `linha`, the record as it was written.
+Every reader skips each file's first line, whatever it holds, and gives the six text columns
+declared in `schemas.RECORD`, taken by position, beside `delivery`, which names the file, and
+`linha`, the record as it was written.
+
+The files are read as text. Spark's CSV source would take the first line that is not blank for the
+header, and it misreads damaged quoting; see `records.split_csv_line`.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from centavo import schemas
-from centavo.functions.records import is_blank, single_line
+from centavo.functions.records import is_blank, pack_line, unpack_line
 from centavo.operators.parsing import csv_records
 from centavo.sources.folders import watcher
 
 FILES_PER_BATCH = 10
+# A file up to this size is read in one piece. A larger one is shared among tasks.
+WHOLE_FILE_BYTES = 8 * 1024**2
 
-# Spark's CSV source splits large files among tasks and drops blank lines and each file's header.
-# It hands over whole lines, because no line holds the characters given to it here as separator and
-# quote. Its own way of splitting them misreads damaged quoting; see `records.split_csv_line`.
-_WHOLE_LINES = {"header": True, "encoding": "UTF-8", "sep": "\n", "quote": "\r", "escape": "\r"}
-_READ = {**_WHOLE_LINES, "recursiveFileLookup": True}
+# No packed line holds the characters given here as separator and quote, so none is altered.
 _WRITE = {
-    **_WHOLE_LINES,
+    "header": True,
+    "sep": "\n",
+    "quote": "\r",
+    "escape": "\r",
     "comment": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_LINE = schemas.struct(linha=schemas.TEXT)
+_TEXT = schemas.struct(value=schemas.TEXT)
 
 
 def read_deliveries(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
     """The records of all files below `folder`. `block_start` places a task's share of a file.
 
-    A file's header is its first line that is not blank, whatever that holds. `key` names a whole
-    number that precedes each record, as `write_deliveries` can put it.
+    Blank lines are left out. `key` names a whole number that precedes each record, as
+    `write_deliveries` can put it.
     """
-    return _records(spark.read.schema(_LINE).options(**_READ).csv(folder), key)
+    return _records(lambda whole: spark.read.text(folder, whole, recursiveFileLookup=True), key)
 
 
 def stream_deliveries(
     spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The same as `read_deliveries`, as a stream that picks up files as they land."""
-    reader = watcher(spark, _LINE, files_per_batch).options(**_READ)
-    return _records(reader.csv(folder), key=None)
+    """The same as `read_deliveries`, as a stream that picks up files as they land.
+
+    Spark knows a watched file by its path, so a reused name must land in a folder of its own.
+    """
+    return _records(lambda whole: watcher(spark, _TEXT, files_per_batch).text(folder, whole), None)
 
 
 def archived_deliveries(csv_lines: DataFrame) -> DataFrame:
@@ -54,25 +65,55 @@ def archived_deliveries(csv_lines: DataFrame) -> DataFrame:
 def write_deliveries(
     records: DataFrame, folder: str, key: str | None = None, partition_by: tuple[str, ...] = ()
 ) -> None:
-    """Write records exactly as they were delivered, as CSV files with a header, in a new folder.
+    """Write records as they were delivered, as CSV files with a header, in a new folder.
 
     Each task writes one file, so small deliveries share a file and a huge one is spread over many.
     To tell where a record came from, name a `key` column to write before it.
     """
     keys = [key] if key else []
-    line = F.concat_ws(",", *keys, single_line(F.col("linha")))
+    line = pack_line(F.concat_ws(",", *keys, "linha"))
     header = ",".join([*keys, *schemas.HISTORY.names])
     lines = records.where(~is_blank(F.col("linha"))).select(line.alias(header), *partition_by)
     lines.write.options(**_WRITE).partitionBy(*partition_by).csv(folder)
 
 
-def _records(lines: DataFrame, key: str | None) -> DataFrame:
-    placed = lines.select(
-        F.col("_metadata.file_path").alias("delivery"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        "linha",
+def _records(read_text: Callable[[bool], DataFrame], key: str | None) -> DataFrame:
+    """`read_text` gives a row per file if asked for whole files, and otherwise a row per line."""
+    path, block = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    small = F.col("_metadata.file_size") <= WHOLE_FILE_BYTES
+    whole = read_text(True).where(small).select(path, block, F.explode(_after_line_one("value")))
+    shared = read_text(False).where(~small).select(path, block, "value")
+    lines = (
+        whole.union(shared.where(~_opens_file("file_path", "file_block_start")))
+        .toDF("delivery", "block_start", "linha")
+        .where(~is_blank(F.col("linha")))
+        .withColumn("linha", unpack_line(F.col("linha")))
     )
     if key:
         parts = F.split("linha", ",", 2)
-        placed = placed.withColumns({key: parts[0].cast("long"), "linha": parts[1]})
-    return csv_records(placed)
+        lines = lines.withColumns({key: parts[0].cast("long"), "linha": parts[1]})
+    return csv_records(lines)
+
+
+def _after_line_one(content: str) -> Column:
+    """A file's lines from the second on, ended in the same ways as for Spark's line reader."""
+    unix = F.replace(F.replace(content, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
+    return F.split(F.get(F.split(unix, "\n", 2), 1), "\n")
+
+
+def _opens_file(path: str, block_start: str) -> Column:
+    """Whether a line, fresh from the scan, is the first of the first block of its file.
+
+    No built-in function sees the row before without a shuffle, so this is a vectorised Python
+    function. It receives eight bytes per line and none of the text.
+    """
+
+    @F.arrow_udf("boolean")
+    def differs_from_previous(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        seen = np.zeros(1, np.int64)
+        for batch in batches:
+            seen = np.concatenate([seen[-1:], batch.to_numpy()])
+            yield pa.array(seen[1:] != seen[:-1])
+
+    new_block = differs_from_previous.asNondeterministic()(F.xxhash64(path, block_start))
+    return new_block & (F.col(block_start) == 0)

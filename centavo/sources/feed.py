@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from centavo import schemas
+from centavo.functions.records import unpack_line
 from centavo.sources.folders import watcher
 
 DEFAULT_HOST = "localhost"
@@ -20,7 +21,8 @@ def stream_text_lines(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Lines of the UTF-8 text files that appear below `folder`."""
-    return watcher(spark, schemas.struct(value=schemas.TEXT), files_per_batch).text(folder)
+    lines = watcher(spark, schemas.struct(value=schemas.TEXT), files_per_batch).text(folder)
+    return lines.select(unpack_line(lines["value"]).alias("value"))
 
 
 def stream_received_lines(

@@ -54,10 +54,10 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     write_bytes(spark, path, text.encode())
 
 
-def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Create a small file. An existing file is an error, never overwritten."""
+def write_bytes(spark: SparkSession, path: str, content: bytes, update: bool = False) -> None:
+    """Create a small file. An existing file is an error, unless it is one to `update`."""
     system, location = _locate(spark, path)
-    stream = system.create(location, False)
+    stream = system.create(location, update)
     try:
         stream.write(content)
     finally:
@@ -79,6 +79,11 @@ def unique_name(prefix: str) -> str:
     return f"{prefix}-{_THIS_RUN}-{next(_serial_numbers)}"
 
 
+def is_own(path: str) -> bool:
+    """Whether a file or folder bears a `unique_name` of this run."""
+    return _THIS_RUN in path.rpartition("/")[2]
+
+
 def remove(spark: SparkSession, path: str) -> None:
     """Remove a file or folder. Any that does not bear a `unique_name` of this run is refused."""
     system, location = _locate_own(spark, path)
@@ -98,6 +103,6 @@ def _locate(spark: SparkSession, path: str):
 
 
 def _locate_own(spark: SparkSession, path: str):
-    if _THIS_RUN not in path.rpartition("/")[2]:
+    if not is_own(path):
         raise ValueError(f"{path} was not made by this run")
     return _locate(spark, path)

@@ -1,6 +1,8 @@
 """The four reports as CSV files with headers, published together and read back together."""
 
+import json
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -10,6 +12,8 @@ from centavo.operators.reports import Reports
 from centavo.sources import folders
 from centavo.sources.store import Snapshot, Store, Table
 
+POINTER = "current.json"
+
 # Standard CSV in which every name survives: a null is an empty field, the empty text is `""`.
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
 _WRITE = {**_DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -29,9 +33,18 @@ HOURLY = _report("dash_analise_hora", schemas.HOURLY_REPORT)
 REPORT_TABLES = (KPIS, MONTHLY, INSTITUTIONS, HOURLY)
 
 
-def publish(store: Store, reports: Reports) -> Snapshot:
-    """Replace all four reports at once. A report's part files, taken by name, keep its order."""
-    return store.commit(dict(zip(REPORT_TABLES, reports)))
+def publish(
+    store: Store, reports: Reports, beside: Mapping[Table, DataFrame] | None = None
+) -> Snapshot:
+    """Replace all four reports at once. A report's part files, taken by name, keep its order.
+
+    For readers without Spark, the file `POINTER` then maps each report's name to its folder.
+    """
+    published = store.commit({**dict(zip(REPORT_TABLES, reports)), **(beside or {})})
+    places = {report.name: f"{report.name}/{published.version}" for report in REPORT_TABLES}
+    pointer = f"{published.root}/{POINTER}"
+    folders.write_bytes(published.spark, pointer, json.dumps(places).encode(), update=True)
+    return published
 
 
 def _is_published(snapshot: Snapshot, report: Table) -> bool:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from centavo.functions.records import single_line
+from centavo.functions.records import pack_line
 from centavo.sources import folders
 from centavo.sources.deliveries import write_deliveries
 from centavo.sources.scratch import scratch_folder
@@ -32,7 +32,7 @@ class Replay:
     def text(self, lines: DataFrame, order_by: str) -> str:
         """Stage the `value` of feed lines as text files, and return their inbox."""
         waiting, inbox = self._new_source()
-        sliced = self._sliced(lines, order_by).select("slice", single_line(F.col("value")))
+        sliced = self._sliced(lines, order_by).select("slice", pack_line(F.col("value")))
         sliced.write.partitionBy("slice").text(waiting)
         return inbox
 

@@ -42,7 +42,7 @@ def start_daily_close(
         was, now = batch.clock("received_at")
         closes_at = plus_minutes(F.col("data"), (24 + grace_hours) * 60)
         on_time = F.greatest("received_at", was) < closes_at
-        transactions = feed_transactions(batch.rows)
+        transactions = batch.keep(LATE_LINES.conform(feed_transactions(batch.rows)))
         accepted = transactions.where(on_time).select("data", "instituicao", F.lit(1), "valor")
         days = materialize(
             batch.before.read(OPEN_DAYS)

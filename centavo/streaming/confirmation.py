@@ -1,32 +1,36 @@
-"""Confirming feed lines by the files that deliver the same transaction."""
+"""Confirming feed lines by the files that deliver the same transaction.
+
+Lines and landings that may still meet a partner are appended by the hour in which they came, and
+expire by whole hours. A batch looks up waiting lines only for the ids that landed in it.
+"""
+
+from dataclasses import dataclass
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from centavo.distributed.lookup import lookup
 from centavo.distributed.materialize import materialize
 from centavo.distributed.running import MIN, accumulate
-from centavo.functions.dates import plus_minutes
 from centavo.operators.parsing import csv_records, feed_records
 from centavo.schemas import LONG, MOMENT, TEXT, struct
-from centavo.sources.store import Table
-from centavo.streaming.runner import DEFAULT_INTERVAL, Batch, start_committing
-
-_LINE = struct(msg_id=LONG, id=TEXT, received_at=MOMENT)
-_LANDING = struct(id=TEXT, file_id=LONG, landed_at=MOMENT)
+from centavo.sources.store import Patch, Snapshot, Table
+from centavo.streaming.runner import DEFAULT_INTERVAL, Batch, Changes, start_committing
 
-WAITING_LINES = Table("waiting_lines", _LINE)
-RECENT_LANDINGS = Table("recent_landings", _LANDING)
-OVERDUE_LINES = Table("overdue_lines", _LINE, appended=True)
-CONFIRMED_LINES = Table(
-    "confirmed_lines",
-    struct(msg_id=LONG, id=TEXT, received_at=MOMENT, file_id=LONG, landed_at=MOMENT),
-    appended=True,
-)
+_LINE = {"msg_id": LONG, "id": TEXT, "received_at": MOMENT}
+_LANDING = {"id": TEXT, "file_id": LONG, "landed_at": MOMENT}
+_MATCH = struct(**_LINE | _LANDING)
 
+# A line stays among the waiting ones after it is confirmed, until its hour expires.
+WAITING_LINES = Table("waiting_lines", struct(**_LINE, hour=TEXT), section="hour")
+RECENT_LANDINGS = Table("recent_landings", struct(**_LANDING, hour=TEXT), section="hour")
+OPEN_MATCHES = Table("open_matches", _MATCH)
+CONFIRMED_LINES = Table("confirmed_lines", _MATCH, appended=True)
+OVERDUE_LINES = Table("overdue_lines", struct(**_LINE), appended=True)
 
-def _real_id() -> Column:
-    return F.when(F.col("id").rlike(r"\A0*+[1-9][0-9]*+\z"), F.col("id"))
+_HOUR = timedelta(hours=1)
 
 
 def start_confirmation(
@@ -35,44 +39,141 @@ def start_confirmation(
     folder: str,
     every: str | None = DEFAULT_INTERVAL,
     within_hours: int = 72,
+    grace_hours: int = 24,
 ) -> StreamingQuery:
-    """Append to `CONFIRMED_LINES` each feed line whose id lands in a file `within_hours` after it.
+    """Confirm each feed line whose id lands in a file `within_hours` after it.
 
     The earliest such file confirms, the smallest `file_id` on a tie. Only ids made of digits, not
-    all zeros, are matched. A line goes to `OVERDUE_LINES` once a file lands after its deadline
-    without any having confirmed it.
+    all zeros, are matched. A match stays in `OPEN_MATCHES` until a later file has landed, since a
+    tie may still undercut it, and then moves to `CONFIRMED_LINES`.
 
-    Each stream must come in its own order, the files by `landed_at` and then `file_id`, but either
-    may run ahead: rows are kept until the other's clock has passed them.
+    An unconfirmed line is appended to `OVERDUE_LINES` once a file lands after its deadline, or, if
+    the files fall silent, once the feed is `grace_hours` beyond it. A file that landed in time but
+    is read late still confirms it. `confirmed_lines` and `overdue_lines` give the current picture.
+
+    Each stream must come in order of its own time, but either may run ahead.
     """
-    received = feed_records(feed_lines).select(*_LINE.names)
-    landed = csv_records(landed_lines.where(F.col("line_no") != 1)).select(*_LANDING.names)
-
-    def confirm(batch: Batch) -> dict[Table, DataFrame]:
-        # Stored first, or each clock would parse the whole batch again.
-        batch.rows = materialize(batch.rows)
-        events = (
-            batch.rows.dropna(subset="id")
-            .unionByName(batch.before.read(WAITING_LINES), allowMissingColumns=True)
-            .unionByName(batch.before.read(RECENT_LANDINGS), allowMissingColumns=True)
-        )
-        _, feed_clock = batch.clock("received_at")
-        _, file_clock = batch.clock("landed_at")
-        lines = materialize(_with_next_landing(events))
-
-        landed_at = F.col("landed_at")
-        deadline = plus_minutes(F.col("received_at"), within_hours * 60)
-        may_still_land = file_clock.isNull() | (file_clock <= deadline)
-        may_still_confirm = feed_clock.isNull() | (feed_clock <= landed_at)
-        return {
-            CONFIRMED_LINES: lines.where(landed_at <= deadline),
-            OVERDUE_LINES: lines.where(F.coalesce(landed_at, file_clock) > deadline),
-            WAITING_LINES: lines.where(landed_at.isNull() & may_still_land),
-            RECENT_LANDINGS: events.where(landed_at.isNotNull() & may_still_confirm),
+    received = feed_records(feed_lines).select(*_LINE)
+    landed = csv_records(landed_lines.where(F.col("line_no") != 1)).select(*_LANDING)
+    real_id = F.when(F.col("id").rlike(r"\A0*+[1-9][0-9]*+\z"), F.col("id"))
+    hour = F.substring_index(F.coalesce("received_at", "landed_at").cast(TEXT), ":", 1)
+    both = received.unionByName(landed, allowMissingColumns=True)
+    step = _Confirmation(within_hours * _HOUR, grace_hours * _HOUR).step
+    return start_committing(both.withColumns({"id": real_id, "hour": hour}), folder, step, every)
+
+
+def confirmed_lines(stored: Snapshot) -> DataFrame:
+    """The final matches and the open ones."""
+    return stored.read(CONFIRMED_LINES).union(stored.read(OPEN_MATCHES))
+
+
+def overdue_lines(stored: Snapshot) -> DataFrame:
+    """The lines that were declared overdue and that no file has confirmed since."""
+    return stored.read(OVERDUE_LINES).join(confirmed_lines(stored), "msg_id", "anti")
+
+
+@dataclass(frozen=True)
+class _Side:
+    """One stream's part of a batch: its rows with a real id, their hours, and its clock."""
+
+    rows: DataFrame
+    hours: list[str]
+    was: datetime
+    now: datetime
+
+    @classmethod
+    def of(cls, batch: Batch, column: str) -> "_Side":
+        rows = batch.rows.dropna(subset=column)
+        hours = F.collect_set(F.when(F.col("id").isNotNull(), F.col("hour")))
+        latest, hours = rows.agg(F.max(column).cast(TEXT), hours).first()
+        was = batch.before.notes.get(column, str(datetime.min))
+        batch.notes[column] = now = max(was, latest or was)
+        return cls(rows.dropna(subset="id"), hours, *map(datetime.fromisoformat, (was, now)))
+
+
+@dataclass(frozen=True)
+class _Confirmation:
+    within: timedelta
+    grace: timedelta
+
+    def step(self, batch: Batch) -> Changes:
+        # Stored first, or each use would parse the whole batch again.
+        batch.rows, stored = materialize(batch.rows), batch.before
+        feed, files = _Side.of(batch, "received_at"), _Side.of(batch, "landed_at")
+        changes, unmatched, matches = {}, feed.rows, OPEN_MATCHES.empty(stored.spark)
+
+        if files.hours or files.now > files.was or (feed.hours and files.was >= feed.was):
+            lines = materialize(_with_next_landing(self._contenders(stored, feed, files)))
+            in_time = F.col("landed_at") <= F.col("received_at") + self.within
+            matches, unmatched = lines.where(in_time), lines.where(~in_time.eqNullSafe(True))
+            is_final = F.col("landed_at") < _moment(files.now)
+            changes[CONFIRMED_LINES] = matches.where(is_final)
+            changes[OPEN_MATCHES] = matches.where(~is_final)
+            unmatched = unmatched.dropna(subset="hour")  # the others are stored already
+
+        start, end = self._due(feed.was, files.was), self._due(feed.now, files.now)
+        if _hours_between([*stored.sections_of(WAITING_LINES), *feed.hours], datetime.min, end):
+            hours = _hours_between(stored.sections_of(WAITING_LINES), start, end)
+            earlier = _unconfirmed(stored.read(WAITING_LINES, hours), stored, start)
+            lines = earlier.join(matches, "msg_id", "anti").union(unmatched.select(*_LINE))
+            changes[OVERDUE_LINES] = lines.where(F.col("received_at") < _moment(end))
+
+        oldest_line = _minus(files.now, self.within)
+        return changes | {
+            WAITING_LINES: _kept_from(oldest_line, WAITING_LINES, stored, unmatched, feed.hours),
+            RECENT_LANDINGS: _kept_from(feed.now, RECENT_LANDINGS, stored, files.rows, files.hours),
         }
 
-    both = received.unionByName(landed, allowMissingColumns=True)
-    return start_committing(both.withColumn("id", _real_id()), folder, confirm, every)
+    def _contenders(self, stored: Snapshot, feed: _Side, files: _Side) -> DataFrame:
+        """The batch's own rows, and the stored lines and landings that they may match or beat."""
+        open_matches = stored.read(OPEN_MATCHES)
+        others = [open_matches.select(*_LINE), open_matches.select(*_LANDING)]
+        if feed.hours:
+            others.append(stored.read(RECENT_LANDINGS).drop("hour"))
+        if files.hours and stored.sections_of(WAITING_LINES):
+            landed_ids = files.rows.select("id").distinct()
+            called = lookup(stored.read(WAITING_LINES), landed_ids, ["id"], "semi")
+            others.append(_unconfirmed(called, stored, _minus(files.was, self.within)))
+        events = feed.rows.union(files.rows)
+        for rows in others:
+            events = events.unionByName(rows, allowMissingColumns=True)
+        return materialize(events)
+
+    def _due(self, feed_clock: datetime, file_clock: datetime) -> datetime:
+        """Unconfirmed lines received before this moment are overdue."""
+        return _minus(max(file_clock, _minus(feed_clock, self.grace)), self.within)
+
+
+def _unconfirmed(waiting: DataFrame, stored: Snapshot, since: datetime) -> DataFrame:
+    """The waiting lines received from `since` on that have no match."""
+    recent = F.col("received_at") >= _moment(since)
+    matched = confirmed_lines(stored).where(recent)
+    return waiting.where(recent).join(matched, "msg_id", "anti").select(*_LINE)
+
+
+def _kept_from(
+    moment: datetime, table: Table, stored: Snapshot, rows: DataFrame, hours: list[str]
+) -> Patch:
+    """Add `rows`, which came in `hours`, and let every hour expire that ended by `moment`."""
+    held = stored.sections_of(table)
+    expired = held - set(_hours_between(held, moment, datetime.max))
+    if hours := _hours_between(hours, moment, datetime.max):
+        return Patch(rows.where(F.col("hour") >= min(hours)), hours, expired)
+    return Patch(retired=expired)
+
+
+def _hours_between(hours: list[str] | set[str], start: datetime, end: datetime) -> list[str]:
+    """Those of the hours that hold a moment from `start` on and before `end`."""
+    first = start.replace(minute=0, second=0, microsecond=0)
+    return [hour for hour in hours if start < end and first <= datetime.fromisoformat(hour) < end]
+
+
+def _minus(moment: datetime, span: timedelta) -> datetime:
+    return max(moment, datetime.min + span) - span
+
+
+def _moment(moment: datetime) -> Column:
+    return F.lit(str(moment)).cast(MOMENT)
 
 
 def _with_next_landing(events: DataFrame) -> DataFrame:
@@ -87,5 +188,5 @@ def _with_next_landing(events: DataFrame) -> DataFrame:
     return (
         accumulate(events, ["id"], [age], {"next": landing}, MIN)
         .where(~is_landing)
-        .select(*_LINE.names, "next.*")
+        .select(*_LINE, "hour", "next.*")
     )

@@ -5,52 +5,85 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import BooleanType, StructField, StructType
 
-from centavo.distributed.materialize import materialize
+from centavo import schemas
 from centavo.jobs.loads import MASTER
-from centavo.operators.master import subtotals
+from centavo.operators import reports
+from centavo.operators.master import MASTER_KEYS, merge_masters, merged_measures, subtotals
 from centavo.operators.parsing import is_valid, parse_csv, parse_feed
-from centavo.operators.reports import all_reports
 from centavo.sources import deliveries, feed
 from centavo.sources.publications import publish
 from centavo.sources.scratch import scratch_folder
-from centavo.sources.store import Snapshot, Store, Table
-from centavo.streaming.progress import PROGRESS, with_batch
-from centavo.streaming.runner import DEFAULT_INTERVAL, Batch, start_committing
-from centavo.streaming.state import small_state
+from centavo.sources.store import Patch, Snapshot, Store, Table
+from centavo.streaming.progress import PROGRESS, progress_row
+from centavo.streaming.runner import DEFAULT_INTERVAL, Batch, Changes, start_committing
 
 log = logging.getLogger(__name__)
 
+# Each month by institution, and by type and hour: all that the reports need of the master.
+ROLL_UPS = Table(
+    "roll_ups",
+    StructType([*schemas.MASTER, StructField("by_institution", BooleanType())]),
+    section="mes_ano",
+)
+
 
 def start_processor(
     parsed: DataFrame, state_dir: str, reports_dir: str | None, every: str | None = DEFAULT_INTERVAL
 ) -> StreamingQuery:
     """Keep `MASTER` and `PROGRESS` of parsed lines in `state_dir`, and publish to `reports_dir`.
 
-    There is no watermark, so a line updates its month however late it is. Nothing is published
-    while the master is empty, or if `reports_dir` is None.
+    A batch rewrites only the months that its lines fall in, however late they are. The master is
+    the only state, so the cluster may change its size between runs. Nothing is published while the
+    master is empty, or if `reports_dir` is None.
     """
     # Invalid lines are blanked into one group, so that they too are counted exactly once.
     content = ("valor", "data", "instituicao", "tipo", "hora_simples")
     lines = parsed.select("id", *(F.when(is_valid(), F.col(name)).alias(name) for name in content))
     publications = Store(parsed.sparkSession, reports_dir) if reports_dir else None
 
-    def keep_state(batch: Batch) -> dict[Table, DataFrame]:
-        groups = materialize(batch.rows)
-        return {
-            MASTER: groups.dropna(subset="mes_ano"),
-            PROGRESS: with_batch(batch.before.read(PROGRESS), groups, batch.number),
-        }
-
     def publish_reports(state: Snapshot) -> None:
-        master = state.read(MASTER)
-        if n_groups := master.count():
-            publish(publications, all_reports(master))
+        if n_groups := sum(state.notes["groups_by_month"].values()):
+            publish(publications, _reports(state.read(ROLL_UPS)))
             log.info("published batch %d from %d master groups", state.number, n_groups)
 
     then = publish_reports if publications else None
-    with small_state(parsed.sparkSession):
-        return start_committing(subtotals(lines), state_dir, keep_state, every, "complete", then)
+    return start_committing(lines, state_dir, _merge_batch, every, then=then)
+
+
+def _merge_batch(batch: Batch) -> Changes:
+    added = batch.keep(subtotals(batch.rows))
+    lines_by_month = dict(added.groupBy("mes_ano").agg(F.sum("qtd_transacoes")).collect())
+    n_rejected = lines_by_month.pop(None, 0)
+    changes, n_groups = {}, batch.before.notes.get("groups_by_month", {})
+    if months := list(lines_by_month):
+        stored = batch.before.read(MASTER, months)
+        merged = batch.keep(merge_masters(stored, added.dropna(subset="mes_ano")))
+        n_groups = n_groups | dict(merged.groupBy("mes_ano").count().collect())
+        changes[MASTER] = Patch(merged, months, retired=months)
+        changes[ROLL_UPS] = Patch(_rolled_up(merged), months, retired=months)
+
+    batch.notes["groups_by_month"] = n_groups
+    figures = {
+        "batch_id": batch.number,
+        "input_rows": sum(lines_by_month.values()) + n_rejected,
+        "valid_rows": sum(lines_by_month.values()),
+        "master_groups": sum(n_groups.values()),
+    }
+    return changes | {PROGRESS: progress_row(batch.before.spark, figures)}
+
+
+def _rolled_up(master: DataFrame) -> DataFrame:
+    views = [["mes_ano", "instituicao"], ["mes_ano", *reports.KPI_KEYS]]
+    by_institution = (F.grouping("instituicao") == 0).alias("by_institution")
+    return master.groupingSets(views, *MASTER_KEYS).agg(by_institution, *merged_measures())
+
+
+def _reports(roll_ups: DataFrame) -> reports.Reports:
+    by_institution = F.col("by_institution")
+    ranking = reports.institutions(roll_ups.where(by_institution))
+    return reports.all_reports(roll_ups.where(~by_institution))._replace(institutions=ranking)
 
 
 def process_text_folder(

@@ -1,27 +1,24 @@
 """A lasting record of the processor's batches: lines read, lines accepted and groups held."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from centavo.schemas import LONG, struct
 from centavo.sources.store import Table
 
 PROGRESS = Table(
-    "progress", struct(batch_id=LONG, input_rows=LONG, valid_rows=LONG, master_groups=LONG)
+    "progress",
+    struct(batch_id=LONG, input_rows=LONG, valid_rows=LONG, master_groups=LONG),
+    appended=True,
 )
 
 
-def with_batch(progress: DataFrame, groups: DataFrame, batch_id: int) -> DataFrame:
-    """`progress` with one more row, for the lines that `groups` counts beyond those recorded.
-
-    `groups` is the running master, with the rejected lines as one further group without a month.
-    """
-    lines, accepted = F.col("qtd_transacoes"), F.col("mes_ano").isNotNull().cast("long")
-    so_far = groups.select(lines, lines * accepted, accepted)
-    recorded = progress.select(-F.col("input_rows"), -F.col("valid_rows"), F.lit(0))
-    figures = PROGRESS.schema.names[1:]
-    added = so_far.union(recorded).toDF(*figures).agg(F.lit(batch_id), *map(F.sum, figures))
-    return progress.union(added).fillna(0).coalesce(1)
+def progress_row(spark: SparkSession, figures: Mapping[str, int]) -> DataFrame:
+    """One batch's row of `PROGRESS`, from its figures by name."""
+    columns = (F.lit(value).alias(name) for name, value in figures.items())
+    return spark.range(0, 1, 1, 1).select(*columns)
 
 
 def progress_totals(progress: DataFrame) -> DataFrame:

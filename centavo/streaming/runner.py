@@ -8,6 +8,7 @@ what has arrived and then stop.
 """
 
 from collections.abc import Callable, Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from centavo.schemas import MOMENT
 from centavo.sources import folders
 from centavo.sources.scratch import scratch_scope
-from centavo.sources.store import Snapshot, Store, Table
+from centavo.sources.store import Patch, Snapshot, Store, Table
 from centavo.streaming.state import small_state
 
 DEFAULT_INTERVAL = "5 seconds"
@@ -27,25 +28,35 @@ _CHECKPOINT = "_checkpoint"
 
 @dataclass
 class Batch:
-    """The new `rows` of a stream, and the job's tables as they stood `before` them."""
+    """The new `rows` of a stream, and the job's tables as they stood `before` them.
+
+    Whatever a job puts in `notes` is committed with its tables.
+    """
 
     number: int
     rows: DataFrame
     before: Snapshot
-    clocks: dict[str, str | None] = field(default_factory=dict)
+    cleanup: ExitStack
+    notes: dict[str, object] = field(default_factory=dict)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """The rows, cached until the batch is committed. A lost part of them is computed again."""
+        self.cleanup.callback(rows.unpersist)
+        return rows.persist()
 
     def clock(self, column: str) -> tuple[Column, Column]:
         """The latest moment seen in `column` before and after this batch; null if there is none.
 
         Unlike a watermark it is exact to the microsecond and never causes a row to be dropped.
         """
-        was = F.lit(self.before.notes().get(column)).cast(MOMENT)
+        was = F.lit(self.before.notes.get(column)).cast(MOMENT)
         (now,) = self.rows.agg(F.greatest(F.max(column), was).cast("string")).first()
-        self.clocks[column] = now
+        self.notes[column] = now
         return was, F.lit(now).cast(MOMENT)
 
 
-Step = Callable[[Batch], Mapping[Table, DataFrame]]
+Changes = Mapping[Table, DataFrame | Patch]
+Step = Callable[[Batch], Changes]
 
 
 def resumable(writer: DataStreamWriter, folder: str, every: str | None) -> DataStreamWriter:
@@ -69,14 +80,14 @@ def start_committing(
     """
     spark = stream.sparkSession
     store = Store(spark, folder)
-    if store.snapshot.versions and not folders.exists(spark, f"{folder}/{_CHECKPOINT}"):
+    if store.snapshot.version and not folders.exists(spark, f"{folder}/{_CHECKPOINT}"):
         raise RuntimeError(f"the tables in {folder} have lost their checkpoint")
 
     def apply(rows: DataFrame, number: int) -> None:
         if number == store.snapshot.number + 1:
-            with scratch_scope():
-                batch = Batch(number, rows, store.snapshot)
-                store.commit(step(batch), batch.clocks)
+            with scratch_scope(), ExitStack() as cleanup:
+                batch = Batch(number, rows, store.snapshot, cleanup)
+                store.commit(step(batch), batch.notes)
         elif number == store.snapshot.number:
             # Spark saves the state of a batch only when its rows are read.
             rows.write.format("noop").mode("append").save()

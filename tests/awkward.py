@@ -23,6 +23,9 @@ STORED_NAMES = [*NAMES, None, '"', '""', "a;b", "a\nb", "a\r\nb", "a\r", "A\u030
 AMOUNT_TEXTS = ["10", "10", "-3.5", " 7 ", "1.005", "1e3", "+.5", "5.", "0", "NaN", "", "1e16"]
 BRAZILIAN_TEXTS = ['"1.200,50"', '"-0,005"', "10", "1200.50", '"1,2.3"', '"1,5"0', "abc", ""]
 DATE_TEXTS = ["07/03/2026", "08/03/2026", "09/03/2026", "02/01/0001", "31/02/2026", "1/3/2026"]
+# Stored lines, valid and not, that would not survive in a text file as they are.
+FRAGILE = ["junk\rjunk", "junk\r", "\n", "\ufeff1", "\ufdd0packed:a+b", "100%\n"]
+FRAGILE += [sep.join(["7", "10", "08/03/2026", "9", "a\r\n+%0A", "PIX\r"]) for sep in ";,"]
 JUNK = ["", " \t", ";", ",", '"', "#note", "1;10;08/03/2026", "1,10,08/03/2026", '7,"10', HEADER]
 
 # Two days before the clocks go forward in the session's zone.
@@ -59,14 +62,14 @@ def _history(pick) -> list[tuple]:
 def _feed_line(pick) -> str:
     pools = IDS, AMOUNT_TEXTS, DATE_TEXTS, TIMES, NAMES, TYPES, ["extra"]
     line = ";".join(map(pick, pools[: pick([3, 5, 6, 6, 6, 7])]))
-    return pick([line] * 5 + [pick(JUNK)])
+    return pick([line] * 10 + [pick(JUNK)] * 2 + [pick(FRAGILE)])
 
 
 def _csv_lines(pick) -> list[tuple]:
     def record() -> str:
         names = [*NAMES, '"a,""b"""', '"ab"cd', '"ab" ', ' "ab"', '"open', "a;b"]
         line = ",".join(map(pick, (IDS, BRAZILIAN_TEXTS, DATE_TEXTS, TIMES, names, TYPES)))
-        return pick([line] * 5 + [pick(JUNK)])
+        return pick([line] * 10 + [pick(JUNK)] * 2 + [pick(FRAGILE)])
 
     body = [record() for _ in range(40)]
     files = {file_id: [HEADER, *(record() for _ in range(60))] for file_id in (1, 2, 3)}

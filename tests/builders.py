@@ -105,6 +105,7 @@ def valid_history(folder: str) -> list[Transaction]:
 
 
 def written_lines(folder: Path | str) -> list[str]:
-    """The lines of the part files below a folder, in order of path."""
+    """The lines of the part files below a folder, in order of path, hidden folders aside."""
     parts = sorted(Path(folder).rglob("part-*"))
+    parts = [part for part in parts if not str(part.relative_to(folder)).startswith("_")]
     return [line for part in parts for line in part.read_bytes().decode().split("\n")[:-1]]

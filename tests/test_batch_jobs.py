@@ -1,5 +1,7 @@
 """The batch jobs on real folders of files. The damaged records are made up for the tests."""
 
+import os
+from collections import defaultdict
 from decimal import Decimal
 
 import pytest
@@ -7,14 +9,21 @@ import pytest
 from centavo import schemas
 from centavo.jobs import exports, history, loads
 from centavo.jobs.backfill import backfill
+from centavo.operators.reports import stack
+from centavo.plans.common import as_doubles
+from centavo.plans.loads import backfill_csv_to_reports
+from centavo.sources import deliveries
 from centavo.sources.deliveries import read_deliveries
-from centavo.sources.publications import KPIS, REPORT_TABLES
+from centavo.sources.publications import KPIS, REPORT_TABLES, read_reports
+from centavo.sources.store import open_snapshot
+from centavo.streaming.processor import process_csv_folder
 from tests.builders import (
     CLEAN_RECORDS,
     HEADER,
     Transaction,
     at,
     frame,
+    read_table,
     transactions,
     write_lines,
     written_lines,
@@ -32,6 +41,14 @@ def output(tmp_path):
     return str(tmp_path / "output")
 
 
+@pytest.fixture(params=["whole", "shared"])
+def either_reader(request, monkeypatch):
+    """Runs a test once with files read in one piece, and once as large files are read."""
+    if request.param == "shared":
+        monkeypatch.setattr(deliveries, "WHOLE_FILE_BYTES", 0)
+
+
+@pytest.mark.usefixtures("either_reader")
 def test_the_first_line_of_a_file_is_skipped_even_if_it_is_a_record(spark, inbox):
     write_lines(inbox / "windows.csv", "\ufeffcodigo,quantia", '1,"2,5"', "", newline="\r\n")
     write_lines(inbox / "deeper" / "headless.csv", "lost,1", '2, 3 ,,,"a,""b""",c,extra')
@@ -43,10 +60,33 @@ def test_the_first_line_of_a_file_is_skipped_even_if_it_is_a_record(spark, inbox
     ]
 
 
-@pytest.mark.xfail(strict=True, reason="Spark takes the first line that is not blank as the header")
-def test_a_blank_line_in_place_of_the_header_costs_no_record(spark, inbox):
-    write_lines(inbox / "blank-first.csv", "", "3")
-    assert rows_of(read_deliveries(spark, str(inbox)).select("id")) == [("3",)]
+@pytest.mark.usefixtures("either_reader")
+def test_a_blank_line_in_place_of_the_header_costs_no_record(spark, inbox, output):
+    write_lines(inbox / "blank.csv", "", '1,"10,00",01/03/2025', '2,"5,00",01/03/2025')
+    write_lines(inbox / "spaces.csv", " ", "", "3,1,01/03/2025", newline="\r")
+    assert sorted(rows_of(read_deliveries(spark, str(inbox)).select("id"))) == [*zip("123")]
+
+    process_csv_folder(spark, str(inbox), f"{output}/state", output, every=None).awaitTermination()
+    kpis = open_snapshot(spark, output).read(KPIS)
+    assert rows_of(kpis.select("qtd_total", "total_processado")) == [(3, 16)]
+
+
+def test_the_sample_deliveries_as_real_files_give_the_reports_of_the_archive(spark, inbox, output):
+    data_dir = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    files = defaultdict(list)
+    for _, file_id, _, line in sorted(read_table(data_dir, "csv_lines"), key=lambda row: row[2]):
+        files[file_id].append(line)
+    for file_id, lines in files.items():
+        write_lines(inbox / f"{file_id}.csv", *lines)
+
+    backfill(spark, str(inbox), f"{output}/batch")
+    places = str(inbox), f"{output}/state", f"{output}/stream"
+    few = len(files) // 3 + 1
+    process_csv_folder(spark, *places, every=None, files_per_batch=few).awaitTermination()
+    expected = rows_of(backfill_csv_to_reports(spark, data_dir))
+    for route in ("batch", "stream"):
+        published = read_reports(open_snapshot(spark, f"{output}/{route}"))
+        assert_same_rows(rows_of(as_doubles(stack(published))), expected)
 
 
 def test_conversion_passes_all_fields_and_changes_only_the_amount(spark, inbox, output):
@@ -55,6 +95,28 @@ def test_conversion_passes_all_fields_and_changes_only_the_amount(spark, inbox,
     assert written_lines(output) == ["1.0;1200.50;a;b;;1,5;x;y", "2;abc"]
 
 
+def test_a_later_conversion_adds_only_the_new_files(spark, inbox, output):
+    def convert() -> list[str]:
+        exports.convert_deliveries(spark, str(inbox), output)
+        return written_lines(output)
+
+    write_lines(inbox / "b.csv", HEADER, "1,1")
+    assert convert() == convert() == ["1;1"]
+    write_lines(inbox / "a.csv", HEADER, "2,2")
+    assert convert() == ["1;1", "2;2"]
+
+
+def test_a_conversion_that_dies_after_its_commit_is_completed(spark, inbox, output, monkeypatch):
+    write_lines(inbox / "a.csv", HEADER, "1,1")
+    with monkeypatch.context() as patch:
+        patch.setattr(exports, "_release", lambda *_: None)
+        exports.convert_deliveries(spark, str(inbox), output)
+    assert written_lines(output) == []
+    exports.convert_deliveries(spark, str(inbox), output)
+    assert written_lines(output) == ["1;1"]
+
+
+@pytest.mark.usefixtures("either_reader")
 def test_conversion_keeps_the_order_of_a_file_that_many_tasks_share(spark, inbox, output):
     write_lines(inbox / "large.csv", HEADER, *(f"{n},1" for n in range(20_000)))
     spark.conf.set("spark.sql.files.maxPartitionBytes", "10k")
@@ -117,6 +179,19 @@ def test_a_file_is_ingested_once_however_often_it_is_offered(spark, inbox, outpu
     assert all("/mes_ano=" in path for path in table.inputFiles())
 
 
+def test_new_content_under_an_old_name_is_loaded_once(spark, inbox, output):
+    def load() -> tuple[int, int]:
+        records = read_deliveries(spark, str(inbox))
+        table = loads.ingest_deliveries(records, f"{output}/table").read(loads.TRANSACTIONS)
+        master = loads.merge_deliveries(records, f"{output}/master").read(loads.MASTER)
+        return table.count(), master.groupBy().sum("qtd_transacoes").first()[0]
+
+    write_lines(inbox / "a.csv", HEADER, CLEAN_RECORDS[0])
+    assert load() == (1, 1)
+    write_lines(inbox / "a.csv", HEADER, *CLEAN_RECORDS[1:3])
+    assert load() == load() == (3, 3)
+
+
 def test_a_merge_updates_null_keyed_groups_and_counts_a_load_once(spark, inbox, output):
     loads.seed_master(transactions(spark, [Transaction(hora_completa=None)]), output)
     write_lines(inbox / "a.csv", HEADER, "2,5,09/03/2025,xx,A,PIX", "3,1,09/03/2025,8,B,TED")
@@ -126,10 +201,24 @@ def test_a_merge_updates_null_keyed_groups_and_counts_a_load_once(spark, inbox,
     assert_same_rows(rows_of(stored.read(loads.MASTER)), expected)
 
 
-def test_the_latest_version_wins_and_neither_a_repeat_nor_an_older_feed_undoes_it(spark, output):
+def test_one_correction_leaves_the_base_untouched(spark, output):
+    past = frame(spark, schemas.HISTORY, [Transaction(str(number)) for number in range(20)])
+    seeded = history.seed_history(past, output)
+    feed = frame(spark, schemas.FEED_LINES, [(1, 1, at(), "7;99;01/03/2025")])
+    merged = history.apply_feed(feed, output)
+    assert merged.folders_of(history.BASE) == seeded.folders_of(history.BASE)
+    assert rows_of(merged.read(history.CHANGES).select("id", "outcome")) == [("7", "updated")]
+
+    compacted = history.compact_history(spark, output)
+    assert compacted.folders_of(history.CHANGES) == []
+    assert_same_rows(rows_of(compacted.read(history.BASE)), rows_of(history.read_history(merged)))
+
+
+@pytest.mark.parametrize("compact_above", [0, 100], ids=["compacted", "layered"])
+def test_neither_a_repeat_nor_an_older_feed_undoes_the_latest_version(spark, output, compact_above):
     def apply(*lines: tuple[int, str]) -> list[tuple]:
         feed = frame(spark, schemas.FEED_LINES, [(n, 1, at(hours=n), text) for n, text in lines])
-        table = history.apply_feed(feed, output).read(history.HISTORY)
+        table = history.read_history(history.apply_feed(feed, output, compact_above))
         return sorted(rows_of(table.select("id", "valor", "outcome")))
 
     past = [Transaction("7"), Transaction("7", valor=None), Transaction("007")]

@@ -6,7 +6,7 @@ import pytest
 
 from centavo import cli, schemas
 from centavo.jobs.exports import QUARANTINE
-from centavo.jobs.history import HISTORY
+from centavo.jobs.history import CHANGES
 from centavo.jobs.loads import MASTER, TRANSACTIONS
 from centavo.sources.store import open_snapshot
 from centavo.streaming import alerts, confirmation, processor, windows
@@ -55,12 +55,12 @@ def test_files_reach_the_dashboard_by_every_route(inputs, tmp_path, capsys):
     [
         ("ingest {csv}", TRANSACTIONS, 6),
         ("merge-master {data} {csv}", MASTER, 6),
-        ("upsert {data}", HISTORY, 2),
+        ("upsert {data}", CHANGES, 1),
         ("quarantine {data}", QUARANTINE, 1),
         ("watch --once feed-health {received}", windows.FEED_HEALTH, 4),
         ("alert-large --once {data} {received}", alerts.ABOVE_HISTORY, 1),
         ("alert-unusual --once {data} {received}", alerts.ANOMALIES, 1),
-        ("confirm --once {received} {landed}", confirmation.CONFIRMED_LINES, 1),
+        ("confirm --once {received} {landed}", confirmation.OPEN_MATCHES, 1),
     ],
 )
 def test_command_fills_its_table(spark, inputs, tmp_path, command, table, n_rows):

@@ -6,12 +6,12 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
-from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from centavo import schemas
 from centavo.functions import amounts, dates, names, records
 from centavo.operators import parsing
+from tests.awkward import FRAGILE, JUNK
 from tests.builders import Transaction, frame, texts
 from tests.comparison import assert_same_rows, rows_of
 
@@ -97,6 +97,9 @@ def test_a_line_is_rejected_for_the_first_reason_that_applies(spark):
     assert dict(rows_of(parsing.rejected_lines(lines))) == reasons
 
 
-def test_a_line_that_would_split_in_two_is_refused(spark):
-    with pytest.raises(SparkRuntimeException, match="line break"):
-        texts(spark, "text", ["a\rb"]).select(records.single_line(F.col("text"))).collect()
+def test_any_text_survives_as_one_line_and_ordinary_ones_are_not_touched(spark):
+    packed = records.pack_line(F.col("text"))
+    rows = texts(spark, "text", [*FRAGILE, *JUNK])
+    for text, line, unpacked in rows_of(rows.select("text", packed, records.unpack_line(packed))):
+        assert unpacked == text and not {"\r", "\n"} & set(line)
+        assert (line == text) == (text in JUNK)

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from centavo.cli import named_queries
+from centavo.plans.common import csv_folder
 
 QUERIES = named_queries()
 
@@ -47,5 +48,30 @@ def test_a_filter_on_a_field_does_not_split_the_line_again(plan_of):
     assert plan.count("regexp_extract_all(") == plan.count("split(") == 1
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_duplicate_ids_scan_the_history_once(spark, plan_of):
+    spark.sparkContext.setJobGroup("planning", "no job may run while the plan is made")
+    plan = plan_of("duplicate_ids")
+    assert count_steps(plan, "Scan") == 1 and "Join" not in plan
+    assert spark.sparkContext.statusTracker().getJobIdsForGroup("planning") == []
+
+
+def test_the_sketches_of_frequent_amounts_are_merged_in_two_levels(plan_of):
+    plan = plan_of("frequent_amounts")
+    assert count_steps(plan, "Exchange") == 2
+    assert "partial_approx_top_k_accumulate" in plan and "partial_approx_top_k_combine" in plan
+
+
+def test_deliveries_are_staged_for_conversion_without_a_global_sort(plan_of, monkeypatch):
+    def explained(rows, key):
+        rows.explain("formatted")
+        return csv_folder(rows, key)
+
+    monkeypatch.setattr("centavo.plans.records.csv_folder", explained)
+    plans = plan_of("csv_to_line_feed")
+    assert "hashpartitioning(file_id" in plans and "rangepartitioning" not in plans
+    assert "regexp_extract_all(" not in plans.rpartition("== Physical Plan ==")[2]
+
+
 def test_the_largest_transactions_are_cut_before_the_shuffle(plan_of):
     assert "row_number(), 10, Partial" in plan_of("largest_transactions")

@@ -68,7 +68,18 @@ def test_a_file_counts_however_old_it_is_when_it_lands(spark, tmp_path, dirs):
     assert headline(spark, dirs[2]) == [(2, 20, 8)]
 
 
-@pytest.mark.parametrize("failing", ["with_batch", "publish"], ids=["uncommitted", "unpublished"])
+def test_a_one_line_batch_rewrites_one_month_and_appends_one_progress_row(spark, tmp_path, dirs):
+    for name, records in {"all.csv": CLEAN_RECORDS, "late.csv": CLEAN_RECORDS[5:]}.items():
+        write_lines(tmp_path / "input" / name, HEADER, *records)
+        processor.process_csv_folder(spark, *dirs, every=None).awaitTermination()
+    state = open_snapshot(spark, dirs[1])
+    master, progress = (spark.read.parquet(state.folders_of(one)[-1]) for one in (MASTER, PROGRESS))
+    assert rows_of(master.select("mes_ano", "qtd_transacoes")) == [("2024-12", 2)]
+    assert rows_of(progress) == [(1, 1, 1, 5)]
+    assert state.read(MASTER).count() == 5 and headline(spark, dirs[2]) == [(7, 4399.75, 17)]
+
+
+@pytest.mark.parametrize("failing", ["progress_row", "publish"], ids=["uncommitted", "unpublished"])
 def test_a_batch_that_crashes_counts_once(spark, tmp_path, dirs, monkeypatch, failing):
     def crash(*_):
         raise OSError("power cut")

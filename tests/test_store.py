@@ -1,5 +1,6 @@
 """Committed outputs: all or nothing, and read back exactly as they were written."""
 
+import json
 from unittest.mock import Mock
 
 import pytest
@@ -9,12 +10,12 @@ from pyspark.sql import functions as F
 from centavo.operators.dashboard import institution_table, kpi_cards
 from centavo.operators.master import subtotals
 from centavo.operators.reports import all_reports
-from centavo.schemas import LONG, struct
+from centavo.schemas import LONG, TEXT, struct
 from centavo.sources import folders, publications
 from centavo.sources.scratch import checkpoint_folder, scratch_folder, scratch_scope
-from centavo.sources.store import Store, Table, open_snapshot
+from centavo.sources.store import Patch, Store, Table, obsolete_paths, open_snapshot
 from tests.awkward import LARGEST, STORED_NAMES
-from tests.builders import Transaction, transactions
+from tests.builders import Transaction, frame, transactions
 from tests.comparison import assert_same_rows, rows_of
 
 LATEST = Table("latest", struct(id=LONG))
@@ -46,13 +47,61 @@ def test_a_commit_that_fails_half_way_shows_nothing(spark, tmp_path):
     assert sorted(rows_of(retried.read(LOG))) == [(1,), (2,)]
 
 
-def test_a_store_prunes_only_replaced_versions_of_its_own(spark, tmp_path):
-    commit_number(spark, Store(spark, str(tmp_path)), 0)
+def test_retention_holds_across_the_jobs_of_a_run(spark, tmp_path):
+    for number in range(5):
+        newest = commit_number(spark, Store(spark, str(tmp_path), versions_kept=1), number)
+    assert sorted(rows_of(newest.read(LOG))) == [*zip(range(5))]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/latest").select("id")) == [(4,)]
+    assert len(list(tmp_path.glob("_commits/version=*"))) == 1
+
+
+def test_what_an_earlier_run_left_is_named_but_not_removed(spark, tmp_path, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr(folders, "_THIS_RUN", "earlier")
+        old = commit_number(spark, Store(spark, str(tmp_path)), 0)
     store = Store(spark, str(tmp_path), versions_kept=1)
-    for number in (1, 2, 3):
+    for number in (1, 2):
         commit_number(spark, store, number)
-    assert sorted(rows_of(store.snapshot.read(LOG))) == [(0,), (1,), (2,), (3,)]
-    assert sorted(rows_of(spark.read.parquet(f"{tmp_path}/latest").select("id"))) == [(0,), (3,)]
+    (tmp_path / "latest" / "version=0000000003-under-way").mkdir()
+
+    obsolete = obsolete_paths(spark, str(tmp_path), versions_kept=1)
+    assert obsolete == [f"{tmp_path}/_commits/{old.version}", *old.folders_of(LATEST)]
+    assert all(folders.exists(spark, path) for path in obsolete)
+
+
+def test_an_appended_table_is_read_from_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("centavo.sources.store.MERGED_AT_ONCE", 3)
+    store = Store(spark, str(tmp_path), versions_kept=1)
+    counts = [len(commit_number(spark, store, number).folders_of(LOG)) for number in range(10)]
+    assert counts == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert sorted(rows_of(store.snapshot.read(LOG))) == [*zip(range(10))]
+    assert len(list(tmp_path.glob("log/version=*"))) == 2
+
+
+def test_a_patch_replaces_only_its_sections(spark, tmp_path, monkeypatch):
+    def patch(number: int, *parts: str) -> tuple[list[tuple], int]:
+        rows = frame(spark, table.schema, [(part, number) for part in parts])
+        Store(spark, str(tmp_path)).commit({table: Patch(rows, parts, retired=parts)})
+        stored = open_snapshot(spark, str(tmp_path))
+        return sorted(rows_of(stored.read(table))), len(stored.folders_of(table))
+
+    monkeypatch.setattr("centavo.sources.store.MERGED_AT_ONCE", 3)
+    table = Table("sectioned", struct(part=TEXT, number=LONG), section="part")
+    assert patch(0, "a", "b") == ([("a", 0), ("b", 0)], 1)
+    assert patch(1, "b") == ([("a", 0), ("b", 1)], 2)
+    assert patch(2, "b") == ([("a", 0), ("b", 2)], 2)
+    assert patch(3, "c") == ([("a", 0), ("b", 2), ("c", 3)], 1)
+    assert rows_of(open_snapshot(spark, str(tmp_path)).read(table, ["b"])) == [("b", 2)]
+
+
+def test_the_current_reports_are_found_without_spark(spark, tmp_path):
+    for amount in (1, 2):
+        reports = all_reports(subtotals(transactions(spark, [Transaction(valor=amount)])))
+        publications.publish(Store(spark, str(tmp_path)), reports)
+    places = json.loads((tmp_path / "current.json").read_text())
+    assert set(places) == {report.name for report in publications.REPORT_TABLES}
+    [part] = (tmp_path / places["dash_analise_inst"]).glob("part-*.csv")
+    assert part.read_text() == "instituicao,soma_valor\nA,2.00\n"
 
 
 def test_published_reports_come_back_unchanged(spark, tmp_path):

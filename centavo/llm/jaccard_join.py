@@ -7,7 +7,8 @@
    within a neighbourhood each surviving pair is verified on its whole shingle sets.
 
 Crowded bands and neighbourhoods are cut into tiles, which return counts and spanning links in place
-of pairs. Counting the links among n different near copies still takes n²/2 comparisons in all.
+of pairs. The core of such a crowd is found by one comparison per text and needs no others, so a
+mass of near copies costs little more than its size. Only the texts outside the core meet everyone.
 """
 
 from collections.abc import Iterator
@@ -22,11 +23,11 @@ from pyspark.sql import functions as F
 from centavo.distributed.components import connected_components
 from centavo.distributed.lookup import Lookup, lookup
 from centavo.distributed.materialize import materialize
-from centavo.llm import arrays, frames, tasks, tiles
+from centavo.llm import arrays, cores, frames, tasks, tiles
 from centavo.llm.minhash import SIGNATURE_VALUE, Similarity
 
-SIGNATURES_PER_BLOCK = 4096
-TEXTS_PER_BLOCK = 512
+SIGNATURES_PER_BLOCK = 1024
+TEXTS_PER_BLOCK = 250
 SHINGLES_PER_BLOCK = 250_000
 
 _SKETCH = "digest binary, n_shingles long, signature binary"
@@ -41,16 +42,17 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     words; null and blank texts equal each other. Repeated rows are copies, of which one at most is
     kept. Other columns are ignored.
     """
-    return _classes(frames.keyed(docs), similarity).drop("key")
+    return _classes(frames.keyed(docs), similarity, count_links=True).drop("key")
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The one row of each of the `similarity_classes` that is kept, with its columns unchanged."""
     rows = frames.keyed(docs)
-    return frames.survivors(rows, _classes(rows, similarity), docs)
+    return frames.survivors(rows, _classes(rows, similarity, count_links=False), docs)
 
 
-def _classes(rows: DataFrame, similarity: Similarity) -> DataFrame:
+def _classes(rows: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
+    """Without `count_links`, `n_links` leaves out links that the classes do not depend on."""
     sketched = tasks.with_computed(rows, "sketch", _SKETCH, partial(_sketch, similarity), "text")
     sketches = materialize(sketched.select("key", "doc_id", "sketch.*"))
     distinct = materialize(
@@ -61,8 +63,9 @@ def _classes(rows: DataFrame, similarity: Similarity) -> DataFrame:
         )
     )
     neighbours = connected_components(_plausible_links(distinct, similarity)).toDF("key", "group")
-    members = materialize(frames.attach(distinct, frames.settle(neighbours)))
-    verified = frames.settle(_verified_links(members, rows.select("key", "text"), similarity))
+    wanted = frames.attach(distinct.drop("digest", "doc_id"), frames.settle(neighbours))
+    members = frames.settle(frames.attach(rows.select("key", "text"), materialize(wanted)))
+    verified = frames.settle(_verified_links(members, similarity, count_links))
 
     alone = F.col("class_key").isNull()
     return lookup(sketches, _shared_classes(distinct, verified), ["digest"], "left").select(
@@ -93,43 +96,80 @@ def _plausible_links(distinct: DataFrame, similarity: Similarity) -> DataFrame:
     bucket = F.xxhash64(band, F.substring("signature", band * width + 1, width))
     bands = F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1)))
     entries = distinct.withColumn("band", bands).select(bucket.alias("group"), "key")
-    shared = frames.settle(entries.groupBy("group").count().where(F.col("count") > 1))
-    candidates = Lookup.of(shared, ["group"]).join(entries)
-    signed = frames.attach(candidates, distinct.select("key", "signature"))
-    dealt = tiles.deal(signed, F.ceil(F.col("count") / SIGNATURES_PER_BLOCK), "signature")
-    links = tasks.map_partitions(dealt, partial(_prune_tiles, similarity), "one long, other long")
+    buckets = entries.groupBy("group").agg(F.count("*").alias("size"), F.min("key").alias("leader"))
+    leader = F.when(F.col("size") > SIGNATURES_PER_BLOCK, F.col("leader")).alias("leader")
+    shared = frames.settle(buckets.where(F.col("size") > 1).select("group", leader))
+    candidates = frames.settle(Lookup.of(shared, ["group"]).join(entries))
+
+    signatures = distinct.select("key", "signature")
+    to_leaders = _links_to_leaders(candidates.dropna(subset="leader"), signatures, similarity)
+    marked = _with_core(candidates, to_leaders, ["key", "leader"])
+    signed = frames.attach(tiles.with_blocks(marked, F.lit(1), SIGNATURES_PER_BLOCK), signatures)
+    prune = partial(_prune_tiles, similarity)
+    links = tasks.map_partitions(tiles.deal(signed, "signature"), prune, "one long, other long")
+    links = links if to_leaders is None else links.union(to_leaders)
     return links.where(F.col("one") != F.col("other")).distinct()
 
 
+def _links_to_leaders(
+    crowd: DataFrame, signatures: DataFrame, similarity: Similarity
+) -> DataFrame | None:
+    """The cores of crowded buckets: each `key` whose pair with its `leader` survives pruning."""
+
+    def survives(own: pa.Array, leaders: pa.Array) -> pa.Array:
+        rows = np.arange(len(own))
+        both = _signatures(pa.concat_arrays([own, leaders]))
+        return pa.array(np.isin(rows, similarity.prune(both, rows, rows + len(own))[0]))
+
+    if crowd.isEmpty():
+        return None
+    pairs = materialize(frames.attach(crowd.select("key", "leader").distinct(), signatures))
+    leaders = pairs.where(F.col("key") == F.col("leader")).select("leader", "signature")
+    paired = Lookup.of(leaders.toDF("leader", "leading"), ["leader"]).join(pairs)
+    tested = tasks.with_computed(paired, "survives", "boolean", survives, "signature", "leading")
+    return materialize(tested.where("survives").select("key", "leader"))
+
+
+def _with_core(members: DataFrame, core: DataFrame | None, keys: list[str]) -> DataFrame:
+    if core is None:
+        return members.withColumn("core", F.lit(False))
+    marked = frames.attach(members, core.select(*keys, F.lit(True).alias("core")), "left", keys)
+    return frames.settle(marked.fillna({"core": False}))
+
+
 def _prune_tiles(
     similarity: Similarity, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[tasks.Columns]:
     for held in tiles.read(batches):
-        signatures, forest = _signatures(held.rows), tiles.Forest(held.rows["key"].to_numpy())
+        signatures = _signatures(held.rows["signature"])
+        forest = tiles.Forest(held.rows["key"].to_numpy())
         for pairs in held.pairs():
             forest.link(*similarity.prune(signatures, *forest.apart(*pairs)))
         yield forest.spanning_links()
 
 
-def _verified_links(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _verified_links(members: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
     """Spanning links of the similar pairs, each with some of the `links` of its text `one`."""
-    n_texts = F.count("*")
-    needed = F.greatest(n_texts / TEXTS_PER_BLOCK, F.sum("n_shingles") / SHINGLES_PER_BLOCK)
-    blocks = members.groupBy("group").agg(F.least(F.ceil(needed), n_texts).alias("n_blocks"))
-    sized = lookup(members, blocks.where(F.col("n_blocks") > 1), ["group"], "left")
-    wanted = materialize(sized.select("key", "group", "n_blocks", "signature", "copies"))
-    n_blocks = F.coalesce("n_blocks", F.lit(1))
-    dealt = tiles.deal(frames.attach(texts, wanted), n_blocks, "signature", "copies", "text")
+    load = F.greatest("n_shingles", F.lit(SHINGLES_PER_BLOCK // TEXTS_PER_BLOCK))
+    sizes = members.groupBy("group").agg(F.count("*").alias("size"), F.sum(load).alias("load"))
+    crowded = materialize(sizes.where(F.col("load") > SHINGLES_PER_BLOCK).drop("load"))
+    find_core = cores.clique if count_links else cores.star
+    core = None if crowded.isEmpty() else materialize(find_core(members, crowded, similarity))
+
+    sized = tiles.with_blocks(_with_core(members, core, ["key"]), load, SHINGLES_PER_BLOCK)
+    dealt = tiles.deal(sized, "signature", "copies", "text")
     verify = partial(_verify_tiles, similarity)
-    return tasks.map_partitions(dealt, verify, "one long, other long, links long")
+    links = tasks.map_partitions(dealt, verify, "one long, other long, links long")
+    return links if core is None else links.union(core)
 
 
 def _verify_tiles(
     similarity: Similarity, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[tasks.Columns]:
     for held in tiles.read(batches):
-        signatures, forest = _signatures(held.rows), tiles.Forest(held.rows["key"].to_numpy())
-        sets = _ShingleSets(*similarity.shingles(held.rows["text"]), held.bounds)
+        signatures = _signatures(held.rows["signature"])
+        forest = tiles.Forest(held.rows["key"].to_numpy())
+        sets = _ShingleSets(similarity.shingle_sets(held.rows["text"]), held.bounds)
         copies, links = held.rows["copies"].to_numpy(), np.zeros(len(held.rows), np.int64)
         for pairs in held.pairs():
             one, other = similarity.prune(signatures, *pairs)
@@ -141,17 +181,14 @@ def _verify_tiles(
         yield {**forest.spanning_links(), "links": forest.totals(links)}
 
 
-def _signatures(rows: pa.RecordBatch) -> np.ndarray:
-    joined = b"".join(rows["signature"].to_pylist())
-    return np.frombuffer(joined, SIGNATURE_VALUE).reshape(len(rows), -1)
+def _signatures(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), SIGNATURE_VALUE).reshape(len(column), -1)
 
 
 class _ShingleSets:
     """Each text's shingles as a bitmap over those that at least two texts of its tile hold."""
 
-    def __init__(self, shingles: np.ndarray, bounds: np.ndarray, tile_bounds: np.ndarray):
-        ordered = map(np.sort, np.split(shingles, bounds[1:-1]))
-        sets = [own[arrays.changes(own)] for own in ordered]
+    def __init__(self, sets: list[np.ndarray], tile_bounds: np.ndarray):
         self._sizes = np.array([len(own) for own in sets])
         self._tile, self._tile_bounds = arrays.owners(tile_bounds), tile_bounds
         self._bitmaps = [

@@ -58,6 +58,11 @@ class Similarity:
             shingles[bounds[row]] = xxhash.xxh3_64_intdigest(own)
         return shingles, bounds
 
+    def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
+        """Each text's distinct shingles, ascending."""
+        shingles, bounds = self.shingles(texts)
+        return [own[arrays.changes(own)] for own in map(np.sort, np.split(shingles, bounds[1:-1]))]
+
     def signatures(self, shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """One row of MinHash values per text."""
         seeds = np.arange(1, self.n_values + 1, dtype=np.uint64)

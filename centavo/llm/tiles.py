@@ -2,6 +2,9 @@
 
 A group is dealt into blocks, and a tile is one block against itself or against another. Every pair
 lies in exactly one tile. Pairs exist only as short-lived arrays inside a task, never as rows.
+
+Members that are marked as the `core` of their group need no comparison with each other. They get
+blocks of their own, which meet only the open blocks of the other members.
 """
 
 from collections.abc import Iterator
@@ -12,18 +15,36 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from centavo.distributed.lookup import shuffle_partitions
+from centavo.distributed.lookup import lookup, shuffle_partitions
 from centavo.llm import arrays
 
 _TILE = ("group", "low_block", "high_block")
 _PAIRS_AT_ONCE = 2**16
 
 
-def deal(members: DataFrame, n_blocks: Column, *payload: str) -> DataFrame:
-    """Send each member (`group`, `key`) to the tiles of its block, sorted for `read`."""
-    block, other = F.pmod(F.xxhash64("key"), n_blocks), F.col("other_block")
+def with_blocks(members: DataFrame, load: Column, capacity: int) -> DataFrame:
+    """Add to stored members (`group`, `key`, `core`) their group's numbers of blocks."""
+
+    def blocks(of: Column) -> Column:
+        return F.least(F.ceil(F.sum(F.when(of, load).otherwise(0)) / capacity), F.count_if(of))
+
+    divided = (
+        members.groupBy("group")
+        .agg(blocks(~F.col("core")).alias("n_open"), blocks(F.col("core")).alias("n_core"))
+        .where((F.col("n_open") > 1) | (F.col("n_core") > 0))
+    )
+    return lookup(members, divided, ["group"], "left").fillna({"n_open": 1, "n_core": 0})
+
+
+def deal(members: DataFrame, *payload: str) -> DataFrame:
+    """Send each member from `with_blocks` to the tiles of its block, sorted for `read`."""
+    core, n_open, n_core, other = map(F.col, ("core", "n_open", "n_core", "other_block"))
+    lot = F.xxhash64("key")
+    block = F.when(core, n_open + F.pmod(lot, n_core)).otherwise(F.pmod(lot, n_open))
+    last_other = F.when(core, n_open).otherwise(n_open + n_core) - 1
+    others = F.when(n_open > 0, F.sequence(F.lit(0), last_other))
     return (
-        members.withColumn("other_block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+        members.withColumn("other_block", F.explode(others))
         .select(
             "group",
             F.least(block, other).alias("low_block"),

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from centavo.llm import jaccard_join
+from centavo.llm import jaccard_join, tiles
 from centavo.llm.jaccard_join import drop_near_copies, similarity_classes
 from centavo.llm.minhash import Similarity
 from tests.comparison import assert_same_rows, rows_of
@@ -76,6 +76,19 @@ def test_the_smallest_id_of_each_class_stays(spark, corpus):
     assert_same_rows(rows_of(drop_near_copies(documents(spark, corpus)).select("doc_id")), expected)
 
 
+@pytest.mark.usefixtures("small_tiles")
+def test_a_mass_of_close_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    def recorded(*arguments):
+        dealt.append(deal(*arguments))
+        return dealt[-1]
+
+    deal, dealt, base = tiles.deal, [], prose("base", 300)
+    monkeypatch.setattr(tiles, "deal", recorded)
+    result = similarity_classes(documents(spark, [(n, edited(base, n, 1)) for n in range(2000)]))
+    assert_same_rows(rows_of(result), [(n, 0, 2000, 1999, n == 0) for n in range(2000)])
+    assert dealt[0].count() < 2000 * 5 and dealt[1].isEmpty()
+
+
 def test_pruning_drops_unlike_pairs_and_keeps_those_at_the_threshold():
     similarity, n_pairs = Similarity(), 1000
 

@@ -70,7 +70,7 @@ class Template:
     def read_turns(self, formatted: Column) -> Column:
         """The `role` and `text` of each turn of a transcript, from its text alone."""
         name_start, name_end, turn_end = map(re.escape, self.other)
-        openings, closings = ("|".join(map(re.escape, marks)) for marks in zip(*self.turns.values()))
+        openings, closings = ("|".join(map(re.escape, side)) for side in zip(*self.turns.values()))
         turn = f"(?s)(?:({openings})|{name_start}(.*?){name_end})(.*?)(?:{closings}|{turn_end})"
         groups = (
             F.regexp_extract_all(formatted, F.lit(turn), number).alias(name)

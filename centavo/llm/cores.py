@@ -53,8 +53,9 @@ def _closeness(crowd: DataFrame, voters: DataFrame, similarity: Similarity) -> D
     There are fewer of those than twice the shingles of the average voter.
     """
     schema = "group long, size long, shingle long, holders long"
+    ballots = voters.select("group", "size", "text")
     consensus = (
-        tasks.map_batches(voters.select("group", "size", "text"), partial(_vote, similarity), schema)
+        tasks.map_batches(ballots, partial(_vote, similarity), schema)
         .groupBy("group", "size", "shingle")
         .agg(F.sum("holders").alias("holders"))
         .where(2 * F.col("holders") > F.col("size"))

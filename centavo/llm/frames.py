@@ -34,7 +34,7 @@ def unshelve(rows: DataFrame, table: DataFrame, /, **results: Column) -> DataFra
 
 
 def keyed(docs: DataFrame) -> DataFrame:
-    """Shelved documents with a unique `key` that rises with `doc_id`.
+    """Shelved documents with a unique `key` that rises with their whole-number `doc_id`.
 
     Where ids are unique, they are the keys. Otherwise the rows are numbered and stored: null ids
     come first, and rows that share an id are ordered by a hash of their text.
@@ -71,6 +71,17 @@ def survivors(rows: DataFrame, verdicts: DataFrame, docs: DataFrame) -> DataFram
     return unshelve(attach(rows, dropped, "anti"), docs)
 
 
+def sorted_contains(values: Column, wanted: Column) -> Column:
+    """Whether an ascending array holds a value, by binary search. False if either is null."""
+
+    def advance(passed: Column, bit: Column) -> Column:
+        further = passed + F.pow(2, bit).cast("int")
+        return F.when(F.get(values, further) <= wanted, further).otherwise(passed)
+
+    bits = F.sequence(F.log2(F.size(values)).cast("int"), F.lit(0))
+    return (F.get(values, F.aggregate(bits, F.lit(0), advance)) == wanted).eqNullSafe(True)
+
+
 def text_or_empty(name: str = "text") -> Column:
     """A text column in which null reads as the empty text."""
     return F.coalesce(F.col(name), F.lit(""))

@@ -57,11 +57,11 @@ def extract_main_text(
     removed = (
         lookup(branches, noisy, ["node"], "semi")
         .groupBy("layout")
-        .agg(F.collect_set("below").alias("removed"))
+        .agg(F.sort_array(F.collect_set("below")).alias("removed"))
     )
 
     def stays(block: Column) -> Column:
-        return ~F.coalesce(F.array_contains("removed", block["leaf"]), F.lit(False))
+        return ~frames.sorted_contains(F.col("removed"), block["leaf"])
 
     eligible = F.filter("blocks", lambda block: block["eligible"])
     main = F.when(F.exists(eligible, stays), F.filter(eligible, stays)).otherwise(eligible)

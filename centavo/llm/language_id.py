@@ -118,7 +118,7 @@ def _letter_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 
 def _features(words: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the words, or of their n-grams with a space on each side, and whose they are."""
+    """The hashes of the words, or of their n-grams between two spaces, and whose they are."""
     if order == _WORD:
         return np.arange(len(words)), Words.of(words).hashes().view(np.int64)
     padded = pc.binary_join_element_wise("", words.cast(pa.string()), "", " ")
@@ -147,8 +147,10 @@ def _count_features(
     for batch in batches:
         for order in range(longest_gram + 1):
             word, hashes = _features(batch["word"], order)
-            uses = pa.table(batch.drop_columns("word").take(word)).append_column("feature", [hashes])
-            summed = uses.group_by(["lang", "feature"], use_threads=False).aggregate([("uses", "sum")])
+            uses = pa.table(batch.select(["lang", "uses"]).take(word))
+            uses = uses.append_column("feature", [hashes])
+            by_feature = uses.group_by(["lang", "feature"], use_threads=False)
+            summed = by_feature.aggregate([("uses", "sum")])
             yield {
                 "lang": summed["lang"].combine_chunks(),
                 "order": np.full(len(summed), order),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from centavo.distributed.lookup import lookup
 from centavo.distributed.materialize import materialize
-from centavo.llm.frames import shelve, unshelve
+from centavo.llm.frames import shelve, sorted_contains, unshelve
 
 _BLANKS = " \t\x0b\x0c\r"
 
@@ -30,20 +30,18 @@ def remove_boilerplate_lines(
     per_site = (
         _boilerplate(rows, max_ratio, min_pages)
         .groupBy("_site")
-        .agg(F.collect_list("line").alias("_boilerplate"))
+        .agg(F.sort_array(F.collect_list("line")).alias("_boilerplate"))
     )
     text, lines, kept = F.col("text"), F.col("_lines"), F.col("_kept")
-    found = F.array_intersect("_boilerplate", F.transform(lines, _line_hash))
 
-    def stays(line: Column) -> Column:
-        return ~F.coalesce(F.array_contains("_found", _line_hash(line)), F.lit(False))
+    def unless_boilerplate(line: Column, line_hash: Column) -> Column:
+        return F.when(~sorted_contains(F.col("_boilerplate"), line_hash), line)
 
+    judged = F.zip_with(lines, F.transform(lines, _line_hash), unless_boilerplate)
     cleaned = (
         lookup(rows, per_site, ["_site"], "left")
         .withColumn("_lines", _lines(text))
-        # As a generator's output the intersection is made once per page, and not once per line.
-        .withColumn("_found", F.explode(F.array(found)))
-        .withColumn("_kept", F.filter(lines, stays))
+        .withColumn("_kept", F.array_compact(judged))
     )
     return unshelve(
         cleaned,

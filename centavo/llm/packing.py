@@ -57,8 +57,10 @@ def pack_documents(
     """
     if window < 1:
         raise ValueError("a window holds at least one token")
-    rows = frames.shelve(docs, "doc_id", "text").select(
-        F.col("doc_id").cast("long"), frames.text_or_empty().alias("text")
+    rows = frames.keyed(docs).select(
+        F.col("doc_id").cast("long"),
+        frames.text_or_empty().alias("text"),
+        F.xxhash64("key").alias("tie"),
     )
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
     packer = _Packer(definition, end_id, window, shard_bytes, query_terms)
@@ -95,7 +97,6 @@ def _in_topic_order(rows: DataFrame) -> DataFrame:
     n_rows = rows.count()
     most_parts = shuffle_partitions(rows.sparkSession)
     n_parts = min(most_parts, math.ceil((n_rows + 1) / LEAST_DOCUMENTS_PER_TASK))
-    rows = rows.withColumn("tie", F.xxhash64("doc_id", "text"))
     place = partial(_place, _topic_cuts(rows, n_rows, n_parts))
     return (
         tasks.with_computed(rows, "place", "topic long, part int", place, "text", "tie")

@@ -5,15 +5,17 @@ import pytest
 _MANY_PIECES = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "17",
 }
 
 
 @pytest.fixture
 def as_at_scale(spark):
-    """Nothing is broadcast, and the rows are spread over many partitions and batches."""
+    """Nothing is broadcast, and the rows are spread over several partitions and batches."""
+    before = {name: spark.conf.get(name) for name in _MANY_PIECES}
     for name, value in _MANY_PIECES.items():
         spark.conf.set(name, value)
     yield
-    for name in _MANY_PIECES:
-        spark.conf.unset(name)
+    for name, value in before.items():
+        spark.conf.set(name, value)

@@ -38,7 +38,8 @@ def test_a_template_is_learnt_from_the_pages_of_its_own_host(spark):
 
 def test_importance_is_the_blend_of_two_entropies(spark):
     pages = [("//a", f"<div>fixed</div><ul>pair {n // 2}</ul><ol>own {n}</ol>") for n in range(4)]
-    tree = dict(rows_of(style_tree(parse_pages(table(spark, PAGES, pages))).select("node", "importance")))
+    nodes = style_tree(parse_pages(table(spark, PAGES, pages)))
+    tree = dict(rows_of(nodes.select("node", "importance")))
     leaves = [block.leaf for block in dom.parse("a", pages[0][1])[1]]
     assert [tree[leaf] for leaf in leaves] == pytest.approx([0, 0.9 * 0.5, 0.9])
 
@@ -49,7 +50,7 @@ def test_importance_is_the_blend_of_two_entropies(spark):
         ("<p>a &amp;amp; &lt;b&gt;&#x1F600;\n\t c<br>d<p>e<b>f</b>g", "a &amp; <b>😀 c d efg"),
         ('<title>t</title><script>var p="</p>";</script><style>p{}</style><!-- c -->x', "x"),
         ("<header>h</header><nav>n</nav>x<aside>a</aside><form>f</form><footer>f</footer>", "x"),
-        ("<div class='ad'>a</div><div id=cookieNotice>c</div><div class='lead shadow'>x</div>", "x"),
+        ("<div class=ad>a</div><div id=cookieNotice>c</div><div class='lead shadow'>x</div>", "x"),
         ("out<article><header><h1>t</h1></header>x<ol class=comments><li>c</ol></article>", "t x"),
         ("<form><div class=has-sidebar><main>x<div role=navigation>n</div></main></form>", "x"),
         ("<article>x</article><section id=comments><article>c</article></section>", "x"),

@@ -46,6 +46,12 @@ def test_odd_rows_have_defined_results(spark):
     )
 
 
+def test_a_long_page_that_is_nearly_all_boilerplate_keeps_its_own_line(spark):
+    template = "\n".join(f"line {n}" for n in range(100_000))
+    result = cleaned(spark, [("a", f"{template}\nown {n}") for n in range(2)], min_pages=2)
+    assert_same_rows(result, [("a", f"own {n}", 100_001, 100_000) for n in range(2)])
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert cleaned(spark, []) == []
 

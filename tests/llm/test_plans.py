@@ -30,14 +30,15 @@ def test_query_matches_its_sql(spark, sample_dir, query, sql):
 
 def test_held_out_languages_are_recognised(spark, sample_dir):
     held_out = plans.document_languages(spark, sample_dir).where("held_out")
-    judged = held_out.join(tables.documents(spark, sample_dir), "doc_id").select("lang", "lang_pred")
-    right = [lang == predicted for lang, predicted in rows_of(judged)]
+    judged = held_out.join(tables.documents(spark, sample_dir), "doc_id")
+    right = [lang == predicted for lang, predicted in rows_of(judged["lang", "lang_pred"])]
     assert len(right) > 200 and sum(right) >= 0.97 * len(right)
 
 
 def test_the_verdicts_agree_with_the_quality_labels(spark, sample_dir):
     labels = spark.read.parquet(f"{sample_dir}/labels.parquet")
-    judged = plans.quality_verdicts(spark, sample_dir).where("NOT base_failed").join(labels, "doc_id")
+    verdicts = plans.quality_verdicts(spark, sample_dir)
+    judged = verdicts.where("NOT base_failed").join(labels, "doc_id")
     right = [kept == bool(good) for kept, good in rows_of(judged.select("kept", "quality"))]
     assert len(right) > 200 and sum(right) >= 0.99 * len(right)
 

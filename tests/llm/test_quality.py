@@ -63,7 +63,8 @@ def test_measurements_match_brute_force(spark):
 
 
 def test_each_rule_sets_its_own_bit(ledger):
-    assert [Rule(mask) for (mask,) in rows_of(ledger.select("failed_rules"))] == [*FAILURES.values()]
+    masks = [Rule(mask) for (mask,) in rows_of(ledger.select("failed_rules"))]
+    assert masks == list(FAILURES.values())
 
 
 @pytest.mark.parametrize(
@@ -75,8 +76,8 @@ def test_each_rule_sets_its_own_bit(ledger):
     ],
 )
 def test_any_policy_applies_to_a_stored_ledger(ledger, policy, kept):
-    verdicts = quality.apply_policy(ledger, policy).where("kept")
-    assert rows_of(verdicts.select("doc_id", "policy_version")) == [(n, policy.version) for n in kept]
+    verdicts = quality.apply_policy(ledger, policy).where("kept").select("doc_id", "policy_version")
+    assert rows_of(verdicts) == [(n, policy.version) for n in kept]
 
 
 def test_ablations_tell_what_each_rule_costs(ledger):

@@ -1,5 +1,7 @@
 """An average ticket that a few huge amounts cannot distort."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,9 +49,12 @@ def clipped_averages(transactions: DataFrame, deviations: float = 3, passes: int
 
     moments, tightened = _moments(), _tightened(deviations)
     limits = Lookup.of(unclipped, ["key"])
-    for _ in range(passes):
-        measured = limits.join(amounts).groupBy("key").agg(*moments)
-        limits = limits.followed_by(measured.select("key", *tightened))
+    for done in range(passes):
+        # An institution from which a pass removed nothing is settled for good.
+        moving = F.col("rounds") >= done - 1
+        unsettled = replace(limits, table=limits.table.where(moving))
+        measured = unsettled.join(amounts).groupBy("key").agg(*moments).select("key", *tightened)
+        limits = limits.followed_by(measured.union(limits.table.where(~moving)).hint("rebalance"))
 
     total = F.col("median").cast("double") * F.col("n_kept") + F.col("sum")
     return (

@@ -45,7 +45,7 @@ def stream_approx_median_ticket(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_hourly_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per clock hour and type, corrected as late lines arrive."""
     stored = replay_feed(spark, data_dir, windows.start_hourly_windows)
-    return as_doubles(stored.read(windows.HOURLY_WINDOWS))
+    return as_doubles(stored.read(windows.HOURLY_WINDOWS).drop("day"))
 
 
 STREAM_HOURLY_WINDOWS_SQL = f"""

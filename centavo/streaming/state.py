@@ -5,6 +5,8 @@ from contextlib import AbstractContextManager, ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
+STORES_SETTING = "spark.centavo.stateStores"
+
 _PARTITIONS = "spark.sql.shuffle.partitions"
 # A cluster that allocates executors on demand may have next to no cores when a stream starts.
 _LEAST_CORES = 8
@@ -17,9 +19,13 @@ _ON_DISK = {
 
 
 def small_state(spark: SparkSession) -> AbstractContextManager:
-    """For subtotals: at most one state store per core, since every batch commits each of them."""
+    """For subtotals: at most one state store per core, since every batch commits each of them.
+
+    A session that expects its cluster to grow names another number in `STORES_SETTING`.
+    """
     cores = max(spark.sparkContext.defaultParallelism, _LEAST_CORES)
-    return _settings(spark, {_PARTITIONS: min(int(spark.conf.get(_PARTITIONS)), cores)})
+    stores = spark.conf.get(STORES_SETTING, None) or min(int(spark.conf.get(_PARTITIONS)), cores)
+    return _settings(spark, {_PARTITIONS: stores})
 
 
 def large_state(spark: SparkSession) -> AbstractContextManager:

@@ -8,8 +8,14 @@ from centavo.functions.dates import minute_of_day, plus_minutes
 from centavo.operators.master import subtotals
 from centavo.operators.parsing import feed_transactions, is_valid, parse_feed
 from centavo.schemas import AMOUNT, DOUBLE, LONG, MOMENT, TEXT, TOTAL, struct
-from centavo.sources.store import Table
-from centavo.streaming.runner import DEFAULT_INTERVAL, Batch, start_committing, start_replacing
+from centavo.sources.store import Patch, Table
+from centavo.streaming.runner import (
+    DEFAULT_INTERVAL,
+    Batch,
+    Changes,
+    start_committing,
+    start_replacing,
+)
 from centavo.streaming.state import small_state
 
 HOURLY_WINDOWS = Table(
@@ -21,7 +27,9 @@ HOURLY_WINDOWS = Table(
         soma_valor=TOTAL,
         max_valor=AMOUNT,
         min_valor=AMOUNT,
+        day=TEXT,
     ),
+    section="day",
 )
 FEED_HEALTH = Table(
     "feed_health", struct(window_start=MOMENT, n_lines=LONG, n_rejected=LONG, reject_rate=DOUBLE)
@@ -34,20 +42,23 @@ def start_hourly_windows(
     """Keep `HOURLY_WINDOWS`: totals per type and clock hour of the transaction's own date and time.
 
     Lines without a real clock time are left out; none is dropped for being late. Each batch emits
-    only the windows it changed, and those replace their stored rows.
+    only the windows it changed, and only the days that hold them are rewritten.
     """
-    keys, figures = HOURLY_WINDOWS.schema.names[:2], HOURLY_WINDOWS.schema.names[2:]
+    keys, figures = HOURLY_WINDOWS.schema.names[:2], HOURLY_WINDOWS.schema.names[2:-1]
     timed = (
         feed_transactions(lines)
         .where(minute_of_day(F.col("hora_completa")).isNotNull())
         .withColumn("window_start", plus_minutes(F.col("data"), F.col("hora_simples") * 60))
     )
 
-    def upsert(batch: Batch) -> dict[Table, DataFrame]:
-        versions = batch.before.read(HOURLY_WINDOWS).unionByName(batch.rows)
+    def upsert(batch: Batch) -> Changes:
+        date = F.col("window_start").cast("date")
+        changed = batch.keep(batch.rows.withColumn("day", date.cast(TEXT)))
+        days = [day for (day,) in changed.select("day").distinct().collect()]
+        versions = batch.before.read(HOURLY_WINDOWS, days).unionByName(changed)
         # The count comes first and only grows, so the greater row of a window is the newer one.
-        newest = versions.groupBy(*keys).agg(F.max(F.struct(*figures)).alias("newest"))
-        return {HOURLY_WINDOWS: newest.select(*keys, "newest.*")}
+        newest = versions.groupBy("day", *keys).agg(F.max(F.struct(*figures)).alias("newest"))
+        return {HOURLY_WINDOWS: Patch(newest.select("*", "newest.*"), days, retired=days)}
 
     with small_state(lines.sparkSession):
         return start_committing(subtotals(timed, keys), folder, upsert, every, "update")

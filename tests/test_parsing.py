@@ -5,7 +5,6 @@ import itertools
 from datetime import date
 from decimal import Decimal
 
-import pytest
 from pyspark.sql import functions as F
 
 from centavo import schemas

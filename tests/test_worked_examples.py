@@ -145,7 +145,7 @@ def test_gaps_lie_between_plain_numbers_however_far_apart(check):
 
 
 def test_files_and_feed_match_if_they_hold_the_same_versions(check):
-    records = [f"{fields},01/03/2025" for fields in ('1,"1,5"', '1,"1,5"', "2,1", "2,2", "3,1", ",1")]
+    records = [f"{own},01/03/2025" for own in ('1,"1,5"', '1,"1,5"', "2,1", "2,2", "3,1", ",1")]
     feed = hourly_feed(*(f"{fields};01/03/2025" for fields in ("1;1.5", "2;1", "3;bad", "4;1")))
     expected = [
         ("1", 2, 1, "match"),
@@ -174,7 +174,8 @@ def test_a_delay_of_seven_days_is_within_the_week(check):
 
 
 def test_the_tie_out_shows_what_each_breakdown_leaves_out(check):
-    history = [Row("1", 1, instituicao=None), Row(None, 2, tipo=None), Row("3", 4, day(40), "xx", "")]
+    history = [Row("1", 1, instituicao=None), Row(None, 2, tipo=None)]
+    history.append(Row("3", 4, day(40), "xx", ""))
     expected = [
         ("mes", 2, 7.0, 2, 0.0, 0),
         ("inst", 2, 6.0, 1, 1.0, 1),
@@ -210,7 +211,7 @@ def test_type_shares_are_null_where_a_month_sums_to_zero(check):
 
 
 def test_the_heatmap_runs_from_monday_to_sunday_and_has_no_holes(check):
-    history = [Row("1", 4, day(1), "23:59"), Row(None, 6, day(1), "23"), Row(None, 5, day(2), "0:00")]
+    history = [Row("1", 4, day(1), "23:59"), Row(None, 6, day(1), "23"), Row(None, 5, day(2), "0")]
     history += [Row(hora_completa=time) for time in ("24:00", "-1:00", None)]
     cells = dict.fromkeys(product(range(1, 8), range(24)), (0, 0.0, None))
     cells |= {(7, 23): (1, 10.0, 10.0), (1, 0): (0, 5.0, None)}
@@ -241,7 +242,8 @@ def test_each_institutions_headlines_count_only_rows_with_an_id(check):
 
 def test_repeats_take_separate_places_among_the_ten_largest(check):
     history = [*[Row("1", 50)] * 7, Row("9", 5, day(-1)), Row(None, 5), Row("2", 5), Row("10", 5)]
-    best = [*[("1", 50.0, day(0))] * 7, ("9", 5.0, day(-1)), ("10", 5.0, day(0)), ("2", 5.0, day(0))]
+    best = [("1", 50.0, day(0))] * 7
+    best += [("9", 5.0, day(-1)), ("10", 5.0, day(0)), ("2", 5.0, day(0))]
     expected = [("A", place, *row, "09:00", "PIX") for place, row in enumerate(best, 1)]
     check("largest_transactions", expected, history)
 

@@ -18,6 +18,7 @@ from centavo.distributed.lookup import Lookup, lookup, shuffle_partitions
 from centavo.distributed.materialize import materialize
 from centavo.llm import arrays, frames, tasks
 from centavo.llm.quotient_filter import QuotientFilter
+from centavo.llm.sieve import join_texts
 
 _FINGERPRINTS_PER_FILTER = 2**21
 _FILTERS = (
@@ -53,7 +54,7 @@ def _verdicts(rows: DataFrame, fingerprint_bits: int) -> DataFrame:
     digests = materialize(digested.select("key", "doc_id", "of.*"))
 
     suspects = lookup(digests, _repeated_fingerprints(digests), ["fingerprint"], "semi")
-    groups = _equal_texts(frames.attach(texts, materialize(suspects.select("key")), "semi"))
+    groups = _equal_texts(join_texts(texts, materialize(suspects.select("key")), "semi"))
     alone = F.col("keep_key").isNull()
     return (
         Lookup.of(frames.settle(groups), ["sha256"])

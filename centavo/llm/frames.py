@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from centavo.distributed.lookup import Lookup
 from centavo.distributed.materialize import materialize
 from centavo.distributed.running import number_rows
+from centavo.llm.sieve import join_texts
 
 
 def shelve(table: DataFrame, *needed: str) -> DataFrame:
@@ -68,7 +69,7 @@ def attach(
 def survivors(rows: DataFrame, verdicts: DataFrame, docs: DataFrame) -> DataFrame:
     """The keyed `rows` that `verdicts` marks as `kept`, with the columns of `docs`."""
     dropped = settle(verdicts.where(~F.col("kept")).select("key"))
-    return unshelve(attach(rows, dropped, "anti"), docs)
+    return unshelve(join_texts(rows, dropped, "anti"), docs)
 
 
 def sorted_contains(values: Column, wanted: Column) -> Column:

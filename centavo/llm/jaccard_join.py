@@ -25,6 +25,7 @@ from centavo.distributed.lookup import Lookup, lookup
 from centavo.distributed.materialize import materialize
 from centavo.llm import arrays, cores, frames, tasks, tiles
 from centavo.llm.minhash import SIGNATURE_VALUE, Similarity
+from centavo.llm.sieve import join_texts
 
 SIGNATURES_PER_BLOCK = 1024
 TEXTS_PER_BLOCK = 250
@@ -64,7 +65,7 @@ def _classes(rows: DataFrame, similarity: Similarity, count_links: bool) -> Data
     )
     neighbours = connected_components(_plausible_links(distinct, similarity)).toDF("key", "group")
     wanted = frames.attach(distinct.drop("digest", "doc_id"), frames.settle(neighbours))
-    members = frames.settle(frames.attach(rows.select("key", "text"), materialize(wanted)))
+    members = frames.settle(join_texts(rows.select("key", "text"), materialize(wanted)))
     verified = frames.settle(_verified_links(members, similarity, count_links))
 
     alone = F.col("class_key").isNull()

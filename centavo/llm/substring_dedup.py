@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from centavo.distributed.lookup import Lookup, salt, shuffle_partitions, spread
 from centavo.distributed.materialize import materialize
 from centavo.llm import arrays, frames, tasks
+from centavo.llm.sieve import join_texts
 from centavo.llm.words import Words
 
 # Seeds are chained within blocks of so many words, which bounds the excerpts that travel.
@@ -55,7 +56,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 20, anchor_words: int = 8)
     search = _Search(min_words, min(anchor_words, min_words))
     spans = search.spans(rows.select("key", "text"))
     per_document = spans.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    marked = frames.attach(rows, frames.settle(per_document), "left")
+    marked = join_texts(rows, frames.settle(per_document), "left")
     cut = F.col("cut")
     return frames.unshelve(
         tasks.with_computed(marked, "cut", _CUT, search.cut, "text", "spans"),
@@ -219,7 +220,7 @@ def _with_excerpts(chains: DataFrame, texts: DataFrame) -> DataFrame:
         .groupBy("key")
         .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     )
-    asked = frames.attach(texts, materialize(wanted))
+    asked = join_texts(texts, materialize(wanted))
     excerpts = frames.settle(tasks.map_batches(asked, _excerpts, _EXCERPTS))
     sources = Lookup.of(excerpts.toDF(*source, "source_words"), source)
     with_own = Lookup(excerpts, own, sources.n_bytes).join(chains, ways=F.lit(1))

@@ -231,7 +231,7 @@ def _add_reading_commands(command: AddCommand) -> None:
     obsolete.add_argument("--keep", type=int, default=VERSIONS_KEPT, help="commits (%(default)s)")
 
 
-def _session() -> SparkSession:
+def session() -> SparkSession:
     """The session as submitted. On one machine it is quiet and shuffles one partition per core."""
     settings = {"spark.ui.enabled": False, "spark.python.sql.dataFrameDebugging.enabled": False}
     spark = SparkSession.builder.appName("centavo").config(map=settings).getOrCreate()
@@ -247,6 +247,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("centavo").setLevel(logging.INFO)
-    result = arguments.pop("run")(_session(), **arguments)
+    result = arguments.pop("run")(session(), **arguments)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()

@@ -68,6 +68,14 @@ CLASSIC = Policy("2", ~(Rule.DUPLICATE_LINE_TEXT | Rule.SHOUTING | Rule.ONE_WORD
 CURRENT = Policy("3", ~Rule.DUPLICATE_LINES)
 
 
+def policy_version(version: str) -> Policy:
+    """The policy that gave stored verdicts their `policy_version`."""
+    for policy in (MINIMAL, CLASSIC, CURRENT):
+        if policy.version == version:
+            return policy
+    raise ValueError(f"there is no policy of version {version}")
+
+
 def build_ledger(docs: DataFrame) -> DataFrame:
     """Every row with the `MEASUREMENTS` of its whole `text` and `failed_rules`, a mask of `Rule`s.
 

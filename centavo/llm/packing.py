@@ -7,6 +7,7 @@ seeds the next window, so only the last sequence of a task needs padding.
 """
 
 import math
+from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
@@ -30,6 +31,7 @@ LEAST_DOCUMENTS_PER_TASK = 1000
 _SAMPLES_PER_TASK = 100
 _SEQUENCE_BITS = 36
 _WORDS_PER_CALL = 128
+_CACHE_BYTES = 40 * 2**20
 
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long,"
@@ -216,21 +218,21 @@ def _tokenizer(definition: str) -> Callable[[pa.Array], pa.ListArray]:
         return pa.array([encoding.ids for encoding in encoded], ID_LISTS)
 
     def of_words(words: list[str]) -> pa.ListArray:
-        ids, owners, sizes = [], [], []
+        ids, owners, sizes = array("i"), array("i"), []
         firsts = range(0, len(words), _WORDS_PER_CALL)
         for first in firsts:
             some = words[first : first + _WORDS_PER_CALL]
             encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            owners += encoding.word_ids
+            ids.extend(encoding.ids)
+            owners.extend(encoding.word_ids)
             sizes.append(len(encoding))
         bounds = np.searchsorted(np.repeat(firsts, sizes) + owners, np.arange(len(words) + 1))
-        return arrays.lists(pa.array(ids, pa.int32()), bounds)
+        return arrays.lists(np.asarray(ids), bounds)
 
     def by_word(texts: pa.Array) -> pa.ListArray:
         words = Words.of(texts)
         return cache.ids(words.strings(), words.bounds)
 
-    cache, probe = WordCache(of_words), " of  the\t1\n2\x0b.\x0c,\r\nend "
+    cache, probe = WordCache(of_words, _CACHE_BYTES), " of  the\t1\n2\x0b.\x0c,\r\nend "
     drops_space = of_texts(pa.array([probe])).flatten() == of_words(probe.split()).flatten()
     return by_word if drops_space else of_texts

@@ -26,6 +26,7 @@ from centavo.distributed.materialize import materialize
 from centavo.llm import arrays, frames, maxplus, tasks
 from centavo.llm.words import ID_LISTS, WordCache
 
+_CACHE_BYTES = 8 * 2**20
 _SPACE_MARK = "▁"
 _WORD_END = re.compile("[^ ] ")
 
@@ -176,7 +177,7 @@ class _Vocabulary:
     def __init__(self, model: bytes):
         self._whole = SentencePieceProcessor(model_proto=model)
         self._bare = SentencePieceProcessor(model_proto=model + _SPACES_AS_GIVEN, num_threads=1)
-        self._cache = WordCache(lambda words: pa.array(self._bare.encode(words), ID_LISTS))
+        self._cache = WordCache(self._encode_words, _CACHE_BYTES)
 
         ids = range(self._whole.get_piece_size())
         self._texts = {i: self._piece_text(i) for i in ids if self._is_ordinary(i)}
@@ -229,6 +230,9 @@ class _Vocabulary:
         tail = self._stretch(whole, last_word_start, [_EDGE], end, lasts)
         return maxplus.multiply(head, tail)[0]
 
+    def _encode_words(self, words: list[str]) -> pa.ListArray:
+        return pa.array(self._bare.encode(words), ID_LISTS)
+
     def _states(self, text: str, boundary: int) -> list[_State]:
         """All pieces that could cover the character after a boundary, or that character alone."""
         return [

@@ -32,6 +32,7 @@ def with_computed(
     _prepare(rows.sparkSession)
 
     def computed(*columns: pa.Array) -> pa.Array:
+        _share_allocator()
         return compute(*columns)
 
     # The mark keeps the optimizer from repeating the call in each filter that uses its result.
@@ -53,12 +54,18 @@ def map_partitions(
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def converted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _share_allocator()
         for columns in convert(batch for batch in batches if batch.num_rows):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
 
     return rows.mapInArrow(converted, schema)
 
 
+def _share_allocator() -> None:
+    """Let Arrow and NumPy reuse each other's freed memory, or a worker holds the peaks of both."""
+    pa.set_memory_pool(pa.system_memory_pool())
+
+
 def _prepare(spark: SparkSession) -> None:
     """Bound the batches unless the session does, and give the executors this package."""
     if spark.conf.get(_BATCH_BYTES[0], None) is None:

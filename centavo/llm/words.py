@@ -73,7 +73,7 @@ class WordCache:
     When it outgrows `most_bytes`, it keeps only words that a later batch has asked for again.
     """
 
-    def __init__(self, encode: Callable[[list[str]], pa.ListArray], most_bytes: int = 48 * 2**20):
+    def __init__(self, encode: Callable[[list[str]], pa.ListArray], most_bytes: int):
         self._encode, self._most_bytes = encode, most_bytes
         # The first entry is the empty word, under the largest hash, so every search ends somewhere.
         self._words, self._ids = pa.array([""]), pa.array([[]], ID_LISTS)

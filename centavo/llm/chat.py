@@ -153,7 +153,8 @@ def fold_events(events: DataFrame, part_messages: int = 256) -> DataFrame:
     """
     kind, place = F.col("kind"), F.col("place")
     message = Window.partitionBy("conv_id", "part", "message_id")
-    in_order = message.orderBy("seq", kind == DELTA, "kind", "role", "text")
+    ties = kind == DELTA, "kind", "role", "text"
+    in_order = Window.partitionBy("conv_id", "part").orderBy("message_id", "seq", *ties)
     restart = F.max(F.when(kind != DELTA, F.struct(place, kind))).over(message)
     latest_role = F.max_by("role", F.when(F.col("role").isNotNull(), place)).over(message)
     return (
@@ -162,7 +163,6 @@ def fold_events(events: DataFrame, part_messages: int = 256) -> DataFrame:
         .where(kind.isin(MESSAGE, EDIT, REGENERATE, DELTA, DELETE))
         .withColumn("text", text_or_empty())
         .withColumn("part", F.floor(F.coalesce("message_id", F.lit(0)) / part_messages))
-        .repartition("conv_id", "part")
         .withColumns({"place": F.rank().over(in_order), "number": F.row_number().over(in_order)})
         .where(place == F.col("number"))
         .withColumns({"restart": restart, "role": latest_role})

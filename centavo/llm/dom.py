@@ -39,6 +39,10 @@ _SIDE_WORDS = _names(
     " cookie cookies footer header masthead menu nav navbar navigation newsletter notice popup"
     " promo related share sidebar social sponsor sponsored subscribe"
 )
+# Whole classes or ids by which a page without `article` or `main` may name its content.
+_CONTENT_NAMES = _names(
+    "article article-body content entry entry-content main main-content post post-content story"
+)
 # Classes that describe a layout or a subject, such as `has-sidebar` or `tag-social`.
 _DESCRIPTIVE = ("category-", "has-", "no-", "tag-", "with-")
 
@@ -49,6 +53,7 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 # Containers nested deeper share a node with their ancestor; their text is kept all the same.
 _DEEPEST_NODE = 48
+_MENU_LINK_SHARE = 0.6
 
 
 class Block(NamedTuple):
@@ -91,6 +96,8 @@ class _Container:
     children: list[str] = field(default_factory=list)
     namesakes: dict[str, int] = field(default_factory=dict)
     block_tags: list[str] = field(default_factory=list)
+    chars: int = 0
+    link_chars: int = 0
 
     @property
     def leaf(self) -> int:
@@ -111,6 +118,8 @@ class _Element(NamedTuple):
     aside: bool = False
     in_main: bool = False
     in_article: bool = False
+    in_content: bool = False
+    in_link: bool = False
 
 
 class _Reader(HTMLParser):
@@ -136,13 +145,26 @@ class _Reader(HTMLParser):
         ]
 
     def blocks(self) -> list[Block]:
-        """Where a page marks its article, or else its main part, only that is eligible."""
-
-        def standing(element: _Element) -> int:
-            return -1 if element.aside else 2 * element.in_main + element.in_article
-
-        best = max([0, *(standing(element) for element, _ in self._texts)])
-        return [Block(at.container.leaf, text, standing(at) == best) for at, text in self._texts]
+        """Where a page marks its article, or else its main part, only that is eligible.
+
+        Elsewhere a leaf that is mostly links is taken for a menu, and what is named as the content
+        is believed if it holds most of the remaining text.
+        """
+
+        def standing(at: _Element) -> int:
+            marked = 2 * at.in_main + at.in_article
+            is_menu = not marked and at.container.link_chars > _MENU_LINK_SHARE * at.container.chars
+            return -1 if at.aside or is_menu else marked
+
+        standings = [standing(at) for at, _ in self._texts]
+        best, chars_if_named = max([0, *standings]), Counter()
+        for (at, text), own in zip(self._texts, standings):
+            chars_if_named[at.in_content] += len(text) * (own == best == 0)
+        unnamed_too = chars_if_named[True] <= chars_if_named[False]
+        return [
+            Block(at.container.leaf, text, own == best and (at.in_content or unnamed_too))
+            for (at, text), own in zip(self._texts, standings)
+        ]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
@@ -172,8 +194,11 @@ class _Reader(HTMLParser):
             self._n_open[closed] -= 1
 
     def handle_data(self, data: str) -> None:
-        if not self._open[-1].unseen:
+        element = self._open[-1]
+        if not element.unseen:
             self._pending.append(data)
+            if element.in_link:
+                element.container.link_chars += len(data.strip())
 
     def parse_marked_section(self, start: int, report: int = 1) -> int:
         """Like a browser, take `<![` for a comment. The base class fails on unknown sections."""
@@ -197,7 +222,7 @@ class _Reader(HTMLParser):
         hints = _side_hints(label) if attrs else set()
         if tag in _SIDE_ELEMENTS or role in _SIDE_ROLES:
             hints.add(role or tag)
-        if parent.in_article:
+        if parent.in_article or parent.in_main:
             hints.discard("header")  # it holds the article's own heading
         is_main = "main" in (tag, role)
         hidden = "hidden" in attrs or "style" in attrs and _HIDING_STYLE.search(attrs["style"])
@@ -208,12 +233,15 @@ class _Reader(HTMLParser):
             aside=not is_main and (parent.aside or bool(hints)),
             in_main=parent.in_main or is_main,
             in_article=parent.in_article or "article" in (tag, role),
+            in_content=parent.in_content or not _CONTENT_NAMES.isdisjoint(label.split()),
+            in_link="href" in attrs if tag == "a" else parent.in_link and tag not in _CONTAINERS,
         )
 
     def _end_block(self) -> None:
         if self._pending and (text := " ".join("".join(self._pending).split())):
             element = self._open[-1]
             element.container.block_tags.append(element.tag)
+            element.container.chars += len(text)
             self._texts.append((element, text))
         self._pending.clear()
 

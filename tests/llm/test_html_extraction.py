@@ -60,8 +60,11 @@ def test_importance_is_the_blend_of_two_entropies(spark):
         ("<div>" * 5000 + "deep", "deep"),
         ("<![bogus[ ]]>1 < 2", "1 < 2"),
         ("<p>cut &amp off<a href='/half", "cut & off"),
+        ("<div><a href=/>Home</a> | <a href=/a>News</a></div><p>See <a href=/b>it</a>", "See it"),
+        ("<div>a teaser</div><div id=content>the longer story</div>", "the longer story"),
+        ("<div class=content>a box</div><div>the longer story</div>", "a box the longer story"),
     ],
-    ids=range(13),
+    ids=range(16),
 )
 def test_markup_tells_what_may_be_the_article(html, expected):
     assert " ".join(block.text for block in dom.parse("", html)[1] if block.eligible) == expected

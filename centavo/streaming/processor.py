@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from centavo import schemas
+from centavo.distributed.materialize import materialize
 from centavo.jobs.loads import MASTER
 from centavo.operators import reports
 from centavo.operators.master import MASTER_KEYS, merge_masters, merged_measures, subtotals
@@ -16,7 +17,7 @@ from centavo.sources import deliveries, feed
 from centavo.sources.publications import publish
 from centavo.sources.scratch import scratch_folder
 from centavo.sources.store import Patch, Snapshot, Store, Table
-from centavo.streaming.progress import PROGRESS, progress_row
+from centavo.streaming.progress import PROGRESS, groups_held, progress_row
 from centavo.streaming.runner import DEFAULT_INTERVAL, Batch, Changes, start_committing
 
 log = logging.getLogger(__name__)
@@ -44,7 +45,7 @@ def start_processor(
     publications = Store(parsed.sparkSession, reports_dir) if reports_dir else None
 
     def publish_reports(state: Snapshot) -> None:
-        if n_groups := sum(state.notes["groups_by_month"].values()):
+        if n_groups := groups_held(state).first().master_groups:
             publish(publications, _reports(state.read(ROLL_UPS)))
             log.info("published batch %d from %d master groups", state.number, n_groups)
 
@@ -53,25 +54,24 @@ def start_processor(
 
 
 def _merge_batch(batch: Batch) -> Changes:
-    added = batch.keep(subtotals(batch.rows))
-    lines_by_month = dict(added.groupBy("mes_ano").agg(F.sum("qtd_transacoes")).collect())
-    n_rejected = lines_by_month.pop(None, 0)
-    changes, n_groups = {}, batch.before.notes.get("groups_by_month", {})
-    if months := list(lines_by_month):
-        stored = batch.before.read(MASTER, months)
-        merged = batch.keep(merge_masters(stored, added.dropna(subset="mes_ano")))
-        n_groups = n_groups | dict(merged.groupBy("mes_ano").count().collect())
-        changes[MASTER] = Patch(merged, months, retired=months)
-        changes[ROLL_UPS] = Patch(_rolled_up(merged), months, retired=months)
-
-    batch.notes["groups_by_month"] = n_groups
-    figures = {
-        "batch_id": batch.number,
-        "input_rows": sum(lines_by_month.values()) + n_rejected,
-        "valid_rows": sum(lines_by_month.values()),
-        "master_groups": sum(n_groups.values()),
+    groups = materialize(subtotals(batch.rows))
+    lines_by_month = dict(groups.groupBy("mes_ano").sum("qtd_transacoes").collect())
+    months = [month for month in lines_by_month if month]
+    stored, added = batch.before.read(MASTER, months), groups.dropna(subset="mes_ano")
+    progress = progress_row(
+        batch.before,
+        new_groups=added.select(*MASTER_KEYS).exceptAll(stored.select(*MASTER_KEYS)),
+        batch_id=batch.number,
+        input_rows=sum(lines_by_month.values()),
+        valid_rows=sum(lines_by_month[month] for month in months),
+    )
+    if not months:
+        return {PROGRESS: progress}
+    return {
+        MASTER: Patch(merge_masters(stored, added), months, retired=months),
+        ROLL_UPS: Patch(_rolled_up(stored.unionByName(added)), months, retired=months),
+        PROGRESS: progress,
     }
-    return changes | {PROGRESS: progress_row(batch.before.spark, figures)}
 
 
 def _rolled_up(master: DataFrame) -> DataFrame:

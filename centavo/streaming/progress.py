@@ -1,12 +1,10 @@
 """A lasting record of the processor's batches: lines read, lines accepted and groups held."""
 
-from collections.abc import Mapping
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from centavo.schemas import LONG, struct
-from centavo.sources.store import Table
+from centavo.sources.store import Snapshot, Table
 
 PROGRESS = Table(
     "progress",
@@ -15,10 +13,17 @@ PROGRESS = Table(
 )
 
 
-def progress_row(spark: SparkSession, figures: Mapping[str, int]) -> DataFrame:
-    """One batch's row of `PROGRESS`, from its figures by name."""
-    columns = (F.lit(value).alias(name) for name, value in figures.items())
-    return spark.range(0, 1, 1, 1).select(*columns)
+def progress_row(before: Snapshot, new_groups: DataFrame, **figures: int) -> DataFrame:
+    """One batch's row of `PROGRESS`: the given figures, and the groups held with the new ones."""
+    counts = groups_held(before).union(new_groups.select(F.lit(1)))
+    total = counts.agg(F.zeroifnull(F.sum("master_groups")).alias("master_groups"))
+    return total.withColumns({name: F.lit(value) for name, value in figures.items()})
+
+
+def groups_held(stored: Snapshot) -> DataFrame:
+    """The `master_groups` of the newest batch, read from the newest folder alone."""
+    newest = stored.read_segments(PROGRESS, stored.segments_of(PROGRESS)[-1:])
+    return newest.where(F.col("batch_id") == stored.number).select("master_groups")
 
 
 def progress_totals(progress: DataFrame) -> DataFrame:

@@ -81,7 +81,7 @@ def test_a_one_line_batch_rewrites_one_month_and_appends_one_progress_row(spark,
 
 @pytest.mark.parametrize("failing", ["progress_row", "publish"], ids=["uncommitted", "unpublished"])
 def test_a_batch_that_crashes_counts_once(spark, tmp_path, dirs, monkeypatch, failing):
-    def crash(*_):
+    def crash(*_, **__):
         raise OSError("power cut")
 
     write_lines(tmp_path / "input" / "0.txt", LINE)

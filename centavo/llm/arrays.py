@@ -119,6 +119,11 @@ def lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def joined_lists(rows: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
+    """The lists between consecutive bounds, each group joined into one list."""
+    return lists(rows.values, rows.offsets.to_numpy()[bounds])
+
+
 def list_bounds(rows: pa.ListArray) -> np.ndarray:
     """The bounds of Arrow lists within `rows.flatten()`; a null list is empty."""
     return bounds_of(rows.value_lengths().fill_null(0).to_numpy())

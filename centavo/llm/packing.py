@@ -7,10 +7,9 @@ seeds the next window, so only the last sequence of a task needs padding.
 """
 
 import math
-from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -19,19 +18,16 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from centavo.distributed.lookup import shuffle_partitions
 from centavo.llm import arrays, bm25, frames, tasks
-from centavo.llm.words import ID_LISTS, WordCache, Words
+from centavo.llm.tokens import encoder_for
 
 TOKEN = np.dtype("<u4")
 
 LEAST_DOCUMENTS_PER_TASK = 1000
 _SAMPLES_PER_TASK = 100
 _SEQUENCE_BITS = 36
-_WORDS_PER_CALL = 128
-_CACHE_BYTES = 40 * 2**20
 
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long,"
@@ -145,7 +141,7 @@ class _Packer:
 
     def pack(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
         """The pieces of one task's documents. A shard's last window is filled from the next."""
-        tokenize, written = _tokenizer(self.definition.value), 0
+        tokenize, written = encoder_for(self.definition.value).encode, 0
         for rows in self._shards(batches):
             ids = tokenize(rows["text"])
             lengths = np.diff(arrays.list_bounds(ids)) + 1
@@ -204,35 +200,3 @@ class _Packer:
             "offset": offset,
             "ids": arrays.slices(stream, cuts * TOKEN.itemsize, pa.binary()),
         }
-
-
-@lru_cache(maxsize=1)
-def _tokenizer(definition: str) -> Callable[[pa.Array], pa.ListArray]:
-    """Texts to ids. A tokenizer that drops white space is asked for each distinct word once."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def of_texts(texts: pa.Array) -> pa.ListArray:
-        encoded = (tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
-        return pa.array([encoding.ids for encoding in encoded], ID_LISTS)
-
-    def of_words(words: list[str]) -> pa.ListArray:
-        ids, owners, sizes = array("i"), array("i"), []
-        firsts = range(0, len(words), _WORDS_PER_CALL)
-        for first in firsts:
-            some = words[first : first + _WORDS_PER_CALL]
-            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.extend(encoding.ids)
-            owners.extend(encoding.word_ids)
-            sizes.append(len(encoding))
-        bounds = np.searchsorted(np.repeat(firsts, sizes) + owners, np.arange(len(words) + 1))
-        return arrays.lists(np.asarray(ids), bounds)
-
-    def by_word(texts: pa.Array) -> pa.ListArray:
-        words = Words.of(texts)
-        return cache.ids(words.strings(), words.bounds)
-
-    cache, probe = WordCache(of_words, _CACHE_BYTES), " of  the\t1\n2\x0b.\x0c,\r\nend "
-    drops_space = of_texts(pa.array([probe])).flatten() == of_words(probe.split()).flatten()
-    return by_word if drops_space else of_texts

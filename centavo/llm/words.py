@@ -85,8 +85,7 @@ class WordCache:
         if self._words.nbytes + self._ids.nbytes > self._most_bytes:
             self._evict()
         coded = words.dictionary_encode()
-        by_word = self._of_distinct(coded.dictionary).take(coded.indices)
-        return arrays.lists(by_word.values, by_word.offsets.to_numpy()[bounds])
+        return arrays.joined_lists(self._of_distinct(coded.dictionary).take(coded.indices), bounds)
 
     def _of_distinct(self, words: pa.Array) -> pa.ListArray:
         data, bounds = arrays.utf8(words)

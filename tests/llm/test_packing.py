@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ from tokenizers import Tokenizer
 from centavo.llm import bm25, packing
 from centavo.llm.plans import PACKING_TOKENIZER
 from centavo.llm.tables import tokenizer_file
+from centavo.llm.tokens import Encoder
 from tests.comparison import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes
 
@@ -48,6 +50,15 @@ def test_every_id_lies_in_one_piece_and_windows_are_full(spark, monkeypatch, tok
     assert max(lengths) == 64 and sum(length < 64 for length in lengths) <= 3
 
 
+def test_remembered_words_give_the_ids_of_whole_texts():
+    pick, path = random.Random(0), Path(tokenizer_file(PACKING_TOKENIZER))
+    atoms = [*"AaJjIz@`.,.,!'1  \n\u030c\u0307\u00a0ÉΣ", "'s", "'T", "<|endoftext|>", "The"]
+    texts = ["".join(pick.choices(atoms, k=length % 12)) for length in range(20_000)]
+    expected = Tokenizer.from_file(str(path)).encode_batch(texts, add_special_tokens=False)
+    actual = Encoder(path.read_text("utf-8")).encode(pa.array(texts))
+    assert actual.to_pylist() == [encoding.ids for encoding in expected]
+
+
 def test_a_corpus_is_packed_the_same_way_however_it_is_partitioned(spark, monkeypatch):
     monkeypatch.setattr(packing, "LEAST_DOCUMENTS_PER_TASK", 50)
     docs = documents(spark, [(n, prose(n, 30, 200)) for n in range(200)])

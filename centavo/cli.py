@@ -148,13 +148,14 @@ def run_query(spark: SparkSession, query: str, data_dir: str, save: str | None,
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The functions of a session and a data folder in the query modules, by name."""
+    """The public functions of a session and a data folder in the query modules, by name."""
     modules = [import_module(f"{plans.__name__}.{name}") for name in plans.QUERY_MODULES]
     return {
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
+        and not name.startswith("_")
         and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
     }
 

@@ -3,9 +3,12 @@
 A word is a lower-cased run of letters. If any language knows it, each language scores it by its own
 log frequency. Otherwise the word is scored by the mean of its longest character n-grams that some
 language knows. A text's language is the one with the highest sum over all its words.
+
+The model is a stored table of every word and n-gram, of which only the commonest words are
+broadcast. In most texts they give one language a lead that the other words cannot dent. The
+remaining texts look those other words up by a join, so the broadcast never changes a result.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -15,10 +18,11 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from centavo.distributed.lookup import lookup
+from centavo.distributed.lookup import Lookup, lookup
+from centavo.distributed.materialize import materialize
 from centavo.llm import arrays, frames, tasks
 from centavo.llm.words import Words
 
@@ -29,81 +33,117 @@ _WORD = 0
 
 # What a language has not seen counts as so much rarer than the rarest feature of that order.
 _UNSEEN_FACTOR = 10
-_TIE_LEVELS = 64
+
+# Gains are whole numbers, so that their sums do not depend on the order of addition.
+_UNITS_PER_NAT = 2**24
+_UNITS_PER_LEVEL = _UNITS_PER_NAT // 64
+
+# Beyond this lead, a language's probability is 1 in double precision.
+_CERTAIN_LEAD = 50 * _UNITS_PER_NAT
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """Per language, its features (as places in `features`) and their gains over unseen ones."""
+class CommonWords:
+    """Word hashes with their gains by language, and the most that any other word can gain."""
 
-    longest_gram: int
     features: np.ndarray
-    languages: dict[str, tuple[np.ndarray, np.ndarray]]
+    gains: pa.ListArray
+    n_languages: int
+    largest_other_gain: int
 
-    def scores(self, texts: pa.Array) -> np.ndarray:
-        """A row of log scores for each language, with a column per text."""
+    def places(self, words: pa.Array) -> np.ndarray:
+        """Each word's place in `features`, or -1."""
+        return self._index.get_indexer(_features(words, _WORD)[1])
+
+    def scores(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Per text, what its common words give each language, and its number of other words."""
         vocabulary, codes, bounds = _letter_words(texts)
-        word, feature = self._evidence(vocabulary)
-        n_features = np.maximum(np.bincount(word, minlength=len(vocabulary)), 1)
-        scores = np.zeros((len(self.languages), len(texts)))
-        for row, (known, gains) in enumerate(self.languages.values()):
-            all_gains = np.zeros(len(self.features), np.float32)
-            all_gains[known] = gains
-            by_word = np.bincount(word, all_gains[feature], len(vocabulary)) / n_features
-            scores[row] = arrays.sums(by_word[codes], bounds, np.float64)
-        return scores
-
-    def _evidence(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a word and a known feature, all of a word's being of the best order it has."""
-        pending, found = np.arange(len(vocabulary)), []
-        for order in (_WORD, *range(self.longest_gram, 0, -1)):
-            word, hashes = _features(vocabulary.take(pending), order)
-            feature = self._index.get_indexer(hashes)
-            known = feature >= 0
-            found.append((pending[word[known]], feature[known]))
-            pending = np.delete(pending, word[known])
-        words, features = zip(*found)
-        return np.concatenate(words), np.concatenate(features)
+        places = self.places(vocabulary)
+        found = self.gains.take(pa.array(places, mask=places < 0))
+        word = arrays.owners(arrays.list_bounds(found))
+        language, gain = (field.to_numpy() for field in found.flatten().flatten())
+        scores = np.zeros((len(texts), self.n_languages), np.int64)
+        for column in np.unique(language):
+            by_word = np.zeros(len(vocabulary), np.int32)
+            by_word[word[language == column]] = gain[language == column]
+            scores[:, column] = arrays.sums(by_word[codes], bounds)
+        return scores, arrays.counts((places < 0)[codes], bounds)
 
     @cached_property
     def _index(self) -> pd.Index:
         return pd.Index(self.features)
 
 
-def train(labelled: DataFrame, model_size: int = 1_000_000, longest_gram: int = 5) -> LanguageModel:
-    """Count the words and n-grams of every whole `text` by its `lang`.
+@dataclass(frozen=True)
+class LanguageModel:
+    """Stored `words` and `grams`: per `feature`, the `gains` of the languages that know it.
 
-    The model holds at most `model_size` frequencies, whatever the size of the corpus: an equal
-    share for every language and order, filled with the most frequent. A word that does not fit is
-    scored by its n-grams. Rows without a language or a letter teach nothing, repeated rows count
-    again, and other columns are ignored.
+    A gain is a log frequency less that of an unseen feature. Languages go by their places in
+    `languages`.
+    """
+
+    languages: list[str]
+    longest_gram: int
+    words: Lookup
+    grams: Lookup
+    common: CommonWords
+
+
+def train(
+    labelled: DataFrame, longest_gram: int = 5, broadcast_gains: int = 1_000_000
+) -> LanguageModel:
+    """Count and keep all words and n-grams of every whole `text` by its `lang`.
+
+    At most `broadcast_gains` frequencies are broadcast, which affects only the cost of `identify`.
+    Rows without a language or a letter teach nothing, repeated rows count again, and other columns
+    are ignored.
     """
     rows = frames.shelve(labelled, "lang", "text").select("lang", "text").dropna()
-    words = (
+    word_counts = (
         tasks.map_batches(rows, _count_words, "lang string, word string, uses long")
         .groupBy("lang", "word")
         .agg(F.sum("uses").alias("uses"))
     )
     schema = "lang string, order int, feature long, uses long"
     counts = frames.settle(
-        tasks.map_partitions(words, partial(_count_features, longest_gram), schema)
+        tasks.map_partitions(word_counts, partial(_count_features, longest_gram), schema)
         .groupBy("lang", "order", "feature")
         .agg(F.sum("uses").alias("uses"))
     )
-    return _assemble(_most_frequent(counts, model_size).toArrow(), longest_gram)
+    languages = sorted(row.lang for row in counts.select("lang").distinct().collect())
+    gains, is_word = frames.settle(_gains(counts, languages)), F.col("order") == _WORD
+    words, grams = (
+        Lookup.of(gains.where(kind).drop("order"), ["feature"]) for kind in (is_word, ~is_word)
+    )
+    common = _common_words(gains, len(languages), broadcast_gains)
+    return LanguageModel(languages, longest_gram, words, grams, common)
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Every row with `lang_pred`, and as `score` that language's probability among the model's.
 
     Only the whole `text` is read. One that is null or has no letter is `und` with score 0, as is
-    every text if the model knows no language. Ties go to the first language by name. The new
-    columns replace any of the same names.
+    every text if the model knows no language. Ties go to the first language by name, and repeated
+    rows each get their answer. The new columns replace any of the same names.
     """
-    predict = partial(_predict, docs.sparkSession.sparkContext.broadcast(model))
-    rows = frames.shelve(docs, "text")
-    rows = tasks.with_computed(rows, "best", "lang string, score double", predict, "text")
-    return frames.unshelve(rows, docs, lang_pred=F.col("best.lang"), score=F.col("best.score"))
+    common = docs.sparkSession.sparkContext.broadcast(model.common)
+    rows, kind = frames.shelve(docs, "text"), "scores array<long>, undecided boolean"
+    rows = tasks.with_computed(rows, "first", kind, partial(_score_common, common), "text")
+    rows = rows.select("*", "first.*").drop("first")
+    undecided = rows.where("undecided").withColumn("key", F.monotonically_increasing_id())
+    completed = _with_rare_words(materialize(undecided), model, common)
+    scored = rows.where(~F.col("undecided")).union(completed.select(rows.columns))
+
+    scores, best = F.col("scores"), F.array_max("scores")
+    winner = F.get(_names(model.languages), F.array_position(scores, best).cast("int") - 1)
+    ratios = F.transform(scores, lambda score: F.exp((score - best) / _UNITS_PER_NAT))
+    odds = F.aggregate(ratios, F.lit(0.0), lambda total, ratio: total + ratio)
+    return frames.unshelve(
+        scored,
+        docs,
+        lang_pred=F.coalesce(winner, F.lit(UNDETERMINED)),
+        score=F.coalesce(F.try_divide(F.lit(1), odds), F.lit(0.0)),
+    )
 
 
 def _letter_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -159,54 +199,120 @@ def _count_features(
             }
 
 
-def _most_frequent(counts: DataFrame, model_size: int) -> DataFrame:
-    """The features that fit the model, each with its `log_share` of its language's and order's.
+def _names(languages: list[str]) -> Column:
+    return F.lit(languages).cast("array<string>")
 
-    The cut-off comes from a histogram of the counts, so no language is sorted in one task.
-    """
-    table, level = ["lang", "order"], F.col("level")
-    ranked = counts.withColumn(
-        "level", F.col("uses") * _TIE_LEVELS + F.pmod("feature", F.lit(_TIE_LEVELS))
-    )
-    share = model_size // max(counts.select(table).distinct().count(), 1)
-    whole = Window.partitionBy(table)
-    cut_offs = (
-        ranked.groupBy(*table, level)
-        .agg(F.count("*").alias("features"), F.sum("uses").alias("uses"))
-        .withColumn("taken", F.sum("features").over(whole.orderBy(level.desc())))
-        .groupBy(table)
-        .agg(
-            F.min(F.when(F.col("taken") <= share, level)).alias("lowest"),
-            F.sum("uses").alias("total"),
-        )
+
+def _gains(counts: DataFrame, languages: list[str]) -> DataFrame:
+    """Per `order` and `feature`, its `gains`: one for each language that has seen it."""
+    uses, total = F.col("uses"), F.col("total")
+    totals = (
+        counts.groupBy("lang", "order")
+        .agg(F.sum(uses).alias("total"), F.min(uses).alias("least"))
+        .withColumn("rarest", F.min(F.col("least") / total).over(Window.partitionBy("order")))
+        .withColumn("language", F.array_position(_names(languages), F.col("lang")).cast("int") - 1)
     )
+    gain = F.log(uses / total * _UNSEEN_FACTOR / F.col("rarest")) * _UNITS_PER_NAT
     return (
-        lookup(ranked, cut_offs, table)
-        .where(level >= F.col("lowest"))
-        .select(*table, "feature", F.log(F.col("uses") / F.col("total")).alias("log_share"))
+        lookup(counts, totals, ["lang", "order"])
+        .groupBy("order", "feature")
+        .agg(F.collect_list(F.struct("language", gain.cast("int").alias("gain"))).alias("gains"))
     )
 
 
-def _assemble(kept: pa.Table, longest_gram: int) -> LanguageModel:
-    order, log_share = kept["order"].to_numpy(), kept["log_share"].to_numpy()
-    rarest = np.zeros(longest_gram + 1)
-    np.minimum.at(rarest, order, log_share)
-    gains = (log_share - rarest[order] + math.log(_UNSEEN_FACTOR)).astype(np.float32)
-    features, places = np.unique(kept["feature"].to_numpy(), return_inverse=True)
-    languages = {}
-    for name in sorted(kept["lang"].unique().to_pylist()):
-        own = np.asarray(pc.equal(kept["lang"], name))
-        languages[name] = places[own].astype(np.int32), gains[own]
-    return LanguageModel(longest_gram, features, languages)
-
-
-def _predict(shared: Broadcast, texts: pa.Array) -> pa.Array:
-    model: LanguageModel = shared.value
-    best, score = np.full(len(texts), len(model.languages)), np.zeros(len(texts))
-    if model.languages:
-        lettered = np.asarray(pc.match_substring_regex(texts, r"\pL").fill_null(False))
-        scores = model.scores(texts)[:, lettered]
-        best[lettered] = scores.argmax(axis=0)
-        score[lettered] = 1 / np.exp(scores - scores.max(axis=0)).sum(axis=0)
-    names = pa.array([*model.languages, UNDETERMINED])
-    return pa.StructArray.from_arrays([names.take(best), score], ["lang", "score"])
+def _common_words(gains: DataFrame, n_languages: int, most_gains: int) -> CommonWords:
+    """The words of the highest gains. A histogram of a few thousand levels gives the cut-off."""
+    is_word = F.col("order") == _WORD
+    level = F.floor(F.array_max("gains.gain") / _UNITS_PER_LEVEL)
+    histogram = gains.groupBy(level, is_word).agg(F.sum(F.size("gains"))).collect()
+    taken, highest_left = 0, {True: -1, False: -1}
+    for height, of_words, n_gains in sorted(histogram, reverse=True):
+        taken += n_gains * of_words
+        if taken > most_gains or not of_words:
+            highest_left[of_words] = max(highest_left[of_words], height)
+    common = gains.where(is_word & (level > highest_left[True])).toArrow()
+    return CommonWords(
+        common["feature"].to_numpy(),
+        common["gains"].combine_chunks(),
+        n_languages,
+        (max(highest_left.values()) + 1) * _UNITS_PER_LEVEL,
+    )
+
+
+def _score_common(shared: Broadcast, texts: pa.Array) -> pa.Array:
+    """The `scores` from common words, and whether the other words could change the result."""
+    common: CommonWords = shared.value
+    scores, n_others = common.scores(texts)
+    lettered = np.asarray(pc.match_substring_regex(texts, r"\pL").fill_null(False))
+    in_reach = scores.max(axis=1, initial=0) - n_others * common.largest_other_gain - _CERTAIN_LEAD
+    contested = (scores >= in_reach[:, None]).sum(axis=1) > 1
+    offsets = pa.array(np.arange(len(texts) + 1) * common.n_languages, pa.int32())
+    columns = {
+        "scores": pa.ListArray.from_arrays(offsets, scores.ravel(), mask=pa.array(~lettered)),
+        "undecided": lettered & contested & (n_others > 0),
+    }
+    return pa.record_batch(columns).to_struct_array()
+
+
+def _with_rare_words(rows: DataFrame, model: LanguageModel, common: Broadcast) -> DataFrame:
+    """Add to the `scores` of stored, keyed rows what their words outside the broadcast give."""
+    find, schema = partial(_rare_words, common), "key long, word string, feature long, uses long"
+    uses = materialize(tasks.map_batches(rows.select("key", "text"), find, schema))
+    by_word = _word_gains(uses.select("word", "feature").distinct(), model)
+    by_text = (
+        lookup(uses.drop("word"), by_word, ["feature"])
+        .groupBy("key", "language")
+        .agg(F.sum(F.col("uses") * F.col("gain")).alias("gain"))
+        .groupBy("key")
+        .agg(F.map_from_entries(F.collect_list(F.struct("language", "gain"))).alias("rare"))
+    )
+
+    def completed(score: Column, language: Column) -> Column:
+        return score + F.coalesce(F.try_element_at("rare", language), F.lit(0))
+
+    joined = frames.attach(rows, frames.settle(by_text), "left")
+    return joined.withColumn("scores", F.transform("scores", completed))
+
+
+def _word_gains(words: DataFrame, model: LanguageModel) -> DataFrame:
+    """The `gain` of each distinct word, named by its `feature`, in each `language` that has one."""
+    found = frames.settle(model.words.join(words, "left", ways=F.lit(1)))
+    unseen = found.where(F.col("gains").isNull()).select("word", "feature")
+    split = partial(_grams, model.longest_gram)
+    grams = materialize(tasks.map_partitions(unseen, split, "owner long, order int, feature long"))
+    known = frames.settle(model.grams.join(grams).drop("feature"))
+    longest = (
+        known.groupBy("owner", "order")
+        .count()
+        .groupBy("owner")
+        .agg(F.max("order").alias("order"), F.max_by("count", "order").alias("n_grams"))
+    )
+    backed_off = (
+        known.select("owner", "order", F.inline("gains"))
+        .groupBy("owner", "order", "language")
+        .agg(F.sum("gain").alias("total"))
+        .join(longest.hint("merge"), ["owner", "order"])
+        .select("owner", "language", F.expr("total div n_grams"))
+    )
+    return found.select("feature", F.inline("gains")).union(backed_off)
+
+
+def _rare_words(shared: Broadcast, batch: pa.RecordBatch) -> tasks.Columns:
+    vocabulary, codes, bounds = _letter_words(batch["text"])
+    rare = (shared.value.places(vocabulary) < 0)[codes]
+    pairs, uses = np.unique((arrays.owners(bounds) << 32 | codes)[rare], return_counts=True)
+    words = vocabulary.take(pairs & 0xFFFFFFFF)
+    return {
+        "key": batch["key"].take(pairs >> 32),
+        "word": words,
+        "feature": _features(words, _WORD)[1],
+        "uses": uses,
+    }
+
+
+def _grams(longest_gram: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
+    for batch in batches:
+        for order in range(1, longest_gram + 1):
+            word, hashes = _features(batch["word"], order)
+            owner = batch["feature"].take(word)
+            yield {"owner": owner, "order": np.full(len(word), order), "feature": hashes}

@@ -1,5 +1,9 @@
 """Language identification on tiny languages that are made up for the tests."""
 
+import math
+import random
+from collections import Counter, defaultdict
+
 import pytest
 
 from centavo.llm.language_id import identify, train
@@ -10,7 +14,42 @@ LABELLED = "lang string, text string"
 
 
 def predictions(spark, model, texts: list) -> list[tuple]:
-    return rows_of(identify(table(spark, "text string", zip(texts)), model).drop("text"))
+    identified = identify(table(spark, "place long, text string", enumerate(texts)), model)
+    return [row[1:] for row in sorted(rows_of(identified.drop("text")))]
+
+
+def by_brute_force(labelled: list[tuple], texts: list[str]) -> list[tuple]:
+    """For texts of lower-case words."""
+
+    def features(word: str, order: int) -> list[str]:
+        padded = f" {word} "
+        return [padded[at : at + order] for at in range(len(word) + 3 - order)] if order else [word]
+
+    counts = defaultdict(Counter)
+    for lang, text in labelled:
+        for word in text.split():
+            for order in range(6):
+                counts[lang, order].update(features(word, order))
+    languages = sorted({lang for lang, _ in labelled})
+
+    def log_share(lang: str, order: int, feature: str) -> float:
+        tables = [counts[other, order] for other in languages]
+        unseen = min(min(own.values()) / own.total() for own in tables) / 10
+        return math.log(counts[lang, order][feature] / counts[lang, order].total() or unseen)
+
+    def word_score(lang: str, word: str) -> float:
+        for order in (0, 5, 4, 3, 2, 1):
+            seen = set().union(*(counts[other, order] for other in languages))
+            if known := [one for one in features(word, order) if one in seen]:
+                return sum(log_share(lang, order, one) for one in known) / len(known)
+        return 0
+
+    def predict(text: str) -> tuple:
+        scores = [sum(word_score(lang, word) for word in text.split()) for lang in languages]
+        best = max(scores)
+        return languages[scores.index(best)], 1 / sum(math.exp(one - best) for one in scores)
+
+    return [predict(text) for text in texts]
 
 
 @pytest.fixture(scope="module")
@@ -55,20 +94,40 @@ def test_a_tie_goes_to_the_first_language(spark):
     assert predictions(spark, tied, ["same", "same"]) == [("x", 0.5)] * 2
 
 
-def test_the_model_keeps_its_size_and_every_language(spark):
+def test_the_broadcast_keeps_its_size_and_the_model_every_language(spark):
     words = [first + second + third for first in "abcdef" for second in "ghij" for third in "klmn"]
     rows = [("big", " ".join(words[:n])) for n in range(len(words))] + [("rare", "ωψ")]
-    small = train(table(spark, LABELLED, rows), model_size=120)
-    assert sum(len(known) for known, _ in small.languages.values()) <= 120
+    small = train(table(spark, LABELLED, rows), broadcast_gains=20)
+    assert 0 < len(small.common.gains.flatten()) <= 20
     assert [lang for lang, _ in predictions(spark, small, ["ωψ", "agk"])] == ["rare", "big"]
 
 
+@pytest.mark.usefixtures("as_at_scale")
+def test_results_match_brute_force_whatever_is_broadcast(spark):
+    pick, alphabets = random.Random(0), {"aa": "aabcde", "bb": "bcddef", "cc": "aefggh"}
+
+    def text(lang: str, n_words: int) -> str:
+        words = (pick.choices(alphabets[lang], k=pick.randint(1, 6)) for _ in range(n_words))
+        return " ".join(map("".join, words))
+
+    labelled = [(lang, text(lang, 100)) for lang in alphabets for _ in range(3)]
+    texts = [text(lang, n) for lang in alphabets for n in (1, 1, 2, 3, 5, 40, 200)] + ["zz", "zaz"]
+    texts.append("g " * 500 + text("aa", 3))
+    none, some, everything = (
+        predictions(spark, train(table(spark, LABELLED, labelled), broadcast_gains=size), texts)
+        for size in (0, 60, 10**6)
+    )
+    assert none == some == everything
+    assert some == [(lang, pytest.approx(score)) for lang, score in by_brute_force(labelled, texts)]
+
+
 def test_empty_tables_teach_nothing_and_give_no_rows(spark, model):
     assert predictions(spark, train(table(spark, LABELLED, [])), ["text"]) == [("und", 0)]
     assert predictions(spark, model, []) == []
 
 
 def test_other_columns_pass_and_are_never_read(spark, model):
-    result = identify(with_clashes(table(spark, LABELLED, [("bb", "kalamana")]), "score"), model)
+    rows = [("bb", "kalamana"), ("bb", "balamana"), ("bb", "balamana")]
+    result = identify(with_clashes(table(spark, LABELLED, rows), "score", "rare"), model)
     assert_clashes_survive(result)
-    assert rows_of(result.select("lang", "lang_pred")) == [("bb", "aa")]
+    assert rows_of(result.select("lang", "lang_pred")) == [("bb", "aa")] * 3

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from centavo import plans
-from centavo.jobs import backfill, exports, history, loads
+from centavo.jobs import backfill, compaction, exports, history, loads, recovery, relay
 from centavo.models.anomalies import AnomalyModel
 from centavo.operators import dashboard
 from centavo.plans.common import archived_records, past_transactions
@@ -20,6 +20,7 @@ from centavo.sources.store import VERSIONS_KEPT, obsolete_paths, open_snapshot
 from centavo.streaming import alerts, closing, confirmation, ingest, monthly, processor, windows
 from centavo.streaming.progress import PROGRESS, progress_totals
 from centavo.streaming.runner import DEFAULT_INTERVAL
+from centavo.streaming.versions import start_version_history
 
 # The streaming jobs that need nothing but received lines.
 WATCHERS = {
@@ -31,6 +32,7 @@ WATCHERS = {
     "daily-close": closing.start_daily_close,
     "sessions": closing.start_sessions,
     "new-maxima": alerts.start_new_maximum_alerts,
+    "versions": start_version_history,
 }
 
 AddCommand = Callable[..., argparse.ArgumentParser]
@@ -38,7 +40,10 @@ AddCommand = Callable[..., argparse.ArgumentParser]
 _FOLDERS = {
     "input_dir": "the folder to read or watch",
     "output_dir": "the folder for the job's output",
-    "state_dir": "the folder for the stream's position, master and progress",
+    "state_dir": "the folder in which the job remembers what it has done",
+    "feed_dir": "the folder of the growing line feed",
+    "table_dir": "the folder of the feed's transaction table",
+    "quarantine_dir": "the folder of the quarantine table",
     "reports_dir": "the folder in which the four reports are published",
     "data_dir": "the folder of stored Parquet tables",
     "landed_dir": "the folder to watch for Parquet files of delivered lines",
@@ -67,6 +72,12 @@ def quarantine(spark: SparkSession, data_dir: str, output_dir: str) -> None:
     exports.quarantine(tables.feed_lines(spark, data_dir), output_dir)
 
 
+def compact(spark: SparkSession, table_dir: str, target_bytes: int, keep: int) -> None:
+    """Merge the small files of the feed's table, and print the paths that it no longer needs."""
+    compaction.compact_transactions(spark, table_dir, target_bytes, keep)
+    show_obsolete(spark, table_dir, keep)
+
+
 def export_history(spark: SparkSession, data_dir: str, output_dir: str) -> None:
     """Write the history as text files of feed lines, which the processor can replay."""
     exports.export_history(tables.history(spark, data_dir), output_dir)
@@ -188,6 +199,13 @@ def _add_batch_commands(command: AddCommand) -> None:
     command("merge-master", merge_master, "data_dir", "input_dir", "output_dir")
     command("upsert", upsert, "data_dir", "output_dir")
     command("quarantine", quarantine, "data_dir", "output_dir")
+    command("recover", recovery.recover_lines, "quarantine_dir", "table_dir")
+    command("relay", relay.relay_deliveries, "input_dir", "feed_dir", "state_dir")
+    merging = command("compact", compact, "table_dir")
+    merging.add_argument(
+        "--target-bytes", type=int, default=compaction.TARGET_BYTES, help="per file (%(default)s)"
+    )
+    merging.add_argument("--keep", type=int, default=VERSIONS_KEPT, help="commits (%(default)s)")
     command("export-history", export_history, "data_dir", "output_dir")
     archive = command("export-archive", export_archive, "data_dir", "output_dir")
     archive.add_argument("--key", choices=["file_id", "line_id"], help="put before each record")

@@ -10,6 +10,8 @@ _NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 _PLAIN = rf"\A{BLANKS}{_NUMBER}{BLANKS}\z"
 _SCIENTIFIC = rf"\A{BLANKS}{_NUMBER}[eE][+-]?[0-9]++{BLANKS}\z"
 _MISPLACED_DOT = r",[^.]*+\.|\.(?![0-9]{3}(?![0-9]))"
+_DECIMAL_COMMA = r"\A[^,]*+,[^,.]*+\z"
+_CURRENCY_SIGN = rf"\A{BLANKS}R\$"
 
 
 def parse_amount(text: Column) -> Column:
@@ -21,6 +23,13 @@ def parse_amount(text: Column) -> Column:
     return F.when(text.rlike(_PLAIN), exact).when(text.rlike(_SCIENTIFIC), scientific)
 
 
+def parse_amount_leniently(text: Column) -> Column:
+    """Like `parse_amount`, but also after `R$`, and with one decimal comma that no dot follows."""
+    bare = F.regexp_replace(text, _CURRENCY_SIGN, "")
+    with_comma = bare.rlike(_DECIMAL_COMMA)
+    return parse_amount(F.when(with_comma, normalize_brazilian(bare)).otherwise(bare))
+
+
 def normalize_brazilian(text: Column) -> Column:
     """Drop every dot and turn every comma into a point: `1.200,50` becomes `1200.50`.
 

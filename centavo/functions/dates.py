@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from centavo.functions.records import BLANKS
 from centavo.schemas import MOMENT
 
 _DAY_FIRST_DATE = r"\A[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}\z"
@@ -15,6 +16,13 @@ def parse_date(text: Column) -> Column:
     return F.when(text.rlike(_DAY_FIRST_DATE), iso.try_cast("date"))
 
 
+def parse_date_leniently(text: Column) -> Column:
+    """Like `parse_date`, but also as `dd.MM.yyyy` or `yyyy-MM-dd`, and between blanks."""
+    bare = F.regexp_extract(text, rf"\A{BLANKS}([0-9./-]{{10}}){BLANKS}\z", 1)
+    undotted = F.regexp_replace(bare, r"(..)\.(..)\.(....)", "$1/$2/$3")
+    return parse_date(F.regexp_replace(undotted, "(....)-(..)-(..)", "$3/$2/$1"))
+
+
 def format_date(date: Column) -> Column:
     """The date as `dd/MM/yyyy`."""
     iso, slash = date.cast("string"), F.lit("/")

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from centavo.functions.records import pack_line, unpack_line
-from centavo.jobs.loads import LOADED_FILES, new_files, records_of
+from centavo.jobs.relay import relay_deliveries
 from centavo.operators import parsing
 from centavo.schemas import LONG, MOMENT, TEXT, struct
-from centavo.sources import folders
 from centavo.sources.deliveries import read_deliveries
 from centavo.sources.store import Snapshot, Store, Table
 
@@ -17,19 +16,9 @@ QUARANTINE = Table("quarantine", struct(msg_id=LONG, received_at=MOMENT, value=T
 def convert_deliveries(spark: SparkSession, input_dir: str, output_dir: str) -> None:
     """Write the CSV files not yet converted as text files of feed lines, for the processor.
 
-    Each run adds one subfolder to `output_dir`, which appears whole, so the processor may be
-    watching. A run that dies just before that is completed by the next.
+    This is `relay_deliveries` with its ledger hidden inside `output_dir`.
     """
-    ledger = Store(spark, f"{output_dir}/_conversions")
-    _release(ledger.snapshot, output_dir)
-    records = read_deliveries(spark, input_dir)
-    files = new_files(records, ledger.snapshot)
-    if not files.isEmpty():
-        staged = folders.unique_name("staged")
-        lines = _as_feed(records_of(_in_read_order(records), files))
-        ordered = lines.sortWithinPartitions("offset", "read_order").select("offset", "value")
-        ordered.write.partitionBy("offset").text(f"{ledger.snapshot.root}/{staged}")
-        _release(ledger.commit({LOADED_FILES: files}, {"staged": staged}), output_dir)
+    relay_deliveries(spark, input_dir, output_dir, f"{output_dir}/_relay")
 
 
 def convert_keyed(spark: SparkSession, input_dir: str, output_dir: str, key: str) -> DataFrame:
@@ -66,13 +55,6 @@ def _as_feed(records: DataFrame) -> DataFrame:
     return parsing.csv_as_feed(records).withColumn("value", pack_line(F.col("value")))
 
 
-def _release(ledger: Snapshot, output_dir: str) -> None:
-    """Move the lines of the ledger's newest commit into view, unless that has been done."""
-    staged = f"{ledger.root}/{ledger.notes.get('staged')}"
-    if ledger.version and folders.exists(ledger.spark, staged):
-        folders.move(ledger.spark, staged, f"{output_dir}/run-{ledger.number:010d}")
-
-
 def export_history(history: DataFrame, folder: str) -> DataFrame:
     """Write typed rows as feed lines, in text files in a new folder, and return those lines."""
     lines = parsing.history_as_feed(history)

@@ -4,8 +4,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from centavo.functions import records
-from centavo.functions.amounts import has_misplaced_dot, normalize_brazilian, parse_amount
-from centavo.functions.dates import format_date, hour_of, month_key, parse_date
+from centavo.functions.amounts import (
+    has_misplaced_dot,
+    normalize_brazilian,
+    parse_amount,
+    parse_amount_leniently,
+)
+from centavo.functions.dates import (
+    format_date,
+    hour_of,
+    month_key,
+    parse_date,
+    parse_date_leniently,
+)
 from centavo.schemas import RECORD
 
 _AMOUNT_POSITION = RECORD.names.index("valor_str")
@@ -57,6 +68,13 @@ def parse_feed(lines: DataFrame) -> DataFrame:
     return _typed(feed_records(lines), F.col("valor_str"))
 
 
+def parse_feed_leniently(lines: DataFrame) -> DataFrame:
+    """Like `parse_feed`, but amount and date may be in other common forms. No digit is guessed."""
+    amount = parse_amount_leniently(F.col("valor_str"))
+    date = parse_date_leniently(F.col("data_str"))
+    return with_calendar_keys(_computed_once(feed_records(lines), valor=amount, data=date))
+
+
 def parse_csv(delivered: DataFrame) -> DataFrame:
     """Like `parse_feed` for `csv_records`, whose amounts are normalised first, as `valor_limpo`."""
     normalised = delivered.withColumn("valor_limpo", normalize_brazilian(F.col("valor_str")))

@@ -10,6 +10,7 @@ QUERY_MODULES = (
     "reports",
     "dashboard",
     "loads",
+    "upkeep",
     "processor",
     "streams",
     "trends",

@@ -9,16 +9,16 @@ _BLANKS = r"[\x00-\x20]*"
 _HOUR = rf"""try_cast(
     regexp_extract(hora_completa, '^{_BLANKS}([+-]?[0-9]+){_BLANKS}(:|$)', 1) AS INTEGER)"""
 
-_AMOUNT = rf"""try_cast(
+AMOUNT = rf"""try_cast(
     regexp_extract(
         valor_limpo, '^{_BLANKS}([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?){_BLANKS}$', 1
     ) AS DECIMAL(18, 2))"""
 
-_DATE = """CASE
+DATE = """CASE
     WHEN regexp_full_match(data_str, '[0-9]{2}/[0-9]{2}/[0-9]{4}') AND data_str NOT LIKE '%/0000'
     THEN try_strptime(data_str, '%d/%m/%Y')::DATE END"""
 
-_TYPED = f"""{_AMOUNT} AS valor, {_DATE} AS data,
+_TYPED = f"""{AMOUNT} AS valor, {DATE} AS data,
     strftime(data, '%Y-%m') AS mes_ano, {_HOUR} AS hora_simples"""
 
 IS_CLOCK_TIME = "regexp_full_match(hora_completa, '([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?')"

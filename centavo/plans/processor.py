@@ -1,22 +1,27 @@
 """The processor, run on a replay of the stored inputs and stopped after every slice."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from centavo.jobs.loads import MASTER
 from centavo.operators.parsing import parse_csv, parse_feed
 from centavo.operators.reports import stack
 from centavo.plans.common import archived_records, as_doubles
 from centavo.plans.common_sql import DELIVERED, RECEIVED, master_of, stacked_reports_of
-from centavo.sources import tables
+from centavo.schemas import DOUBLE, LONG, TEXT, struct
+from centavo.sources import publications, tables
 from centavo.sources.deliveries import stream_deliveries
 from centavo.sources.feed import stream_text_lines
-from centavo.sources.publications import read_reports
 from centavo.sources.replay import Replay
 from centavo.sources.scratch import scratch_folder
-from centavo.sources.store import Snapshot, open_snapshot
+from centavo.sources.store import Snapshot, Table, open_snapshot
 from centavo.streaming.processor import start_processor
 from centavo.streaming.progress import PROGRESS, progress_totals
 
+_RECORDS = struct(file_name=TEXT, row_no=LONG, chave=TEXT, total=DOUBLE, qtd=LONG)
+
 
 def process_recorded_feed(
     spark: SparkSession, data_dir: str, reports_dir: str | None = None
@@ -31,7 +36,7 @@ def process_recorded_feed(
 
 
 def _published(spark: SparkSession, reports_dir: str) -> DataFrame:
-    return as_doubles(stack(read_reports(open_snapshot(spark, reports_dir))))
+    return as_doubles(stack(publications.read_reports(open_snapshot(spark, reports_dir))))
 
 
 def stream_lines_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +49,42 @@ def stream_lines_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_LINES_TO_REPORTS_SQL = f"WITH {RECEIVED} {stacked_reports_of('received')}"
 
 
+def publish_current_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of the four files with fixed names, which a dashboard without Spark opens."""
+    reports_dir = scratch_folder(spark, "reports")
+    process_recorded_feed(spark, data_dir, reports_dir)
+
+    def records(report: Table, **names: str) -> DataFrame:
+        rows = publications.read_fixed_file(spark, reports_dir, report)
+        cells = {name: F.col(column) for name, column in names.items()}
+        return rows.withColumns({"file_name": F.lit(f"{report.name}.csv"), **cells}).to(_RECORDS)
+
+    files = [
+        records(publications.KPIS, total="total_processado", qtd="qtd_total"),
+        records(publications.MONTHLY, chave="mes_ano", total="total_mes", qtd="qtd_mes"),
+        records(publications.INSTITUTIONS, chave="instituicao", total="soma_valor"),
+        records(
+            publications.HOURLY, chave="hora_simples", total="soma_valor", qtd="qtd_transacoes"
+        ),
+    ]
+    return reduce(DataFrame.union, files)
+
+
+PUBLISH_CURRENT_REPORT_FILES_SQL = f"""
+WITH {RECEIVED}
+SELECT if(relatorio = 'kpis', 'dash_kpis_gerais', 'dash_analise_' || relatorio) || '.csv'
+           AS file_name,
+       row_number() OVER (
+           PARTITION BY relatorio
+           ORDER BY CASE relatorio WHEN 'inst' THEN -exact WHEN 'hora' THEN chave::INTEGER END,
+                    chave
+       ) AS row_no,
+       chave, total, qtd
+FROM ({stacked_reports_of("received")})
+LEFT JOIN (SELECT instituicao AS chave, sum(valor) AS exact FROM received GROUP BY ALL)
+USING (chave)"""
+
+
 def stream_csv_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four reports that the processor has published once every CSV file has landed."""
     records = archived_records(spark, data_dir)

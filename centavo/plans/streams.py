@@ -10,7 +10,7 @@ from centavo.sources import feed, tables
 from centavo.sources.replay import Replay
 from centavo.sources.scratch import scratch_folder
 from centavo.sources.store import Snapshot, open_snapshot
-from centavo.streaming import alerts, closing, confirmation, ingest, monthly, windows
+from centavo.streaming import alerts, closing, confirmation, ingest, monthly, versions, windows
 
 
 def stream_ingest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +26,26 @@ SELECT msg_id, received_at, id, valor::DOUBLE AS valor, data, hora_completa, ins
 FROM received"""
 
 
+def transaction_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each transaction on the feed, with the period in which it was current."""
+    stored = replay_feed(spark, data_dir, versions.start_version_history)
+    return as_doubles(versions.read_versions(stored))
+
+
+TRANSACTION_VERSION_HISTORY_SQL = f"""
+WITH {RECEIVED}, changes AS (
+    SELECT *, (valor, data, hora_completa, instituicao, tipo) AS content
+    FROM received WHERE id NOT IN ('', '0')
+    QUALIFY content IS DISTINCT FROM
+            lag(content) OVER (PARTITION BY id ORDER BY received_at, msg_id)
+)
+SELECT id, row_number() OVER arrival AS version_no, msg_id, valor::DOUBLE AS valor, data,
+       hora_completa, instituicao, tipo, received_at AS valid_from,
+       lead(received_at) OVER arrival AS valid_to
+FROM changes
+WINDOW arrival AS (PARTITION BY id ORDER BY received_at, msg_id)"""
+
+
 def stream_dedup_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live monthly report in which a line that the sender replays counts once."""
     stored = replay_feed(spark, data_dir, monthly.start_distinct_monthly)

@@ -2,6 +2,8 @@
 
 import itertools
 import uuid
+from collections.abc import Sequence
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -10,6 +12,9 @@ from pyspark.sql.types import StructType
 # Left to itself, a stream ignores a new file that is dated over a week before the newest one.
 _ANY_AGE = "36500d"
 
+# File systems that can rename one file onto another in one step.
+_RENAMING_SCHEMES = ("hdfs", "viewfs", "webhdfs", "swebhdfs")
+
 _THIS_RUN = uuid.uuid4().hex[:12]
 _serial_numbers = itertools.count()
 
@@ -54,14 +59,45 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     write_bytes(spark, path, text.encode())
 
 
-def write_bytes(spark: SparkSession, path: str, content: bytes, update: bool = False) -> None:
-    """Create a small file. An existing file is an error, unless it is one to `update`."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. An existing file is an error."""
     system, location = _locate(spark, path)
-    stream = system.create(location, update)
-    try:
+    with closing(system.create(location, False)) as stream:
         stream.write(content)
+
+
+def update_file(spark: SparkSession, path: str, head: bytes, parts: Sequence[str] = ()) -> None:
+    """Give a file new content in one step, so that a reader finds all of the old or of the new.
+
+    The content is `head`, and then what follows that same head in each of the files `parts`.
+    """
+    hadoop, settings = spark._jvm.org.apache.hadoop, spark._jsc.hadoopConfiguration()
+    system, location = _locate(spark, path)
+    scheme = system.getUri().getScheme()
+    if scheme == "file":
+        # A checksum file beside it could not change in the same step.
+        system = hadoop.fs.FileSystem.getLocal(settings).getRawFileSystem()
+    draft = hadoop.fs.Path(location.getParent(), unique_name(".draft"))
+    try:
+        with closing(system.create(draft, False)) as target:
+            target.write(head)
+            for part in parts:
+                with closing(system.open(hadoop.fs.Path(part))) as source:
+                    source.readNBytes(len(head))
+                    source.transferTo(target)
+        if scheme == "file":
+            if not system.rename(draft, location):
+                raise OSError(f"cannot update {path}")
+        elif scheme in _RENAMING_SCHEMES:
+            options = spark.sparkContext._gateway.new_array(hadoop.fs.Options.Rename, 1)
+            options[0] = hadoop.fs.Options.Rename.OVERWRITE
+            context = hadoop.fs.FileContext.getFileContext(system.getUri(), settings)
+            context.rename(draft, location, options)
+        else:
+            # An object store shows an upload only once it is complete.
+            hadoop.fs.FileUtil.copy(system, draft, system, location, False, True, settings)
     finally:
-        stream.close()
+        system.delete(draft, False)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -90,6 +126,12 @@ def remove(spark: SparkSession, path: str) -> None:
     system.delete(location, True)
 
 
+def remove_part(spark: SparkSession, path: str) -> None:
+    """Like `remove`, for something directly inside a folder that this run made."""
+    system, _ = _locate_own(spark, path.rpartition("/")[0])
+    system.delete(_locate(spark, path)[1], True)
+
+
 def remove_on_exit(spark: SparkSession, path: str) -> None:
     """Like `remove`, but only when the application ends."""
     system, location = _locate_own(spark, path)

@@ -4,7 +4,8 @@ import json
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from centavo import schemas
@@ -38,15 +39,36 @@ def publish(
 ) -> Snapshot:
     """Replace all four reports at once. A report's part files, taken by name, keep its order.
 
-    For readers without Spark, the file `POINTER` then maps each report's name to its folder.
+    For readers without Spark, each report is then joined into one file at its `fixed_path`, which
+    is never missing or half written. The four change one after another; a reader who needs them all
+    from one publication goes by the file `POINTER`, which maps each report's name to its folder.
     """
     published = store.commit({**dict(zip(REPORT_TABLES, reports)), **(beside or {})})
+    spark, root = published.spark, published.root
     places = {report.name: f"{report.name}/{published.version}" for report in REPORT_TABLES}
-    pointer = f"{published.root}/{POINTER}"
-    folders.write_bytes(published.spark, pointer, json.dumps(places).encode(), update=True)
+    for report in REPORT_TABLES:
+        folder, header = f"{root}/{places[report.name]}", ",".join(report.schema.names) + "\n"
+        names = folders.list_names(spark, folder)
+        parts = [f"{folder}/{name}" for name in names if name.startswith("part-")]
+        folders.update_file(spark, fixed_path(root, report), header.encode(), parts)
+    folders.update_file(spark, f"{root}/{POINTER}", json.dumps(places).encode())
     return published
 
 
+def fixed_path(reports_dir: str, report: Table) -> str:
+    """Where the current version of a report always stands, as one plain CSV file."""
+    return f"{reports_dir}/{report.name}.csv"
+
+
+def read_fixed_file(spark: SparkSession, reports_dir: str, report: Table) -> DataFrame:
+    """The records at a report's `fixed_path` with their `row_no` from 1; none if it is missing."""
+    path, rows = fixed_path(reports_dir, report), report.empty(spark)
+    if folders.exists(spark, path):
+        rows = spark.read.schema(report.schema).options(**_READ).csv(path)
+    # A file whose records may span lines is read in one piece, so the ids count its records.
+    return rows.withColumn("row_no", F.monotonically_increasing_id() + 1)
+
+
 def _is_published(snapshot: Snapshot, report: Table) -> bool:
     return any(folders.exists(snapshot.spark, folder) for folder in snapshot.folders_of(report))
 

@@ -1,11 +1,12 @@
 """Playing stored inputs back as files, so that the folder-watching jobs can reprocess them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from centavo.distributed.lookup import shuffle_partitions
 from centavo.functions.records import pack_line
 from centavo.sources import folders
 from centavo.sources.deliveries import write_deliveries
@@ -49,18 +50,33 @@ class Replay:
         write_deliveries(self._sliced(records, order_by), waiting, partition_by=("slice",))
         return inbox
 
+    def files(self, lines: DataFrame, order_by: str, *line_order: str) -> str:
+        """Stage the `linha` of each `delivery` as one file in a folder named after it."""
+        waiting, inbox = self._new_source()
+        place = ["slice", "delivery"]
+        tasks = shuffle_partitions(self._spark)
+        gathered = self._sliced(lines, order_by).repartition(tasks, *place)
+        ordered = gathered.sortWithinPartitions(*place, *line_order)
+        ordered.select(*place, pack_line(F.col("linha"))).write.partitionBy(*place).text(waiting)
+        return inbox
+
     def run(self, start: Callable[[], StreamingQuery]) -> None:
         """Release each slice, then `start` the job, which must work off its inbox and stop.
 
         The job is down between slices, so it never sees half of one, and it has to resume from
         its checkpoint every time.
         """
+        for _ in self.releases():
+            start().awaitTermination()
+
+    def releases(self) -> Iterator[int]:
+        """Release one slice per step, and tell how many are still to come."""
         for number in range(len(self._cuts) + 1):
             for waiting, inbox in self._sources:
                 staged = f"{waiting}/slice={number}"
                 if folders.exists(self._spark, staged):
                     folders.move(self._spark, staged, f"{inbox}/slice-{number}")
-            start().awaitTermination()
+            yield len(self._cuts) - number
 
     def _sliced(self, rows: DataFrame, order_by: str) -> DataFrame:
         passed = ((F.col(order_by) > cut).cast("int") for cut in self._cuts)

@@ -5,23 +5,34 @@ from pyspark.sql.streaming import StreamingQuery
 
 from centavo.operators.parsing import feed_transactions
 from centavo.schemas import LONG, MOMENT, TRANSACTION_COLUMNS, struct
-from centavo.streaming.runner import DEFAULT_INTERVAL, resumable
+from centavo.sources.store import Table, open_snapshot
+from centavo.streaming.runner import DEFAULT_INTERVAL, start_committing
 
-RECEIVED = struct(msg_id=LONG, received_at=MOMENT, **TRANSACTION_COLUMNS)
+INGESTED = Table(
+    "transactions",
+    struct(msg_id=LONG, received_at=MOMENT, **TRANSACTION_COLUMNS),
+    appended=True,
+    section="mes_ano",
+    partition_by=("mes_ano",),
+)
 
 
 def start_ingest(
     lines: DataFrame, folder: str, every: str | None = DEFAULT_INTERVAL
 ) -> StreamingQuery:
-    """Append each valid line once to a Parquet table divided by month.
+    """Append each valid line once to `INGESTED`, a Parquet table divided by month.
 
-    Spark's file sink lists the files of finished batches, and readers ignore all others.
+    Between two batches, other jobs may compact the table or add recovered lines to it.
     """
-    rows = feed_transactions(lines).select(*RECEIVED.names).hint("rebalance", "mes_ano")
-    writer = rows.writeStream.format("parquet").partitionBy("mes_ano")
-    return resumable(writer, folder, every).start(f"{folder}/transactions")
+    rows = feed_transactions(lines)
+    return start_committing(rows, folder, lambda batch: {INGESTED: by_month(batch.rows)}, every)
+
+
+def by_month(transactions: DataFrame) -> DataFrame:
+    """Rows for `INGESTED`: a small month gathered into one file, a large one spread over tasks."""
+    return INGESTED.conform(transactions).hint("rebalance", "mes_ano")
 
 
 def read_ingested(spark: SparkSession, folder: str) -> DataFrame:
     """The table that `start_ingest` keeps in `folder`."""
-    return spark.read.schema(RECEIVED).parquet(f"{folder}/transactions").select(*RECEIVED.names)
+    return open_snapshot(spark, folder).read(INGESTED)

@@ -1,7 +1,7 @@
 """Running a stream so that each batch takes effect exactly once.
 
-A job owns one folder, which holds its checkpoint and its tables. Batch n becomes commit n of that
-folder, so a batch that Spark repeats after a crash is recognised and not applied again.
+A job owns one folder, which holds its checkpoint and its tables. Every commit notes the last batch
+applied, so a batch that Spark repeats after a crash is recognised and not applied again.
 
 Every job takes `every`: an interval such as "5 seconds" to run until stopped, or None to work off
 what has arrived and then stop.
@@ -24,6 +24,7 @@ from centavo.streaming.state import small_state
 DEFAULT_INTERVAL = "5 seconds"
 
 _CHECKPOINT = "_checkpoint"
+_LAST_BATCH = "last_batch"
 
 
 @dataclass
@@ -80,15 +81,16 @@ def start_committing(
     """
     spark = stream.sparkSession
     store = Store(spark, folder)
-    if store.snapshot.version and not folders.exists(spark, f"{folder}/{_CHECKPOINT}"):
+    if _LAST_BATCH in store.snapshot.notes and not folders.exists(spark, f"{folder}/{_CHECKPOINT}"):
         raise RuntimeError(f"the tables in {folder} have lost their checkpoint")
 
     def apply(rows: DataFrame, number: int) -> None:
-        if number == store.snapshot.number + 1:
+        last = store.refresh().notes.get(_LAST_BATCH, -1)
+        if number == last + 1:
             with scratch_scope(), ExitStack() as cleanup:
-                batch = Batch(number, rows, store.snapshot, cleanup)
+                batch = Batch(number, rows, store.snapshot, cleanup, {_LAST_BATCH: number})
                 store.commit(step(batch), batch.notes)
-        elif number == store.snapshot.number:
+        elif number == last:
             # Spark saves the state of a batch only when its rows are read.
             rows.write.format("noop").mode("append").save()
         else:

@@ -109,7 +109,7 @@ def test_a_later_conversion_adds_only_the_new_files(spark, inbox, output):
 def test_a_conversion_that_dies_after_its_commit_is_completed(spark, inbox, output, monkeypatch):
     write_lines(inbox / "a.csv", HEADER, "1,1")
     with monkeypatch.context() as patch:
-        patch.setattr(exports, "_release", lambda *_: None)
+        patch.setattr("centavo.jobs.relay._release", lambda *_: None)
         exports.convert_deliveries(spark, str(inbox), output)
     assert written_lines(output) == []
     exports.convert_deliveries(spark, str(inbox), output)

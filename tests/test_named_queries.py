@@ -29,10 +29,12 @@ def test_query_matches_its_sql(spark, awkward_dir, name):
         "dashboard_institution_table",
         "institution_monthly_rank",
         "redelivered_files",
+        "relay_deliveries_to_feed",
         "reversal_matching",
         "running_institution_total",
         "stream_confirm_by_files",
         "stream_new_maximum_alerts",
+        "transaction_version_history",
         "upsert_transactions",
     ],
 )

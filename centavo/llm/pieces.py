@@ -6,11 +6,15 @@ for two states if encoding from the start of the one to the end of the other yie
 pieces. In a BPE model, stretches that agree on their shared piece join into the encoding of the
 whole, so exactly one path leads through a text's matrices. Once the product has found it, each
 chunk is encoded on its own between its two states. The ids are the library's for the whole text.
+
+In a unigram model every pair of states has an entry, the score of the best segmentation between
+them, and the product finds the best of the whole text. Where several segmentations tie for that,
+the library may choose another.
 """
 
 import re
 from collections.abc import Iterator, Sequence
-from functools import lru_cache, partial
+from functools import cache, lru_cache, partial
 from pathlib import Path
 from typing import NamedTuple
 
@@ -41,7 +45,7 @@ _CUTS = "array<struct<back: int, next_back: int>>"
 
 
 def encode(docs: DataFrame, model_file: str, chunk_chars: int = 2**15) -> DataFrame:
-    """Every row with the `ids` of its `text` in place of that text, by a BPE model.
+    """Every row with the `ids` of its `text` in place of that text, by a BPE or unigram model.
 
     A text of more than `chunk_chars` bytes is spread over the cluster in chunks of that many
     characters; a shorter one is a single chunk and stays where it is. A null text has null ids and
@@ -188,6 +192,7 @@ class _Vocabulary:
         self._scores = np.array(self._whole.get_score(list(ids)))
         self._surfaces = pa.array([self._surface(i) for i in ids], pa.binary())
         self._adds_space = self.normalise("a") == " a"
+        self._stretch = self._best_stretch if _is_unigram(self._bare) else self._merged_stretch
 
     def normalise(self, text: str) -> str:
         """The text as the model sees it, usually after a space."""
@@ -242,10 +247,22 @@ class _Vocabulary:
             if length == 1 or text[boundary - back : boundary - back + length] in self._pieces
         ]
 
-    def _stretch(
+    def _best_stretch(
         self, text: str, start: int, firsts: list[_State], end: int, lasts: list[_State]
     ) -> maxplus.Matrix:
-        """The matrix between two boundaries, with one encoding for each extent that states give."""
+        """A unigram matrix: the best score from where one piece begins to where the other does."""
+
+        @cache
+        def best(back: int, next_back: int) -> float:
+            ids = self._bare.encode(text[start - back : end - next_back])
+            return float(self._scores[ids].sum())
+
+        return {(first, last): best(first.back, last.back) for first in firsts for last in lasts}
+
+    def _merged_stretch(
+        self, text: str, start: int, firsts: list[_State], end: int, lasts: list[_State]
+    ) -> maxplus.Matrix:
+        """A BPE matrix, with one encoding for each extent that states give."""
         matrix = {}
         for back in {state.back for state in firsts}:
             for beyond in {state.length - state.back for state in lasts}:
@@ -281,6 +298,14 @@ class _Vocabulary:
         return (self._texts.get(piece) or self._whole.decode([piece])).encode()
 
 
+def _is_unigram(model: SentencePieceProcessor) -> bool:
+    """Only a unigram model can rank segmentations."""
+    try:
+        return bool(model.nbest_encode("a", nbest_size=2))
+    except RuntimeError:
+        return False
+
+
 def _readable(content: bytes) -> str:
     try:
         return content.decode()

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import struct
 
 import pytest
 from sentencepiece import SentencePieceProcessor
@@ -46,6 +47,34 @@ def test_chunked_texts_get_the_ids_of_the_whole_and_decode_exactly(spark, model,
     assert actual == list(zip(itertools.count(), ids, texts))
 
 
+def unigram_model(scores: dict[str, float]) -> bytes:
+    """A model of the given pieces as a protocol buffer. Unigram is the default kind."""
+
+    def field(number: int, content: bytes) -> bytes:
+        return bytes([number << 3 | 2, len(content)]) + content
+
+    def piece(text: str, score: float, kind: int = 1) -> bytes:
+        details = struct.pack("<BfBB", 2 << 3 | 5, score, 3 << 3, kind)
+        return field(1, field(1, text.encode()) + details)
+
+    return piece("<unk>", 0, kind=2) + b"".join(itertools.starmap(piece, scores.items()))
+
+
+def test_a_unigram_model_gets_the_best_segmentation_of_the_whole(spark, tmp_path):
+    # The vocabulary and its scores are made up for the test.
+    pick, path = random.Random(0), tmp_path / "unigram.model"
+    names = ["".join(p) for size in range(1, 5) for p in itertools.product("abc", repeat=size)]
+    scores = {name: -pick.randrange(64, 640) / 64 for name in [*names, "▁", "▁a", "▁bc"]}
+    path.write_bytes(unigram_model(scores))
+    texts = ["".join(pick.choices("abc ", [9, 9, 9, 1], k=length)) for length in range(0, 300, 3)]
+    library = SentencePieceProcessor(model_file=str(path))
+    encoded = pieces.encode(documents(spark, enumerate(texts)), str(path), chunk_chars=5)
+    decoded = sorted(rows_of(pieces.decode(encoded, str(path))))
+    for (_, ids, text), best in zip(decoded, library.encode(texts), strict=True):
+        assert sum(library.get_score(ids)) == sum(library.get_score(best))
+        assert text == library.decode(best)
+
+
 def test_giant_repeated_rows_keep_their_other_columns(spark, model):
     giant, library = prose("giant", 40_000) + "▁mark", SentencePieceProcessor(model_file=model)
     docs = with_clashes(documents(spark, [(None, giant), (None, giant), (1, "")]), "ids", "number")

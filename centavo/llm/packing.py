@@ -26,7 +26,10 @@ from centavo.llm.tokens import encoder_for
 TOKEN = np.dtype("<u4")
 
 LEAST_DOCUMENTS_PER_TASK = 1000
+USUAL_DOCUMENTS_PER_TASK = 100_000
 _SAMPLES_PER_TASK = 100
+# Bounds the sample. Beyond it tasks take longer, but no more memory: they hold one shard at a time.
+_MOST_ADDED_TASKS = 2**16
 _SEQUENCE_BITS = 36
 
 _PIECES = (
@@ -90,10 +93,12 @@ def _in_topic_order(rows: DataFrame) -> DataFrame:
     """Deal the rows into even ranges of topics, one `part` per task, and sort each.
 
     Spark's own range partitioning draws a new sample in every run. This one samples by hash, so
-    that a corpus is always packed the same way.
+    that a corpus is always packed the same way. Tasks multiply with the corpus even if the session
+    has few shuffle partitions, so that a lost one is soon repeated.
     """
     n_rows = rows.count()
-    most_parts = shuffle_partitions(rows.sparkSession)
+    by_size = min(math.ceil(n_rows / USUAL_DOCUMENTS_PER_TASK), _MOST_ADDED_TASKS)
+    most_parts = max(shuffle_partitions(rows.sparkSession), by_size)
     n_parts = min(most_parts, math.ceil((n_rows + 1) / LEAST_DOCUMENTS_PER_TASK))
     place = partial(_place, _topic_cuts(rows, n_rows, n_parts))
     return (
@@ -110,7 +115,7 @@ def _topic_cuts(rows: DataFrame, n_rows: int, n_parts: int) -> np.ndarray:
         return np.empty(0, np.int64)
     sample = rows.where(F.pmod("tie", F.lit(n_rows)) < _SAMPLES_PER_TASK * n_parts)
     sampled = tasks.with_computed(sample, "topic", "long", _topics, "text", "tie")
-    topics = np.sort([row.topic for row in sampled.select("topic").distinct().collect()])
+    topics = np.unique(sampled.select("topic").toArrow()["topic"].to_numpy())
     later_parts = np.array_split(topics, n_parts)[1:]
     return np.array([part[0] for part in later_parts if len(part)], np.int64)
 

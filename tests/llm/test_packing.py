@@ -65,6 +65,14 @@ def test_a_corpus_is_packed_the_same_way_however_it_is_partitioned(spark, monkey
     assert sorted(rows_of(pack(docs))) == sorted(rows_of(pack(docs.repartition(3))))
 
 
+def test_tasks_multiply_with_the_corpus_beyond_the_shuffle_partitions(spark, monkeypatch):
+    monkeypatch.setattr(packing, "LEAST_DOCUMENTS_PER_TASK", 5)
+    monkeypatch.setattr(packing, "USUAL_DOCUMENTS_PER_TASK", 10)
+    placed = pack(documents(spark, [(n, "same text") for n in range(120)]))
+    sizes = Counter(piece.sequence_id for piece in placed.collect())
+    assert len(sizes) == 12 and sizes.total() == 120 and max(sizes.values()) <= 11
+
+
 def test_documents_on_one_subject_share_their_windows(spark):
     pick, n_subjects = random.Random(0), 10
 

@@ -8,7 +8,8 @@
 
 Crowded bands and neighbourhoods are cut into tiles, which return counts and spanning links in place
 of pairs. The core of such a crowd is found by one comparison per text and needs no others, so a
-mass of near copies costs little more than its size. Only the texts outside the core meet everyone.
+mass of near copies costs little more than its size. Only the texts outside the core meet everyone,
+and not even those if mere boilerplate has brought them there: see `centavo.llm.loners`.
 """
 
 from collections.abc import Iterator
@@ -24,6 +25,7 @@ from centavo.distributed.components import connected_components
 from centavo.distributed.lookup import Lookup, lookup
 from centavo.distributed.materialize import materialize
 from centavo.llm import arrays, cores, frames, tasks, tiles
+from centavo.llm.loners import find_loners
 from centavo.llm.minhash import SIGNATURE_VALUE, Similarity
 from centavo.llm.sieve import join_texts
 
@@ -63,9 +65,11 @@ def _classes(rows: DataFrame, similarity: Similarity, count_links: bool) -> Data
             F.count("*").alias("copies"),
         )
     )
-    neighbours = connected_components(_plausible_links(distinct, similarity)).toDF("key", "group")
+    texts = rows.select("key", "text")
+    plausible = _plausible_links(distinct, texts, similarity)
+    neighbours = connected_components(plausible).toDF("key", "group")
     wanted = frames.attach(distinct.drop("digest", "doc_id"), frames.settle(neighbours))
-    members = frames.settle(join_texts(rows.select("key", "text"), materialize(wanted)))
+    members = frames.settle(join_texts(texts, materialize(wanted)))
     verified = frames.settle(_verified_links(members, similarity, count_links))
 
     alone = F.col("class_key").isNull()
@@ -91,7 +95,7 @@ def _sketch(similarity: Similarity, texts: pa.Array) -> pa.Array:
     return pa.record_batch(columns).to_struct_array()
 
 
-def _plausible_links(distinct: DataFrame, similarity: Similarity) -> DataFrame:
+def _plausible_links(distinct: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Links that connect the same texts as all the candidate pairs that survive pruning."""
     width, band = similarity.band_values * SIGNATURE_VALUE.itemsize, F.col("band")
     bucket = F.xxhash64(band, F.substring("signature", band * width + 1, width))
@@ -105,6 +109,8 @@ def _plausible_links(distinct: DataFrame, similarity: Similarity) -> DataFrame:
     signatures = distinct.select("key", "signature")
     to_leaders = _links_to_leaders(candidates.dropna(subset="leader"), signatures, similarity)
     marked = _with_core(candidates, to_leaders, ["key", "leader"])
+    if to_leaders is not None:
+        marked = _without_loners(marked, texts, similarity)
     signed = frames.attach(tiles.with_blocks(marked, F.lit(1), SIGNATURES_PER_BLOCK), signatures)
     prune = partial(_prune_tiles, similarity)
     links = tasks.map_partitions(tiles.deal(signed, "signature"), prune, "one long, other long")
@@ -131,6 +137,19 @@ def _links_to_leaders(
     return materialize(tested.where("survives").select("key", "leader"))
 
 
+def _without_loners(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Empty the buckets whose fringe exceeds a block of the texts that can have no link there."""
+    fringes = members.where(F.isnotnull("leader") & ~F.col("core")).groupBy("group").count()
+    wide = materialize(fringes.where(F.col("count") > SIGNATURES_PER_BLOCK).select("group"))
+    if wide.isEmpty():
+        return members
+    buckets = Lookup.of(wide, ["group"])
+    inside = materialize(buckets.join(members, "semi"))
+    crowd = join_texts(texts, materialize(inside.select("key").distinct()), "semi")
+    staying = frames.attach(inside, frames.settle(find_loners(crowd, similarity)), "anti")
+    return frames.settle(buckets.join(members, "anti").unionByName(staying))
+
+
 def _with_core(members: DataFrame, core: DataFrame | None, keys: list[str]) -> DataFrame:
     if core is None:
         return members.withColumn("core", F.lit(False))

@@ -8,6 +8,7 @@ import pytest
 
 from centavo.llm import jaccard_join, tiles
 from centavo.llm.jaccard_join import drop_near_copies, similarity_classes
+from centavo.llm.loners import find_loners
 from centavo.llm.minhash import Similarity
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpora import (
@@ -61,6 +62,19 @@ def small_tiles(as_at_scale, monkeypatch):
     monkeypatch.setattr(jaccard_join, "TEXTS_PER_BLOCK", 16)
 
 
+@pytest.fixture
+def dealt(monkeypatch) -> list:
+    """The rows that go into tiles: first for pruning, then for verification."""
+    deal, tables = tiles.deal, []
+
+    def recorded(*arguments):
+        tables.append(deal(*arguments))
+        return tables[-1]
+
+    monkeypatch.setattr(tiles, "deal", recorded)
+    return tables
+
+
 def test_classes_and_links_match_brute_force(spark, corpus):
     assert_same_rows(rows_of(similarity_classes(documents(spark, corpus))), by_brute_force(corpus))
 
@@ -77,18 +91,31 @@ def test_the_smallest_id_of_each_class_stays(spark, corpus):
 
 
 @pytest.mark.usefixtures("small_tiles")
-def test_a_mass_of_close_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch):
-    def recorded(*arguments):
-        dealt.append(deal(*arguments))
-        return dealt[-1]
-
-    deal, dealt, base = tiles.deal, [], prose("base", 300)
-    monkeypatch.setattr(tiles, "deal", recorded)
+def test_a_mass_of_close_copies_is_linked_without_comparing_its_pairs(spark, dealt):
+    base = prose("base", 300)
     result = similarity_classes(documents(spark, [(n, edited(base, n, 1)) for n in range(2000)]))
     assert_same_rows(rows_of(result), [(n, 0, 2000, 1999, n == 0) for n in range(2000)])
     assert dealt[0].count() < 2000 * 5 and dealt[1].isEmpty()
 
 
+def test_texts_that_share_only_boilerplate_are_not_compared(spark, dealt, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "SIGNATURES_PER_BLOCK", 16)
+    notice = prose("notice", 100)
+    texts = [f"{notice} {prose(n, 40)}" for n in range(600)]
+    texts += [*(edited(text, 0, 1) for text in texts[:5]), notice, f"{notice} {prose('few', 24)}"]
+    rows = list(enumerate(texts))
+    assert_same_rows(rows_of(similarity_classes(documents(spark, rows))), by_brute_force(rows))
+    # Beside the twelve with a link, only texts that meet in a small bucket are still compared.
+    assert dealt[0].select("key").distinct().count() < len(rows) / 10
+
+
+def test_a_text_exactly_at_the_threshold_is_no_loner(spark):
+    shared = prose("shared", 84)
+    texts = [shared, f"{shared} {prose(1, 20)}", f"{shared} {prose(2, 21)}", None]
+    crowd = documents(spark, enumerate(texts)).toDF("key", "text")
+    assert sorted(rows_of(find_loners(crowd.repartition(2), Similarity()))) == [(2,), (3,)]
+
+
 def test_pruning_drops_unlike_pairs_and_keeps_those_at_the_threshold():
     similarity, n_pairs = Similarity(), 1000
 

@@ -13,6 +13,8 @@ from centavo.sources.store import VERSIONS_KEPT, Patch, Snapshot, Store
 from centavo.streaming.ingest import INGESTED
 
 TARGET_BYTES = 128 * 1024**2
+# Beside a running load there would always be another small file.
+_MOST_PASSES = 3
 
 # The table's folders as a listing. Spark opens a file only if its content is asked for.
 _LISTING = {"path": TEXT, "modificationTime": TimestampType(), "length": LONG, "content": BYTES}
@@ -30,17 +32,19 @@ def compact_transactions(
     A month is left alone if it has at most one file more than would hold it at half the target.
     The new files replace the old in one commit, so a reader gets each row once whatever happens.
     Files that none of the newest `versions_kept` commits needs are removed if this run wrote them;
-    `store.obsolete_paths` names those of earlier runs. Run it between two batches of the load: of
-    two writers that overlap, the later to commit fails and can be started again.
+    `store.obsolete_paths` names those of earlier runs. Batches that are loaded meanwhile stay. Only
+    if the load has merged the same files does the later of the two fail, to be started again.
     """
     if target_bytes < 1:
         raise ValueError("the target size is at least one byte")
     store = Store(spark, table_dir, versions_kept)
-    # Merged files can come out far smaller than their parts. Each pass lowers their number.
-    while wanted := _files_wanted(store.snapshot, target_bytes):
+    # Merged files can come out far smaller than their parts, so the first pass may not suffice.
+    for _ in range(_MOST_PASSES):
+        if not (wanted := _files_wanted(store.snapshot, target_bytes)):
+            break
         months = sorted(wanted)
         rows = _one_task_per_file(store.snapshot.read(INGESTED, months), wanted)
-        store.commit({INGESTED: Patch(rows, months, retired=months, settled=True)})
+        store.commit({INGESTED: Patch(rows, months, retired=months, settled=True)}, rebase=True)
     store.prune()
     return store.snapshot
 

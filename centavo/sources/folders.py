@@ -1,9 +1,11 @@
 """Folders and small files on any file system that Spark can read: local, HDFS or object stores."""
 
 import itertools
+import time
 import uuid
 from collections.abc import Sequence
 from contextlib import closing
+from datetime import timedelta
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -33,6 +35,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def age(spark: SparkSession, path: str) -> timedelta:
+    """How long ago a file or folder last changed."""
+    system, location = _locate(spark, path)
+    changed = system.getFileStatus(location).getModificationTime() / 1000
+    return timedelta(seconds=time.time() - changed)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names inside a folder; none if the folder is missing."""
     system, location = _locate(spark, folder)

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from centavo.operators.parsing import feed_transactions
 from centavo.schemas import LONG, MOMENT, TRANSACTION_COLUMNS, struct
 from centavo.sources.store import Table, open_snapshot
-from centavo.streaming.runner import DEFAULT_INTERVAL, start_committing
+from centavo.streaming.runner import DEFAULT_INTERVAL, Batch, Changes, start_committing
 
 INGESTED = Table(
     "transactions",
@@ -22,10 +22,13 @@ def start_ingest(
 ) -> StreamingQuery:
     """Append each valid line once to `INGESTED`, a Parquet table divided by month.
 
-    Between two batches, other jobs may compact the table or add recovered lines to it.
+    Meanwhile other jobs may compact the table or add recovered lines to it.
     """
-    rows = feed_transactions(lines)
-    return start_committing(rows, folder, lambda batch: {INGESTED: by_month(batch.rows)}, every)
+
+    def append(batch: Batch) -> Changes:
+        return {INGESTED: by_month(batch.rows)}
+
+    return start_committing(feed_transactions(lines), folder, append, every, shared=True)
 
 
 def by_month(transactions: DataFrame) -> DataFrame:

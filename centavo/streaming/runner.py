@@ -1,7 +1,7 @@
 """Running a stream so that each batch takes effect exactly once.
 
-A job owns one folder, which holds its checkpoint and its tables. Every commit notes the last batch
-applied, so a batch that Spark repeats after a crash is recognised and not applied again.
+A job owns one folder, which holds its checkpoint and its tables. Batch n becomes commit n of that
+folder, so a batch that Spark repeats after a crash is recognised and not applied again.
 
 Every job takes `every`: an interval such as "5 seconds" to run until stopped, or None to work off
 what has arrived and then stop.
@@ -73,23 +73,29 @@ def start_committing(
     every: str | None,
     output_mode: str = "append",
     then: Callable[[Snapshot], None] | None = None,
+    shared: bool = False,
 ) -> StreamingQuery:
     """Commit the tables that `step` derives from each batch, `then` act on what was committed.
 
     `then` runs again for a repeated batch, so it must be harmless to repeat. Whatever `step`
-    materializes is removed after the commit.
+    materializes is removed after the commit. Other jobs may commit to the folder only if it is
+    `shared`, which suits a `step` that appends without reading; batches are then counted in a note.
     """
     spark = stream.sparkSession
     store = Store(spark, folder)
-    if _LAST_BATCH in store.snapshot.notes and not folders.exists(spark, f"{folder}/{_CHECKPOINT}"):
+
+    def last_batch() -> int:
+        return store.refresh().notes.get(_LAST_BATCH, -1) if shared else store.snapshot.number
+
+    if last_batch() >= 0 and not folders.exists(spark, f"{folder}/{_CHECKPOINT}"):
         raise RuntimeError(f"the tables in {folder} have lost their checkpoint")
 
     def apply(rows: DataFrame, number: int) -> None:
-        last = store.refresh().notes.get(_LAST_BATCH, -1)
+        last = last_batch()
         if number == last + 1:
             with scratch_scope(), ExitStack() as cleanup:
                 batch = Batch(number, rows, store.snapshot, cleanup, {_LAST_BATCH: number})
-                store.commit(step(batch), batch.notes)
+                store.commit(step(batch), batch.notes, rebase=shared)
         elif number == last:
             # Spark saves the state of a batch only when its rows are read.
             rows.write.format("noop").mode("append").save()

@@ -8,10 +8,11 @@ import pytest
 from centavo import schemas
 from centavo.cli import main
 from centavo.jobs import compaction, exports, recovery, relay
+from centavo.operators.parsing import feed_transactions
 from centavo.plans.common_sql import RECEIVED
 from centavo.plans.upkeep import compact_transaction_table
 from centavo.sources import feed, folders
-from centavo.sources.store import Store, obsolete_paths, open_snapshot
+from centavo.sources.store import Patch, Store, obsolete_paths, open_snapshot
 from centavo.streaming import ingest, processor, versions
 from tests.builders import HEADER, at, frame, write_lines, write_parquet, written_lines
 from tests.comparison import assert_matches_sql, rows_of
@@ -100,6 +101,39 @@ def test_compaction_names_the_superseded_files_of_an_earlier_run(spark, tmp_path
     assert named == [first.parent, second.parent.parent] and first.exists() and second.exists()
 
 
+def test_a_batch_that_is_loaded_during_a_compaction_stays(spark, tmp_path, monkeypatch):
+    def overtaken(*arguments):
+        monkeypatch.undo()
+        run_on(spark, tmp_path, ingest.start_ingest, received(MARCH, first=3))
+        return deal(*arguments)
+
+    run_on(spark, tmp_path, ingest.start_ingest, received(MARCH, APRIL))
+    folder = run_on(spark, tmp_path, ingest.start_ingest, received(MARCH, first=2))
+    rival, deal = Store(spark, folder), compaction._one_task_per_file
+    under_way = Path(folder, "transactions", "version=0000000002-under-way")
+    under_way.mkdir()
+    monkeypatch.setattr(compaction, "_one_task_per_file", overtaken)
+    compaction.compact_transactions(spark, folder)
+    assert str(under_way) not in obsolete_paths(spark, folder, 1)
+
+    march = ["2025-03"]
+    again = Patch(rival.snapshot.read(ingest.INGESTED, march), march, retired=march)
+    with pytest.raises(RuntimeError, match="changed the same folders"):
+        rival.commit({ingest.INGESTED: again}, rebase=True)
+    run_on(spark, tmp_path, ingest.start_ingest, received(APRIL, first=4))
+    assert loaded_ids(spark, folder) == [0, 1, 2, 3, 4]
+
+
+def test_a_month_beyond_the_target_keeps_several_files(spark, tmp_path):
+    lines = frame(spark, schemas.FEED_LINES, received(*(f"{n}{MARCH}" for n in range(20_000))))
+    scattered = feed_transactions(lines).repartition(40)
+    Store(spark, str(tmp_path)).commit({ingest.INGESTED: scattered})
+    stored = compaction.compact_transactions(spark, str(tmp_path), target_bytes=60_000)
+    [(_, n_files, n_bytes)] = rows_of(compaction.files_by_month(stored))
+    assert 1 < n_files <= 1 + 2 * n_bytes / 60_000 < 40
+    assert loaded_ids(spark, str(tmp_path)) == list(range(20_000))
+
+
 def test_a_writer_that_was_overtaken_commits_nothing(spark, tmp_path):
     late = Store(spark, str(tmp_path))
     exports.quarantine(frame(spark, schemas.FEED_LINES, received("junk")), str(tmp_path))

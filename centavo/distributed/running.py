@@ -105,7 +105,7 @@ def _sample_cuts(keyed: DataFrame, group_by: Sequence[str]) -> tuple[Column, int
         return None
     tasks = shuffle_partitions(spark)
     wanted = min(_SAMPLES_PER_TASK * tasks, _MOST_SAMPLES, n_rows)
-    cuts = (
+    sampled = (
         keyed.select(*group_by, "_key")
         .sample(wanted / n_rows, seed=0)
         .limit(2 * wanted)
@@ -113,10 +113,10 @@ def _sample_cuts(keyed: DataFrame, group_by: Sequence[str]) -> tuple[Column, int
         .agg(F.count("*").alias("_sampled"), F.collect_set("_key").alias("_keys"))
         .where(F.col("_sampled") > wanted / tasks)
         .agg(F.sort_array(F.flatten(F.collect_list("_keys"))).alias("cuts"))
-        .toArrow()
     )
+    cuts = sampled.toArrow()
     n_cuts = len(cuts["cuts"][0])
-    return (spark.createDataFrame(cuts).scalar(), n_cuts) if n_cuts else None
+    return (spark.createDataFrame(cuts, sampled.schema).scalar(), n_cuts) if n_cuts else None
 
 
 def _with_range(keyed: DataFrame, cuts: Column, n_cuts: int) -> DataFrame:

@@ -26,10 +26,9 @@ def terms_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 class Shard:
     """Postings for every term of the given texts, weighted by the statistics of this shard."""
 
-    def __init__(self, texts: pa.Array, query_terms: int):
+    def __init__(self, texts: pa.Array):
         hashes, self._bounds = terms_of(texts)
         self._terms = pa.array(hashes).dictionary_encode().indices.to_numpy()
-        self._query_terms = query_terms
         self._taken = np.zeros(len(texts), bool)
 
         entries = self._terms.astype(np.int64) << 32 | arrays.owners(self._bounds)
@@ -59,12 +58,9 @@ class Shard:
             yield best
 
     def scores(self, seed: int) -> np.ndarray:
-        """Every document's BM25 score for the seed's most telling terms, by tf-idf."""
+        """Every document's BM25 score for all of the seed's terms."""
         own = self._terms[self._bounds[seed] : self._bounds[seed + 1]]
-        query, uses = np.unique(own, return_counts=True)
-        if len(query) > self._query_terms:
-            ranks = (-uses * self._rarity[query]).argpartition(self._query_terms)
-            query = query[ranks[: self._query_terms]]
+        query = np.unique(own)
         n_postings = self._n_postings[query]
         postings = arrays.ranges(self._first_posting[query], n_postings)
         documents, uses = self._documents[postings], self._uses[postings]

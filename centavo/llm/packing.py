@@ -44,7 +44,6 @@ def pack_documents(
     end_id: int,
     window: int = 2048,
     shard_bytes: int = 2**23,
-    query_terms: int = 32,
 ) -> DataFrame:
     """One row per piece of a document, where a document is its token ids and then `end_id`.
 
@@ -52,7 +51,7 @@ def pack_documents(
     `sequence_id`. `ids` has them as little-endian 32-bit numbers. Every id is in exactly one piece,
     and sequences have no gaps and at most `window` ids; their numbers are not consecutive.
 
-    An index covers `shard_bytes` of text and is asked for a seed's best `query_terms` terms. A null
+    An index covers `shard_bytes` of text and is asked for all of a seed's terms. A null
     or empty text is the end id alone. Each row is a document, whether its id is null or repeated.
     Other columns are ignored.
     """
@@ -64,7 +63,7 @@ def pack_documents(
         F.xxhash64("key").alias("tie"),
     )
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
-    packer = _Packer(definition, end_id, window, shard_bytes, query_terms)
+    packer = _Packer(definition, end_id, window, shard_bytes)
     return tasks.map_partitions(_in_topic_order(rows), packer.pack, _PIECES)
 
 
@@ -142,7 +141,6 @@ class _Packer:
     end_id: int
     window: int
     shard_bytes: int
-    query_terms: int
 
     def pack(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
         """The pieces of one task's documents. A shard's last window is filled from the next."""
@@ -150,7 +148,7 @@ class _Packer:
         for rows in self._shards(batches):
             ids = tokenize(rows["text"])
             lengths = np.diff(arrays.list_bounds(ids)) + 1
-            order = self._fill(bm25.Shard(rows["text"], self.query_terms), lengths, written)
+            order = self._fill(bm25.Shard(rows["text"]), lengths, written)
             first_sequence = rows["part"][0].as_py() << _SEQUENCE_BITS
             yield self._cut(rows["doc_id"].take(order), ids.take(order), written, first_sequence)
             written += int(lengths.sum())

@@ -97,7 +97,7 @@ def test_scores_follow_the_bm25_formula():
         damping = 1.2 * (0.25 + 0.75 * own.total() / mean_length)
         return rarity * own[term] * 2.2 / (own[term] + damping)
 
-    shard = bm25.Shard(pa.array([text.upper() + "." for text in texts]), query_terms=100)
+    shard = bm25.Shard(pa.array([text.upper() + "." for text in texts]))
     expected = [sum(weight(term, own) for term in counts[4]) for own in counts]
     assert list(shard.scores(4)) == pytest.approx(expected)
     shard.take(4)
@@ -105,6 +105,12 @@ def test_scores_follow_the_bm25_formula():
     assert list(shard.neighbours(4)) == best_first
 
 
+def test_a_neighbour_is_found_by_the_least_telling_of_hundreds_of_terms():
+    stressed, passing = (" ".join(f"{x}{n}" for n in range(k)) for x, k in (("a", 40), ("b", 300)))
+    texts = [f"{stressed} {stressed} {passing}", "unrelated", stressed, passing]
+    assert list(np.argsort(-bm25.Shard(pa.array(texts)).scores(0))) == [0, 3, 2, 1]
+
+
 def test_null_and_repeated_rows_are_packed_and_the_last_sequence_is_padded(spark):
     rows = [(None, None), (None, ""), *[(7, " ")] * 5]
     pieces = pack(with_clashes(documents(spark, rows), "part", "tie"), window=4)

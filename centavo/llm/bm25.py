@@ -1,21 +1,58 @@
-"""One shard of a BM25 inverted index, from which each document is handed out once."""
+"""A sharded BM25 inverted index that finds a document's best matches in the whole corpus.
 
+Weights come from the statistics of all documents. Every shard scores every term of a block of seeds,
+and the shards' answers are merged, so the result is that of one exhaustive search. Scores are
+32-bit floats. Of equal matches, the one whose number follows the seed's soonest comes first.
+"""
+
+import math
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from centavo.llm import arrays
+from centavo.llm import arrays, frames, tasks
 from centavo.llm.words import Words
 
 _SATURATION, _LENGTH_WEIGHT = 1.2, 0.75
 
+# These bound a task's memory and choose between two ways to the same sums.
+_SEEDS_AT_ONCE = 128
+_PAIRS_AT_ONCE = 2**17
+_DENSE_CELLS = 2**22
+_DENSE_SPEEDUP = 300
+_SHARDS_PER_TASK = 64
+# Spark deletes the shuffle files of finished searches only when its JVM collects garbage.
+_SEARCHES_PER_COLLECTION = 4
+
+# A rank is a score's bits above those of a document's distance from the seed.
+_NUMBER_BITS = 32
+_NUMBER_MASK = 2**_NUMBER_BITS - 1
+_NO_RANK = -1
+
 _TO_TERMS = bytes.maketrans(
     (string.ascii_uppercase + string.punctuation).encode(),
     (string.ascii_lowercase + " " * len(string.punctuation)).encode(),
 )
 
+_ARRAYS = {
+    "numbers": np.dtype("<i8"),
+    "sizes": np.dtype("<i8"),
+    "terms": np.dtype("<i8"),
+    "n_postings": np.dtype("<i4"),
+    "documents": np.dtype("<i4"),
+    "weights": np.dtype("<f4"),
+}
+_SHARD = ", ".join(f"{name} binary" for name in _ARRAYS)
+COUNTED = f"{_SHARD}, n_words long, vocabulary array<struct<term: long, holders: int>>"
+_ANSWERS = "block int, ranks binary, sizes binary"
+
 
 def terms_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words, without ASCII case and punctuation, and the texts' bounds."""
@@ -23,47 +60,292 @@ def terms_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return words.hashes(), words.bounds
 
 
+def count_terms(texts: pa.Array, numbers: np.ndarray, sizes: np.ndarray) -> tasks.Columns:
+    """The `COUNTED` row of a shard, whose documents have rising `numbers` and any `sizes`."""
+    shard = Shard.of(texts, numbers, sizes)
+    vocabulary = pa.StructArray.from_arrays([shard.terms, shard.n_postings], ["term", "holders"])
+    return {
+        **replace(shard, terms=shard.terms[:0]).as_row(),  # the vocabulary holds them
+        "n_words": [int(shard.weights.sum(dtype=float))],
+        "vocabulary": arrays.lists(vocabulary, np.array([0, len(vocabulary)])),
+    }
+
+
+@dataclass(frozen=True)
+class Query:
+    """The distinct `terms` of some `seeds`, and between `bounds` each seed's `codes` of them."""
+
+    seeds: np.ndarray
+    terms: np.ndarray
+    n_askers: np.ndarray
+    codes: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def of(cls, seeds: np.ndarray, terms: pa.ListArray) -> "Query":
+        """The query for all the terms of each seed."""
+        distinct, codes = _encoded(terms.flatten().to_numpy())
+        return cls(seeds, distinct, np.bincount(codes), codes, arrays.list_bounds(terms))
+
+
+@dataclass(frozen=True)
 class Shard:
-    """Postings for every term of the given texts, weighted by the statistics of this shard."""
+    """Postings for every term of some documents: places in `numbers`, each with a weight."""
 
-    def __init__(self, texts: pa.Array):
-        hashes, self._bounds = terms_of(texts)
-        self._terms = pa.array(hashes).dictionary_encode().indices.to_numpy()
-        self._taken = np.zeros(len(texts), bool)
+    numbers: np.ndarray
+    sizes: np.ndarray
+    terms: np.ndarray
+    n_postings: np.ndarray
+    documents: np.ndarray
+    weights: np.ndarray
 
-        entries = self._terms.astype(np.int64) << 32 | arrays.owners(self._bounds)
+    @classmethod
+    def of(cls, texts: pa.Array, numbers: np.ndarray, sizes: np.ndarray) -> "Shard":
+        """A shard whose weights are still the bare counts of uses."""
+        hashes, bounds = terms_of(texts)
+        terms, codes = _encoded(hashes.view(np.int64))
+        entries = codes << 32 | arrays.owners(bounds)
         entries.sort()
         firsts = arrays.changes(entries)
-        self._uses = np.diff(firsts, append=len(entries)).astype(np.float32)
-        entries = entries[firsts]
-        self._documents = entries.astype(np.int32)
-        self._n_postings = np.bincount(entries >> 32)
-        self._first_posting = arrays.bounds_of(self._n_postings)
-
-        rarity = np.log1p((len(texts) - self._n_postings + 0.5) / (self._n_postings + 0.5))
-        self._rarity = np.where(self._n_postings > 1, rarity, 0)  # a lone use finds no neighbour
-        relative_length = np.diff(self._bounds) * len(texts) / max(len(hashes), 1)
-        self._damping = _SATURATION * (1 - _LENGTH_WEIGHT + _LENGTH_WEIGHT * relative_length)
-
-    def take(self, document: int) -> None:
-        """Withdraw a document from all later answers."""
-        self._taken[document] = True
-
-    def neighbours(self, seed: int) -> Iterator[int]:
-        """The unused documents, best match first. Ties go to the earlier one."""
-        scores = self.scores(seed)
-        scores[self._taken] = -1
-        while scores[best := scores.argmax()] >= 0:
-            scores[best] = -1
-            yield best
-
-    def scores(self, seed: int) -> np.ndarray:
-        """Every document's BM25 score for all of the seed's terms."""
-        own = self._terms[self._bounds[seed] : self._bounds[seed + 1]]
-        query = np.unique(own)
-        n_postings = self._n_postings[query]
-        postings = arrays.ranges(self._first_posting[query], n_postings)
-        documents, uses = self._documents[postings], self._uses[postings]
-        saturated = uses * (_SATURATION + 1) / (uses + self._damping[documents])
-        weights = self._rarity[query].repeat(n_postings) * saturated
-        return np.bincount(documents, weights, len(self._taken)).astype(float, copy=False)
+        uses = np.diff(firsts, append=len(entries)).astype(np.float32)
+        n_postings = np.bincount(entries[firsts] >> 32).astype(np.int32)
+        return cls(numbers, sizes, terms, n_postings, entries[firsts].astype(np.int32), uses)
+
+    def weighted(self, holders: np.ndarray, n_documents: int, n_words: int) -> "Shard":
+        """With BM25 weights for counts, given the corpus's totals and each term's `holders`."""
+        uses = self.weights
+        rarity = np.log1p((n_documents - holders + 0.5) / (holders + 0.5))
+        relative_length = np.bincount(self.documents, uses) * n_documents / max(n_words, 1)
+        damping = _SATURATION * (1 - _LENGTH_WEIGHT + _LENGTH_WEIGHT * relative_length)
+        saturated = uses * (_SATURATION + 1) / (uses + damping[self.documents])
+        return replace(self, weights=rarity.repeat(self.n_postings) * saturated)
+
+    def as_row(self) -> dict[str, list[bytes]]:
+        """The shard as one row of binary columns."""
+        return {name: [getattr(self, name).astype(to).tobytes()] for name, to in _ARRAYS.items()}
+
+    def describe(self, wanted: np.ndarray) -> tasks.Columns:
+        """The `number`, `size` and distinct `terms` of those `wanted` documents that are here."""
+        chosen = np.isin(self.numbers, wanted)
+        postings = np.flatnonzero(chosen[self.documents])
+        postings = postings[np.argsort(self.documents[postings], kind="stable")]
+        terms = self.terms[np.searchsorted(self.n_postings.cumsum(), postings, "right")]
+        n_terms = np.bincount(self.documents[postings], minlength=len(chosen))[chosen]
+        return {
+            "number": self.numbers[chosen],
+            "size": self.sizes[chosen],
+            "terms": arrays.lists(terms, arrays.bounds_of(n_terms)),
+        }
+
+    def scores(self, query: Query, unused: np.ndarray) -> Iterator[np.ndarray]:
+        """For one block of seeds after another, the BM25 scores of all `unused` documents.
+
+        Terms that many seeds and documents share are summed by a product of dense matrices, and
+        all others by following their postings.
+        """
+        n_postings, columns, weights = self._postings(query.terms, unused)
+        first_posting, width = arrays.bounds_of(n_postings), int(unused.sum())
+        common = _common_terms(query.n_askers * n_postings, len(query.seeds), width)
+        postings = arrays.ranges(first_posting[common], n_postings[common])
+        dense_row = np.full(len(query.terms), -1, np.int32)
+        dense_row[common] = np.arange(len(common))
+        dense = np.zeros((len(common), width), np.float32)
+        dense[dense_row[common].repeat(n_postings[common]), columns[postings]] = weights[postings]
+        n_postings[common] = 0
+
+        for first in range(0, len(query.seeds), _SEEDS_AT_ONCE):
+            bounds = query.bounds[first : first + _SEEDS_AT_ONCE + 1]
+            codes, seeds = query.codes[bounds[0] : bounds[-1]], arrays.owners(bounds)
+            # The terms that have no dense row all mark a spare last column.
+            asked = np.zeros((len(bounds) - 1, len(common) + 1), np.float32)
+            asked[seeds, dense_row[codes]] = 1
+            scores = asked[:, :-1] @ dense
+            counts = n_postings[codes]
+            rare = np.flatnonzero(counts)
+            portions = arrays.changes(counts[rare].cumsum() // _PAIRS_AT_ONCE)
+            for some in np.split(rare, portions)[1:]:
+                postings = arrays.ranges(first_posting[codes[some]], counts[some])
+                rows = scores[seeds[some[0]] : seeds[some[-1]] + 1]
+                cells = ((seeds[some] - seeds[some[0]]) * width).repeat(counts[some])
+                cells += columns[postings]
+                rows += np.bincount(cells, weights[postings], rows.size).reshape(rows.shape)
+            yield scores
+
+    def _postings(self, terms: np.ndarray, unused: np.ndarray) -> tuple[np.ndarray, ...]:
+        """How many unused documents hold each term, their places among the unused, and weights."""
+        places = np.searchsorted(self.terms, terms)
+        held = np.append(self.terms, 0)[places] == terms
+        n_postings = np.append(self.n_postings, 0)[places] * held
+        postings = arrays.ranges(arrays.bounds_of(self.n_postings)[places], n_postings)
+        kept = unused[self.documents[postings]]
+        n_kept = np.diff(arrays.bounds_of(kept)[arrays.bounds_of(n_postings)])
+        postings = postings[kept]
+        columns = (unused.cumsum(dtype=np.int32) - 1)[self.documents[postings]]
+        return n_kept, columns, self.weights[postings]
+
+
+class Index:
+    """The stored shards of documents numbered from 0. A lone shard is searched without Spark."""
+
+    def __init__(self, counted: DataFrame, n_documents: int):
+        """Weigh a stored table that has the `COUNTED` columns for each `shard`."""
+        if n_documents > _NUMBER_MASK:
+            raise ValueError(f"an index holds at most {_NUMBER_MASK} documents")
+        self.n_documents, self._n_searches = n_documents, 0
+        self._context = counted.sparkSession.sparkContext
+        n_shards, n_words = counted.agg(F.count("*"), F.sum("n_words")).first()
+        holders = counted.select("shard", F.inline("vocabulary")).withColumn(
+            "holders", F.sum("holders").over(Window.partitionBy("term"))
+        )
+
+        def weigh(stored: pa.Table, totals: pa.Table) -> pa.Table:
+            [shard] = _shards(stored.drop_columns("shard").to_batches())
+            totals = totals.sort_by("term")
+            weighted = shard.weighted(totals["holders"].to_numpy(), n_documents, n_words)
+            return pa.table(replace(weighted, terms=totals["term"].to_numpy()).as_row())
+
+        postings = counted.select("shard", *_ARRAYS).repartition(n_shards, "shard")
+        totals = holders.withColumnRenamed("shard", "owner").repartition(n_shards, "owner")
+        paired = postings.groupBy("shard").cogroup(totals.groupBy("owner"))
+        n_tasks = max(self._context.defaultParallelism, math.ceil(n_shards / _SHARDS_PER_TASK))
+        self._stored = frames.settle(paired.applyInArrow(weigh, _SHARD)).coalesce(n_tasks)
+        self._lone = next(_shards(self._stored.toArrow().to_batches())) if n_shards == 1 else None
+
+    def describe(self, numbers: np.ndarray) -> pa.Table:
+        """The `size` and distinct `terms` of these documents, in the same order."""
+        if self._lone:
+            found = pa.table(self._lone.describe(numbers))
+        else:
+            found = tasks.map_partitions(
+                self._stored.withColumn("weights", F.lit(b"")),
+                lambda batches: (shard.describe(numbers) for shard in _shards(batches)),
+                "number long, size long, terms array<long>",
+            ).toArrow()
+        found = found.sort_by("number")
+        return found.take(np.searchsorted(found["number"].to_numpy(), numbers))
+
+    def neighbours(
+        self, seeds: np.ndarray, unused: np.ndarray, depth: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Per seed, the numbers and sizes of its `depth` best `unused` documents, best first."""
+        depth = min(depth, np.count_nonzero(unused))
+        query = Query.of(seeds, self.describe(seeds)["terms"].combine_chunks())
+        if self._lone:
+            ranks, sizes = _best(*_search([self._lone], query, np.packbits(unused), depth), depth)
+        else:
+            ranks, sizes = self._search_all(query, np.packbits(unused), depth)
+        return _mirrored(seeds[:, None], ranks), sizes
+
+    def _search_all(self, query: Query, unused: np.ndarray, depth: int) -> list[np.ndarray]:
+        self._n_searches += 1
+        if self._n_searches % _SEARCHES_PER_COLLECTION == 1:
+            self._context._jvm.System.gc()
+        request = self._context.broadcast((query, unused))
+        try:
+            answers = tasks.map_partitions(self._stored, partial(_answer, request, depth), _ANSWERS)
+            n_blocks = math.ceil(len(query.seeds) / _SEEDS_AT_ONCE)
+            n_tasks = min(n_blocks, self._context.defaultParallelism)
+            dealt = answers.repartitionById(n_tasks, F.col("block") % n_tasks)
+            merged = tasks.map_partitions(dealt, partial(_merge, depth), _ANSWERS)
+            blocks = merged.toArrow().sort_by("block").to_pydict()
+        finally:
+            request.destroy()
+        return [_matrix(b"".join(blocks[name]), depth) for name in ("ranks", "sizes")]
+
+
+def _encoded(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes in order, and the place of each given one among them."""
+    encoded = pa.array(hashes).dictionary_encode()
+    distinct, places = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+    return distinct, places[encoded.indices.to_numpy()]
+
+
+def _common_terms(n_pairs: np.ndarray, n_seeds: int, width: int) -> np.ndarray:
+    """The terms with so many pairs of a seed and a document that a dense row is cheaper."""
+    common = np.flatnonzero(n_pairs * _DENSE_SPEEDUP > (n_seeds + _SEEDS_AT_ONCE) * width)
+    room = _DENSE_CELLS // max(width, _SEEDS_AT_ONCE)
+    return common[np.argsort(-n_pairs[common], kind="stable")[:room]]
+
+
+def _shards(batches: Iterable[pa.RecordBatch]) -> Iterator[Shard]:
+    for batch in batches:
+        for row in batch.to_pylist():
+            yield Shard(**{name: np.frombuffer(row[name], kind) for name, kind in _ARRAYS.items()})
+
+
+def _mirrored(seeds: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """A document's number as the low bits of a rank, and back.
+
+    Each seed breaks ties its own way, so seeds in a crowd of copies do not all want the same ones.
+    """
+    return (seeds - values) & _NUMBER_MASK
+
+
+def _search(
+    shards: Iterable[Shard], query: Query, unused_bits: np.ndarray, depth: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per seed, the `depth` highest ranks in these shards and their sizes, in no order."""
+    best = np.full((len(query.seeds), depth), _NO_RANK)
+    firsts = range(0, len(best), _SEEDS_AT_ONCE)
+    seen = [np.array([[_NUMBER_MASK], [0]])]
+    for shard in shards:
+        unused = (unused_bits[shard.numbers >> 3] & (128 >> (shard.numbers & 7))) > 0
+        if not unused.any():
+            continue
+        numbers = shard.numbers[unused]
+        seen.append(np.stack([numbers, shard.sizes[unused]]))
+        for first, scores in zip(firsts, shard.scores(query, unused)):
+            block = slice(first, first + _SEEDS_AT_ONCE)
+            _admit(best[block], scores, query.seeds[block], numbers)
+    numbers, sizes = np.hstack(seen)
+    order = np.argsort(numbers)
+    places = np.searchsorted(numbers[order], _mirrored(query.seeds[:, None], best))
+    return best, sizes[order][places]
+
+
+def _admit(best: np.ndarray, scores: np.ndarray, seeds: np.ndarray, numbers: np.ndarray) -> None:
+    """Put the scored documents into each row of `best` in which they outrank another."""
+    # Floats that are not negative are in the same order as their bits.
+    bits, least = scores.view(np.int32), (best.min(axis=1) >> _NUMBER_BITS).astype(np.int32)
+    rows, columns = np.divmod(np.flatnonzero(bits >= least[:, None]), len(numbers))
+    counts = np.bincount(rows, minlength=len(best))
+    ranks = np.hstack([np.full((len(best), counts.max()), _NO_RANK), best])
+    high = bits[rows, columns].astype(np.int64) << _NUMBER_BITS
+    slots = arrays.ranges(np.zeros_like(counts), counts)
+    ranks[rows, slots] = high | _mirrored(seeds[rows], numbers[columns])
+    ranks.partition(counts.max())
+    best[:] = ranks[:, counts.max() :]
+
+
+def _answer(
+    request: Broadcast, depth: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[tasks.Columns]:
+    ranks, sizes = _search(_shards(batches), *request.value, depth)
+    for block, first in enumerate(range(0, len(ranks), _SEEDS_AT_ONCE)):
+        rows = slice(first, first + _SEEDS_AT_ONCE)
+        yield _answer_row(block, ranks[rows], sizes[rows])
+
+
+def _merge(depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
+    merged = {}
+    for batch in batches:
+        for row in batch.to_pylist():
+            found = [_matrix(row[name], depth) for name in ("ranks", "sizes")]
+            if row["block"] in merged:
+                found = map(np.hstack, zip(merged[row["block"]], found))
+            merged[row["block"]] = _best(*found, depth)
+    for block, best in merged.items():
+        yield _answer_row(block, *best)
+
+
+def _best(ranks: np.ndarray, sizes: np.ndarray, depth: int) -> list[np.ndarray]:
+    order = np.argsort(-ranks)[:, :depth]
+    return [np.take_along_axis(values, order, 1) for values in (ranks, sizes)]
+
+
+def _answer_row(block: int, ranks: np.ndarray, sizes: np.ndarray) -> tasks.Columns:
+    return {"block": [block], "ranks": [ranks.tobytes()], "sizes": [sizes.tobytes()]}
+
+
+def _matrix(values: bytes, depth: int) -> np.ndarray:
+    return np.frombuffer(values, np.int64).reshape(-1, depth)

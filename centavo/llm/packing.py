@@ -1,12 +1,15 @@
 """Packing documents into training sequences so that related ones share a window.
 
-Documents are ordered by a MinHash of their terms, which brings similar vocabularies together, and
-that order is cut into shards of bounded size. Each shard has its own BM25 index. A seed opens a
-window, and its best unused neighbours fill it. The neighbour that overflows is cut, and its rest
-seeds the next window, so only the last sequence of a task needs padding.
+A seed opens a window, and its best unused BM25 neighbours in the whole corpus fill it. The
+neighbour that overflows is cut, and its rest seeds the next window of the same chain. Many chains
+grow side by side, so that one pass over the index answers all their seeds. When no document is
+left, their unfinished windows are joined, so only the last sequence of a part needs padding.
+
+Every seed is scored against every unused document, so the work grows with the square of the corpus.
 """
 
 import math
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -22,16 +25,23 @@ from pyspark.sql import functions as F
 from centavo.distributed.lookup import shuffle_partitions
 from centavo.llm import arrays, bm25, frames, tasks
 from centavo.llm.tokens import encoder_for
+from centavo.sources.scratch import scratch_folder, scratch_scope
 
 TOKEN = np.dtype("<u4")
 
 LEAST_DOCUMENTS_PER_TASK = 1000
 USUAL_DOCUMENTS_PER_TASK = 100_000
-_SAMPLES_PER_TASK = 100
-# Bounds the sample. Beyond it tasks take longer, but no more memory: they hold one shard at a time.
+DOCUMENTS_PER_CHAIN = 64
+# A seed that gets through so many neighbours before its window is full asks for the next ones.
+NEIGHBOURS_AT_ONCE = 256
+_MOST_ADDED_CHAINS = 2**12
 _MOST_ADDED_TASKS = 2**16
+_PLACES_AT_ONCE = 2**18
+# Even an empty text counts for something, which bounds a shard's documents too.
+_LEAST_BYTES = 512
 _SEQUENCE_BITS = 36
 
+_SHARDS = f"shard int, {bm25.COUNTED}, tokens array<struct<number:long, doc_id:long, ids:binary>>"
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long,"
     " ids binary"
@@ -51,20 +61,35 @@ def pack_documents(
     `sequence_id`. `ids` has them as little-endian 32-bit numbers. Every id is in exactly one piece,
     and sequences have no gaps and at most `window` ids; their numbers are not consecutive.
 
-    An index covers `shard_bytes` of text and is asked for all of a seed's terms. A null
-    or empty text is the end id alone. Each row is a document, whether its id is null or repeated.
-    Other columns are ignored.
+    The index has a shard for about every `shard_bytes` of text, and each is asked for all of a
+    seed's terms. A null or empty text is the end id alone. Each row is a document, whether its id
+    is null or repeated. Other columns are ignored.
     """
     if window < 1:
         raise ValueError("a window holds at least one token")
+    spark = docs.sparkSession
     rows = frames.keyed(docs).select(
-        F.col("doc_id").cast("long"),
-        frames.text_or_empty().alias("text"),
-        F.xxhash64("key").alias("tie"),
+        "key", F.col("doc_id").cast("long"), frames.text_or_empty().alias("text")
     )
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
-    packer = _Packer(definition, end_id, window, shard_bytes)
-    return tasks.map_partitions(_in_topic_order(rows), packer.pack, _PIECES)
+    size = F.greatest(F.octet_length("text"), F.lit(_LEAST_BYTES))
+    n_rows, n_bytes = rows.agg(F.count("*"), F.sum(size)).first()
+    if not n_rows:
+        return spark.createDataFrame([], _PIECES)
+    n_shards = min(n_rows, math.ceil(n_bytes / shard_bytes))
+    definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    shards = _stored_shards(rows, n_shards, definition, end_id)
+
+    n_parts = _count_parts(n_rows, shuffle_partitions(spark))
+    added = min(n_rows // DOCUMENTS_PER_CHAIN, _MOST_ADDED_CHAINS) if n_shards > 1 else 0
+    folder = scratch_folder(spark, "places")
+    with scratch_scope():
+        chains = _Chains(bm25.Index(shards, n_rows), max(n_parts, added), window)
+        for places in chains.fill():
+            spark.createDataFrame(places).write.parquet(folder, mode="append")
+    placed = spark.read.parquet(folder).repartition(n_parts, "number")
+    tokens = shards.select(F.inline("tokens")).repartition(n_parts, "number")
+    joined = tokens.join(placed.hint("shuffle_hash"), "number")
+    return tasks.map_batches(joined, _Layout.of(chains.written, n_parts, window).cut, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = 2048) -> DataFrame:
@@ -88,118 +113,140 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = 2048) -> Da
     )
 
 
-def _in_topic_order(rows: DataFrame) -> DataFrame:
-    """Deal the rows into even ranges of topics, one `part` per task, and sort each.
-
-    Spark's own range partitioning draws a new sample in every run. This one samples by hash, so
-    that a corpus is always packed the same way. Tasks multiply with the corpus even if the session
-    has few shuffle partitions, so that a lost one is soon repeated.
-    """
-    n_rows = rows.count()
+def _count_parts(n_rows: int, n_partitions: int) -> int:
+    """Tasks multiply with the corpus beyond `n_partitions`, so a lost one is soon repeated."""
     by_size = min(math.ceil(n_rows / USUAL_DOCUMENTS_PER_TASK), _MOST_ADDED_TASKS)
-    most_parts = max(shuffle_partitions(rows.sparkSession), by_size)
-    n_parts = min(most_parts, math.ceil((n_rows + 1) / LEAST_DOCUMENTS_PER_TASK))
-    place = partial(_place, _topic_cuts(rows, n_rows, n_parts))
-    return (
-        tasks.with_computed(rows, "place", "topic long, part int", place, "text", "tie")
-        .select("doc_id", "text", "tie", "place.*")
-        .repartitionById(n_parts, "part")
-        .sortWithinPartitions("topic", "tie")
-        .select("doc_id", "text", "part")
-    )
-
-
-def _topic_cuts(rows: DataFrame, n_rows: int, n_parts: int) -> np.ndarray:
-    if n_parts == 1:
-        return np.empty(0, np.int64)
-    sample = rows.where(F.pmod("tie", F.lit(n_rows)) < _SAMPLES_PER_TASK * n_parts)
-    sampled = tasks.with_computed(sample, "topic", "long", _topics, "text", "tie")
-    topics = np.unique(sampled.select("topic").toArrow()["topic"].to_numpy())
-    later_parts = np.array_split(topics, n_parts)[1:]
-    return np.array([part[0] for part in later_parts if len(part)], np.int64)
-
-
-def _topics(texts: pa.Array, ties: pa.Array) -> pa.Array:
-    """A sort key of two MinHash values, and then a row's own hash, which divides any crowd."""
-    terms, bounds = bm25.terms_of(texts)
-    filled = np.diff(bounds) > 0
-    topics = ties.to_numpy().view(np.uint64) >> 41
-    for shift, permuted in ((43, terms), (23, terms * arrays.GOLDEN)):
-        topics[filled] |= (np.minimum.reduceat(permuted, bounds[:-1][filled]) & 0xFFFFF) << shift
-    return pa.array(topics.view(np.int64))
-
-
-def _place(cuts: np.ndarray, texts: pa.Array, ties: pa.Array) -> pa.Array:
-    topics = _topics(texts, ties)
-    parts = np.searchsorted(cuts, topics.to_numpy()).astype(np.int32)
-    return pa.StructArray.from_arrays([topics, parts], ["topic", "part"])
+    return min(max(n_partitions, by_size), math.ceil((n_rows + 1) / LEAST_DOCUMENTS_PER_TASK))
+
+
+def _stored_shards(rows: DataFrame, n_shards: int, definition: Broadcast, end_id: int) -> DataFrame:
+    """One row per shard. Dealing by hash numbers a corpus alike however it is partitioned."""
+    dealt = rows.withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(n_shards)).cast("int"))
+    counts = dict(dealt.groupBy("shard").count().collect())
+    firsts = arrays.bounds_of([counts.get(shard, 0) for shard in range(n_shards)])
+    build = partial(_build_shard, definition, end_id, firsts)
+    by_shard = dealt.repartitionById(n_shards, "shard").sortWithinPartitions("key")
+    return frames.settle(tasks.map_partitions(by_shard, build, _SHARDS))
+
+
+def _build_shard(
+    definition: Broadcast, end_id: int, firsts: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[tasks.Columns]:
+    if not (held := list(batches)):
+        return
+    rows = pa.concat_batches(held)
+    shard = rows["shard"][0].as_py()
+    numbers = np.arange(firsts[shard], firsts[shard + 1])
+    ids = encoder_for(definition.value).encode(rows["text"])
+    bounds = arrays.list_bounds(ids)
+    stream = np.insert(ids.flatten().to_numpy().view(TOKEN), bounds[1:], end_id)
+    bounds += np.arange(len(bounds))
+    ids = arrays.slices(stream, bounds * TOKEN.itemsize, pa.binary())
+    tokens = pa.StructArray.from_arrays([numbers, rows["doc_id"], ids], ["number", "doc_id", "ids"])
+    yield {
+        "shard": [shard],
+        **bm25.count_terms(rows["text"], numbers, np.diff(bounds)),
+        "tokens": arrays.lists(tokens, np.array([0, len(tokens)])),
+    }
+
+
+class _Chains:
+    """Runs of documents end to end, each with its current seed and the tokens `written` so far."""
+
+    def __init__(self, index: bm25.Index, n_chains: int, window: int):
+        self._index, self._window = index, window
+        self._seeds = np.arange(n_chains) * index.n_documents // n_chains
+        self._unused = np.ones(index.n_documents, bool)
+        self._places = []
+        self.written = np.zeros(n_chains, np.int64)
+
+    def fill(self) -> Iterator[pa.Table]:
+        """Every document's `number`, `chain` and `position` in it, in tables of bounded size."""
+        for chain, size in enumerate(self._index.describe(self._seeds)["size"].to_numpy()):
+            self._take(chain, self._seeds[chain], size)
+        while self._unused.any():
+            if len(self._places) >= _PLACES_AT_ONCE:
+                yield self._drain()
+            self._share(*self._index.neighbours(self._seeds, self._unused, NEIGHBOURS_AT_ONCE))
+        yield self._drain()
+
+    def _share(self, neighbours: np.ndarray, sizes: np.ndarray) -> None:
+        """Let the chains take their best unused neighbour in turn, until their windows are full.
+
+        One whose answer runs out keeps its seed for the next search, so none takes a second best.
+        """
+        waiting = deque(range(len(self._seeds)))
+        while waiting:
+            chain = waiting.popleft()
+            free = self._unused[neighbours[chain]]
+            if not free[best := free.argmax()]:
+                continue
+            room = self._window - self.written[chain] % self._window
+            self._take(chain, neighbours[chain, best], sizes[chain, best])
+            if sizes[chain, best] < room:
+                waiting.append(chain)
+            else:
+                self._seeds[chain] = neighbours[chain, best]
+
+    def _take(self, chain: int, number: int, size: int) -> None:
+        self._unused[number] = False
+        self._places.append((number, chain, self.written[chain]))
+        self.written[chain] += size
+
+    def _drain(self) -> pa.Table:
+        columns, self._places = np.array(self._places, np.int64).T, []
+        return pa.table(list(columns), ["number", "chain", "position"])
 
 
 @dataclass(frozen=True)
-class _Packer:
-    definition: Broadcast
-    end_id: int
+class _Layout:
+    """Per chain: its part, its tokens in full windows, and where those and the rest lie in it."""
+
     window: int
-    shard_bytes: int
-
-    def pack(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
-        """The pieces of one task's documents. A shard's last window is filled from the next."""
-        tokenize, written = encoder_for(self.definition.value).encode, 0
-        for rows in self._shards(batches):
-            ids = tokenize(rows["text"])
-            lengths = np.diff(arrays.list_bounds(ids)) + 1
-            order = self._fill(bm25.Shard(rows["text"]), lengths, written)
-            first_sequence = rows["part"][0].as_py() << _SEQUENCE_BITS
-            yield self._cut(rows["doc_id"].take(order), ids.take(order), written, first_sequence)
-            written += int(lengths.sum())
-
-    def _shards(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Even an empty text counts for something, which bounds a shard's documents too.
-        held, current, seen = [], 0, 0
-        for batch in batches:
-            sizes = np.maximum(pc.binary_length(batch["text"]).to_numpy(), 512)
-            bounds = seen + arrays.bounds_of(sizes)
-            shard, seen = bounds[:-1] // self.shard_bytes, bounds[-1]
-            cuts = np.append(arrays.changes(shard), len(batch))
-            for first, last in zip(cuts, cuts[1:]):
-                if shard[first] != current:
-                    yield pa.concat_batches(held)
-                    held, current = [], shard[first]
-                held.append(batch[first:last])
-        if held:
-            yield pa.concat_batches(held)
-
-    def _fill(self, shard: bm25.Shard, lengths: np.ndarray, written: int) -> np.ndarray:
-        """The order in which the shard's documents enter the windows."""
-        order, used = [0], written + lengths[0]
-        shard.take(0)
-        while len(order) < len(lengths):
-            used %= self.window
-            for neighbour in shard.neighbours(seed=order[-1]):
-                shard.take(neighbour)
-                order.append(neighbour)
-                used += lengths[neighbour]
-                if used >= self.window:
-                    break
-        return np.array(order)
-
-    def _cut(
-        self, doc_ids: pa.Array, ids: pa.ListArray, written: int, first_sequence: int
-    ) -> tasks.Columns:
-        """Lay the documents end to end after `written` tokens, and cut at every window's end."""
-        bounds = arrays.list_bounds(ids)
-        stream = np.insert(ids.flatten().to_numpy().view(TOKEN), bounds[1:], self.end_id)
-        bounds += np.arange(len(bounds))
-        cuts = np.union1d(bounds, np.arange(-written % self.window, len(stream), self.window))
-        starts = cuts[:-1]
-        document = np.searchsorted(bounds, starts, "right") - 1
-        sequence, offset = np.divmod(written + starts, self.window)
+    parts: np.ndarray
+    full: np.ndarray
+    full_starts: np.ndarray
+    rest_starts: np.ndarray
+
+    @classmethod
+    def of(cls, written: np.ndarray, n_parts: int, window: int) -> "_Layout":
+        """In a part, the full windows of its chains come first, and then the unfinished ones."""
+        parts, rest = np.arange(len(written)) % n_parts, written % window
+        lengths = np.stack([written - rest, rest])
+        starts = np.empty_like(lengths)
+        for part in range(n_parts):
+            own = np.s_[:, part::n_parts]
+            starts[own] = arrays.bounds_of(lengths[own].ravel())[:-1].reshape(2, -1)
+        return cls(window, parts, lengths[0], *starts)
+
+    def cut(self, rows: pa.RecordBatch) -> tasks.Columns:
+        """Cut documents at the ends of their chain's windows, and then at those of their part's."""
+        sizes = pc.binary_length(rows["ids"]).to_numpy().astype(np.int64) // TOKEN.itemsize
+        document, position, length = self._split(rows["position"].to_numpy(), sizes)
+        chain = rows["chain"].to_numpy()[document]
+        beyond = position - self.full[chain]
+        in_part = np.where(
+            beyond < 0, self.full_starts[chain] + position, self.rest_starts[chain] + beyond
+        )
+        span, position, length = self._split(in_part, length)
+        document, cuts = document[span], arrays.bounds_of(length)
+        sequence, offset = np.divmod(position, self.window)
+        stream = np.frombuffer(b"".join(rows["ids"].to_pylist()), TOKEN)
         return {
-            "doc_id": doc_ids.take(document),
-            "start": starts - bounds[document],
-            "length": np.diff(cuts),
-            "doc_tokens": np.diff(bounds)[document],
-            "sequence_id": first_sequence + sequence,
+            "doc_id": rows["doc_id"].take(document),
+            "start": cuts[:-1] - arrays.bounds_of(sizes)[document],
+            "length": length,
+            "doc_tokens": sizes[document],
+            "sequence_id": (self.parts[chain[span]] << _SEQUENCE_BITS) + sequence,
             "offset": offset,
             "ids": arrays.slices(stream, cuts * TOKEN.itemsize, pa.binary()),
         }
+
+    def _split(self, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Ranges cut at every window's end: each piece's range, start and length."""
+        ends, first = starts + lengths, starts // self.window
+        n_pieces = (ends - 1) // self.window - first + 1
+        owner = arrays.owners(arrays.bounds_of(n_pieces))
+        edges = arrays.ranges(first, n_pieces) * self.window
+        begins = np.maximum(starts[owner], edges)
+        return owner, begins, np.minimum(ends[owner], edges + self.window) - begins

@@ -10,7 +10,8 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from centavo.llm import bm25, packing
+from centavo.distributed.materialize import materialize
+from centavo.llm import bm25, packing, tasks
 from centavo.llm.plans import PACKING_TOKENIZER
 from centavo.llm.tables import tokenizer_file
 from centavo.llm.tokens import Encoder
@@ -33,6 +34,44 @@ def joined(pieces: list, owner: str, place: str) -> dict[int, list[int]]:
     return ids
 
 
+def brute_force(texts: list[str]) -> np.ndarray:
+    """The BM25 score of each text, a column, for all the terms of each, a row."""
+    counts = [Counter(text.split()) for text in texts]
+    mean_length = sum(own.total() for own in counts) / len(counts)
+    holders = Counter(term for own in counts for term in own)
+
+    def weight(term: str, own: Counter) -> float:
+        rarity = math.log(1 + (len(counts) - holders[term] + 0.5) / (holders[term] + 0.5))
+        damping = 1.2 * (0.25 + 0.75 * own.total() / mean_length)
+        return rarity * own[term] * 2.2 / (own[term] + damping)
+
+    return np.array(
+        [[sum(weight(term, own) for term in seed & own) for own in counts] for seed in counts]
+    )
+
+
+def scores_of(texts: list[str], seed: int) -> np.ndarray:
+    numbers, seeds = np.arange(len(texts)), np.array([seed])
+    counted = bm25.Shard.of(pa.array(texts), numbers, numbers)
+    shard = counted.weighted(counted.n_postings, len(texts), int(counted.weights.sum()))
+    [[scores]] = shard.scores(bm25.Query.of(seeds, shard.describe(seeds)["terms"]), numbers >= 0)
+    return scores
+
+
+def index_of(spark, texts: list[str], n_shards: int) -> bm25.Index:
+    """An index in which each text has its place as its number, and one more as its size."""
+    shards = np.array_split(np.arange(len(texts)), n_shards)
+
+    def count(batch: pa.RecordBatch) -> tasks.Columns:
+        [shard] = batch["id"].to_pylist()
+        own = shards[shard]
+        return {"shard": [shard], **bm25.count_terms(pa.array(texts).take(own), own, own + 1)}
+
+    ids = spark.range(0, n_shards, 1, n_shards)
+    counted = tasks.map_batches(ids, count, f"shard int, {bm25.COUNTED}")
+    return bm25.Index(materialize(counted), len(texts))
+
+
 @pytest.mark.usefixtures("as_at_scale")
 @pytest.mark.parametrize("tokenizer", [PACKING_TOKENIZER, "byte_bpe_50k.json"])
 def test_every_id_lies_in_one_piece_and_windows_are_full(spark, monkeypatch, tokenizer):
@@ -86,29 +125,45 @@ def test_documents_on_one_subject_share_their_windows(spark):
     assert sum(len(found) == 1 for found in subjects.values()) > 0.9 * len(subjects)
 
 
-def test_scores_follow_the_bm25_formula():
+def test_scores_follow_the_bm25_formula(spark):
     texts = [prose(n, 3 * n, 30) for n in range(20)]
-    counts = [Counter(text.split()) for text in texts]
-    mean_length = sum(own.total() for own in counts) / len(counts)
+    shouted, expected = [text.upper() + "." for text in texts], brute_force(texts)[4]
+    assert list(scores_of(shouted, 4)) == pytest.approx(list(expected))
+    best_first = sorted(set(range(20)) - {4}, key=lambda other: -expected[other])
+    [found], _ = index_of(spark, shouted, 1).neighbours(np.array([4]), np.arange(20) != 4, 20)
+    assert list(found) == best_first
 
-    def weight(term: str, own: Counter) -> float:
-        holders = sum(term in other for other in counts)
-        rarity = math.log(1 + (len(counts) - holders + 0.5) / (holders + 0.5))
-        damping = 1.2 * (0.25 + 0.75 * own.total() / mean_length)
-        return rarity * own[term] * 2.2 / (own[term] + damping)
 
-    shard = bm25.Shard(pa.array([text.upper() + "." for text in texts]))
-    expected = [sum(weight(term, own) for term in counts[4]) for own in counts]
-    assert list(shard.scores(4)) == pytest.approx(expected)
-    shard.take(4)
-    best_first = sorted(set(range(20)) - {4}, key=lambda other: -expected[other])
-    assert list(shard.neighbours(4)) == best_first
+@pytest.mark.usefixtures("as_at_scale")
+def test_many_shards_answer_as_one_search_of_the_corpus_would(spark):
+    texts = [prose(n, 1 + n % 70, 50 + 5 * n) for n in range(300)]
+    unused, seeds = np.arange(300) % 3 > 0, np.arange(300)[::-1]
+    found, sizes = index_of(spark, texts, 7).neighbours(seeds, unused, 10)
+    scores = brute_force(texts)[seeds]
+    expected = -np.sort(-scores[:, unused])[:, :10]
+    assert np.take_along_axis(scores, found, 1) == pytest.approx(expected)
+    assert unused[found].all() and (sizes == found + 1).all()
+
+
+@pytest.mark.parametrize("at_once", [2, 256])
+def test_a_window_takes_the_best_neighbours_from_all_shards(spark, monkeypatch, at_once):
+    monkeypatch.setattr(packing, "NEIGHBOURS_AT_ONCE", at_once, raising=False)
+    texts = [prose(n, 300 + 20 * n, 3000) for n in range(16)]
+    pieces = pack(documents(spark, enumerate(texts)), window=100_000, shard_bytes=8000).collect()
+    seed, *others = [piece.doc_id for piece in sorted(pieces, key=lambda piece: piece.offset)]
+    assert others == [n for n in np.argsort(-brute_force(texts)[seed]) if n != seed]
+
+
+def test_shards_without_any_term_are_packed(spark):
+    pieces = pack(documents(spark, [(n, None) for n in range(200)]), window=64, shard_bytes=30_000)
+    sizes = Counter(piece.sequence_id for piece in pieces.collect())
+    assert sorted(sizes.values()) == [8, 64, 64, 64]
 
 
 def test_a_neighbour_is_found_by_the_least_telling_of_hundreds_of_terms():
     stressed, passing = (" ".join(f"{x}{n}" for n in range(k)) for x, k in (("a", 40), ("b", 300)))
     texts = [f"{stressed} {stressed} {passing}", "unrelated", stressed, passing]
-    assert list(np.argsort(-bm25.Shard(pa.array(texts)).scores(0))) == [0, 3, 2, 1]
+    assert list(np.argsort(-scores_of(texts, 0))) == [0, 3, 2, 1]
 
 
 def test_null_and_repeated_rows_are_packed_and_the_last_sequence_is_padded(spark):

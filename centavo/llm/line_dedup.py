@@ -11,7 +11,7 @@ _BLANKS = " \t\x0b\x0c\r"
 
 
 def remove_boilerplate_lines(
-    pages: DataFrame, host: str = "host", max_ratio: float = 0.02, min_pages: int = 5
+    pages: DataFrame, host: str = "host", max_ratio: float = 0.02, min_pages: int = 2
 ) -> DataFrame:
     """Drop each line that stands on more than `max_ratio` of the pages of the page's host.
 

@@ -40,7 +40,7 @@ WITH lines AS (
     SELECT source, count(*) AS total FROM documents GROUP BY source
 ), judged AS (
     SELECT lines.*, count(DISTINCT doc_id) OVER (PARTITION BY lines.source, content) AS pages,
-           content <> '' AND pages >= 5 AND pages / total > 0.02 AS removed
+           content <> '' AND pages >= 2 AND pages / total > 0.02 AS removed
     FROM lines JOIN sites ON lines.source IS NOT DISTINCT FROM sites.source
 )
 SELECT doc_id, d.source,

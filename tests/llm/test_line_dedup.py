@@ -29,6 +29,12 @@ def test_a_page_counts_once_and_a_small_site_keeps_its_lines(spark):
     assert_same_rows([row[:2] for row in cleaned(spark, rows, min_pages=2)], rows)
 
 
+@pytest.mark.parametrize("n_pages", [2, 4])
+def test_a_small_site_loses_its_footer_and_keeps_lines_that_occur_once(spark, n_pages):
+    result = cleaned(spark, [("a", f"story {n}\nfooter") for n in range(n_pages)])
+    assert_same_rows(result, [("a", f"story {n}", 2, 1) for n in range(n_pages)])
+
+
 def test_odd_rows_have_defined_results(spark):
     long = "\n".join(f"line {n}" for n in range(50_000))
     rows = [(None, None), (None, ""), (None, " x\r\n\nbody\nx"), (None, "x"), (None, "x")]

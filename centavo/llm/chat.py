@@ -19,7 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from centavo.llm.frames import shelve, text_or_empty
+from centavo.distributed.lookup import Lookup, spread
+from centavo.llm.frames import settle, shelve, text_or_empty
 
 MESSAGE, EDIT, REGENERATE, DELTA, DELETE = "message", "edit", "regenerate", "delta", "delete"
 
@@ -116,9 +117,9 @@ def format_chats(
 ) -> DataFrame:
     """Per `conv_id` and `part`: the `formatted` text, its `n_turns` and its `loss_spans`.
 
-    A conversation's transcript is its parts in order, each of which can be trained on by itself.
-    The spans (`start` from 0 and `length`, in code points) cover the texts of `trained_role`.
-    See `fold_events` for how odd logs are read.
+    A conversation's transcript is its parts in order, the same for any `part_messages`: only the
+    first has the begin marker. The spans (`start` from 0 in the part and `length`, in code points)
+    cover the texts of `trained_role`. See `fold_events` for how odd logs are read.
     """
     role, opening, body = F.col("role"), F.col("opening"), F.col("body")
     before = (
@@ -126,20 +127,27 @@ def format_chats(
         .orderBy("message_id")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    preceding = F.coalesce(F.sum(F.length("turn")).over(before), F.lit(0)) + len(template.begin)
+    preceding = F.coalesce(F.sum(F.length("turn")).over(before), F.lit(0))
     span = F.struct((preceding + F.length(opening)).alias("start"), F.length(body).alias("length"))
-    return (
+    parts = (
         fold_events(events, part_messages)
         .withColumns({"opening": template.opening(role), "body": template.escape(F.col("text"))})
         .withColumn("turn", F.concat(opening, body, template.closing(role)))
         .withColumn("span", F.when(role == trained_role, span))
         .groupBy("conv_id", "part")
         .agg(
-            F.concat(F.lit(template.begin), _joined("turn", "message_id")).alias("formatted"),
+            _joined("turn", "message_id").alias("formatted"),
             F.count("*").alias("n_turns"),
             F.sort_array(F.collect_list("span")).alias("loss_spans"),
         )
     )
+    begin = F.when(F.col("part") == F.col("first_part"), template.begin).otherwise("")
+    shifted = F.transform("loss_spans", lambda s: s.withField("start", s.start + F.length(begin)))
+    return (
+        _with_first_part(parts, events, part_messages)
+        .withColumns({"formatted": F.concat(begin, "formatted"), "loss_spans": shifted})
+        .select(*parts.columns)
+    )
 
 
 def fold_events(events: DataFrame, part_messages: int = 256) -> DataFrame:
@@ -158,11 +166,7 @@ def fold_events(events: DataFrame, part_messages: int = 256) -> DataFrame:
     restart = F.max(F.when(kind != DELTA, F.struct(place, kind))).over(message)
     latest_role = F.max_by("role", F.when(F.col("role").isNotNull(), place)).over(message)
     return (
-        shelve(events, *_EVENT_COLUMNS)
-        .select(*_EVENT_COLUMNS)
-        .where(kind.isin(MESSAGE, EDIT, REGENERATE, DELTA, DELETE))
-        .withColumn("text", text_or_empty())
-        .withColumn("part", F.floor(F.coalesce("message_id", F.lit(0)) / part_messages))
+        _known_events(events, part_messages)
         .withColumns({"place": F.rank().over(in_order), "number": F.row_number().over(in_order)})
         .where(place == F.col("number"))
         .withColumns({"restart": restart, "role": latest_role})
@@ -175,6 +179,44 @@ def fold_events(events: DataFrame, part_messages: int = 256) -> DataFrame:
     )
 
 
+def _known_events(events: DataFrame, part_messages: int) -> DataFrame:
+    return (
+        shelve(events, *_EVENT_COLUMNS)
+        .select(*_EVENT_COLUMNS)
+        .where(F.col("kind").isin(MESSAGE, EDIT, REGENERATE, DELTA, DELETE))
+        .withColumn("text", text_or_empty())
+        .withColumn("part", F.floor(F.coalesce("message_id", F.lit(0)) / part_messages))
+    )
+
+
+def _with_first_part(parts: DataFrame, events: DataFrame, part_messages: int) -> DataFrame:
+    """Add the `first_part` in which the conversation has a message that is not deleted.
+
+    That is usually part 0. A pass without the texts finds the exceptions, and only they are joined.
+    """
+    kind, conversation = F.col("kind"), F.struct("conv_id")  # as a struct, a null id matches too
+    restart = F.max(F.when(kind != DELTA, F.struct("seq", kind)))
+    exceptions = settle(
+        _known_events(events, part_messages)
+        .groupBy("conv_id", "part", "message_id")
+        .agg(restart["kind"].alias("kind"))
+        .where(~kind.eqNullSafe(DELETE))
+        .groupBy("conv_id")
+        .agg(F.min("part").alias("first_part"))
+        .where(F.col("first_part") != 0)
+        .select(conversation.alias("conversation"), "first_part")
+    )
+    firsts = Lookup.of(exceptions, ["conversation"])
+    if not firsts.n_bytes:
+        return parts.withColumn("first_part", F.lit(0))
+    keyed = parts.withColumn("conversation", conversation)
+    ways = None
+    if not firsts.fits_broadcast:
+        logged = _known_events(events, part_messages).withColumn("conversation", conversation)
+        ways = spread(logged, firsts.keys)
+    return firsts.join(keyed, "left", ways).fillna(0, "first_part")
+
+
 def _joined(text: str, order: str) -> Column:
     """An aggregate of a group's texts end to end."""
     return F.array_join(F.sort_array(F.collect_list(F.struct(order, text)))[text], "")

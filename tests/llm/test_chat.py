@@ -87,6 +87,23 @@ def test_hostile_texts_come_back_unchanged_from_a_conversation_in_parts(spark):
     assert [text for _, masked in parts for text in masked] == answers
 
 
+@pytest.mark.parametrize("part_messages", [1, 2, 256])
+def test_joined_parts_are_the_unsplit_transcript(spark, request, part_messages):
+    if part_messages == 1:
+        request.getfixturevalue("no_broadcast")
+    places = {1: [0, 1, 2], 2: [-3, 0, 700], 3: [0, 1, 2, 3, 4], None: [300, 301, 600]}
+    events = [(c, n, 0, "message", "assistant", "hi") for c, own in places.items() for n in own]
+    events += [(3, n, 1, "delete", None, None) for n in range(3)]
+    events += [(3, 1, 2, "delta", None, "too late"), (3, 2, 2, "edit", None, "hi")]
+    parts = chat.format_chats(table(spark, EVENTS, events), part_messages=part_messages)
+    transcripts, masked = dict.fromkeys(places, ""), []
+    for conv_id, _, text, _, spans in parts.orderBy("part").collect():
+        transcripts[conv_id] += text
+        masked += [text[span.start :][: span.length] for span in spans]
+    assert transcripts == dict.fromkeys(places, "<s>" + "[ANSWER]hi</s>" * 3)
+    assert masked == ["hi"] * 12
+
+
 def test_the_plan_has_one_shuffle_and_no_python(spark, capsys):
     chat.format_chats(table(spark, EVENTS, [(1, 0, 0, "message", "user", "hi")])).explain()
     plan = capsys.readouterr().out

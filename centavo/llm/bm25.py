@@ -1,6 +1,6 @@
 """A sharded BM25 inverted index that finds a document's best matches in the whole corpus.
 
-Weights come from the statistics of all documents. Every shard scores every term of a block of seeds,
+Weights come from the statistics of all documents. Each shard scores all terms of a block of seeds,
 and the shards' answers are merged, so the result is that of one exhaustive search. Scores are
 32-bit floats. Of equal matches, the one whose number follows the seed's soonest comes first.
 """

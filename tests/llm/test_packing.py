@@ -154,6 +154,32 @@ def test_a_window_takes_the_best_neighbours_from_all_shards(spark, monkeypatch,
     assert others == [n for n in np.argsort(-brute_force(texts)[seed]) if n != seed]
 
 
+def test_a_stored_shard_takes_under_two_bytes_a_posting():
+    texts, numbers = [prose(n, 200, 2000) for n in range(500)], np.arange(500)
+    row = bm25.count_terms(pa.array(texts), numbers, numbers)
+    assert pa.table(row).nbytes < 2 * sum(len(set(text.split())) for text in texts)
+
+
+def test_finished_steps_leave_no_shuffle_files(spark):
+    def shuffle_files() -> set[Path]:
+        blocks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+        local = [Path(folder) for folder in blocks.localDirsString()]
+        return {path for folder in local for path in folder.glob("*/shuffle_*.data")}
+
+    docs = materialize(documents(spark, [(n, prose(n, 300, 5000)) for n in range(200)]))
+    before = shuffle_files()
+    pack(docs, window=100_000, shard_bytes=100_000)
+    assert sum(path.stat().st_size for path in shuffle_files() - before) < 20_000
+
+
+@pytest.mark.parametrize("end_id", [2**16 - 1, 2**16])
+def test_ids_keep_their_value_however_wide_they_are(spark, end_id):
+    path = tokenizer_file(PACKING_TOKENIZER)
+    pieces = packing.pack_documents(documents(spark, [(0, "some words")]), path, end_id).collect()
+    ids = Tokenizer.from_file(path).encode("some words", add_special_tokens=False).ids
+    assert joined(pieces, "doc_id", "start") == {0: [*ids, end_id]}
+
+
 def test_shards_without_any_term_are_packed(spark):
     pieces = pack(documents(spark, [(n, None) for n in range(200)]), window=64, shard_bytes=30_000)
     sizes = Counter(piece.sequence_id for piece in pieces.collect())

@@ -42,10 +42,11 @@ def relay_deliveries(
     seen = ledger.snapshot.read(SEEN_FILES)
     with scratch_scope():
         listed = text_files.list_files(spark, input_dir)
-        landed = materialize(listed.join(seen, list(text_files.FILE_COLUMNS), "anti"))
+        present = listed.select(*text_files.FILE_COLUMNS)
+        landed = materialize(present.join(seen, present.columns, "anti"))
         if landed.isEmpty():
             return
-        lines = text_files.numbered_lines(spark, input_dir, landed)
+        lines = text_files.listed_lines(listed, landed)
         files = materialize(lines.groupBy(*text_files.FILE_COLUMNS).agg(_identity(name)))
         firsts = files.groupBy("identity").agg(F.min("path").alias("path"))
         unseen = firsts.join(seen.select("identity"), "identity", "anti").select("path")

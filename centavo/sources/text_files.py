@@ -1,42 +1,88 @@
 """The text files below a folder: their listing, and their lines with line numbers."""
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from centavo.distributed.lookup import Lookup, lookup
+from centavo.distributed.lookup import Lookup, lookup, shuffle_partitions
 from centavo.distributed.materialize import materialize
+from centavo.distributed.settings import default_settings
 from centavo.functions.records import unpack_line
 from centavo.schemas import LONG, TEXT
+from centavo.sources.deliveries import WHOLE_FILE_BYTES
 
 # One state of one file. `modified` counts milliseconds.
 FILE_COLUMNS = {"path": TEXT, "size": LONG, "modified": LONG}
 
 _MODIFIED = "_metadata.file_modification_time"
 
+# Any other ending may stand for a compression, which only the line reader undoes.
+_PLAIN_NAME = r"(?i)(\.csv|\.txt|/[^./]*)$"
+_GLOB_SIGNS = re.compile(r"[\\{}\[\]*?]")
+# Spark's line reader ends lines in these ways, and skips this mark at the start of a file.
+_LINE_END, _BYTE_ORDER_MARK = r"\r\n|\r|\n", r"\xEF\xBB\xBF"
+# A character for each byte, so that splitting leaves even invalid UTF-8 as it is.
+_BYTEWISE = "ISO-8859-1"
+
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The `FILE_COLUMNS` of every file that is neither hidden nor empty. No file is opened."""
-    return spark.read.load(folder, "binaryFile", recursiveFileLookup=True).select(*_file())
+    """The `FILE_COLUMNS` and `content` of every file that is neither hidden nor empty.
+
+    The folder is walked once, by this call. A file is opened only if its `content` is used.
+    """
+    tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    # Left to itself, Spark runs a task per subfolder, whose report far outweighs what it found.
+    lean = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
+        "spark.sql.sources.ignoreDataLocality": True,
+    }
+    with default_settings(spark, lean):
+        files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    return files.select(*_file(), "content").coalesce(tasks)
+
+
+def listed_lines(listed: DataFrame, only: DataFrame) -> DataFrame:
+    """The `numbered_lines` of `only`, a stored part of `listed`, without walking the folder again.
+
+    Files older than all of those are not even opened. Small, plain files are read whole, and the
+    others are named to the line reader.
+    """
+    whole = (F.col("size") <= WHOLE_FILE_BYTES) & F.col("path").rlike(_PLAIN_NAME)
+    oldest = F.lit(only.agg(F.min("modified")).first()[0]).cast(LONG)
+    wanted = Lookup.of(only, list(FILE_COLUMNS))
+    recent = listed.where(whole & (F.col("modified") >= oldest))
+    text = F.decode("content", _BYTEWISE)
+    bare = F.regexp_replace(text, rf"\A{_BYTE_ORDER_MARK}|({_LINE_END})\z", "")
+    lines = (
+        wanted.join(recent, "semi", ways=F.lit(1))
+        .select(*FILE_COLUMNS, F.posexplode(F.split(bare, _LINE_END)))
+        .select(
+            *FILE_COLUMNS,
+            (F.col("pos") + 1).cast(LONG).alias("line_no"),
+            unpack_line(F.encode("col", _BYTEWISE).cast(TEXT)).alias("linha"),
+        )
+    )
+    others = only.where(~whole).select("path").collect()
+    if paths := [_GLOB_SIGNS.sub(r"\\\g<0>", unquote(file.path)) for file in others]:
+        lines = lines.unionByName(wanted.join(numbered_lines(only.sparkSession, paths), "semi"))
+    return materialize(lines)
 
 
-def numbered_lines(spark: SparkSession, folder: str, only: DataFrame | None = None) -> DataFrame:
+def numbered_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Every line as `linha`, with its `line_no` from 1 and the `FILE_COLUMNS` of its file.
 
-    `only` is a stored part of the listing; files older than all of those are not even opened. Tasks
-    share a large file block by block, and the numbers follow from the blocks' counts.
+    `paths` are files or folders. Tasks share a large file block by block, and the numbers follow
+    from the blocks' counts.
     """
-    text = spark.read.text(folder, recursiveFileLookup=True)
-    if only is not None:
-        oldest = F.lit(only.agg(F.min("modified")).first()[0]).cast(LONG)
-        text = text.where(F.col(_MODIFIED) >= F.timestamp_millis(oldest))
+    text = spark.read.text(paths, recursiveFileLookup=True)
     lines = text.select(
         *_file(),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("serial"),
         unpack_line(F.col("value")).alias("linha"),
     )
-    if only is not None:
-        lines = Lookup.of(only, list(FILE_COLUMNS)).join(lines, "semi")
     lines = materialize(lines)
 
     blocks = lines.groupBy("path", "block").agg(

@@ -1,5 +1,6 @@
 """Relay, compaction, recovery, versions and fixed report files. All lines are made up."""
 
+import gzip
 from datetime import date
 from pathlib import Path
 
@@ -11,7 +12,7 @@ from centavo.jobs import compaction, exports, recovery, relay
 from centavo.operators.parsing import feed_transactions
 from centavo.plans.common_sql import RECEIVED
 from centavo.plans.upkeep import compact_transaction_table
-from centavo.sources import feed, folders
+from centavo.sources import feed, folders, text_files
 from centavo.sources.store import Patch, Store, obsolete_paths, open_snapshot
 from centavo.streaming import ingest, processor, versions
 from tests.builders import HEADER, at, frame, write_lines, write_parquet, written_lines
@@ -70,6 +71,46 @@ def test_the_relay_passes_over_only_a_file_of_equal_name_and_lines(spark, tmp_pa
     ]
 
 
+def test_the_relay_needs_no_task_per_delivery_folder(spark, tmp_path):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    dirs = [str(tmp_path / name) for name in ("in", "feed", "state")]
+    n_folders = 40 + 2 * context.defaultParallelism
+    for number in range(n_folders):
+        write_lines(tmp_path / f"in/{number:04d}/a.csv", HEADER, f"{number},1")
+    context.setLocalProperty("spark.jobGroup.id", "relay")
+    try:
+        relay.relay_deliveries(spark, *dirs)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("relay"))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) < n_folders / 2
+    assert written_lines(dirs[1]) == [f"{number};1" for number in range(n_folders)]
+
+
+def test_listed_files_give_the_lines_of_the_line_reader(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(text_files, "WHOLE_FILE_BYTES", 50)
+    # The damaged encodings are made up for this test.
+    contents = {
+        "ends.csv": b"a\r\nb\rc\n\n\r\r\n",
+        "open.CSV": "﻿ação\n﻿\u0085 x".encode(),
+        "blank.txt": b"\n",
+        "empty.csv": b"",
+        "latin": b"a\xe7\xe3o\n\xff\x85",
+        "packed.csv.gz": gzip.compress(b"a\nb\n"),
+        "large [1] {ç}+%20*.csv": b"a,b\n" * 20,
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+
+    def exactly(lines) -> list[tuple]:
+        return sorted(rows_of(lines.withColumn("linha", lines.linha.cast("binary"))))
+
+    listed = text_files.list_files(spark, str(tmp_path))
+    actual = exactly(text_files.listed_lines(listed, listed.drop("content")))
+    assert actual == exactly(text_files.numbered_lines(spark, str(tmp_path))) and len(actual) == 33
+
+
 def test_compaction_merges_only_fragmented_months_and_loading_goes_on(spark, tmp_path, monkeypatch):
     run_on(spark, tmp_path, ingest.start_ingest, received(MARCH, APRIL))
     folder = run_on(spark, tmp_path, ingest.start_ingest, received(MARCH, first=2))

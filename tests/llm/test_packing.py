@@ -154,6 +154,20 @@ def test_a_window_takes_the_best_neighbours_from_all_shards(spark, monkeypatch,
     assert others == [n for n in np.argsort(-brute_force(texts)[seed]) if n != seed]
 
 
+def test_an_index_sheds_used_documents_and_answers_as_before(spark):
+    def stored() -> set[Path]:
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("centavo-index-*/*/part-*"))
+
+    texts, others = [prose(n, 100, 50 + 20 * n) for n in range(200)], stored()
+    index, numbers, seeds = index_of(spark, texts, 4), np.arange(200), np.array([3, 160])
+    unused = (numbers >= 100) & (numbers % 3 == 0)
+    expected = index.neighbours(seeds, unused, 10)
+    whole = sum(path.stat().st_size for path in stored() - others)
+    index.retain(unused | np.isin(numbers, seeds))
+    assert sum(path.stat().st_size for path in stored() - others) < 0.7 * whole
+    assert np.array_equal(index.neighbours(seeds, unused, 10), expected)
+
+
 def test_a_stored_shard_takes_under_two_bytes_a_posting():
     texts, numbers = [prose(n, 200, 2000) for n in range(500)], np.arange(500)
     row = bm25.count_terms(pa.array(texts), numbers, numbers)

@@ -2,6 +2,8 @@
 
 import math
 import random
+import tracemalloc
+import weakref
 from collections import Counter, defaultdict
 from pathlib import Path
 
@@ -14,7 +16,7 @@ from centavo.distributed.materialize import materialize
 from centavo.llm import bm25, packing, tasks
 from centavo.llm.plans import PACKING_TOKENIZER
 from centavo.llm.tables import tokenizer_file
-from centavo.llm.tokens import Encoder
+from centavo.llm.tokens import Encoder, encoder_for, forget_encoder
 from tests.comparison import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes
 
@@ -98,6 +100,13 @@ def test_remembered_words_give_the_ids_of_whole_texts():
     assert actual.to_pylist() == [encoding.ids for encoding in expected]
 
 
+def test_a_forgotten_encoder_is_freed_at_once():
+    encoder = weakref.ref(encoder_for(Path(tokenizer_file(PACKING_TOKENIZER)).read_text("utf-8")))
+    assert encoder() is not None
+    forget_encoder()
+    assert encoder() is None
+
+
 def test_a_corpus_is_packed_the_same_way_however_it_is_partitioned(spark, monkeypatch):
     monkeypatch.setattr(packing, "LEAST_DOCUMENTS_PER_TASK", 50)
     docs = documents(spark, [(n, prose(n, 30, 200)) for n in range(200)])
@@ -145,6 +154,36 @@ def test_many_shards_answer_as_one_search_of_the_corpus_would(spark):
     assert unused[found].all() and (sizes == found + 1).all()
 
 
+def test_the_terms_of_seeds_stay_on_the_executors(spark):
+    n_texts, n_words = 60, 5000
+    index = index_of(spark, [prose(n, n_words) for n in range(n_texts)], 3)
+    seeds, unused = np.arange(n_texts), np.ones(n_texts, bool)
+    index.neighbours(seeds[:1], unused, 1)  # loads the modules that a search needs
+    tracemalloc.start()
+    try:
+        found, _ = index.neighbours(seeds, unused, 1)
+        _, most_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert list(found.ravel()) == list(seeds)
+    assert most_bytes < 4 * n_texts * n_words
+
+
+@pytest.mark.usefixtures("as_at_scale")
+def test_seeds_that_need_several_queries_are_all_answered(spark, monkeypatch):
+    monkeypatch.setattr(bm25, "_SEEDS_PER_QUERY", 25)
+    monkeypatch.setattr(bm25, "_TERMS_PER_QUERY", 100)
+    texts = [prose(n, n % 40, 300) for n in range(70)] + [prose("long", 1000, 300)]
+    unused, seeds = np.arange(71) % 4 > 0, np.array([70, 5, *range(71)])
+    index = index_of(spark, texts, 5)
+    found, sizes = index.neighbours(seeds, unused, 10)
+    scores = brute_force(texts)[seeds]
+    expected = -np.sort(-scores[:, unused])[:, :10]
+    assert np.take_along_axis(scores, found, 1) == pytest.approx(expected)
+    assert all(len(set(row)) == 10 for row in found)
+    assert (sizes == found + 1).all() and (index.sizes(seeds) == seeds + 1).all()
+
+
 @pytest.mark.parametrize("at_once", [2, 256])
 def test_a_window_takes_the_best_neighbours_from_all_shards(spark, monkeypatch, at_once):
     monkeypatch.setattr(packing, "NEIGHBOURS_AT_ONCE", at_once, raising=False)

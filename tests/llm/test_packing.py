@@ -184,6 +184,42 @@ def test_seeds_that_need_several_queries_are_all_answered(spark, monkeypatch):
     assert (sizes == found + 1).all() and (index.sizes(seeds) == seeds + 1).all()
 
 
+def test_thousands_of_long_seeds_share_one_pass_over_the_index():
+    n_seeds, n_terms = 4000, 1500
+    numbers = np.arange(n_seeds)
+    terms = pa.array([np.arange(n, n + n_terms) for n in numbers])
+    seeds = pa.record_batch({"place": numbers, "number": numbers, "terms": terms})
+    tracemalloc.start()
+    try:
+        queries = list(bm25._ask(bm25._TERMS_PER_QUERY, iter([seeds])))
+        _, most_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(queries) == 1 and most_bytes < 8 * n_seeds * n_terms
+    query = bm25.Query.from_struct(queries[0]["query"][0])
+    assert list(query.seeds) == list(numbers) and query.n_askers.sum() == n_seeds * n_terms
+
+
+@pytest.mark.parametrize("dense_speedup", [0, 30])
+def test_a_search_in_small_steps_loses_no_neighbour(monkeypatch, dense_speedup):
+    monkeypatch.setattr(bm25, "_DENSE_SPEEDUP", dense_speedup)
+    monkeypatch.setattr(bm25, "_DOCUMENTS_AT_ONCE", 7)
+    monkeypatch.setattr(bm25, "_TERMS_AT_ONCE", 500)
+    monkeypatch.setattr(bm25, "_PAIRS_AT_ONCE", 100)
+    texts, numbers = [prose(n % 100, n % 50, 200) for n in range(300)], np.arange(300)
+    counted, unused = bm25.Shard.of(pa.array(texts), numbers, numbers), numbers % 7 > 0
+    shard = counted.weighted(counted.n_postings, len(texts), int(counted.weights.sum()))
+    [row] = bm25._ask(10**6, iter([pa.record_batch({"place": numbers, **shard.describe(numbers)})]))
+    query = bm25.Query.from_struct(row["query"][0])
+
+    scores = np.hstack(list(shard.scores(query, unused)))
+    assert scores == pytest.approx(brute_force(texts)[:, unused])
+    ranks, sizes = bm25._search([shard], query, np.packbits(unused), 10)
+    distances = (numbers[unused] - numbers[:, None] - 1) % len(texts)
+    expected = numbers[unused][np.lexsort([distances, -scores])[:, :10]]
+    assert np.array_equal(bm25._best(ranks, sizes, 10)[1], expected)
+
+
 @pytest.mark.parametrize("at_once", [2, 256])
 def test_a_window_takes_the_best_neighbours_from_all_shards(spark, monkeypatch, at_once):
     monkeypatch.setattr(packing, "NEIGHBOURS_AT_ONCE", at_once, raising=False)

@@ -10,7 +10,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer, normalizers, pre_tokenizers
 
 from centavo.distributed.materialize import materialize
 from centavo.llm import bm25, packing, tasks
@@ -100,6 +100,42 @@ def test_remembered_words_give_the_ids_of_whole_texts():
     assert actual.to_pylist() == [encoding.ids for encoding in expected]
 
 
+def test_plain_words_go_straight_to_the_model(monkeypatch):
+    path, text = Path(tokenizer_file(PACKING_TOKENIZER)), "Unheardof words, it's a café in 2048."
+    expected = Tokenizer.from_file(str(path)).encode(text, add_special_tokens=False).ids
+    encode, handed = Tokenizer.encode, []
+
+    def recording(tokenizer: Tokenizer, words: list[str], **options):
+        handed.extend(words)
+        return encode(tokenizer, words, **options)
+
+    monkeypatch.setattr(Tokenizer, "encode", recording)
+    assert Encoder(path.read_text("utf-8")).encode(pa.array([text])).to_pylist() == [expected]
+    assert sorted(handed) == [",", "2048.", "café", "it's"]
+
+
+@pytest.mark.parametrize(
+    ("steps", "added"),
+    [
+        ({}, []),
+        ({}, ["graph"]),
+        ({"normalizer": normalizers.Replace("ph", "f")}, []),
+        ({"normalizer": normalizers.BertNormalizer()}, []),
+        ({"pre_tokenizer": pre_tokenizers.Whitespace()}, []),
+        ({"pre_tokenizer": pre_tokenizers.Split(Regex(r"\S{1,4}"), "removed", invert=True)}, []),
+    ],
+)
+def test_plain_words_keep_their_ids_whatever_precedes_the_model(steps, added):
+    library = Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER))
+    library.add_tokens(added)
+    for name, step in steps.items():
+        setattr(library, name, step)
+    encoder = Encoder(library.to_str())
+    for text in ["photographs of elephants", "12 cafés", "Phrases, naïve graphs"]:
+        expected = library.encode(text, add_special_tokens=False).ids
+        assert encoder.encode(pa.array([text])).to_pylist() == [expected]
+
+
 def test_a_forgotten_encoder_is_freed_at_once():
     encoder = weakref.ref(encoder_for(Path(tokenizer_file(PACKING_TOKENIZER)).read_text("utf-8")))
     assert encoder() is not None
@@ -220,6 +256,27 @@ def test_a_search_in_small_steps_loses_no_neighbour(monkeypatch, dense_speedup):
     assert np.array_equal(bm25._best(ranks, sizes, 10)[1], expected)
 
 
+def test_a_search_skips_only_scores_that_cannot_be_among_the_best(monkeypatch):
+    monkeypatch.setattr(bm25, "_DOCUMENTS_AT_ONCE", 16)
+    texts, numbers = [prose(n % 400, n % 200, 300) for n in range(800)], np.arange(800)
+    counted, unused = bm25.Shard.of(pa.array(texts), numbers, numbers), numbers % 7 > 0
+    shard = counted.weighted(counted.n_postings, len(texts), int(counted.weights.sum()))
+    seeds = np.array([0, 1, 5, *range(150, 200)])
+    query = bm25.Query.of(seeds, shard.describe(seeds)["terms"])
+    exhaustive = np.hstack(list(shard.scores(query, unused)))
+    admit, n_scored = bm25._Leaders.admit, []
+
+    def counting(leaders, scores: np.ndarray, block: np.ndarray) -> None:
+        n_scored.append(np.count_nonzero(scores))
+        admit(leaders, scores, block)
+
+    monkeypatch.setattr(bm25._Leaders, "admit", counting)
+    _, found = bm25._best(*bm25._search([shard], query, np.packbits(unused), 9), 9)
+    distances = (numbers[unused] - seeds[:, None] - 1) % len(texts)
+    assert np.array_equal(found, numbers[unused][np.lexsort([distances, -exhaustive])[:, :9]])
+    assert sum(n_scored) < 0.8 * np.count_nonzero(exhaustive)
+
+
 @pytest.mark.parametrize("at_once", [2, 256])
 def test_a_window_takes_the_best_neighbours_from_all_shards(spark, monkeypatch, at_once):
     monkeypatch.setattr(packing, "NEIGHBOURS_AT_ONCE", at_once, raising=False)
